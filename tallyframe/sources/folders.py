@@ -1,0 +1,53 @@
+"""Small file operations on any storage that Spark can reach: local disk, HDFS or object stores."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, reached through the Hadoop file system that the session uses for its path."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._hadoop_path(self.path).getFileSystem(settings)
+
+    def child(self, name: str) -> str:
+        """The path of an entry of this folder."""
+        return f"{self.path}/{name}"
+
+    def holds(self, name: str) -> bool:
+        """Whether the entry exists."""
+        return self._files.exists(self._hadoop_path(self.child(name)))
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries; none if the folder does not exist."""
+        root = self._hadoop_path(self.path)
+        if not self._files.exists(root):
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(root)]
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._files.open(self._hadoop_path(self.child(name)))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Write a small UTF-8 file; fails if there is one of that name."""
+        stream = self._files.create(self._hadoop_path(self.child(name)), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def create_temporary(self, name: str) -> str:
+        """Make a new subfolder that lasts until the application ends, and return its path."""
+        if self.holds(name):
+            raise FileExistsError(self.child(name))
+        created = self._hadoop_path(self.child(name))
+        self._files.mkdirs(created)
+        self._files.deleteOnExit(created)
+        return self.child(name)

@@ -1,0 +1,47 @@
+"""Intermediate results, kept on shared storage so that they survive the loss of an executor."""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyframe.sources.folders import Folder
+
+SCRATCH_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The shared folder that the session names in `spark.checkpoint.dir`.
+
+    Only a session that runs on a single machine may leave it unset; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that every executor can reach")
+    root = tempfile.mkdtemp(prefix="tallyframe-")
+    spark.conf.set(SCRATCH_SETTING, root)
+    return root
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder on shared storage that lasts until the application ends."""
+    return Folder(spark, scratch_root(spark)).create_temporary(f"{label}-{uuid.uuid4().hex}")
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute `df` now and cut its lineage, keeping its partitions and their row order."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_root(spark))
+    return df.checkpoint()
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute `df` now into scratch Parquet, for a wide table whose readers each need a part."""
+    path = f"{scratch_folder(df.sparkSession, label)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

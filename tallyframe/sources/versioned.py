@@ -1,0 +1,152 @@
+"""Parquet outputs that are safe to write again after a rerun, a crash or a replayed batch.
+
+Every write goes to a new subfolder and counts only once its marker file exists:
+
+    <table>/version-0000000007-attempt-000/part-....parquet
+    <table>/version-0000000007-attempt-000/_COMPLETE
+
+Readers therefore never see half a write, and nothing is overwritten or deleted. A table has one
+writer at a time.
+"""
+
+import json
+import re
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyframe.functions.columns import quoted
+from tallyframe.sources.folders import Folder
+
+_MARKER = "_COMPLETE"
+_SCHEMA = "_SCHEMA"
+_FOLDER_NAME = re.compile(r"version-(\d+)-attempt-(\d+)")
+_VERSION_COLUMN = "_version"
+
+# Every version of a keyed table with a number divisible by this holds all of its rows.
+# Stored tables rely on the value.
+FULL_VERSION_EVERY = 16
+
+
+class Write(NamedTuple):
+    """One attempt at writing one version."""
+
+    version: int
+    attempt: int
+
+    @property
+    def folder_name(self) -> str:
+        return f"version-{self.version:010d}-attempt-{self.attempt:03d}"
+
+
+class VersionedTable:
+    """Numbered versions of a table. Writing a number again replaces that version."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+
+    def write(
+        self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Store `rows` as `version`, by default the next one, and return them as stored."""
+        if version is None:
+            version = self.next_version()
+        attempts = [write.attempt for write in self._all_writes() if write.version == version]
+        name = Write(version, max(attempts, default=-1) + 1).folder_name
+        rows.write.partitionBy(*partition_by).parquet(self._folder.child(name))
+        self._folder.create_text(f"{name}/{_SCHEMA}", rows.schema.json())
+        self._folder.create_text(f"{name}/{_MARKER}", "")
+        return self._spark.read.schema(rows.schema).parquet(self._folder.child(name))
+
+    def next_version(self) -> int:
+        """One more than the newest complete version; 0 for a table without any."""
+        newest = next(self.history(), None)
+        return 0 if newest is None else newest.version + 1
+
+    def exists(self) -> bool:
+        """Whether any version is complete."""
+        return self.next_version() > 0
+
+    def history(self, through: int | None = None) -> Iterator[Write]:
+        """The write that counts for each complete version up to `through`, newest first."""
+        for write in sorted(self._all_writes(), reverse=True):
+            if through is not None and write.version > through:
+                continue
+            if self._folder.holds(f"{write.folder_name}/{_MARKER}"):
+                through = write.version - 1
+                yield write
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The newest version, for a table that each write replaces."""
+        newest = next(self.history(through), None)
+        return self.read_writes([newest] if newest else [])
+
+    def read_all(self, through: int | None = None) -> DataFrame:
+        """All versions together, for a table that each write adds to."""
+        return self.read_writes(list(self.history(through)))
+
+    def read_writes(self, writes: Sequence[Write]) -> DataFrame:
+        """The rows of the given writes, under the schema of the first."""
+        if not writes:
+            raise FileNotFoundError(f"nothing has been stored in {self._folder.path} yet")
+        schema = json.loads(self._folder.read_text(f"{writes[0].folder_name}/{_SCHEMA}"))
+        paths = [self._folder.child(write.folder_name) for write in writes]
+        return self._spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
+
+    def _all_writes(self) -> list[Write]:
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
+        return [Write(int(match[1]), int(match[2])) for match in matches]
+
+
+class KeyedTable:
+    """A table with one row per key that is changed by upserts. Null is a key like any other.
+
+    A version normally holds just the changed rows, so an upsert costs as much as its changes.
+    Now and then a version holds all rows, which bounds how many versions a reader must merge.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.versions = VersionedTable(spark, path)
+        self._keys = list(keys)
+
+    def upsert(self, changes: DataFrame, version: int) -> None:
+        """Insert or replace the rows of `changes`, which holds each key at most once.
+
+        The newest version may be written again, as after a crash; an older one may not.
+        """
+        newest = self.versions.next_version() - 1
+        if version < newest:
+            raise ValueError(f"version {version} is older than the stored version {newest}")
+        rows = changes.withColumn(_VERSION_COLUMN, F.lit(version).cast("bigint"))
+        if version % FULL_VERSION_EVERY == 0 and self.exists(through=version - 1):
+            rows = self._newest_per_key(rows.unionByName(self._changes(version - 1)[0]))
+        self.versions.write(rows, version)
+
+    def exists(self, through: int | None = None) -> bool:
+        """Whether any version up to `through` is complete."""
+        return next(self.versions.history(through), None) is not None
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The table as it stood after version `through`, by default the newest."""
+        rows, version_count = self._changes(through)
+        if version_count > 1:
+            rows = self._newest_per_key(rows)
+        return rows.drop(_VERSION_COLUMN)
+
+    def _changes(self, through: int | None) -> tuple[DataFrame, int]:
+        """The rows of all versions back to the last full one, and the number of these versions."""
+        writes = []
+        for write in self.versions.history(through):
+            writes.append(write)
+            if write.version % FULL_VERSION_EVERY == 0:
+                break
+        return self.versions.read_writes(writes), len(writes)
+
+    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
+        newest = F.max(_VERSION_COLUMN).over(Window.partitionBy(*map(quoted, self._keys)))
+        marked = rows.withColumn("_is_newest", F.col(_VERSION_COLUMN) == newest)
+        return marked.where("_is_newest").drop("_is_newest")
