@@ -39,7 +39,8 @@ class DailyMetrics:
         if through is not None:
             lines = lines.where(F.col("loaded_on") <= through)
         applied = self.applied_deliveries()
-        pending = _days(lines.where(~is_one_of("loaded_on", applied)), "loaded_on")
+        is_new = F.col("loaded_on").isNull() | ~is_one_of("loaded_on", applied)
+        pending = _days(lines.where(is_new), "loaded_on")
         run = self._deliveries.next_version()
         if not pending and run > 0:
             return []
@@ -87,4 +88,7 @@ def _metrics(visits: DataFrame) -> DataFrame:
 
 def _days(df: DataFrame, name: str) -> list[date]:
     """The distinct values of a date column; the calendar bounds their number."""
-    return sorted(day for (day,) in df.select(name).distinct().collect())
+    days = [day for (day,) in df.select(name).distinct().collect()]
+    if None in days:
+        raise ValueError(f"some lines have no {name}")
+    return sorted(days)

@@ -16,6 +16,7 @@ from tallyframe.operators.outliers import (
 )
 from tallyframe.operators.quantiles import Distribution
 from tallyframe.operators.scaling import scale_table, scales_from
+from tallyframe.sources.tables import pad_positions
 from tallyframe.sources.versioned import VersionedTable
 
 
@@ -83,18 +84,16 @@ class StoredCuts(StoredModel):
         """One row per `ranking` with its `upper_cut` and the number of rows of each sample.
 
         `samples` maps result columns to the condition that selects their rows of `df`. Data that
-        resembles the fitted data spreads over the ranks as that did.
+        resembles the fitted data spreads over the ranks as that did. Without cuts, no rows result.
         """
         cuts = self.cuts()
-        if not cuts:
-            df = df.limit(0)
         flags = bucketize(df, name, cuts, "ranking").select("ranking", *named(samples))
-        ranks = df.sparkSession.range(len(cuts) + 1 if cuts else 0, numPartitions=1)
         upper_cut = F.get(literal_array(cuts), "ranking").alias("upper_cut")
+        is_rank = (F.count("ranking") > 0) & F.lit(bool(cuts))
         return (
-            flags.where(F.col("ranking").isNotNull())
-            .unionByName(ranks.selectExpr("int(id) AS ranking"), allowMissingColumns=True)
+            pad_positions(flags, "ranking", len(cuts) + 1)
             .groupBy("ranking")
-            .agg(*(F.count_if(sample).alias(sample) for sample in samples))
+            .agg(is_rank.alias("is_rank"), *(F.count_if(name).alias(name) for name in samples))
+            .where("is_rank")
             .select("ranking", upper_cut, *samples)
         )

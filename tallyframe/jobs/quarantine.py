@@ -16,10 +16,11 @@ def run_quarantine(lines: DataFrame, output: str, iso_times: bool = False) -> di
     """
     reports = deliver({"quarantine": malformed_lines(lines, iso_times)}, output)
     # Counting the stored faults against all records spares a second parse of the export.
-    tallies = lines.select("file_id", is_record().alias("is_record")).unionByName(
-        reports["quarantine"].select("file_id", "reason"), allowMissingColumns=True
+    file_columns = lines.drop("line_no", "raw_line").columns
+    tallies = lines.select(*file_columns, is_record().alias("is_record")).unionByName(
+        reports["quarantine"].select(*file_columns, "reason"), allowMissingColumns=True
     )
-    file_counts = tallies.groupBy("file_id").agg(
+    file_counts = tallies.groupBy(*file_columns).agg(
         (F.count_if("is_record") - F.count("reason")).alias("passed_count"),
         F.count("reason").alias("quarantined_count"),
     )

@@ -1,7 +1,5 @@
 """Jobs on the CSV exports of the hero register, whose column types are found from the data."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +12,11 @@ from tallyframe.operators.profiling import cardinality_profile, value_counts
 from tallyframe.operators.quantiles import exact_median
 from tallyframe.operators.statistics import stats_by_each, summary_aggregates, summary_stats
 from tallyframe.register.powers import attach_powers
-from tallyframe.sources.csv_files import conform, read_fields, with_inferred_types
+from tallyframe.sources.csv_files import Layout, read_export
 from tallyframe.sources.scratch import materialize
 
-Layout = Mapping[str, str]
-
-# The columns that the jobs compute on. An export may have any others besides.
-_HERO_ESSENTIALS = {"name": "string", "gender": "string", "race": "string", "weight": "double"}
-_POWER_ESSENTIALS = {"hero_names": "string"}
+# The columns that the profile computes on. An export may have any others besides.
+_PROFILED_COLUMNS = {"gender": "string", "race": "string", "weight": "double"}
 
 
 def run_hero_profile(
@@ -39,9 +34,9 @@ def run_hero_profile(
     - `weight_by_group`, per race and per gender;
     - `known_weight_stats` and `known_weight_histogram`, both without the sentinel.
 
-    See `read_export` for `layout`.
+    See `sources.csv_files.read_export` for `layout`.
     """
-    heroes = materialize(read_export(spark, folder, _HERO_ESSENTIALS, layout), "heroes")
+    heroes = materialize(read_export(spark, folder, _PROFILED_COLUMNS, layout), "heroes")
     return deliver(
         {
             "overview": _overview(heroes, race),
@@ -66,31 +61,10 @@ def run_hero_power_join(
 ) -> DataFrame:
     """Read both exports and attach each hero's powers, keeping heroes that have none."""
     heroes = read_export(spark, hero_folder, {"name": "string"}, hero_layout)
-    powers = read_export(spark, power_folder, _POWER_ESSENTIALS, power_layout)
+    powers = read_export(spark, power_folder, {"hero_names": "string"}, power_layout)
     return attach_powers(heroes, powers)
 
 
-def read_export(
-    spark: SparkSession, folder: str, essentials: Layout, layout: Layout | None = None
-) -> DataFrame:
-    """Read CSV files, with names in snake case from the header and types from the data.
-
-    `essentials` are the columns that the caller needs in a certain type. One bad weight would make
-    the whole column text; naming it here turns just that weight into null. A `layout` does the
-    same for every column, and names the columns by position whatever the header says.
-    """
-    if layout:
-        fields = read_fields(spark, folder, list(layout))
-    else:
-        fields = read_fields(spark, folder)
-        fields = fields.toDF(*map(snake_case, fields.columns))
-    needed = {**(layout or {}), **essentials}
-    if absent := sorted(needed.keys() - set(fields.columns)):
-        raise ValueError(f"the export in {folder} lacks the columns {absent}")
-    labels = [name for name, type_name in needed.items() if type_name == "string"]
-    return conform(with_inferred_types(fields, keep_text=labels), needed)
-
-
 def _overview(heroes: DataFrame, race: str) -> DataFrame:
     weight = F.col("weight")
     return heroes.agg(

@@ -8,17 +8,21 @@ from tallyframe.retail.lines import SALES_COLUMNS, in_period, prepare_sales
 from tallyframe.sources.versioned import VersionedTable
 
 
-def store_sales(lines: DataFrame, path: str) -> DataFrame:
+def store_sales(lines: DataFrame, path: str, compact: bool = False) -> DataFrame:
     """Clean and price the lines, store them with a folder per `invoice_month`, and return them.
 
     Undated lines get a folder too. Each run replaces the table as a whole, once it has finished.
+
+    Nothing is shuffled: each task writes a file for each month among its lines. For lines in no
+    order of time that makes many small files. `compact` then gathers the months first, and still
+    splits a large one over many tasks.
     """
     sales = prepare_sales(lines).select(
         *SALES_COLUMNS, F.trunc("invoice_day", "month").alias("invoice_month")
     )
-    # Rebalancing gathers each month into few files, yet splits a large month over many tasks.
-    balanced = sales.hint("rebalance", "invoice_month")
-    return VersionedTable(lines.sparkSession, path).write(balanced, partition_by=["invoice_month"])
+    if compact:
+        sales = sales.hint("rebalance", "invoice_month")
+    return VersionedTable(lines.sparkSession, path).write(sales, partition_by=["invoice_month"])
 
 
 def read_sales(spark: SparkSession, path: str, period: Period | None = None) -> DataFrame:

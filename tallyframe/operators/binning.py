@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import column, literal_array, unused_name
 from tallyframe.functions.missing import nan_to_null
 from tallyframe.operators.quantiles import DEFAULT_ACCURACY, approx_quantiles, equal_count_cuts
+from tallyframe.sources.tables import pad_positions
 
 # How far the range of a constant column is widened on each side, relative to its value.
 _CONSTANT_MARGIN = 0.001
@@ -75,11 +76,9 @@ def histogram(df: DataFrame, name: str, bins: int = 11) -> DataFrame:
     values = df.select(column(name).cast("double").alias("value")).where(F.abs("value") < math.inf)
     low, high = values.agg(F.min("value"), F.max("value")).first()
     edges = [] if low is None else _equal_width_edges(low, high, bins)
-    every_bin = df.sparkSession.range(len(edges[1:]), numPartitions=1)
     edge, position = literal_array(edges), F.col("bin")
     return (
-        bucketize(values, "value", edges[1:-1], "bin")
-        .unionByName(every_bin.selectExpr("int(id) AS bin"), allowMissingColumns=True)
+        pad_positions(bucketize(values, "value", edges[1:-1], "bin"), "bin", bins if edges else 0)
         .groupBy("bin")
         .agg(F.count("value").alias("row_count"))
         .select(

@@ -93,7 +93,7 @@ def _nearest(features: Sequence[str], centres: dict[int, Point]) -> Column:
     """A struct of the squared `distance` to the nearest centre and that centre's `label`."""
     candidates = []
     for label, centre in centres.items():
-        gaps = [f"({quoted(feature)} - ({at!r}D))" for feature, at in zip(features, centre)]
+        gaps = [f"({quoted(feature)} - double('{at!r}'))" for feature, at in zip(features, centre)]
         distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
         candidates.append(f"named_struct('distance', {distance}, 'label', {label})")
     return F.expr(f"least({', '.join(candidates)})" if len(candidates) > 1 else candidates[0])

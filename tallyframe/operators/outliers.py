@@ -1,6 +1,6 @@
 """Outliers by the interquartile rule: values strictly outside `q1 - k*IQR` and `q3 + k*IQR`."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from tallyframe.functions.missing import nan_to_null
 from tallyframe.operators.joins import lookup_join
 from tallyframe.operators.profiling import measure_columns
 from tallyframe.operators.quantiles import Distribution, exact_quantiles
-from tallyframe.sources.scratch import checkpoint
+from tallyframe.sources.scratch import cached, checkpoint
 from tallyframe.sources.tables import inline_table
 
 DEFAULT_REACH = 1.5
@@ -115,28 +115,28 @@ def trim_outliers(df: DataFrame, name: str, k: float = DEFAULT_REACH) -> DataFra
     if k < 0:
         raise ValueError(f"k must not be negative, got {k}")
     ranked = Distribution.of_columns(df, [name]).ranked()
-    ranked = checkpoint(ranked.select("value", "occurrences", "before", "through"))
-    passes = []
+    with cached(checkpoint(ranked.select("value", "occurrences", "before", "through"))) as ranked:
+        passes = [(number, *figures) for number, figures in enumerate(_trim_passes(ranked, k), 1)]
+    return inline_table(df.sparkSession, passes, _TRIM_SCHEMA)
+
+
+def _trim_passes(ranked: DataFrame, k: float) -> Iterator[tuple]:
     span = _span(ranked)
-    while span.count:
+    while span.size:
         fences = Fences.around(*_quartiles_of_span(ranked, span), k)
         low, high = max(span.low, fences.lower_fence), min(span.high, fences.upper_fence)
         kept = _span(ranked.where(F.col("value").between(low, high)))
-        removed = span.count - kept.count
-        passes.append(
-            (len(passes) + 1, span.count, span.mean, fences.lower_fence, fences.upper_fence, removed)
-        )
-        if not removed:
-            break
+        yield span.size, span.mean, fences.lower_fence, fences.upper_fence, span.size - kept.size
+        if kept.size == span.size:
+            return
         span = kept
-    return inline_table(df.sparkSession, passes, _TRIM_SCHEMA)
 
 
 class _Span(NamedTuple):
     """Consecutive values of a ranked column, with the number of values before them."""
 
     before: int
-    count: int
+    size: int
     mean: float
     low: float
     high: float
@@ -154,8 +154,8 @@ def _span(ranked: DataFrame) -> _Span:
 
 
 def _quartiles_of_span(ranked: DataFrame, span: _Span) -> tuple[float, float]:
-    first = span.before + (span.count + 3) // 4
-    third = span.before + (3 * span.count + 3) // 4
+    first = span.before + (span.size + 3) // 4
+    third = span.before + (3 * span.size + 3) // 4
     holders = ranked.where(
         f"{first} BETWEEN before + 1 AND through OR {third} BETWEEN before + 1 AND through"
     )

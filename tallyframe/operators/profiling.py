@@ -1,14 +1,15 @@
 """Column-by-column profiles of any table. Each one reads its input once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from tallyframe.functions.columns import column, named, quoted
 from tallyframe.functions.missing import DASH, NULL_TEXT, SENTINEL
 from tallyframe.functions.sketches import distinct_sketch
+from tallyframe.sources.tables import pad_positions
 
 _MISSING_KINDS = ("null_count", "nan_count", "sentinel_count", "dash_count", "null_text_count")
 
@@ -35,19 +36,13 @@ def column_profile(df: DataFrame) -> DataFrame:
 
     `top_share` shows how skewed a join or a window on that column would be.
     """
-    names = F.lit(df.columns)
-    # An empty count for every column keeps it in the report when the table has no rows.
-    blanks = df.sparkSession.range(len(df.columns), numPartitions=1).selectExpr(
-        "int(id) AS position", "false AS is_filled", "0L AS occurrences"
-    )
     filled, occurrences = F.col("is_filled"), F.col("occurrences")
     top_count = F.max(F.when(filled, occurrences).otherwise(0))
     return (
-        _frequencies(df)
-        .unionByName(blanks)
-        .groupBy(names[F.col("position")].alias("column_name"))
+        pad_positions(_frequencies(df), "position", len(df.columns))
+        .groupBy(F.lit(df.columns)[F.col("position")].alias("column_name"))
         .agg(
-            F.sum(F.when(~filled, occurrences)).alias("null_count"),
+            F.sum(F.when(~filled, occurrences).otherwise(0)).alias("null_count"),
             F.count_if(filled).alias("distinct_count"),
             top_count.alias("top_count"),
             F.try_divide(top_count, F.sum(occurrences)).alias("top_share"),
@@ -88,6 +83,19 @@ def missing_value_profile(df: DataFrame, sentinel: float = SENTINEL) -> DataFram
     return measure_columns(df, measures).withColumn("missing_share", share).drop("row_count")
 
 
+def spelling_variants(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Texts that differ from a more common one only in case, outer spaces or Unicode form.
+
+    Grouping compares text exactly, so each of these splits a group. Returns `column_name`,
+    `spelling`, its `row_count` and the `usual_spelling`, the first in order among equally common.
+    """
+    texts = df.select(*map(quoted, names)).unpivot([], None, "column_name", "spelling")
+    alike = Window.partitionBy("column_name", F.collate(F.trim("spelling"), "UNICODE_CI"))
+    usual = F.first("spelling").over(alike.orderBy(F.desc("row_count"), "spelling"))
+    counts = value_counts(texts, "column_name", "spelling")
+    return counts.withColumn("usual_spelling", usual).where("spelling != usual_spelling")
+
+
 def measure_columns(
     df: DataFrame, measures: Callable[[StructField], dict[str, Column]]
 ) -> DataFrame:

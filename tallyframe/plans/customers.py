@@ -66,6 +66,35 @@ GROUP BY as_of, country
 """
 
 
+def visit_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each country's customers normally buy, and how many of them are overdue."""
+    return customers.visit_intervals(load_sales(spark, data_dir), REPORT_DATE)
+
+
+VISIT_INTERVALS_SQL = f"""
+WITH {SALES_CTE},
+gaps AS (
+    SELECT *, invoice_day - lag(invoice_day) OVER own_days AS gap
+    FROM (SELECT DISTINCT country, customer_id, invoice_day FROM sales)
+    WHERE invoice_day <= '2011-12-10'
+    WINDOW own_days AS (PARTITION BY country, customer_id ORDER BY invoice_day)
+),
+customers AS (
+    SELECT country, avg(gap) AS usual_gap, DATE '2011-12-10' - max(invoice_day) AS recency
+    FROM gaps
+    GROUP BY country, customer_id
+)
+SELECT
+    country,
+    count(*) AS customer_count,
+    count(usual_gap) AS returning_customers,
+    avg(usual_gap) AS avg_days_between_visits,
+    count(*) FILTER (recency > 2 * usual_gap) AS overdue_customers
+FROM customers
+GROUP BY country
+"""
+
+
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer scored from 1 to 5 on recency, number of invoices and sales."""
     return customers.rfm_scores(load_sales(spark, data_dir), REPORT_DATE)

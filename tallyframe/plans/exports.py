@@ -17,6 +17,7 @@ from tallyframe.plans.customers import RECENCY_CTE
 from tallyframe.plans.heroes import HEROES_WITH_POWERS_SQL
 from tallyframe.plans.inputs import REPORT_DATE, SALES_CTE, quantile_sql, weight_statistics_sql
 from tallyframe.sources import archive
+from tallyframe.sources.csv_files import read_export
 from tallyframe.sources.invoice_csv import FIELDS, stream_invoices
 from tallyframe.sources.scratch import scratch_folder
 from tallyframe.sources.tables import HERO_COLUMNS, POWER_COLUMNS, POWERS, read_table
@@ -204,6 +205,21 @@ SELECT * FROM faults WHERE reason IS NOT NULL
 """
 
 
+def invoice_csv_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each invoice file pass validation and how many are set aside."""
+    lines = read_table(spark, data_dir, "invoice_csv")
+    return run_quarantine(lines, scratch_folder(spark, "quarantine"))["file_counts"]
+
+
+INVOICE_CSV_FILE_COUNTS_SQL = f"""
+WITH {INVOICE_FAULTS_CTE}
+SELECT file_id, count(line_no) - count(reason) AS passed_count, count(reason) AS quarantined_count
+FROM (SELECT DISTINCT file_id FROM invoice_csv)
+LEFT JOIN faults USING (file_id)
+GROUP BY file_id
+"""
+
+
 def retail_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole retail analysis from the CSV files, ending in headline figures per country."""
     folder = _restore(spark, data_dir, "invoice_csv")
@@ -240,6 +256,14 @@ LEFT JOIN growth USING (country)
 """
 
 
+def hero_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hero export read from its CSV files as a typed table, with every record kept."""
+    return read_export(spark, _restore(spark, data_dir, "hero_csv"), layout=HERO_COLUMNS)
+
+
+HERO_CSV_SCAN_SQL = f"WITH {HERO_RECORDS_CTE} SELECT * FROM heroes"
+
+
 def hero_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full profile of the hero export from its CSV files, ending in a one-row overview."""
     folder = _restore(spark, data_dir, "hero_csv")

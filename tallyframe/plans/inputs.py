@@ -79,6 +79,18 @@ def fence_columns_sql(value: str) -> str:
     q3 + 1.5::DOUBLE * (q3 - q1) AS upper_fence"""
 
 
+def fence_report_sql(column_name: str, values: str) -> str:
+    """One row of quartiles, fences and counts for a query that yields the column `value`."""
+    return f"""
+    SELECT
+        '{column_name}' AS column_name,
+        *,
+        (SELECT count(*) FROM ({values}) WHERE value < lower_fence OR value > upper_fence)
+            AS outlier_count
+    FROM (SELECT count(*) AS value_count, {fence_columns_sql("value")} FROM ({values}))
+    """
+
+
 def quantile_rank_sql(value: str, parts: int) -> str:
     """The number of equal-count cuts below a value, from the number of smaller values."""
     return f"({parts} * (rank() OVER (ORDER BY {value}) - 1) // count(*) OVER ())::INT"

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions.dates import comparison_periods
 from tallyframe.jobs.sales_table import store_sales
 from tallyframe.operators import profiling
 from tallyframe.operators.ordering import number_rows
-from tallyframe.plans.inputs import IS_KEPT_SQL, SALES_CTE, load_lines
-from tallyframe.retail import lines, quality
+from tallyframe.plans.inputs import IS_KEPT_SQL, REPORT_DATE, SALES_CTE, load_lines, load_sales
+from tallyframe.retail import cancellations, lines, quality
 from tallyframe.sources.scratch import scratch_folder
 from tallyframe.sources.tables import INVOICE_LINE_COLUMNS
 
@@ -78,6 +79,27 @@ def approx_cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_cardinality_profile(load_lines(spark, data_dir))
 
 
+def invoice_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusual spellings of countries and product codes, which split their rows in reports."""
+    return profiling.spelling_variants(load_lines(spark, data_dir), ["country", "stock_code"])
+
+
+INVOICE_SPELLING_VARIANTS_SQL = """
+WITH counts AS (
+    SELECT column_name, spelling, count(*) AS row_count
+    FROM (UNPIVOT invoice_lines ON country, stock_code INTO NAME column_name VALUE spelling)
+    GROUP BY column_name, spelling
+)
+SELECT *, first(spelling) OVER alike AS usual_spelling
+FROM counts
+WINDOW alike AS (
+    PARTITION BY column_name, nfc_normalize(lower(trim(spelling, ' ')))
+    ORDER BY row_count DESC, spelling
+)
+QUALIFY spelling <> usual_spelling
+"""
+
+
 def suspect_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with a quantity or price of zero or less: cancellations, write-offs, adjustments."""
     return quality.suspect_lines(load_lines(spark, data_dir))
@@ -112,6 +134,20 @@ FROM invoice_lines
 """
 
 
+def half_year_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned and priced lines of the last six months, to look behind a growth figure."""
+    _, current = comparison_periods(REPORT_DATE, months=6)
+    return lines.in_period(load_sales(spark, data_dir), current).select(*lines.SALES_COLUMNS)
+
+
+HALF_YEAR_SALES_LINES_SQL = f"""
+WITH {SALES_CTE}
+SELECT * EXCLUDE (invoice_date, loaded_on)
+FROM sales
+WHERE invoice_day BETWEEN '2011-06-10' AND '2011-12-10'
+"""
+
+
 def prepared_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned and priced lines, stored in monthly folders and read back."""
     return store_sales(load_lines(spark, data_dir), scratch_folder(spark, "sales"))
@@ -126,7 +162,7 @@ FROM sales
 
 def cancellation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's cancellations, and how often invoice letter and quantity disagree on them."""
-    return quality.cancellation_check(load_lines(spark, data_dir))
+    return cancellations.cancellation_check(load_lines(spark, data_dir))
 
 
 CANCELLATION_CHECK_SQL = """
@@ -148,6 +184,25 @@ GROUP BY country
 """
 
 
+def monthly_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's monthly sales before and after the returns that cleaning drops."""
+    return cancellations.monthly_net_sales(load_lines(spark, data_dir))
+
+
+MONTHLY_NET_SALES_SQL = """
+SELECT
+    country,
+    date_trunc('month', invoice_date)::DATE AS month_start,
+    coalesce(sum(quantity * price) FILTER (quantity > 0), 0) AS gross_sales,
+    coalesce(-sum(quantity * price) FILTER (quantity < 0), 0) AS returned_sales,
+    gross_sales - returned_sales AS net_sales
+FROM invoice_lines
+WHERE customer_id IS NOT NULL AND quantity <> 0 AND price > 0 AND NOT isnan(price)
+    AND invoice_date IS NOT NULL
+GROUP BY country, month_start
+"""
+
+
 def repeated_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each country's sales comes from repeated lines, which cleaning leaves in."""
     return quality.repeated_lines_report(load_lines(spark, data_dir))

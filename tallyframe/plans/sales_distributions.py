@@ -12,6 +12,7 @@ from tallyframe.plans.inputs import (
     IS_KEPT_SQL,
     SALES_CTE,
     fence_columns_sql,
+    fence_report_sql,
     load_base_year_sales,
     load_lines,
     load_sales,
@@ -93,6 +94,16 @@ def approx_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return binning.inverted_score(ranked, 100, "score")
 
 
+def retail_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact quartiles, fences and outlier counts of quantity, price and line amount."""
+    return outliers.iqr_fences(load_sales(spark, data_dir), LINE_MEASURES)
+
+
+RETAIL_OUTLIER_FENCES_SQL = f"WITH {SALES_CTE} " + "UNION ALL".join(
+    fence_report_sql(name, f"SELECT {name} AS value FROM sales") for name in LINE_MEASURES
+)
+
+
 def retail_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned lines whose quantity or price lies outside the interquartile fences."""
     kept = clean_transactions(load_lines(spark, data_dir))

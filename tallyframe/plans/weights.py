@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.jobs.models import StoredFences
-from tallyframe.operators import binning, outliers, statistics
-from tallyframe.operators.cleaning import normalize_missing
+from tallyframe.operators import binning, outliers, scaling, statistics
+from tallyframe.operators.cleaning import exclude_sentinel, normalize_missing
 from tallyframe.operators.imputation import impute_group_median
 from tallyframe.plans.inputs import (
     KNOWN_WEIGHTS_CTE,
     fence_columns_sql,
+    fence_report_sql,
     load_heroes,
     load_known_weights,
     quantile_rank_sql,
@@ -114,20 +115,34 @@ def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 IQR_FENCES_SQL = "UNION ALL".join(
-    f"""(
-    WITH known AS (SELECT {name} AS value FROM heroes WHERE value <> -99 AND NOT isnan(value)),
-    fences AS (SELECT count(*) AS value_count, {fence_columns_sql("value")} FROM known)
-    SELECT
-        '{name}' AS column_name,
-        *,
-        (SELECT count(*) FROM known WHERE value < lower_fence OR value > upper_fence)
-            AS outlier_count
-    FROM fences
-    )"""
+    fence_report_sql(
+        name, f"SELECT {name} AS value FROM heroes WHERE {name} <> -99 AND NOT isnan({name})"
+    )
     for name in ("height", "weight")
 )
 
 
+def weight_outliers_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each race's own fences and outliers, since a giant's normal weight is extreme for others."""
+    known = exclude_sentinel(load_heroes(spark, data_dir), "weight")
+    return outliers.grouped_outlier_counts(known, "weight", ["race"])
+
+
+WEIGHT_OUTLIERS_BY_RACE_SQL = f"""
+WITH {KNOWN_WEIGHTS_CTE},
+fences AS (
+    SELECT race, count(*) AS value_count, {fence_columns_sql("weight")} FROM known GROUP BY race
+)
+SELECT
+    fences.*,
+    count(*) FILTER (weight < lower_fence) AS below_count,
+    count(*) FILTER (weight > upper_fence) AS above_count
+FROM known
+JOIN fences ON fences.race IS NOT DISTINCT FROM known.race
+GROUP BY ALL
+"""
+
+
 def weight_percentile_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hero's percentile rank by weight, and a score from 100, lightest, to 1, heaviest."""
     weights = load_known_weights(spark, data_dir)
@@ -145,13 +160,30 @@ FROM known
 """
 
 
+def weight_band_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hero with the bounds and label of their weight band."""
+    return features.label_weights(load_heroes(spark, data_dir).select("hero_id", "weight"))
+
+
+WEIGHT_BANDS_CTE = f"""
+bands AS (
+    SELECT b::DOUBLE AS b, t::DOUBLE AS t, weight_grp
+    FROM (VALUES {", ".join(map(repr, features.WEIGHT_BANDS))}) AS listed (b, t, weight_grp)
+)"""
+
+WEIGHT_BAND_LABELS_SQL = f"""
+WITH {WEIGHT_BANDS_CTE}
+SELECT hero_id, weight, bands.* FROM heroes LEFT JOIN bands ON b <= weight AND weight < t
+"""
+
+
 def weight_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heroes per labelled weight band, before and after filling empty weights with -99."""
     return features.weight_band_counts(load_heroes(spark, data_dir), features.WEIGHT_BANDS)
 
 
 WEIGHT_BAND_COUNTS_SQL = f"""
-WITH bands (b, t, weight_grp) AS (VALUES {", ".join(map(repr, features.WEIGHT_BANDS))}),
+WITH {WEIGHT_BANDS_CTE},
 variants AS (
     SELECT 'raw' AS variant, weight FROM heroes
     UNION ALL
@@ -215,6 +247,22 @@ LEFT JOIN races ON races.race IS NOT DISTINCT FROM heroes.race
 """
 
 
+def standardized_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known weight in standard deviations from the mean, undistorted by the -99 marker."""
+    weights = load_known_weights(spark, data_dir)
+    return scaling.standard_scale(weights, "weight", "z_weight", with_mean=True)
+
+
+STANDARDIZED_WEIGHTS_SQL = f"""
+WITH {KNOWN_WEIGHTS_CTE}
+SELECT
+    hero_id,
+    weight,
+    coalesce((weight - avg(weight) OVER ()) / nullif(stddev_samp(weight) OVER (), 0), 0) AS z_weight
+FROM known
+"""
+
+
 def hero_feature_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register with a cleaned race, and the weight filled, in kg, flagged and scaled."""
     return features.add_features(load_heroes(spark, data_dir))

@@ -48,9 +48,9 @@ def recency_history(sales: DataFrame, first: date, last: date, by: str = "countr
     with the same such stretch of months are added up first, and only these sums are repeated for
     each month of the stretch.
     """
-    first_month, last_month = F.lit(first.replace(day=1)), F.lit(last.replace(day=1))
     if first > last:
         raise ValueError(f"the first report date {first} lies after the last, {last}")
+    first_month, last_month = F.lit(first.replace(day=1)), F.lit(last.replace(day=1))
     monthly = (
         sales.where(F.col("invoice_day") <= last_of_month(last))
         .withColumn("month", F.greatest(F.trunc("invoice_day", "month"), first_month))
@@ -76,6 +76,31 @@ def recency_history(sales: DataFrame, first: date, last: date, by: str = "countr
     )
 
 
+def visit_intervals(sales: DataFrame, as_of: date, by: str = "country") -> DataFrame:
+    """Put each group's recency into proportion with how often its customers normally come.
+
+    A customer's interval is the mean number of days between their buying days up to `as_of`, so
+    only `returning_customers` have one. They are overdue after twice that time without a purchase.
+    """
+    day = F.col("invoice_day")
+    interval = F.try_divide(F.datediff(F.max(day), F.min(day)), F.count_distinct(day) - 1)
+    customers = (
+        sales.where(day <= as_of)
+        .groupBy(by, "customer_id")
+        .agg(interval.alias("days_between"), F.max(day).alias("last_purchase_date"))
+    )
+    return (
+        with_recency(customers, as_of)
+        .groupBy(by)
+        .agg(
+            F.count("*").alias("customer_count"),
+            F.count("days_between").alias("returning_customers"),
+            F.avg("days_between").alias("avg_days_between_visits"),
+            F.expr("count_if(recency > 2 * days_between)").alias("overdue_customers"),
+        )
+    )
+
+
 def customer_activity(sales: DataFrame, as_of: date) -> DataFrame:
     """Each customer's `recency`, `total_invoices` and `total_sales` up to `as_of`."""
     return (

@@ -47,14 +47,17 @@ def clean_transactions(lines: DataFrame) -> DataFrame:
     return lines.where(is_kept())
 
 
-def prepare_sales(lines: DataFrame, strict_dates: bool = True) -> DataFrame:
-    """Clean the lines and add `total_amount` and `invoice_day`.
+def invoice_day(lines: DataFrame, strict_dates: bool = True) -> Column:
+    """The day of `invoice_date`, which may be a timestamp or month-first text.
 
-    `invoice_date` may be a timestamp or month-first text. Unreadable text fails the job, or gives
-    a null day if `strict_dates` is off.
+    Unreadable text fails the job, or gives null if `strict_dates` is off.
     """
-    day = to_day(F.col("invoice_date"), lines.schema["invoice_date"].dataType, strict=strict_dates)
-    amount = F.col("quantity") * F.col("price")
+    return to_day(F.col("invoice_date"), lines.schema["invoice_date"].dataType, strict=strict_dates)
+
+
+def prepare_sales(lines: DataFrame, strict_dates: bool = True) -> DataFrame:
+    """Clean the lines and add `total_amount` and `invoice_day`."""
+    amount, day = F.col("quantity") * F.col("price"), invoice_day(lines, strict_dates)
     return clean_transactions(lines).withColumns({"total_amount": amount, "invoice_day": day})
 
 

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import quoted
-from tallyframe.functions.numeric import is_positive
-from tallyframe.retail.lines import clean_transactions, cleaning_rules, is_kept
+from tallyframe.retail.lines import clean_transactions, cleaning_rules, invoice_day, is_kept
 
-CANCELLATION_LETTERS = ("C", "c")
 # Lines normally arrive with the delivery of the night after the sale.
 DELIVERY_DAYS = 1
 
@@ -37,7 +35,7 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
     """
     faults = [F.when(~rule.eqNullSafe(True), fault) for fault, rule in cleaning_rules().items()]
     outcome = F.col("outcome")
-    is_late = F.datediff("loaded_on", F.col("invoice_date").cast("date")) > DELIVERY_DAYS
+    is_late = F.datediff("loaded_on", invoice_day(lines)) > DELIVERY_DAYS
     return (
         lines.withColumn("outcome", F.coalesce(*faults))
         .groupBy("loaded_on")
@@ -50,21 +48,6 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def cancellation_check(lines: DataFrame, by: str = "country") -> DataFrame:
-    """Compare the two signs of a cancellation: the invoice's letter and a quantity of 0 or less."""
-    marked = F.substring("invoice", 1, 1).isin(*CANCELLATION_LETTERS).eqNullSafe(True)
-    is_reversed = (F.col("quantity") <= 0).eqNullSafe(True)
-    price = F.col("price")
-    cancelled = F.when(marked & is_positive(price), F.abs(F.col("quantity") * price))
-    return lines.groupBy(by).agg(
-        F.count("*").alias("line_count"),
-        F.count_if(marked & is_reversed).alias("marked_and_reversed"),
-        F.count_if(marked & ~is_reversed).alias("marked_only"),
-        F.count_if(~marked & is_reversed).alias("reversed_only"),
-        F.coalesce(F.sum(cancelled), F.lit(0.0)).alias("cancelled_amount"),
-    )
-
-
 def repeated_lines_report(lines: DataFrame, by: str = "country") -> DataFrame:
     """How many kept lines, and how much of the sales, are surplus copies of another line.
 
@@ -93,7 +76,7 @@ def inconsistent_invoices(lines: DataFrame) -> DataFrame:
     aspects = ["customer_id", "country", "day"]
     # One row per invoice, aspect and distinct value, marked with the aspect that it stands for.
     values = (
-        lines.withColumn("day", F.col("invoice_date").cast("date"))
+        lines.withColumn("day", invoice_day(lines))
         .groupingSets([["invoice", aspect] for aspect in aspects], "invoice", *aspects)
         .agg(
             F.count("*").alias("lines"),

@@ -5,18 +5,21 @@ what validation needs in order to point at a fault.
 """
 
 import csv
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.parsing import has_form
+from tallyframe.operators.joins import lookup_join
 from tallyframe.sources.csv_files import DIALECT, text_schema
 from tallyframe.sources.inference import infer_types
+from tallyframe.sources.scratch import materialize
 from tallyframe.sources.tables import inline_table
 
 HEADER_LINE_NO = 1
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 # A field in quotes with its inner quotes doubled, or a bare field without quotes and commas.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -59,11 +62,39 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     if not headings:
         schema = "field_no int, column_name string, inferred_type string, value_count bigint"
         return inline_table(lines.sparkSession, [], schema)
-    # Headings may be empty or repeat, so they cannot serve as column names.
     positions = [f"field_{position}" for position in range(len(headings))]
     fields = records(lines).select(split_fields(F.col("raw_line"), positions).alias("record"))
-    heading = F.element_at(F.lit(headings), F.col("field_no"))
-    return infer_types(fields.select("record.*")).withColumn("column_name", heading)
+    return infer_types(fields.select("record.*"), headings)
+
+
+def number_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of text files as an archive, with each line's `source_file` added.
+
+    A large file is read in blocks by many tasks. Each numbers its own lines, and the numbers are
+    then shifted by the sizes of the file's earlier blocks, so the lines are never sorted.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").text(folder)
+    placed = materialize(
+        files.select(
+            F.col("value").alias("raw_line"),
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+        ),
+        "numbered-lines",
+    )
+    through = F.sum("size").over(Window.partitionBy("source_file").orderBy("block"))
+    shifts = (
+        placed.groupBy("source_file", "block")
+        .agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
+        .select("source_file", "block", (through - F.col("last_position")).alias("shift"))
+    )
+    return lookup_join(placed, shifts, ["source_file", "block"]).select(
+        F.xxhash64("source_file").alias("file_id"),
+        F.expr("int(position + shift)").alias("line_no"),
+        "raw_line",
+        "source_file",
+    )
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
@@ -75,12 +106,10 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
     part = F.floor((F.col("line_no") - (HEADER_LINE_NO + 1)) / lines_per_part)
     body = lines.where(F.col("line_no") != HEADER_LINE_NO).withColumn("part", part)
     # Readers drop the first line that is not blank, so a part must never start with a record.
-    header = (header_line(lines) or "").strip() or "untitled"
-    headers = (
-        body.select("file_id", "part")
-        .distinct()
-        .withColumn("raw_line", F.lit(header))
-    )
+    header = header_line(lines) or ""
+    if re.fullmatch(_BLANK, header):
+        header = "untitled"
+    headers = body.select("file_id", "part").distinct().withColumn("raw_line", F.lit(header))
     (
         body.unionByName(headers, allowMissingColumns=True)
         .repartition("file_id", "part")

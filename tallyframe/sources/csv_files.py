@@ -10,11 +10,14 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import column, ddl
+from tallyframe.functions.columns import column, ddl, snake_case
 from tallyframe.functions.parsing import parse_as
 from tallyframe.sources.inference import infer_types
 from tallyframe.sources.tables import FILE_STREAM_OPTIONS
 
+# Column names with the type names of `parsing.parse_as`.
+Layout = Mapping[str, str]
+
 # Commas, double quotes and doubled inner quotes. Backslashes and spaces are ordinary characters.
 DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -43,18 +46,39 @@ def stream_fields(
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: Mapping[str, str] | None = None, **options: str
+    spark: SparkSession, path: str, schema: Layout | None = None, **options: str
 ) -> DataFrame:
     """Read CSV files as a typed table.
 
-    `schema` maps column names, in field order, to the type names of `parsing.parse_as`. Without
-    it, names come from the header and types from an extra pass over all of the data.
+    `schema` lists the columns in field order. Without it, names come from the header and types
+    from an extra pass over all of the data.
     """
     if schema is None:
         return with_inferred_types(read_fields(spark, path, **options))
     return conform(read_fields(spark, path, list(schema), **options), schema)
 
 
+def read_export(
+    spark: SparkSession, folder: str, essentials: Layout | None = None, layout: Layout | None = None
+) -> DataFrame:
+    """Read CSV files, with names in snake case from the header and types from the data.
+
+    `essentials` are the columns that the caller needs in a certain type. One bad weight would make
+    the whole column text; naming it here turns just that weight into null. A `layout` does the
+    same for every column, and names the columns by position whatever the header says.
+    """
+    if layout:
+        fields = read_fields(spark, folder, list(layout))
+    else:
+        fields = read_fields(spark, folder)
+        fields = fields.toDF(*map(snake_case, fields.columns))
+    needed = {**(layout or {}), **(essentials or {})}
+    if absent := sorted(needed.keys() - set(fields.columns)):
+        raise ValueError(f"the export in {folder} lacks the columns {absent}")
+    labels = [name for name, type_name in needed.items() if type_name == "string"]
+    return conform(with_inferred_types(fields, keep_text=labels), needed)
+
+
 def with_inferred_types(fields: DataFrame, keep_text: Collection[str] = ()) -> DataFrame:
     """Convert text columns to the types that their values have.
 
@@ -67,7 +91,7 @@ def with_inferred_types(fields: DataFrame, keep_text: Collection[str] = ()) -> D
     return conform(fields, {row.column_name: row.inferred_type for row in found})
 
 
-def conform(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def conform(df: DataFrame, types: Layout) -> DataFrame:
     """Convert the named columns to the given types; a value that does not fit becomes null."""
     current = dict(df.dtypes)
     changed = {name: wanted for name, wanted in types.items() if current[name] != wanted}

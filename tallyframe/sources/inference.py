@@ -1,39 +1,53 @@
 """Find the types of text columns from all of their values, in one pass and without a sample."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions import parsing
-from tallyframe.functions.columns import column
+from tallyframe.functions.columns import quoted
+from tallyframe.sources.tables import pad_positions
 
 # One bit per candidate type, narrowest first. A column with no bit left is a string.
 _TYPE_BITS = {"boolean": 1, "int": 2, "bigint": 4, "double": 8, "timestamp": 16}
+_TIMESTAMP_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
-def infer_types(fields: DataFrame) -> DataFrame:
+def infer_types(fields: DataFrame, headings: Sequence[str] | None = None) -> DataFrame:
     """Give each text column the narrowest type that fits every one of its non-null values.
 
     Returns one row per column: `field_no` (from 1), `column_name`, `inferred_type` and
     `value_count`. A single unreadable value makes a column `string`, as does having no values.
+    `headings` are reported in place of the column names, and may be empty or repeat.
     """
-    summaries = [
-        F.struct(
-            F.lit(position).alias("field_no"),
-            F.lit(name).alias("column_name"),
-            F.bit_and(_fitting_types(column(name))).alias("fitting_types"),
-            F.count(column(name)).alias("value_count"),
-        )
-        for position, name in enumerate(fields.columns, start=1)
-    ]
-    per_column = fields.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
-    fitting = F.col("fitting_types")
+    cells = fields.select(F.posexplode(F.array(*map(quoted, fields.columns))).alias("i", "text"))
+    fitting = F.bit_and(_fitting_types(F.col("text")))
     candidates = [F.when(fitting.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
-    narrowest = F.coalesce(*candidates, F.lit("string")).alias("inferred_type")
-    return per_column.select("field_no", "column_name", narrowest, "value_count")
+    position = F.col("i")
+    return (
+        pad_positions(cells, "i", len(fields.columns))
+        .groupBy(position)
+        .agg(
+            (position + 1).alias("field_no"),
+            F.lit(list(headings or fields.columns))[position].alias("column_name"),
+            F.coalesce(*candidates, F.lit("string")).alias("inferred_type"),
+            F.count("text").alias("value_count"),
+        )
+        .drop("i")
+    )
 
 
 def _fitting_types(text: Column) -> Column:
-    """The bits of all types that can hold this text; null for null."""
+    """The bits of all types that can hold this text; null for null.
+
+    Cheap tests of the length and the first character spare most texts the regular expressions.
+    """
+    length = F.octet_length(text)
+    is_boolean = (length <= len("false")) & F.lower(text).isin("true", "false")
+    # Signs, the decimal point and the digits all lie in this range of characters.
+    starts_like_number = F.ascii(text).between(ord("+"), ord("9"))
+    is_timestamp = (length == _TIMESTAMP_LENGTH) & parsing.parse_as(text, "timestamp").isNotNull()
     integer = text.try_cast("bigint")
     integer_types = (
         F.when(integer.between(-(2**31), 2**31 - 1), _bits("int", "bigint", "double"))
@@ -41,10 +55,11 @@ def _fitting_types(text: Column) -> Column:
         .otherwise(_bits("double"))
     )
     return (
-        F.when(parsing.has_form(text, parsing.INTEGER), integer_types)
+        F.when(is_boolean, _bits("boolean"))
+        .when(~starts_like_number, _bits())
+        .when(parsing.has_form(text, parsing.INTEGER), integer_types)
         .when(parsing.has_form(text, parsing.NUMBER), _bits("double"))
-        .when(parsing.has_form(text, parsing.BOOLEAN), _bits("boolean"))
-        .when(parsing.parse_as(text, "timestamp").isNotNull(), _bits("timestamp"))
+        .when(is_timestamp, _bits("timestamp"))
         .when(text.isNotNull(), _bits())
     )
 

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +24,8 @@ def scratch_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that every executor can reach")
-    root = tempfile.mkdtemp(prefix="tallyframe-")
-    spark.conf.set(SCRATCH_SETTING, root)
-    return root
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -45,3 +46,13 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(df.sparkSession, label)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Hold a table in the executors' memory while a loop reads it again and again."""
+    df.cache()
+    try:
+        yield df
+    finally:
+        df.unpersist()

@@ -96,3 +96,12 @@ def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def pad_positions(df: DataFrame, name: str, count: int) -> DataFrame:
+    """Append a row of nulls for each value from 0 to `count - 1` of the integer column `name`.
+
+    Grouping by that column then gives every position a row, without a join to find empty ones.
+    """
+    positions = df.sparkSession.range(count, numPartitions=1).selectExpr("int(id)").toDF(name)
+    return df.unionByName(positions, allowMissingColumns=True)

@@ -17,6 +17,7 @@ from tallyframe.streaming.distinct import DistinctTotalsJob
 from tallyframe.streaming.job import UpsertingJob
 
 _A_SATURDAY = date(2000, 1, 1)
+_OUTSIDE = "outside"
 
 
 class DeliveryAudit(UpsertingJob):
@@ -79,11 +80,15 @@ class MonitoringReport(DistinctTotalsJob):
     def keyed_sales(self, lines: DataFrame) -> DataFrame:
         day = F.col("invoice_day")
         holding = [F.when(window.contains(day), name) for name, window in self._windows.items()]
-        window = F.explode_outer(F.array_compact(F.array(*holding)))
-        # A line outside all windows only keeps its country in the report, and needs no state.
-        is_inside = F.col("window").isNotNull()
-        members = {member: F.when(is_inside, F.col(member)) for member in MEMBERS.values()}
-        return prepare_sales(lines).withColumn("window", window).withColumns(members)
+        # A line outside all windows only keeps its country in the report, and needs no members.
+        outside = F.when(F.coalesce(*holding).isNull(), _OUTSIDE)
+        window = F.col("window")
+        return (
+            prepare_sales(lines)
+            .withColumn("window", F.explode(F.array(*holding, outside)))
+            .where(window.isNotNull())
+            .withColumns({name: F.when(window != _OUTSIDE, F.col(name)) for name in MEMBERS.values()})
+        )
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         super().store(changes, batch_id)
