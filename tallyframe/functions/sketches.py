@@ -4,7 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of about 0.8%.
-SKETCH_PRECISION = 14
+DISTINCT_SKETCH_BITS = 14
+# At most some 400 KB per sketch. Up to this many values it is exact. Beyond, a rank is off by less
+# than 0.02% of the values 99 times in 100, and practically never by 0.1%.
+QUANTILE_SKETCH_SIZE = 16_384
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -12,4 +15,9 @@ def distinct_sketch(value: Column) -> Column:
 
     Values are hashed first, because the sketch takes only a few types and skips empty text.
     """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
+
+
+def quantile_sketch(value: Column) -> Column:
+    """Aggregate the non-null doubles of a column into a KLL sketch."""
+    return F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, literal_array, unused_name
 from tallyframe.functions.missing import nan_to_null
-from tallyframe.operators.quantiles import DEFAULT_ACCURACY, approx_quantiles, equal_count_cuts
+from tallyframe.operators.quantiles import approx_quantiles, equal_count_cuts
 from tallyframe.sources.tables import pad_positions
 
 # How far the range of a constant column is widened on each side, relative to its value.
@@ -34,7 +34,11 @@ def bucketize(df: DataFrame, name: str, cuts: Sequence[float], out: str) -> Data
     bucketizer = Bucketizer(splits=splits, inputCol=number, outputCol=bucket)
     bucketed = bucketizer.transform(df.withColumn(number, nan_to_null(column(name).cast("double"))))
     cuts_below = literal_array([bisect_left(ordered, start) for start in splits[:-1]], "int")
-    return bucketed.withColumn(out, cuts_below[F.col(bucket).cast("int")]).drop(number, bucket)
+    # Infinity has no bucket of its own; it shares the last one with the largest finite numbers.
+    count = F.when(F.col(number) == math.inf, len(ordered)).otherwise(
+        cuts_below[F.col(bucket).cast("int")]
+    )
+    return bucketed.withColumn(out, count).drop(number, bucket)
 
 
 def quantile_rank(df: DataFrame, name: str, parts: int, out: str = "ranking") -> DataFrame:
@@ -46,12 +50,10 @@ def quantile_rank(df: DataFrame, name: str, parts: int, out: str = "ranking") ->
     return bucketize(df, name, equal_count_cuts(df, [name], parts)[name], out)
 
 
-def approx_quantile_rank(
-    df: DataFrame, name: str, parts: int, out: str = "ranking", accuracy: int = DEFAULT_ACCURACY
-) -> DataFrame:
-    """`quantile_rank` from estimated cuts; off by at most one while `parts` is below `accuracy`."""
+def approx_quantile_rank(df: DataFrame, name: str, parts: int, out: str = "ranking") -> DataFrame:
+    """`quantile_rank` from estimated cuts; off by at most one for up to 1,000 parts."""
     inner = [step / parts for step in range(1, parts)]
-    cuts = approx_quantiles(df, [name], inner, accuracy).first().quantiles
+    cuts = approx_quantiles(df, [name], inner).first().quantiles
     return bucketize(df, name, cuts or [], out)
 
 

@@ -20,9 +20,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tallyframe.functions.columns import column, quoted, unused_name
+from tallyframe.functions.columns import column, literal_array, quoted, unused_name
 from tallyframe.operators.binning import bucketize
-from tallyframe.operators.quantiles import approx_quantiles
 from tallyframe.sources.tables import inline_table
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
@@ -100,8 +99,10 @@ def range_join(
     value, low, high = column(name), column(lower), column(upper)
     usable = ranges.where((low < high) & ~F.isnan(high))
     bounds = usable.select(F.explode(F.array(low, high)).alias("bound"))
-    grid = [step / _RANGE_CELLS for step in range(1, _RANGE_CELLS)]
-    edges = sorted(set(approx_quantiles(bounds, ["bound"], grid).first().quantiles or []))
+    # With few ranges every bound is an edge; with many, each cell gets an equal share of them.
+    grid = literal_array([step / _RANGE_CELLS for step in range(1, _RANGE_CELLS)])
+    quantiles = bounds.agg(F.percentile_approx(F.col("bound").cast("double"), grid)).first()[0]
+    edges = sorted(set(quantiles or []))
 
     taken = df.columns + ranges.columns
     cell, first, last = (unused_name(stem, taken) for stem in ("cell", "first_cell", "last_cell"))

@@ -20,11 +20,12 @@ def number_rows(df: DataFrame, order: Order, out: str = "row_no") -> DataFrame:
     """
     source, part, position = (unused_name(s, df.columns) for s in ("source", "part", "position"))
     # As the last sort key, the source partition lets a range end inside a long run of equal rows.
-    # Their number is fixed because such runs compress so well that they would be merged again.
+    sourced = df.withColumn(source, F.spark_partition_id())
+    # Such runs compress so well that, left to choose, Spark would merge their ranges again.
     ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.withColumn(source, F.spark_partition_id()).repartitionByRange(ranges, *order, source)
     placed = checkpoint(
-        ranged.drop(source)
+        sourced.repartitionByRange(ranges, *order, source)
+        .drop(source)
         .sortWithinPartitions(*order)
         .withColumns({part: F.spark_partition_id(), position: F.monotonically_increasing_id()})
     )

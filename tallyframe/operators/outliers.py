@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tallyframe.functions.columns import column, quoted
+from tallyframe.functions.columns import column, quoted, unused_name
 from tallyframe.functions.missing import nan_to_null
 from tallyframe.operators.joins import lookup_join
 from tallyframe.operators.profiling import measure_columns
@@ -56,9 +56,8 @@ def fence_table(spark: SparkSession, fences: Mapping[str, Fences]) -> DataFrame:
 
 def flag_outliers(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
     """Add `<column>_out` for each fitted column: 1 outside its fences, 0 within, else null."""
-    return df.withColumns(
-        {f"{name}_out": fitted.excludes(column(name)).cast("int") for name, fitted in fences.items()}
-    )
+    flags = {f"{name}_out": fences[name].excludes(column(name)).cast("int") for name in fences}
+    return df.withColumns(flags)
 
 
 def iqr_fences(df: DataFrame, names: Sequence[str], k: float = DEFAULT_REACH) -> DataFrame:
@@ -92,13 +91,14 @@ def grouped_outlier_counts(
     """
     distribution = Distribution(df, name, by)
     fences = checkpoint(_fences_per_group(distribution, k))
-    values = distribution.counts.select("group.*", "value", "occurrences")
+    value, rows = unused_name("value", by), unused_name("rows", by)
+    values = distribution.counts.select("group.*", "value", "occurrences").toDF(*by, value, rows)
     return (
         lookup_join(values, fences, by, "inner", match_nulls=True)
         .groupBy(*map(quoted, fences.columns))
         .agg(
-            F.expr("sum(if(value < lower_fence, occurrences, 0)) AS below_count"),
-            F.expr("sum(if(value > upper_fence, occurrences, 0)) AS above_count"),
+            F.expr(f"sum(if({value} < lower_fence, {rows}, 0)) AS below_count"),
+            F.expr(f"sum(if({value} > upper_fence, {rows}, 0)) AS above_count"),
         )
     )
 

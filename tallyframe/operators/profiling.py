@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from tallyframe.functions.columns import column, named, quoted
+from tallyframe.functions.columns import column, named, quoted, unused_name
 from tallyframe.functions.missing import DASH, NULL_TEXT, SENTINEL
 from tallyframe.functions.sketches import distinct_sketch
 from tallyframe.sources.tables import pad_positions
 
+Aggregate = Callable[[Column], Column]
+
+_SKETCH_SHARDS = 512
 _MISSING_KINDS = ("null_count", "nan_count", "sentinel_count", "dash_count", "null_text_count")
 
 
@@ -55,15 +58,8 @@ def approx_cardinality_profile(df: DataFrame) -> DataFrame:
 
     Each task sends one small sketch per column, so no values are shuffled.
     """
-
-    def measures(field: StructField) -> dict[str, Column]:
-        value = column(field.name)
-        return {
-            "value_count": F.count(value),
-            "distinct_estimate": F.hll_sketch_estimate(distinct_sketch(value)),
-        }
-
-    return measure_columns(df, measures)
+    sketches = sketch_columns(df, distinct_sketch, F.hll_union_agg)
+    return sketches.withColumn("distinct_estimate", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
 def missing_value_profile(df: DataFrame, sentinel: float = SENTINEL) -> DataFrame:
@@ -107,6 +103,29 @@ def measure_columns(
     return df.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
 
 
+def sketch_columns(df: DataFrame, sketch: Aggregate, merge: Aggregate) -> DataFrame:
+    """One row per column: `column_name`, its `value_count` and the `sketch` of its values.
+
+    A large table yields a sketch from each of very many tasks, more than one task should have to
+    merge. So they are merged in two levels.
+    """
+    shard = unused_name("shard", df.columns)
+    summaries = {
+        name: F.struct(F.count(column(name)).alias("size"), sketch(column(name)).alias("sketch"))
+        for name in df.columns
+    }
+    shards = df.groupBy((F.spark_partition_id() % _SKETCH_SHARDS).alias(shard))
+
+    def measures(field: StructField) -> dict[str, Column]:
+        summary = column(field.name)
+        return {
+            "value_count": F.zeroifnull(F.sum(summary["size"])),
+            "sketch": merge(summary["sketch"]),
+        }
+
+    return measure_columns(shards.agg(*named(summaries)).drop(shard), measures)
+
+
 def _frequencies(df: DataFrame) -> DataFrame:
     """One row per column `position` and distinct value: `is_filled` and `occurrences`.
 

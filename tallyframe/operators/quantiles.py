@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, literal_array, quoted
 from tallyframe.functions.missing import nan_to_null
-from tallyframe.operators.profiling import measure_columns
+from tallyframe.functions.sketches import quantile_sketch
+from tallyframe.operators.profiling import sketch_columns
 from tallyframe.sources.scratch import checkpoint
 
-# The rank error of an approximate quantile is at most the number of values divided by this.
-DEFAULT_ACCURACY = 10_000
-
 _FINEST_PROBABILITY = 10**9
 
 
@@ -136,7 +134,7 @@ def exact_quantiles(
     """The exact quantiles of each column; an empty list for a column without values.
 
     This stands in for `df.approxQuantile(names, probabilities, 0.0)`, whose summaries grow with
-    the data and end up on the driver.
+    the data and are merged in one process.
     """
     parts, steps = _common_grid(probabilities)
     rows = Distribution.of_columns(df, names).cuts(parts, sorted(set(steps))).collect()
@@ -162,39 +160,29 @@ def exact_percentiles(
     return cuts.select("column_name", F.col("step").cast("int").alias("pct"), "quantile")
 
 
-def approx_percentiles(
-    df: DataFrame,
-    names: Sequence[str],
-    percents: Sequence[int],
-    accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
-    """Like `exact_percentiles` with `value_count` added, from one pass and without a shuffle.
-
-    Each quantile occurs in the data, at a rank within `value_count / accuracy` of the exact one.
-    """
-    estimates = approx_quantiles(df, names, [percent / 100 for percent in percents], accuracy)
+def approx_percentiles(df: DataFrame, names: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Like `exact_percentiles` with `value_count` added, but estimated by `approx_quantiles`."""
+    estimates = approx_quantiles(df, names, [percent / 100 for percent in percents])
     listed = estimates.select("*", F.posexplode("quantiles").alias("position", "quantile"))
     pct = literal_array(percents, "int")[F.col("position")].alias("pct")
     return listed.select("column_name", pct, "value_count", "quantile")
 
 
 def approx_quantiles(
-    df: DataFrame,
-    names: Sequence[str],
-    probabilities: Sequence[float],
-    accuracy: int = DEFAULT_ACCURACY,
+    df: DataFrame, names: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
-    """One row per column: `column_name`, `value_count` and an array of estimated `quantiles`."""
-    wanted = literal_array(probabilities)
-
-    def measures(field) -> dict[str, Column]:
-        value = nan_to_null(column(field.name).cast("double"))
-        return {
-            "value_count": F.count(value),
-            "quantiles": F.percentile_approx(value, wanted, accuracy),
-        }
+    """One row per column: `column_name`, `value_count` and `quantiles`, null without values.
 
-    return measure_columns(df.select(*map(quoted, names)), measures)
+    One pass builds sketches of bounded size, and no values are shuffled. Each estimate occurs in
+    the data, at a rank within 0.1% of the exact one; within that it may differ from run to run.
+    """
+    numbers = df.select(*(nan_to_null(column(name).cast("double")).alias(name) for name in names))
+    estimates = F.kll_sketch_get_quantile_double("sketch", literal_array(probabilities))
+    return (
+        sketch_columns(numbers, quantile_sketch, F.kll_merge_agg_double)
+        .withColumn("quantiles", F.when(F.col("value_count") > 0, estimates))
+        .drop("sketch")
+    )
 
 
 def _common_grid(probabilities: Sequence[float]) -> tuple[int, list[int]]:

@@ -46,8 +46,8 @@ def sentinel_summary(df: DataFrame, name: str, sentinel: float = SENTINEL) -> Da
 
     `scope` is `raw` for the row that counts the sentinel as a value and `valid` for the other.
     """
-    value = column(name)
-    scopes = df.select(nan_to_null(value).alias("raw"), known_or_null(value, sentinel).alias("valid"))
+    raw, valid = nan_to_null(column(name)), known_or_null(column(name), sentinel)
+    scopes = df.select(raw.alias("raw"), valid.alias("valid"))
     medians = exact_quantiles(scopes, scopes.columns, [0.5])
 
     def measures(scope: StructField) -> dict[str, Column]:

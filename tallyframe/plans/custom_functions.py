@@ -77,8 +77,6 @@ def _remainder(part: int, whole: int) -> int:
 
 def _list_powers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        flags = batch.drop(columns="hero_names")
+        flags = batch.set_index("hero_names")
         rows, powers = flags.eq(True).to_numpy().nonzero()
-        yield pd.DataFrame(
-            {"hero_names": batch["hero_names"].to_numpy()[rows], "power_name": flags.columns[powers]}
-        )
+        yield pd.DataFrame({"hero_names": flags.index[rows], "power_name": flags.columns[powers]})

@@ -33,7 +33,7 @@ def records_sql(export: str) -> str:
         *,
         line_no <> 1 AND NOT regexp_full_match(raw_line, '\s*') AS is_record,
         [
-            nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+            nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
         ] AS f
     FROM {export}

@@ -216,7 +216,7 @@ SELECT
     hero_id,
     race,
     weight,
-    CASE WHEN NOT isnan(weight) THEN len([cut FOR cut IN cuts IF cut < weight])::INT END AS bucket_no
+    if(NOT isnan(weight), len([cut FOR cut IN cuts IF cut < weight]), NULL)::INT AS bucket_no
 FROM heroes
 LEFT JOIN lists USING (race)
 """

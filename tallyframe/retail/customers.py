@@ -150,7 +150,7 @@ def customer_segments(sales: DataFrame, as_of: date, segments: int = 4) -> DataF
     }
     numbered = number_rows(customers.withColumns(features), ["recency", "customer_id"])
     scales = fit_scales(numbered, list(features))
-    points = numbered.withColumns({name: scale.apply(F.col(name)) for name, scale in scales.items()})
+    points = numbered.withColumns({name: scales[name].apply(F.col(name)) for name in features})
     by_recency = F.expr(f"int((row_no - 1) * {segments:d} div {max(numbered.count(), 1)})")
     segment = refine_clusters(points, list(features), by_recency, segments)
     return points.select(*customers.columns, segment.alias("segment"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import column, ddl, snake_case
 from tallyframe.functions.parsing import parse_as
 from tallyframe.sources.inference import infer_types
-from tallyframe.sources.tables import FILE_STREAM_OPTIONS
+from tallyframe.sources.tables import file_stream
 
 # Column names with the type names of `parsing.parse_as`.
 Layout = Mapping[str, str]
@@ -41,8 +41,7 @@ def stream_fields(
     spark: SparkSession, path: str, names: Sequence[str], **options: str
 ) -> DataFrame:
     """Like `read_fields`, for the files that are in, or arrive in, a folder."""
-    reader = spark.readStream.options(**{**_FILE_OPTIONS, **FILE_STREAM_OPTIONS, **options})
-    return reader.csv(path, schema=text_schema(names))
+    return file_stream(spark, {**_FILE_OPTIONS, **options}).csv(path, schema=text_schema(names))
 
 
 def read_csv(

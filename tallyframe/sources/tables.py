@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyframe.functions.columns import ddl
@@ -60,16 +61,22 @@ TABLES = {
     "report_periods": {"period_name": "string", "start_date": "date", "end_date": "date"},
 }
 
-# By default a file stream skips files that are dated a week before the newest one it has seen.
-# Files that were copied in with their original dates would be lost without a word.
-FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, under its declared schema."""
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def file_stream(spark: SparkSession, options: Mapping[str, str]) -> DataStreamReader:
+    """A reader for a stream of files, with the given options on top of safe defaults."""
+    # Spark would skip, without a word, files that are copied in with dates over a week old.
+    defaults = {"maxFileAge": "36500d"}
+    # A backlog is cut into batches, so that a failure does not undo all of the work on it.
+    if "maxFilesPerTrigger" not in options:
+        defaults["maxBytesPerTrigger"] = str(2**40)
+    return spark.readStream.options(**{**defaults, **options})
+
+
 def stream_parquet(
     spark: SparkSession, path: str, columns: Mapping[str, str], **options: str
 ) -> DataFrame:
@@ -77,8 +84,7 @@ def stream_parquet(
 
     `options` go to Spark's file source, for example `maxFilesPerTrigger`.
     """
-    reader = spark.readStream.schema(ddl(columns))
-    return reader.options(**{**FILE_STREAM_OPTIONS, **options}).parquet(path)
+    return file_stream(spark, options).schema(ddl(columns)).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:

@@ -7,6 +7,11 @@ Every write goes to a new subfolder and counts only once its marker file exists:
 
 Readers therefore never see half a write, and nothing is overwritten or deleted. A table has one
 writer at a time.
+
+To reclaim space, remove the subfolders that no reader opens: those without a marker, earlier
+attempts at a complete version, and versions before the newest one that holds the whole table.
+That is the newest version of a table read with `read`, and the newest one divisible by
+`FULL_VERSION_EVERY` of a `KeyedTable`. A table read with `read_all` needs all of its versions.
 """
 
 import json

@@ -83,11 +83,12 @@ class MonitoringReport(DistinctTotalsJob):
         # A line outside all windows only keeps its country in the report, and needs no members.
         outside = F.when(F.coalesce(*holding).isNull(), _OUTSIDE)
         window = F.col("window")
+        members = {name: F.when(window != _OUTSIDE, F.col(name)) for name in MEMBERS.values()}
         return (
             prepare_sales(lines)
             .withColumn("window", F.explode(F.array(*holding, outside)))
             .where(window.isNotNull())
-            .withColumns({name: F.when(window != _OUTSIDE, F.col(name)) for name in MEMBERS.values()})
+            .withColumns(members)
         )
 
     def store(self, changes: DataFrame, batch_id: int) -> None:

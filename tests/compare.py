@@ -1,5 +1,7 @@
 """Comparing results with expected rows and with DuckDB."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -57,6 +59,13 @@ def column_values(result: DataFrame, name: str) -> list:
     return [row[name] for row in result.collect()]
 
 
+def plan_text(result: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values decide first, so that noise in a float cannot reorder rows with a key."""
     exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -1,0 +1,73 @@
+"""Stored tables and scratch space."""
+
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from tallyframe.sources import scratch
+from tallyframe.sources.versioned import FULL_VERSION_EVERY, KeyedTable, VersionedTable
+from tests.compare import assert_rows
+
+
+def test_a_failed_write_stays_invisible(spark, table, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        stored.read()
+    stored.write(table("x bigint", [1]))
+    failing = F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("stop")).alias("x")
+    with pytest.raises(PySparkException):
+        stored.write(spark.range(4).select(failing))
+    assert_rows(stored.read(), [(1,)])
+    stored.write(table("x bigint", [2]))
+    assert_rows(stored.read(), [(2,)])
+    assert_rows(stored.read_all(), [(1,), (2,)])
+
+
+def test_writing_a_version_again_replaces_it_and_deletes_nothing(spark, table, tmp_path):
+    (tmp_path / "notes.txt").write_text("not part of the table")
+    stored = VersionedTable(spark, str(tmp_path))
+    stored.write(table("x int", [1]), version=0)
+    stored.write(table("x int", [2]), version=1)
+    files_before = set(tmp_path.rglob("*"))
+    stored.write(table("x int", [3]), version=1)
+    assert_rows(stored.read_all(), [(1,), (3,)])
+    assert_rows(stored.read(through=0), [(1,)])
+    assert files_before < set(tmp_path.rglob("*"))
+
+
+def test_upserts_replace_rows_by_key_across_a_full_version(spark, table, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["k"])
+    batches = [[("a", 1), (None, 1), ("old", 1)], [(None, 2)], [("a", 3), ("b", 3)], [("b", 4)]]
+    expected = {}
+    for version, changes in enumerate(batches, start=FULL_VERSION_EVERY - 2):
+        stored.upsert(table("k string, x int", [("abandoned", 0)]), version)
+        stored.upsert(table("k string, x int", changes), version)
+        expected.update(changes)
+        assert_rows(stored.read(), expected.items())
+    assert len({Path(path).parent for path in stored.read().inputFiles()}) == 2
+
+
+def test_an_older_version_cannot_be_rewritten(spark, table, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["k"])
+    stored.upsert(table("k int", [1]), 5)
+    with pytest.raises(ValueError, match="older than the stored version 5"):
+        stored.upsert(table("k int", [1]), 0)
+
+
+def test_scratch_space_lies_in_the_configured_folder(spark):
+    first, second = scratch.scratch_folder(spark, "x"), scratch.scratch_folder(spark, "x")
+    assert first != second and first.startswith(scratch.scratch_root(spark))
+    assert scratch.scratch_root(cluster_session("hdfs:///shared")) == "hdfs:///shared"
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_root(cluster_session(None))
+
+
+def cluster_session(checkpoint_dir):
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    return SimpleNamespace(sparkContext=context, conf={scratch.SCRATCH_SETTING: checkpoint_dir})
