@@ -17,7 +17,7 @@ from tallyframe.session import build_session
 from tallyframe.sources.archive import number_lines
 from tallyframe.sources.invoice_csv import stream_invoices
 from tallyframe.sources.tables import INVOICE_LINE_COLUMNS, stream_parquet
-from tallyframe.sources.versioned import VersionedTable
+from tallyframe.storage.versioned import VersionedTable
 from tallyframe.streaming.alerts import PriceAlerts
 from tallyframe.streaming.ingest import InvoiceLoad, SalesLoad
 from tallyframe.streaming.job import StreamJob

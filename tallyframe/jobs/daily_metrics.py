@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import is_one_of
+from tallyframe.operators.literals import inline_table
 from tallyframe.retail.lines import prepare_sales
-from tallyframe.sources.tables import inline_table
-from tallyframe.sources.versioned import KeyedTable, VersionedTable
+from tallyframe.storage.versioned import KeyedTable, VersionedTable
 
 _KEYS = ("invoice_day", "country")
 

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.sources.versioned import VersionedTable
+from tallyframe.storage.versioned import VersionedTable
 
 _CONCURRENT_REPORTS = 4
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, literal_array, named
 from tallyframe.operators.binning import bucketize
+from tallyframe.operators.literals import pad_positions
 from tallyframe.operators.outliers import (
     DEFAULT_REACH,
     Fences,
@@ -16,8 +17,7 @@ from tallyframe.operators.outliers import (
 )
 from tallyframe.operators.quantiles import Distribution
 from tallyframe.operators.scaling import scale_table, scales_from
-from tallyframe.sources.tables import pad_positions
-from tallyframe.sources.versioned import VersionedTable
+from tallyframe.storage.versioned import VersionedTable
 
 
 class StoredModel:

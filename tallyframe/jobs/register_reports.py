@@ -13,7 +13,7 @@ from tallyframe.operators.quantiles import exact_median
 from tallyframe.operators.statistics import stats_by_each, summary_aggregates, summary_stats
 from tallyframe.register.powers import attach_powers
 from tallyframe.sources.csv_files import Layout, read_export
-from tallyframe.sources.scratch import materialize
+from tallyframe.storage.scratch import materialize
 
 # The columns that the profile computes on. An export may have any others besides.
 _PROFILED_COLUMNS = {"gender": "string", "race": "string", "weight": "double"}

@@ -16,7 +16,7 @@ from tallyframe.retail.lines import prepare_sales
 from tallyframe.retail.monitoring import monitoring_report
 from tallyframe.retail.quality import cleaning_audit, suspect_lines
 from tallyframe.sources.invoice_csv import FIELDS, read_invoices
-from tallyframe.sources.scratch import materialize
+from tallyframe.storage.scratch import materialize
 
 
 def run_retail_report(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import Period
 from tallyframe.retail.lines import SALES_COLUMNS, in_period, prepare_sales
-from tallyframe.sources.versioned import VersionedTable
+from tallyframe.storage.versioned import VersionedTable
 
 
 def store_sales(lines: DataFrame, path: str, compact: bool = False) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.retail.lines import prepare_sales
 from tallyframe.retail.monitoring import daily_summaries, estimated_report
-from tallyframe.sources.versioned import VersionedTable
+from tallyframe.storage.versioned import VersionedTable
 
 
 def store_summaries(lines: DataFrame, path: str) -> DataFrame:

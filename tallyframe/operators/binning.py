@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, literal_array, unused_name
 from tallyframe.functions.missing import nan_to_null
+from tallyframe.operators.literals import pad_positions
 from tallyframe.operators.quantiles import approx_quantiles, equal_count_cuts
-from tallyframe.sources.tables import pad_positions
 
 # How far the range of a constant column is widened on each side, relative to its value.
 _CONSTANT_MARGIN = 0.001

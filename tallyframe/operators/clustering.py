@@ -36,7 +36,7 @@ def refine_clusters(
     mean of another cluster than to their own. Clusters are numbered from 0 by the ascending mean of
     the first feature; all `k` are used if there are that many distinct points.
 
-    `points` is read once per step, so it should be checkpointed.
+    `points` is read once per step, so it should be cached.
     """
     assignment = initial
     means, _ = _cluster_means(points, features, assignment, assignment)

@@ -7,7 +7,7 @@ from tallyframe.functions.columns import column, unused_name
 from tallyframe.functions.missing import SENTINEL, known_or_null
 from tallyframe.operators.joins import lookup_join
 from tallyframe.operators.quantiles import grouped_quantiles
-from tallyframe.sources.scratch import checkpoint
+from tallyframe.storage.scratch import checkpoint
 
 
 def impute_group_median(df: DataFrame, name: str, by: str, sentinel: float = SENTINEL) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 
 from tallyframe.functions.columns import column, literal_array, quoted, unused_name
 from tallyframe.operators.binning import bucketize
-from tallyframe.sources.tables import inline_table
+from tallyframe.operators.literals import inline_table
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 ROWS_PER_TASK = 2_000_000

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, literal_array, quoted, unused_name
-from tallyframe.sources.scratch import checkpoint
+from tallyframe.storage.scratch import checkpoint
 
 Order = Sequence[Column | str]
 

@@ -10,10 +10,10 @@ from pyspark.sql.types import StructField
 from tallyframe.functions.columns import column, quoted, unused_name
 from tallyframe.functions.missing import nan_to_null
 from tallyframe.operators.joins import lookup_join
+from tallyframe.operators.literals import inline_table
 from tallyframe.operators.profiling import measure_columns
 from tallyframe.operators.quantiles import Distribution, exact_quantiles
-from tallyframe.sources.scratch import cached, checkpoint
-from tallyframe.sources.tables import inline_table
+from tallyframe.storage.scratch import cached, checkpoint
 
 DEFAULT_REACH = 1.5
 

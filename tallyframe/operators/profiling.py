@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType, StringType, StructField
 from tallyframe.functions.columns import column, named, quoted, unused_name
 from tallyframe.functions.missing import DASH, NULL_TEXT, SENTINEL
 from tallyframe.functions.sketches import distinct_sketch
-from tallyframe.sources.tables import pad_positions
+from tallyframe.operators.literals import pad_positions
 
 Aggregate = Callable[[Column], Column]
 

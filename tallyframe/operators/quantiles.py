@@ -19,7 +19,7 @@ from tallyframe.functions.columns import column, literal_array, quoted
 from tallyframe.functions.missing import nan_to_null
 from tallyframe.functions.sketches import quantile_sketch
 from tallyframe.operators.profiling import sketch_columns
-from tallyframe.sources.scratch import checkpoint
+from tallyframe.storage.scratch import checkpoint
 
 _FINEST_PROBABILITY = 10**9
 

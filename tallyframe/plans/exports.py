@@ -19,8 +19,8 @@ from tallyframe.plans.inputs import REPORT_DATE, SALES_CTE, quantile_sql, weight
 from tallyframe.sources import archive
 from tallyframe.sources.csv_files import read_export
 from tallyframe.sources.invoice_csv import FIELDS, stream_invoices
-from tallyframe.sources.scratch import scratch_folder
-from tallyframe.sources.tables import HERO_COLUMNS, POWER_COLUMNS, POWERS, read_table
+from tallyframe.sources.tables import HERO_COLUMNS, POWERS, POWER_COLUMNS, read_table
+from tallyframe.storage.scratch import scratch_folder
 from tallyframe.streaming.ingest import InvoiceLoad, SalesLoad
 
 EXPORTS = ("invoice_csv", "hero_csv", "power_csv")

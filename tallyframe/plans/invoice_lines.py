@@ -9,8 +9,8 @@ from tallyframe.operators import profiling
 from tallyframe.operators.ordering import number_rows
 from tallyframe.plans.inputs import IS_KEPT_SQL, REPORT_DATE, SALES_CTE, load_lines, load_sales
 from tallyframe.retail import cancellations, lines, quality
-from tallyframe.sources.scratch import scratch_folder
 from tallyframe.sources.tables import INVOICE_LINE_COLUMNS
+from tallyframe.storage.scratch import scratch_folder
 
 PREVIEW_ROWS = 20
 

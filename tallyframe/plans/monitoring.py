@@ -8,7 +8,7 @@ from tallyframe.jobs.daily_metrics import DailyMetrics
 from tallyframe.jobs.summaries import report_from_summaries, store_summaries
 from tallyframe.plans.inputs import REPORT_DATE, SALES_CTE, load_lines, load_sales
 from tallyframe.retail import monitoring
-from tallyframe.sources.scratch import scratch_folder
+from tallyframe.storage.scratch import scratch_folder
 
 FIRST_REPORT_DATE = date(2009, 12, 5)
 # The last delivery of each incremental run; the final run takes all that are left.

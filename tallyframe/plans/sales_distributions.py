@@ -20,7 +20,7 @@ from tallyframe.plans.inputs import (
 )
 from tallyframe.retail.baskets import invoice_values
 from tallyframe.retail.lines import MONEY_DECIMALS, clean_transactions
-from tallyframe.sources.scratch import checkpoint, scratch_folder
+from tallyframe.storage.scratch import checkpoint, scratch_folder
 
 LINE_MEASURES = ("quantity", "price", "total_amount")
 QUARTILES_AND_TAILS = (1, 25, 50, 75, 95, 99)

@@ -6,8 +6,8 @@ from tallyframe.plans.customers import CUSTOMER_RECENCY_SQL
 from tallyframe.plans.inputs import BASE_YEAR, REPORT_DATE, SALES_CTE, fence_columns_sql, load_lines
 from tallyframe.plans.monitoring import MONITORING_REPORT_SQL
 from tallyframe.retail.customers import with_recency
-from tallyframe.sources.scratch import scratch_folder
 from tallyframe.sources.tables import stream_table
+from tallyframe.storage.scratch import scratch_folder
 from tallyframe.streaming.alerts import PriceAlerts
 from tallyframe.streaming.job import StreamJob
 from tallyframe.streaming.reports import DeliveryAudit, LastPurchases, MonitoringReport, WeeklySales

@@ -17,8 +17,8 @@ from tallyframe.plans.inputs import (
     weight_statistics_sql,
 )
 from tallyframe.register import features
-from tallyframe.sources.scratch import scratch_folder
 from tallyframe.sources.tables import read_table
+from tallyframe.storage.scratch import scratch_folder
 
 
 def weight_summary(spark: SparkSession, data_dir: str) -> DataFrame:

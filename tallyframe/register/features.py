@@ -9,9 +9,9 @@ from tallyframe.functions.missing import NULL_TEXT, impute_constant, replace_pla
 from tallyframe.functions.numeric import binarize, pounds_to_kilograms, threshold_index
 from tallyframe.functions.parsing import parse_number_list
 from tallyframe.operators.joins import lookup_join, range_join
+from tallyframe.operators.literals import inline_table
 from tallyframe.operators.profiling import value_counts
 from tallyframe.operators.scaling import standard_scale
-from tallyframe.sources.tables import inline_table
 
 Band = tuple[float, float, str]
 

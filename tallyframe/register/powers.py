@@ -7,8 +7,8 @@ from pyspark.sql.types import BooleanType
 from tallyframe.functions.columns import column, named
 from tallyframe.functions.missing import known_or_null
 from tallyframe.operators.joins import join_audit, skewed_join
+from tallyframe.operators.literals import inline_table
 from tallyframe.operators.statistics import summary_aggregates
-from tallyframe.sources.tables import inline_table
 
 
 def by_name(powers: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyframe.operators.quantiles import equal_count_cuts
 from tallyframe.operators.scaling import fit_scales
 from tallyframe.retail.baskets import with_basket_size
 from tallyframe.retail.lines import MONEY_DECIMALS
-from tallyframe.sources.scratch import checkpoint
+from tallyframe.storage.scratch import cached, checkpoint
 
 
 def last_purchases(sales: DataFrame, by: str = "country") -> DataFrame:
@@ -152,5 +152,6 @@ def customer_segments(sales: DataFrame, as_of: date, segments: int = 4) -> DataF
     scales = fit_scales(numbered, list(features))
     points = numbered.withColumns({name: scales[name].apply(F.col(name)) for name in features})
     by_recency = F.expr(f"int((row_no - 1) * {segments:d} div {max(numbered.count(), 1)})")
-    segment = refine_clusters(points, list(features), by_recency, segments)
+    with cached(points.select("row_no", *features)) as coordinates:
+        segment = refine_clusters(coordinates, list(features), by_recency, segments)
     return points.select(*customers.columns, segment.alias("segment"))

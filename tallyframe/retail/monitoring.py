@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import named
 from tallyframe.functions.dates import Period, trailing_weeks, week_end, year_to_date
 from tallyframe.functions.sketches import distinct_sketch
+from tallyframe.operators.literals import inline_table
 from tallyframe.operators.periods import totals_by_period
-from tallyframe.sources.tables import inline_table
 
 DEFAULT_WEEKS = (1, 2, 4)
 MEASURES = ("customers", "sales", "invoices")

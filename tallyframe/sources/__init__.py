@@ -1 +1 @@
-"""Reading and storing tables: Parquet inputs, CSV exports, scratch space and job outputs."""
+"""Reading inputs: Parquet tables, CSV exports and streams of either."""

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.parsing import has_form
 from tallyframe.operators.joins import lookup_join
+from tallyframe.operators.literals import inline_table
 from tallyframe.sources.csv_files import DIALECT, text_schema
 from tallyframe.sources.inference import infer_types
-from tallyframe.sources.scratch import materialize
-from tallyframe.sources.tables import inline_table
+from tallyframe.storage.scratch import materialize
 
 HEADER_LINE_NO = 1
 LINES_PER_PART = 250_000

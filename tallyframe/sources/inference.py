@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import parsing
 from tallyframe.functions.columns import quoted
-from tallyframe.sources.tables import pad_positions
+from tallyframe.operators.literals import pad_positions
 
-# One bit per candidate type, narrowest first. A column with no bit left is a string.
-_TYPE_BITS = {"boolean": 1, "int": 2, "bigint": 4, "double": 8, "timestamp": 16}
+# Each of the first three types holds all values of those before it; the others mix with none.
+_TYPES = ["int", "bigint", "double", "boolean", "timestamp", "string"]
+_INT, _BIGINT, _DOUBLE, _BOOLEAN, _TIMESTAMP, _STRING = range(len(_TYPES))
 _TIMESTAMP_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
@@ -22,47 +23,43 @@ def infer_types(fields: DataFrame, headings: Sequence[str] | None = None) -> Dat
     `headings` are reported in place of the column names, and may be empty or repeat.
     """
     cells = fields.select(F.posexplode(F.array(*map(quoted, fields.columns))).alias("i", "text"))
-    fitting = F.bit_and(_fitting_types(F.col("text")))
-    candidates = [F.when(fitting.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
-    position = F.col("i")
+    typed = cells.select("i", _narrowest_type(F.col("text")).alias("type"))
+    position, widest = F.col("i"), F.max("type")
+    common = F.when((widest <= _DOUBLE) | (F.min("type") == widest), widest).otherwise(_STRING)
     return (
-        pad_positions(cells, "i", len(fields.columns))
+        pad_positions(typed, "i", len(fields.columns))
         .groupBy(position)
         .agg(
             (position + 1).alias("field_no"),
             F.lit(list(headings or fields.columns))[position].alias("column_name"),
-            F.coalesce(*candidates, F.lit("string")).alias("inferred_type"),
-            F.count("text").alias("value_count"),
+            F.lit(_TYPES)[common].alias("inferred_type"),
+            F.count("type").alias("value_count"),
         )
         .drop("i")
     )
 
 
-def _fitting_types(text: Column) -> Column:
-    """The bits of all types that can hold this text; null for null.
+def _narrowest_type(text: Column) -> Column:
+    """The position in `_TYPES` of the first type that can hold this text; null for null.
 
     Cheap tests of the length and the first character spare most texts the regular expressions.
     """
     length = F.octet_length(text)
-    is_boolean = (length <= len("false")) & F.lower(text).isin("true", "false")
-    # Signs, the decimal point and the digits all lie in this range of characters.
-    starts_like_number = F.ascii(text).between(ord("+"), ord("9"))
+    is_boolean = (length <= len("false")) & parsing.has_form(text, parsing.BOOLEAN)
     is_timestamp = (length == _TIMESTAMP_LENGTH) & parsing.parse_as(text, "timestamp").isNotNull()
+    # Signs, the decimal point and the digits all sort between these two characters.
+    starts_like_number = (text >= "+") & (text < ":")
     integer = text.try_cast("bigint")
-    integer_types = (
-        F.when(integer.between(-(2**31), 2**31 - 1), _bits("int", "bigint", "double"))
-        .when(integer.isNotNull(), _bits("bigint", "double"))
-        .otherwise(_bits("double"))
+    integer_type = (
+        F.when(length <= len("999999999"), _INT)
+        .when(integer.between(-(2**31), 2**31 - 1), _INT)
+        .when(integer.isNotNull(), _BIGINT)
+        .otherwise(_DOUBLE)
     )
     return (
-        F.when(is_boolean, _bits("boolean"))
-        .when(~starts_like_number, _bits())
-        .when(parsing.has_form(text, parsing.INTEGER), integer_types)
-        .when(parsing.has_form(text, parsing.NUMBER), _bits("double"))
-        .when(is_timestamp, _bits("timestamp"))
-        .when(text.isNotNull(), _bits())
+        F.when(~starts_like_number, F.when(is_boolean, _BOOLEAN).otherwise(_STRING))
+        .when(parsing.has_form(text, parsing.INTEGER), integer_type)
+        .when(parsing.has_form(text, parsing.NUMBER), _DOUBLE)
+        .when(is_timestamp, _TIMESTAMP)
+        .when(text.isNotNull(), _STRING)
     )
-
-
-def _bits(*type_names: str) -> int:
-    return sum(_TYPE_BITS[name] for name in type_names)

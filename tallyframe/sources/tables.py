@@ -1,14 +1,12 @@
-"""The Parquet tables of a data folder, and small tables written out in code."""
+"""The Parquet tables of a data folder, read whole or as streams."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from tallyframe.functions.columns import ddl
+from tallyframe.storage.folders import Folder
 
 INVOICE_LINE_COLUMNS = {
     "invoice": "string",
@@ -89,25 +87,8 @@ def stream_parquet(
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """Stream one table of a data folder."""
-    # A stream refuses the path of a single file but takes a glob that matches just that file.
-    return stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name], **options)
-
-
-def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Make a small table from literal rows.
-
-    Sent through Arrow, the rows become part of the query plan: Spark knows their exact size and
-    needs no Python worker to read them.
-    """
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def pad_positions(df: DataFrame, name: str, count: int) -> DataFrame:
-    """Append a row of nulls for each value from 0 to `count - 1` of the integer column `name`.
-
-    Grouping by that column then gives every position a row, without a join to find empty ones.
-    """
-    positions = df.sparkSession.range(count, numPartitions=1).selectExpr("int(id)").toDF(name)
-    return df.unionByName(positions, allowMissingColumns=True)
+    folder, entry = Folder(spark, data_dir), f"{name}.parquet"
+    if folder.holds_file(entry):
+        # A stream refuses the path of a single file but takes a glob that matches just that file.
+        entry = f"{{{entry}}}"
+    return stream_parquet(spark, folder.child(entry), TABLES[name], **options)

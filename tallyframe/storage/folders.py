@@ -7,7 +7,7 @@ class Folder:
     """A folder, reached through the Hadoop file system that the session uses for its path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(settings)
@@ -20,6 +20,10 @@ class Folder:
         """Whether the entry exists."""
         return self._files.exists(self._hadoop_path(self.child(name)))
 
+    def holds_file(self, name: str) -> bool:
+        """Whether the entry exists and is a file."""
+        return self._files.isFile(self._hadoop_path(self.child(name)))
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if the folder does not exist."""
         root = self._hadoop_path(self.path)

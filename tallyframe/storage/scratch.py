@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.sources.folders import Folder
+from tallyframe.storage.folders import Folder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 

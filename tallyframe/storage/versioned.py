@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe.functions.columns import quoted
-from tallyframe.sources.folders import Folder
+from tallyframe.storage.folders import Folder
 
 _MARKER = "_COMPLETE"
 _SCHEMA = "_SCHEMA"

@@ -7,7 +7,7 @@ from tallyframe.functions.dates import calendar_year
 from tallyframe.operators.joins import lookup_join
 from tallyframe.operators.outliers import grouped_fences
 from tallyframe.retail.lines import in_period, prepare_sales
-from tallyframe.sources.versioned import VersionedTable
+from tallyframe.storage.versioned import VersionedTable
 from tallyframe.streaming.job import AppendingJob
 
 _LINE_COLUMNS = ("invoice", "stock_code", "invoice_date", "customer_id", "price")

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyframe.sources.versioned import KeyedTable
+from tallyframe.storage.versioned import KeyedTable
 
 # State that grows with customers and invoices belongs on the executors' disks, not on their heaps.
 # With a changelog, a batch uploads only the entries that it changed.

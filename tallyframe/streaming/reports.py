@@ -12,7 +12,7 @@ from tallyframe.retail.customers import last_purchases
 from tallyframe.retail.lines import prepare_sales
 from tallyframe.retail.monitoring import DEFAULT_WEEKS, MEMBERS, report_windows, spread_windows
 from tallyframe.retail.quality import delivery_audit
-from tallyframe.sources.versioned import VersionedTable
+from tallyframe.storage.versioned import VersionedTable
 from tallyframe.streaming.distinct import DistinctTotalsJob
 from tallyframe.streaming.job import UpsertingJob
 

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import math
+import threading
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallyframe.sources.tables import TABLES
 
+_STDOUT_LOCK = threading.Lock()
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -61,7 +63,7 @@ def column_values(result: DataFrame, name: str) -> list:
 
 def plan_text(result: DataFrame) -> str:
     """The physical plan as `explain` prints it."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
+    with _STDOUT_LOCK, contextlib.redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
 

@@ -5,26 +5,15 @@ from pathlib import Path
 
 import pytest
 
+from tallyframe.operators.literals import inline_table
 from tallyframe.session import build_session
-from tallyframe.sources.tables import inline_table
 from tests import odd_tables
-
-# Many short queries finish sooner without the optimizing compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+from tests.settings import SESSION, SPREAD_OUT
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[4]",
-        {
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
-            "spark.sql.shuffle.partitions": "4",
-            # A zone with daylight saving, to show that no result depends on the session's zone.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        },
-    )
+    session = build_session("local[8]", SESSION)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -84,10 +73,5 @@ def configure(spark):
 
 @pytest.fixture
 def spread_out(configure):
-    """Makes small tables run as large ones do: in many partitions and with shuffled joins."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    """Makes small tables run as large ones do."""
+    configure(SPREAD_OUT)

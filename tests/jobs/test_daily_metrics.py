@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyframe.jobs.daily_metrics import DailyMetrics
 from tallyframe.plans.inputs import load_lines
 from tallyframe.plans.monitoring import DAILY_METRICS_UPSERT_SQL
-from tallyframe.sources.folders import Folder
+from tallyframe.storage.folders import Folder
 from tests.compare import assert_matches_sql, assert_rows
 
 

@@ -1,29 +1,47 @@
 """Every ready-made query returns what its SQL states, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyframe.plans import custom_functions
 from tallyframe.plans.catalog import all_queries, sql_of
 from tests.compare import assert_matches_sql, plan_text
+from tests.settings import SPREAD_OUT
 
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 
-pytestmark = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
+
+@pytest.fixture(scope="module")
+def setups(spark, sample_dir, odd_dir, empty_dir):
+    """A session of its own for each set of tables. The odd ones are run as if they were large."""
+    spread_out = spark.newSession()
+    for key, value in SPREAD_OUT.items():
+        spread_out.conf.set(key, value)
+    return {
+        "sample": (spark.newSession(), sample_dir),
+        "odd": (spread_out, odd_dir),
+        "empty": (spark.newSession(), empty_dir),
+    }
 
 
-def test_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sql_of(query), sample_dir)
+@pytest.fixture(scope="module", params=STATED)
+def checks(request, setups):
+    """Checks one query on all sets of tables at once, since each check mostly waits for Spark."""
+    query = STATED[request.param]
+    with ThreadPoolExecutor() as pool:
+        yield {tables: pool.submit(check, query, *setup) for tables, setup in setups.items()}
 
 
-@pytest.mark.usefixtures("spread_out")
-def test_odd_tables_in_many_partitions(spark, odd_dir, query):
-    result = query(spark, odd_dir)
+def check(query, spark, data_dir):
+    result = query(spark, data_dir)
     plan = plan_text(result)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     uses_python = "EvalPython" in plan or "MapInPandas" in plan
     assert uses_python == (query.__module__ == custom_functions.__name__)
-    assert_matches_sql(result, sql_of(query), odd_dir)
+    assert_matches_sql(result, sql_of(query), data_dir)
 
 
-def test_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), sql_of(query), empty_dir)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_query_matches_its_sql(checks, tables):
+    checks[tables].result()

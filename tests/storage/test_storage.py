@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyframe.sources import scratch
-from tallyframe.sources.versioned import FULL_VERSION_EVERY, KeyedTable, VersionedTable
+from tallyframe.storage import scratch
+from tallyframe.storage.versioned import FULL_VERSION_EVERY, KeyedTable, VersionedTable
 from tests.compare import assert_rows
 
 
