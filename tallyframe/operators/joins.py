@@ -25,13 +25,17 @@ from tallyframe.operators.binning import bucketize
 from tallyframe.operators.literals import inline_table
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 200_000
 
+# Over how many tasks each key of a lookup is spread when the lookup is too large to broadcast.
 _LOOKUP_COPIES = 32
+# Into how many cells, at most, a range join cuts the number line.
 _RANGE_CELLS = 1024
+# Bounds on the plan of a skewed join: how many keys it lists, and into how many parts it cuts one.
 _MOST_SPLIT_KEYS = 1000
 _MOST_SPLITS = 10_000
-_SAMPLED_PER_TASK = 1000
+# How often a key that is just hot shows up in the sample that the plan is made from.
+_SAMPLED_PER_TASK = 200
 
 
 def measured_bytes(df: DataFrame) -> int:

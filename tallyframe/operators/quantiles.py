@@ -2,8 +2,8 @@
 
 Spark's exact percentiles merge all values of a group in one task. Here the values are counted
 first, which collapses repeats on the map side. The counts are then spread over ordered slices of
-even size, and only the slices that hold a wanted rank are sorted. No task sees more than one slice,
-however large a group is. Ranks are computed in integers, so no cut is ever off by one.
+even size, and only the slices that hold a wanted rank are sorted, each on its own, however large
+a group is. Ranks are computed in integers, so no cut is ever off by one.
 
 Null and NaN are ignored throughout, and values are compared as doubles.
 """

@@ -103,18 +103,19 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
     A long file is cut into parts, each led by the export's header, so that no task has to write
     more than `lines_per_part` lines of one file. `folder` must not exist yet.
     """
-    part = F.floor((F.col("line_no") - (HEADER_LINE_NO + 1)) / lines_per_part)
-    body = lines.where(F.col("line_no") != HEADER_LINE_NO).withColumn("part", part)
     # Readers drop the first line that is not blank, so a part must never start with a record.
     header = header_line(lines) or ""
     if re.fullmatch(_BLANK, header):
         header = "untitled"
-    headers = body.select("file_id", "part").distinct().withColumn("raw_line", F.lit(header))
+    line_no = F.col("line_no")
+    is_first = F.row_number().over(Window.partitionBy("file_id", "part").orderBy(line_no)) == 1
+    text = F.concat_ws("\n", F.when(is_first, header), "raw_line")
     (
-        body.unionByName(headers, allowMissingColumns=True)
-        .repartition("file_id", "part")
-        .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"))
-        .select("file_id", "part", "raw_line")
+        lines.where(line_no != HEADER_LINE_NO)
+        .withColumn("part", F.floor((line_no - (HEADER_LINE_NO + 1)) / lines_per_part))
+        .withColumn("text", text)
+        .sortWithinPartitions("file_id", "part", line_no)
+        .select("file_id", "part", "text")
         .write.partitionBy("file_id", "part")
         .text(folder)
     )

@@ -60,6 +60,12 @@ def test_columns_may_have_any_names(table):
     assert found == {"value": [1], "column_name": [2], "a.b": [3]}
 
 
+@pytest.mark.usefixtures("any_slicing")
+def test_without_keys_the_table_is_one_group(spark):
+    quartiles = quantiles.grouped_quantiles(spark.range(1, 9), "id", [], {"q1": 0.25, "q3": 0.75})
+    assert_rows(quartiles, [(8, 2.0, 6.0)])
+
+
 @pytest.mark.usefixtures("spread_out")
 def test_a_dominant_group_is_spread_over_all_slices(spark):
     df = spark.range(20_000).withColumn("g", F.expr("if(id % 10 = 0, id, -1)"))
