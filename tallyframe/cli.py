@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -52,6 +53,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in sorted(all_queries().items()):
             print(f"{name:30} {inspect.getdoc(function)}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyframe").setLevel(logging.INFO)
     handler, _ = _COMMANDS[arguments.command]
     handler(build_session(arguments.master), arguments).show(truncate=False)
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, StringType
 
 from tallyframe.functions.columns import quoted
 
+# How the invoice export writes times, as in 3/7/2010 9:05.
 MONTH_FIRST_PATTERN = "M/d/yyyy H:m"
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.missing import nan_to_null
 
+# One pound in kilograms, to four decimals.
 KILOGRAMS_PER_POUND = 0.4536
 
 

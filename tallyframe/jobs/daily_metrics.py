@@ -1,5 +1,6 @@
 """Daily sales figures per country, kept current from nightly deliveries that bring late lines."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from tallyframe.operators.literals import inline_table
 from tallyframe.retail.lines import prepare_sales
 from tallyframe.storage.versioned import KeyedTable, VersionedTable
 
+logger = logging.getLogger(__name__)
+
 _KEYS = ("invoice_day", "country")
 
 
@@ -42,6 +45,8 @@ class DailyMetrics:
         is_new = F.col("loaded_on").isNull() | ~is_one_of("loaded_on", applied)
         pending = _days(lines.where(is_new), "loaded_on")
         run = self._deliveries.next_version()
+        logger.info("%d deliveries are applied and %d are new", len(applied), len(pending))
+        # The first run goes ahead even without deliveries, so that there is a table to read.
         if not pending and run > 0:
             return []
 

@@ -1,5 +1,6 @@
 """Statistics that are fitted once, stored, and applied to later data as loaded from storage."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from tallyframe.operators.quantiles import Distribution
 from tallyframe.operators.scaling import scale_table, scales_from
 from tallyframe.storage.versioned import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 
 class StoredModel:
     """A model kept as a small table. Fitting again adds a version, and the newest one applies."""
@@ -54,9 +57,11 @@ class StoredFences(StoredModel):
     """The exact quartiles and the outlier fences of some columns."""
 
     def fit(self, df: DataFrame, names: Sequence[str], k: float = DEFAULT_REACH) -> DataFrame:
-        """Learn and store the quartiles and fences of the columns."""
-        fences = fence_table(df.sparkSession, fit_fences(df, names, k))
-        return self._table.write(fences.coalesce(1))
+        """Learn, log and store the quartiles and fences of the columns."""
+        fences = fit_fences(df, names, k)
+        for name, fitted in fences.items():
+            logger.info("%s: %s", name, fitted)
+        return self._table.write(fence_table(df.sparkSession, fences).coalesce(1))
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Add `<column>_out` for each fitted column: 1 outside its fences and 0 within."""
@@ -89,11 +94,12 @@ class StoredCuts(StoredModel):
         cuts = self.cuts()
         flags = bucketize(df, name, cuts, "ranking").select("ranking", *named(samples))
         upper_cut = F.get(literal_array(cuts), "ranking").alias("upper_cut")
+        # Tested after the aggregation, where Spark cannot push it down and rank each row twice.
         is_rank = (F.count("ranking") > 0) & F.lit(bool(cuts))
         return (
             pad_positions(flags, "ranking", len(cuts) + 1)
             .groupBy("ranking")
-            .agg(is_rank.alias("is_rank"), *(F.count_if(name).alias(name) for name in samples))
+            .agg(is_rank.alias("is_rank"), *(F.count_if(flag).alias(flag) for flag in samples))
             .where("is_rank")
             .select("ranking", upper_cut, *samples)
         )

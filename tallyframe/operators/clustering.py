@@ -6,6 +6,7 @@ given grouping has neither drawback. Each step is one aggregation that returns a
 """
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,8 @@ def refine_clusters(
     means, _ = _cluster_means(points, features, assignment, assignment)
     if not means:
         return F.lit(None).cast("int")
+    if not all(at is not None and math.isfinite(at) for mean in means.values() for at in mean):
+        raise ValueError(f"the features {list(features)} must be finite numbers")
     for _ in range(max_steps):
         centres = _top_up(points, features, list(means.values()), k)
         labels = [*means, *(label for label in range(k) if label not in means)]

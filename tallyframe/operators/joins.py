@@ -4,6 +4,7 @@ Salts are derived from a row's content and its input partition, never from its p
 chance. A task that is run again after the loss of an executor sends every row to the same place.
 """
 
+import logging
 import math
 import operator
 from collections.abc import Sequence
@@ -24,6 +25,8 @@ from tallyframe.functions.columns import column, literal_array, quoted, unused_n
 from tallyframe.operators.binning import bucketize
 from tallyframe.operators.literals import inline_table
 
+logger = logging.getLogger(__name__)
+
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 ROWS_PER_TASK = 200_000
 
@@ -77,6 +80,7 @@ def lookup_join(
     if measured_bytes(lookup) <= broadcast_limit:
         right = F.broadcast(right)
     else:
+        logger.info("the lookup on %s is too large to broadcast; salting the join", list(keys))
         facts = facts.withColumn(salt, _salt(facts, F.lit(_LOOKUP_COPIES)))
         right = right.withColumn(copy, F.explode(_all_salts(F.lit(_LOOKUP_COPIES))))
         tests.append(F.col(salt) == F.col(copy))
@@ -143,6 +147,7 @@ def skewed_join(
     if not hot:
         return left.join(right, key, how)
 
+    logger.info("splitting %d hot values of %s over several tasks each", len(hot), key)
     taken = left.columns + right.columns
     ways, split_left, salt, matched = (
         unused_name(stem, taken) for stem in ("ways", "split_left", "salt", "matched")

@@ -15,6 +15,7 @@ from tallyframe.operators.profiling import measure_columns
 from tallyframe.operators.quantiles import Distribution, exact_quantiles
 from tallyframe.storage.scratch import cached, checkpoint
 
+# Tukey's distance of the fences from the quartiles, in interquartile ranges.
 DEFAULT_REACH = 1.5
 
 _QUARTILES = {"q1": 0.25, "q3": 0.75}

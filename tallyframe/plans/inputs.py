@@ -9,6 +9,7 @@ from tallyframe.operators.cleaning import exclude_sentinel
 from tallyframe.retail.lines import in_period, prepare_sales
 from tallyframe.sources.tables import read_table
 
+# The day that the ready-made reports treat as today.
 REPORT_DATE = date(2011, 12, 10)
 # The last full calendar year, on which baskets are reported and models are fitted.
 BASE_YEAR = REPORT_DATE.year - 1

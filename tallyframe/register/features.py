@@ -15,6 +15,7 @@ from tallyframe.operators.scaling import standard_scale
 
 Band = tuple[float, float, str]
 
+# The weight above which a hero is flagged as heavy.
 HEAVY_ABOVE_POUNDS = 112.25
 
 # Weight bands in pounds: lower bound (included), upper bound (excluded) and label.

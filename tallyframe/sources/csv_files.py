@@ -70,7 +70,7 @@ def read_export(
         fields = read_fields(spark, folder, list(layout))
     else:
         fields = read_fields(spark, folder)
-        fields = fields.toDF(*map(snake_case, fields.columns))
+        fields = fields.toDF(*_column_names(fields.columns))
     needed = {**(layout or {}), **(essentials or {})}
     if absent := sorted(needed.keys() - set(fields.columns)):
         raise ValueError(f"the export in {folder} lacks the columns {absent}")
@@ -104,6 +104,15 @@ def text_schema(names: Sequence[str]) -> str:
     return ddl(dict.fromkeys(names, "string"))
 
 
+def _column_names(headings: Sequence[str]) -> list[str]:
+    """The headings in snake case, except those that would become empty or the same as another."""
+    names = [snake_case(heading) for heading in headings]
+    return [
+        name if name and names.count(name) == 1 else heading
+        for name, heading in zip(names, headings)
+    ]
+
+
 def _convert(value: Column, current: str, wanted: str) -> Column:
     if current in _NUMBER_TYPES and wanted in _NUMBER_TYPES:
         converted = value.try_cast(wanted)

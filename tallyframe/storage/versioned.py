@@ -15,6 +15,7 @@ That is the newest version of a table read with `read`, and the newest one divis
 """
 
 import json
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -26,6 +27,8 @@ from pyspark.sql.types import StructType
 from tallyframe.functions.columns import quoted
 from tallyframe.storage.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_COMPLETE"
 _SCHEMA = "_SCHEMA"
 _FOLDER_NAME = re.compile(r"version-(\d+)-attempt-(\d+)")
@@ -65,6 +68,7 @@ class VersionedTable:
         rows.write.partitionBy(*partition_by).parquet(self._folder.child(name))
         self._folder.create_text(f"{name}/{_SCHEMA}", rows.schema.json())
         self._folder.create_text(f"{name}/{_MARKER}", "")
+        logger.info("stored %s", self._folder.child(name))
         return self._spark.read.schema(rows.schema).parquet(self._folder.child(name))
 
     def next_version(self) -> int:

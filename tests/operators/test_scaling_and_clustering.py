@@ -29,6 +29,12 @@ def test_without_spread_numbers_scale_to_zero_and_gaps_to_null(table, values):
     assert scaled.count(0.0) == len(values) and scaled.count(None) == 2
 
 
+def test_rounding_noise_is_not_mistaken_for_spread(spark):
+    constant = spark.range(0, 44, numPartitions=4).select(F.lit(0.1).alias("x"))
+    assert constant.agg(F.stddev_samp("x")).first()[0] > 0
+    assert set(column_values(standard_scale(constant, "x", "y"), "y")) == {0.0}
+
+
 def cluster_labels(df, initial, k):
     labelled = df.withColumn("label", refine_clusters(df, ["x", "y"], initial, k))
     return column_values(labelled, "label")
@@ -52,3 +58,8 @@ def test_fewer_distinct_points_than_clusters(table):
     rows = [(0.1, 0.3, i % 4) for i in range(30)] + [(1.0, 0.0, 0)]
     df = table("x double, y double, start int", rows)
     assert cluster_labels(df, F.col("start"), 4) == [0] * 30 + [1]
+
+
+def test_infinite_features_are_refused(table):
+    with pytest.raises(ValueError, match="finite"):
+        cluster_labels(table("x double, y double", [(0.0, 1.0), (math.inf, 1.0)]), F.lit(0), 2)

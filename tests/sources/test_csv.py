@@ -70,6 +70,12 @@ def test_export_keeps_labels_as_text_and_rescues_needed_numbers(spark, tmp_path)
         csv_files.read_export(spark, str(tmp_path), {"race": "string"})
 
 
+def test_headings_that_would_collide_stay_as_they_are(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("X-Ray,X Ray,%,Eye color\n1,2,3,red\n")
+    export = csv_files.read_export(spark, str(tmp_path))
+    assert export.first().asDict() == {"X-Ray": 1, "X Ray": 2, "%": 3, "eye_color": "red"}
+
+
 def test_invoices_with_iso_times(spark, tmp_path):
     record = "1,2,MUG,3,2009-12-01 07:45:00,4,5.0,X"
     (tmp_path / "a.csv").write_text(f"{INVOICE_HEADER}\r\n{record}\r\n")
