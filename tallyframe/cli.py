@@ -22,7 +22,13 @@ from tallyframe.storage.versioned import VersionedTable
 from tallyframe.streaming.alerts import PriceAlerts
 from tallyframe.streaming.ingest import InvoiceLoad, SalesLoad
 from tallyframe.streaming.job import StreamJob
-from tallyframe.streaming.reports import DeliveryAudit, LastPurchases, MonitoringReport, WeeklySales
+from tallyframe.streaming.reports import (
+    DailySummaries,
+    DeliveryAudit,
+    LastPurchases,
+    MonitoringReport,
+    WeeklySales,
+)
 
 Arguments = argparse.Namespace
 Handler = Callable[[SparkSession, Arguments], DataFrame]
@@ -143,6 +149,14 @@ def _follow_monitoring(spark: SparkSession, args: Arguments) -> DataFrame:
     return _follow(MonitoringReport(spark, args.output, args.as_of), args)
 
 
+@_command("follow-summaries", "lines", "output", "--as-of", "--every")
+def _follow_summaries(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep daily summaries up to date, and estimate the monitoring report for any date."""
+    summaries = DailySummaries(spark, args.output)
+    _follow(summaries, args)
+    return summaries.report(args.as_of)
+
+
 @_command("follow-weeks", "lines", "output", "--every")
 def _follow_weeks(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep the weekly sales per country up to date."""

@@ -116,8 +116,10 @@ def range_join(
     cell, first, last = (unused_name(stem, taken) for stem in ("cell", "first_cell", "last_cell"))
     spans = bucketize(bucketize(usable, lower, edges, first), upper, edges, last)
     per_cell = spans.withColumn(cell, F.explode(F.sequence(first, last))).drop(first, last)
+    # Given a nullable key, Spark would search each row's cell twice, once just to filter on it.
+    located = bucketize(df, name, edges, cell).withColumn(cell, F.coalesce(cell, F.lit(-1)))
     return lookup_join(
-        bucketize(df, name, edges, cell),
+        located,
         per_cell,
         [cell],
         how,

@@ -10,7 +10,13 @@ from tallyframe.sources.tables import stream_table
 from tallyframe.storage.scratch import scratch_folder
 from tallyframe.streaming.alerts import PriceAlerts
 from tallyframe.streaming.job import StreamJob
-from tallyframe.streaming.reports import DeliveryAudit, LastPurchases, MonitoringReport, WeeklySales
+from tallyframe.streaming.reports import (
+    DailySummaries,
+    DeliveryAudit,
+    LastPurchases,
+    MonitoringReport,
+    WeeklySales,
+)
 
 
 def stream_monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +28,13 @@ def stream_monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_MONITORING_REPORT_SQL = MONITORING_REPORT_SQL
 
 
+def stream_approx_monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated monitoring report from streamed daily summaries, whose date may move freely."""
+    job = DailySummaries(spark, scratch_folder(spark, "daily-summaries"))
+    job.catch_up(stream_table(spark, data_dir, "invoice_lines"))
+    return job.report(REPORT_DATE)
+
+
 def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and visits per country and week, with past weeks revised when late lines arrive."""
     return _caught_up(WeeklySales(spark, scratch_folder(spark, "weekly-sales")), data_dir)

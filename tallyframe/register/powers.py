@@ -7,7 +7,7 @@ from pyspark.sql.types import BooleanType
 from tallyframe.functions.columns import column, named
 from tallyframe.functions.missing import known_or_null
 from tallyframe.operators.joins import join_audit, skewed_join
-from tallyframe.operators.literals import inline_table
+from tallyframe.operators.literals import pad_positions
 from tallyframe.operators.statistics import summary_aggregates
 
 
@@ -36,19 +36,22 @@ def weight_stats_by_power(heroes: DataFrame, powers: DataFrame) -> DataFrame:
     the join, so every hero counts once per power and the join cannot multiply rows.
     """
     names = [field.name for field in powers.schema if isinstance(field.dataType, BooleanType)]
-    held = F.array_compact(F.array(*(F.when(F.bool_or(column(name)), name) for name in names)))
-    per_name = by_name(powers).groupBy("name").agg(held.alias("powers"))
+    flags = F.array(*(F.bool_or(column(name)) for name in names))
+    per_name = by_name(powers).groupBy("name").agg(flags.alias("flags"))
     weights = heroes.select("name", known_or_null(F.col("weight")).alias("weight"))
-    holders = skewed_join(weights, per_name, "name", "inner", right_is_unique=True).select(
-        F.explode("powers").alias("power_name"), "name", "weight"
+    holders = (
+        skewed_join(weights, per_name, "name", "inner", right_is_unique=True)
+        .select("weight", F.posexplode("flags").alias("power", "is_held"))
+        .where("is_held")
     )
-    every_power = inline_table(powers.sparkSession, zip(names), "power_name string")
-    return (
-        holders.unionByName(every_power, allowMissingColumns=True)
-        .groupBy("power_name")
+    statistics = (
+        pad_positions(holders, "power", len(names))
+        .groupBy("power")
         .agg(
-            F.count("name").alias("hero_count"),
+            F.lit(names)[F.col("power")].alias("power_name"),
+            F.count("is_held").alias("hero_count"),
             F.count("weight").alias("weight_count"),
             *named(summary_aggregates(F.col("weight"), "weight")),
         )
     )
+    return statistics.drop("power")

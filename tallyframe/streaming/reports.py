@@ -10,7 +10,14 @@ from tallyframe.functions.dates import week_end
 from tallyframe.retail.baskets import with_basket_size
 from tallyframe.retail.customers import last_purchases
 from tallyframe.retail.lines import prepare_sales
-from tallyframe.retail.monitoring import DEFAULT_WEEKS, MEMBERS, report_windows, spread_windows
+from tallyframe.retail.monitoring import (
+    DEFAULT_WEEKS,
+    MEMBERS,
+    daily_summaries,
+    estimated_report,
+    report_windows,
+    spread_windows,
+)
 from tallyframe.retail.quality import delivery_audit
 from tallyframe.storage.versioned import VersionedTable
 from tallyframe.streaming.distinct import DistinctTotalsJob
@@ -42,6 +49,22 @@ class LastPurchases(UpsertingJob):
         return last_purchases(prepare_sales(lines))
 
 
+class DailySummaries(UpsertingJob):
+    """Sales and sketches of the members per country and day, which answer for any report date.
+
+    Unlike `MonitoringReport`, its counts are estimates and its state grows only with the calendar.
+    """
+
+    keys = ("country", "invoice_day")
+
+    def aggregate(self, lines: DataFrame) -> DataFrame:
+        return daily_summaries(prepare_sales(lines))
+
+    def report(self, as_of: date, weeks: Sequence[int] = DEFAULT_WEEKS) -> DataFrame:
+        """The monitoring report over all lines so far; see `retail.monitoring.estimated_report`."""
+        return estimated_report(self.read(), as_of, weeks)
+
+
 class WeeklySales(DistinctTotalsJob):
     """Sales, invoices, customers and basket size per country and week, from Sunday to Saturday."""
 

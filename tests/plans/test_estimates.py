@@ -16,6 +16,7 @@ from tallyframe.plans.sales_distributions import (
     approx_percentile_rank,
     approx_quantiles,
 )
+from tallyframe.plans.streams import stream_approx_monitoring_report
 from tallyframe.sources.tables import INVOICE_LINE_COLUMNS
 from tests.compare import open_tables
 
@@ -55,8 +56,9 @@ def test_cardinality_estimates(spark, data_dir, exact):
         assert is_close_count(estimate, distinct)
 
 
-def test_monitoring_estimates(spark, data_dir, exact):
-    report = approx_monitoring_report(spark, data_dir)
+@pytest.mark.parametrize("query", [approx_monitoring_report, stream_approx_monitoring_report])
+def test_monitoring_estimates(spark, data_dir, exact, query):
+    report = query(spark, data_dir)
     estimates = {country: figures for country, *figures in report.collect()}
     truths = {country: figures for country, *figures in exact(MONITORING_REPORT_SQL)}
     assert estimates.keys() == truths.keys()

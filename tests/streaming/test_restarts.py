@@ -2,20 +2,29 @@
 
 import os
 import random
+from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyframe.plans import exports, streams
-from tallyframe.plans.inputs import BASE_YEAR, REPORT_DATE, load_lines
+from tallyframe.plans.inputs import BASE_YEAR, REPORT_DATE, load_lines, load_sales
 from tallyframe.retail.customers import with_recency
+from tallyframe.retail.monitoring import monitoring_report
 from tallyframe.sources.invoice_csv import stream_invoices
 from tallyframe.sources.tables import INVOICE_LINE_COLUMNS, stream_parquet
 from tallyframe.streaming.alerts import PriceAlerts
 from tallyframe.streaming.ingest import InvoiceLoad, SalesLoad
-from tallyframe.streaming.reports import DeliveryAudit, LastPurchases, MonitoringReport, WeeklySales
+from tallyframe.streaming.reports import (
+    DailySummaries,
+    DeliveryAudit,
+    LastPurchases,
+    MonitoringReport,
+    WeeklySales,
+)
 from tests import odd_tables
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 
 PARTS = 4
 
@@ -55,6 +64,19 @@ def stop_after_storing(job):
     return job
 
 
+def run_with_interruptions(new_job, inbox):
+    """Feed all lines to a job over four starts, of which one dies and one finds nothing new."""
+    inbox.receive(0)
+    new_job().catch_up(inbox.stream())
+    inbox.receive(1)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        stop_after_storing(new_job()).catch_up(inbox.stream())
+    inbox.receive(2, 3)
+    new_job().catch_up(inbox.stream())
+    new_job().catch_up(inbox.stream())
+    return new_job()
+
+
 def forget_last_commit(job):
     """Leave the checkpoint as a stop between the sink's commit and Spark's own would."""
     commits = f"{job.folder}/checkpoint/commits"
@@ -76,24 +98,19 @@ def forget_last_commit(job):
 def test_report_survives_a_stop_and_a_replay(
     spark, inbox, odd_dir, tmp_path, job_class, arguments, sql
 ):
-    def new_job():
-        return job_class(spark, str(tmp_path / "job"), *arguments)
-
-    inbox.receive(0)
-    new_job().catch_up(inbox.stream())
-    inbox.receive(1)
-    with pytest.raises(StreamingQueryException, match="stopped"):
-        stop_after_storing(new_job()).catch_up(inbox.stream())
-    inbox.receive(2, 3)
-    new_job().catch_up(inbox.stream())
-    new_job().catch_up(inbox.stream())
-
-    result = new_job().read()
+    job = run_with_interruptions(partial(job_class, spark, f"{tmp_path}/job", *arguments), inbox)
+    result = job.read()
     if job_class is LastPurchases:
         result = with_recency(result, REPORT_DATE)
     assert_matches_sql(result, sql, odd_dir)
 
 
+def test_summaries_answer_for_any_date_after_a_replay(spark, inbox, odd_dir, tmp_path):
+    job = run_with_interruptions(partial(DailySummaries, spark, f"{tmp_path}/job"), inbox)
+    for as_of in (date(2011, 1, 2), REPORT_DATE):
+        assert_rows(job.report(as_of), monitoring_report(load_sales(spark, odd_dir), as_of))
+
+
 def test_running_job_refreshes_its_table_and_keeps_state_on_disk(spark, inbox, odd_dir, tmp_path):
     job = WeeklySales(spark, str(tmp_path / "job"))
     inbox.receive(0, 1)

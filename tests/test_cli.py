@@ -36,6 +36,7 @@ def inputs(tmp_path_factory, odd_dir):
         ("load-invoices {invoices} {out}", "export.csv"),
         ("load-sales {invoices} {out}", "total_amount"),
         ("follow-monitoring {lines} {out} --as-of 2011-12-10", "Long gone"),
+        ("follow-summaries {lines} {out} --as-of 2011-12-10", "customers_ytd"),
         ("follow-weeks {lines} {out}", "week_end"),
         ("follow-customers {lines} {out}", "last_purchase_date"),
         ("follow-deliveries {lines} {out}", "2011-12-21"),
