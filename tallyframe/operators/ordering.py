@@ -11,24 +11,19 @@ from tallyframe.storage.scratch import checkpoint
 Order = Sequence[Column | str]
 
 
-def number_rows(df: DataFrame, order: Order, out: str = "row_no") -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Order, out: str = "row_no", *, order_is_unique: bool = False
+) -> DataFrame:
     """Sort the whole table and number its rows from 1, in a new first column.
 
     `row_number()` over a whole table would move it into one task. Here each partition of a range
     sort numbers its own rows, and is shifted by the number of rows before it. The table is
-    shuffled once, and the result comes in order.
+    shuffled once, and the result comes in order. `order_is_unique` saves the guard against ties.
     """
-    source, part, position = (unused_name(s, df.columns) for s in ("source", "part", "position"))
-    # As the last sort key, the source partition lets a range end inside a long run of equal rows.
-    sourced = df.withColumn(source, F.spark_partition_id())
-    # Such runs compress so well that, left to choose, Spark would merge their ranges again.
-    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = checkpoint(
-        sourced.repartitionByRange(ranges, *order, source)
-        .drop(source)
-        .sortWithinPartitions(*order)
-        .withColumns({part: F.spark_partition_id(), position: F.monotonically_increasing_id()})
-    )
+    part, position = unused_name("part", df.columns), unused_name("position", df.columns)
+    ranged = df.repartitionByRange(*order) if order_is_unique else _ranges_splitting_ties(df, order)
+    places = {part: F.spark_partition_id(), position: F.monotonically_increasing_id()}
+    placed = checkpoint(ranged.sortWithinPartitions(*order).withColumns(places))
     partitions = sorted(placed.groupBy(part).agg(F.min(position), F.count("*")).collect())
     shifts = [0] * (partitions[-1][0] + 1 if partitions else 0)
     next_number = 1
@@ -59,3 +54,12 @@ def top_k_per_group(
         raise ValueError(f"raise {setting} to at least {k}")
     place = F.row_number().over(Window.partitionBy(*map(quoted, by)).orderBy(*order))
     return df.withColumn(out, place).where(column(out) <= k)
+
+
+def _ranges_splitting_ties(df: DataFrame, order: Order) -> DataFrame:
+    """Partition by ranges of the order that may end inside a long run of equal rows."""
+    source = unused_name("source", df.columns)
+    # Such runs compress so well that, left to choose, Spark would merge their ranges again.
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sourced = df.withColumn(source, F.spark_partition_id())
+    return sourced.repartitionByRange(ranges, *order, source).drop(source)

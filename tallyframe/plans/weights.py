@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.jobs.models import StoredFences
-from tallyframe.operators import binning, outliers, scaling, statistics
+from tallyframe.operators import bands, binning, outliers, scaling, statistics
 from tallyframe.operators.cleaning import exclude_sentinel, normalize_missing
 from tallyframe.operators.imputation import impute_group_median
 from tallyframe.plans.inputs import (
@@ -162,7 +162,8 @@ FROM known
 
 def weight_band_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hero with the bounds and label of their weight band."""
-    return features.label_weights(load_heroes(spark, data_dir).select("hero_id", "weight"))
+    weights = load_heroes(spark, data_dir).select("hero_id", "weight")
+    return bands.label_bands(weights, "weight", features.WEIGHT_BANDS, "weight_grp")
 
 
 WEIGHT_BANDS_CTE = f"""
@@ -179,7 +180,8 @@ SELECT hero_id, weight, bands.* FROM heroes LEFT JOIN bands ON b <= weight AND w
 
 def weight_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heroes per labelled weight band, before and after filling empty weights with -99."""
-    return features.weight_band_counts(load_heroes(spark, data_dir), features.WEIGHT_BANDS)
+    heroes = load_heroes(spark, data_dir)
+    return bands.band_counts(heroes, "weight", features.WEIGHT_BANDS, "weight_grp")
 
 
 WEIGHT_BAND_COUNTS_SQL = f"""
@@ -200,7 +202,8 @@ ORDER BY variant, weight_grp NULLS FIRST
 def weight_buckets_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hero's weight bucket, by the cut points stored as list text for their race."""
     weights = load_heroes(spark, data_dir).select("hero_id", "race", "weight")
-    return features.bucket_by_race_cuts(weights, read_table(spark, data_dir, "weight_cuts"))
+    lists = read_table(spark, data_dir, "weight_cuts")
+    return bands.bucket_by_listed_cuts(weights, "weight", lists, key="race")
 
 
 WEIGHT_BUCKETS_FROM_TEXT_SQL = r"""

@@ -1,20 +1,12 @@
-"""Derived columns and buckets for the weights in the register."""
-
-from collections.abc import Sequence
+"""Derived columns of the register, and the bands that its weights are reported in."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.missing import NULL_TEXT, impute_constant, replace_placeholder
-from tallyframe.functions.numeric import binarize, pounds_to_kilograms, threshold_index
-from tallyframe.functions.parsing import parse_number_list
-from tallyframe.operators.joins import lookup_join, range_join
-from tallyframe.operators.literals import inline_table
-from tallyframe.operators.profiling import value_counts
+from tallyframe.functions.numeric import binarize, pounds_to_kilograms
 from tallyframe.operators.scaling import standard_scale
 
-Band = tuple[float, float, str]
-
 # The weight above which a hero is flagged as heavy.
 HEAVY_ABOVE_POUNDS = 112.25
 
@@ -51,33 +43,3 @@ def add_features(
         }
     )
     return standard_scale(derived, "weight", "scaled_weight")
-
-
-def label_weights(heroes: DataFrame, bands: Sequence[Band] = WEIGHT_BANDS) -> DataFrame:
-    """Add the bounds `b` and `t` and the label `weight_grp` of each band that holds the weight."""
-    table = inline_table(heroes.sparkSession, bands, "b double, t double, weight_grp string")
-    return range_join(heroes, "weight", table, "b", "t")
-
-
-def weight_band_counts(heroes: DataFrame, bands: Sequence[Band] = WEIGHT_BANDS) -> DataFrame:
-    """Heroes per band label, null for those in no band, in two variants from one scan.
-
-    `raw` takes weights as they are, and `filled` first puts the sentinel in place of null.
-    """
-    weight = F.col("weight")
-    variants = heroes.unpivot(
-        [], [weight.alias("raw"), impute_constant(weight).alias("filled")], "variant", "weight"
-    )
-    counts = value_counts(label_weights(variants, bands), "variant", "weight_grp")
-    return counts.orderBy("variant", "weight_grp")
-
-
-def bucket_by_race_cuts(heroes: DataFrame, race_cuts: DataFrame) -> DataFrame:
-    """Add `bucket_no`: the number of cuts listed for the hero's race that lie below the weight.
-
-    `race_cuts` holds each race's `cuts` as JSON text. It is parsed once per race, before the join.
-    The bucket is null without a weight or without a usable list.
-    """
-    parsed = race_cuts.select("race", parse_number_list(F.col("cuts")).alias("_cuts"))
-    bucket = threshold_index(F.col("weight"), F.col("_cuts"))
-    return lookup_join(heroes, parsed, ["race"]).withColumn("bucket_no", bucket).drop("_cuts")

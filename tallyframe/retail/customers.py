@@ -148,7 +148,9 @@ def customer_segments(sales: DataFrame, as_of: date, segments: int = 4) -> DataF
         "x_invoices": F.log("total_invoices"),
         "x_basket": F.log("basket_size"),
     }
-    numbered = number_rows(customers.withColumns(features), ["recency", "customer_id"])
+    numbered = number_rows(
+        customers.withColumns(features), ["recency", "customer_id"], order_is_unique=True
+    )
     scales = fit_scales(numbered, list(features))
     points = numbered.withColumns({name: scales[name].apply(F.col(name)) for name in features})
     by_recency = F.expr(f"int((row_no - 1) * {segments:d} div {max(numbered.count(), 1)})")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import named
 from tallyframe.functions.dates import Period, trailing_weeks, week_end, year_to_date
 from tallyframe.functions.sketches import distinct_sketch
+from tallyframe.operators.conditional import conditional_totals
 from tallyframe.operators.literals import inline_table
 from tallyframe.operators.periods import totals_by_period
 
@@ -16,6 +17,7 @@ DEFAULT_WEEKS = (1, 2, 4)
 MEASURES = ("customers", "sales", "invoices")
 # The measures that are distinct counts, and the column that each one counts.
 MEMBERS = {"customers": "customer_id", "invoices": "invoice"}
+_SUMS = {"sales": "total_amount"}
 
 
 def report_windows(as_of: date, weeks: Sequence[int] = DEFAULT_WEEKS) -> dict[str, Period]:
@@ -29,36 +31,12 @@ def monitoring_report(
     """Each measure in each window per group, such as `customers_4w`; highest `sales_ytd` first.
 
     A group that has only old or undated sales appears with zeros.
-
-    All windows end on `as_of`, so a customer or an invoice counts in a window exactly if its last
-    day does. One row per member therefore answers every window, where a distinct count per window
-    would copy each line once for each of them.
     """
-    windows = report_windows(as_of, weeks)
-    day = F.col("invoice_day")
-    is_recent = Period(min(window.start for window in windows.values()), as_of).contains(day)
-    # Older lines lose their identity and collapse, on the map side, into one row per group.
-    recent = sales.withColumns(
-        {name: F.when(is_recent, F.col(name)) for name in (*MEMBERS.values(), "invoice_day")}
-    )
-    amount = F.col("total_amount")
-    members = recent.groupingSets(
-        [[by, member] for member in MEMBERS.values()], by, *MEMBERS.values()
-    ).agg(
-        (F.grouping("customer_id") == 0).alias("is_customer"),
-        F.max(day).alias("last_day"),
-        *(F.sum(F.when(day >= w.start, amount)).alias(f"in_{n}") for n, w in windows.items()),
-    )
-
-    is_customer, last_day = F.col("is_customer"), F.col("last_day")
-
-    def figure(measure: str, suffix: str) -> Column:
-        if measure == "sales":
-            return F.zeroifnull(F.sum(F.when(is_customer, F.col(f"in_{suffix}"))))
-        return F.count(F.when(last_day >= windows[suffix].start, F.col(MEMBERS[measure])))
-
-    figures = {f"{m}_{suffix}": figure(m, suffix) for m in MEASURES for suffix in windows}
-    return members.groupBy(by).agg(*named(figures)).orderBy(F.desc("sales_ytd"), by)
+    in_window = _window_tests(as_of, weeks)
+    totals = conditional_totals(sales, [by], in_window, _SUMS, MEMBERS)
+    names = [f"{measure}_{suffix}" for measure in MEASURES for suffix in in_window]
+    figures = [F.zeroifnull(name).alias(name) for name in names]
+    return totals.select(by, *figures).orderBy(F.desc("sales_ytd"), by)
 
 
 def monitoring_history(
@@ -93,7 +71,7 @@ def monitoring_history(
         periods,
         by=[by],
         day="stretch",
-        sums={"sales": "total_amount"},
+        sums=_SUMS,
         distinct=MEMBERS,
     )
     every_date = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 7 DAYS"))
@@ -132,8 +110,7 @@ def estimated_report(
     Sales are exact. Customers and invoices are estimates with a standard error of about 0.8%.
     Several summaries of one day, such as those of late deliveries, are merged like any others.
     """
-    day = F.col("invoice_day")
-    in_window = {suffix: w.contains(day) for suffix, w in report_windows(as_of, weeks).items()}
+    in_window = _window_tests(as_of, weeks)
 
     def figure(measure: str, suffix: str) -> Column:
         summary = F.when(in_window[suffix], F.col(measure))
@@ -143,3 +120,8 @@ def estimated_report(
 
     figures = {f"{m}_{suffix}": figure(m, suffix) for m in MEASURES for suffix in in_window}
     return summaries.groupBy(by).agg(*named(figures))
+
+
+def _window_tests(as_of: date, weeks: Sequence[int]) -> dict[str, Column]:
+    day = F.col("invoice_day")
+    return {suffix: window.contains(day) for suffix, window in report_windows(as_of, weeks).items()}

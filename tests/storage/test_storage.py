@@ -68,6 +68,16 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch.scratch_root(cluster_session(None))
 
 
+def test_a_local_session_without_the_setting_gets_a_temporary_folder():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", setCheckpointDir=chosen.append, getCheckpointDir=lambda: chosen[-1]
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    root = scratch.scratch_root(session)
+    assert Path(root).is_dir() and scratch.scratch_root(session) == root
+
+
 def cluster_session(checkpoint_dir):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={scratch.SCRATCH_SETTING: checkpoint_dir})
