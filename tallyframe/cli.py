@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         for name, function in sorted(all_queries().items()):
-            print(f"{name:30} {inspect.getdoc(function)}")
+            print(f"{name:32} {inspect.getdoc(function).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyframe").setLevel(logging.INFO)

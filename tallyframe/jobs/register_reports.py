@@ -59,7 +59,7 @@ def run_hero_power_join(
     hero_layout: Layout | None = None,
     power_layout: Layout | None = None,
 ) -> DataFrame:
-    """Read both exports and attach each hero's powers, keeping heroes that have none."""
+    """Left-join the hero files to the power files by name, typing both from their data."""
     heroes = read_export(spark, hero_folder, {"name": "string"}, hero_layout)
     powers = read_export(spark, power_folder, {"hero_names": "string"}, power_layout)
     return attach_powers(heroes, powers)

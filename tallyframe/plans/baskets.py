@@ -22,7 +22,7 @@ FIRST_TRADING_MONTH = date(2009, 12, 1)
 
 
 def basket_size_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's sales per invoice in 2010, largest first."""
+    """What an invoice was worth on average in each country in 2010, largest first."""
     return baskets.basket_size(load_sales(spark, data_dir), BASE_YEAR)
 
 
@@ -37,7 +37,10 @@ ORDER BY basket_size DESC
 
 
 def basket_quantiles_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's median basket of 2010 and its spread, which large orders do not distort."""
+    """Quartiles and the 99th percentile of each country's invoice values in 2010.
+
+    They describe the typical order better than the mean, which a few bulk buyers pull up.
+    """
     return baskets.basket_quantiles(load_base_year_sales(spark, data_dir))
 
 
@@ -107,7 +110,10 @@ GROUP BY country
 
 
 def period_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, invoices and basket size per country for each of the named reporting periods."""
+    """The basket figures of each country for every row of `report_periods`.
+
+    Months, quarters and campaigns overlap, and a sale counts in each period that covers it.
+    """
     periods = read_table(spark, data_dir, "report_periods")
     return baskets.metrics_by_period(load_sales(spark, data_dir), periods)
 
@@ -143,7 +149,7 @@ GROUP BY country, band
 
 
 def top_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 invoices of highest value."""
+    """The twenty biggest orders, for checking that they are real."""
     return baskets.top_invoices(load_sales(spark, data_dir))
 
 
@@ -157,7 +163,7 @@ ORDER BY place
 
 
 def top_customers_by_basket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 customers with the largest average basket of 2010 in each country."""
+    """Each country's twenty biggest spenders per invoice in 2010, who tend to be wholesalers."""
     return baskets.top_customers_by_basket(load_base_year_sales(spark, data_dir))
 
 
@@ -184,7 +190,10 @@ QUALIFY place <= 20
 
 
 def half_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's sales and basket size in the last six months against the six before."""
+    """Two consecutive half-years side by side per country, ending on the report date.
+
+    Growth in sales together with growth in basket size tells more orders from bigger ones.
+    """
     return growth.period_growth(load_sales(spark, data_dir), REPORT_DATE)
 
 
@@ -216,7 +225,7 @@ HALF_YEAR_GROWTH_SQL = f"WITH {SALES_CTE}, {GROWTH_CTE} SELECT * FROM growth"
 
 
 def growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Countries ranked by half-year growth, once in sales and once in basket size."""
+    """Where each country stands in half-year growth, by sales and by basket size."""
     return growth.growth_ranking(half_year_growth(spark, data_dir))
 
 

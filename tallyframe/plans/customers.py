@@ -12,7 +12,10 @@ LAST_MONTH_END = date(2011, 11, 30)
 
 
 def customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's last purchase day in each country, and the days since."""
+    """When each customer was last seen in each country, and how long ago that is.
+
+    This is the list to work from when approaching customers who have stopped buying.
+    """
     return customers.customer_recency(load_sales(spark, data_dir), REPORT_DATE)
 
 
@@ -31,7 +34,7 @@ CUSTOMER_RECENCY_SQL = f"WITH {SALES_CTE}, {RECENCY_CTE} SELECT * FROM recencies
 
 
 def average_recency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean number of days since each country's customers last bought, smallest first."""
+    """How long each country's customers have stayed away on average, shortest first."""
     return customers.average_recency(load_sales(spark, data_dir), REPORT_DATE)
 
 
@@ -45,7 +48,7 @@ ORDER BY avg_days_since_last_visit NULLS FIRST
 
 
 def recency_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's mean recency as it stood at every month end."""
+    """A monthly series of each country's mean recency, to see whether customers drift away."""
     return customers.recency_history(load_sales(spark, data_dir), FIRST_MONTH_END, LAST_MONTH_END)
 
 
@@ -96,7 +99,7 @@ GROUP BY country
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer scored from 1 to 5 on recency, number of invoices and sales."""
+    """Recency, frequency and monetary scores per customer, where 5 marks the best fifth."""
     return customers.rfm_scores(load_sales(spark, data_dir), REPORT_DATE)
 
 
@@ -122,5 +125,5 @@ FROM customers
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers in four clusters of similar recency, number of invoices and basket size."""
+    """Four kinds of customer, found by clustering on how recently, often and much they buy."""
     return customers.customer_segments(load_sales(spark, data_dir), REPORT_DATE)

@@ -97,7 +97,10 @@ hero_powers AS (
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column names and types of each CSV export, from its header and all of its data."""
+    """A schema for each of the three exports: one row per header field with its type.
+
+    Every value is examined, so a single stray word in a numeric field shows up as `string`.
+    """
     schemas = [
         archive.infer_schema(read_table(spark, data_dir, export)).select(
             F.lit(export).alias("feed"), "*"
@@ -150,7 +153,11 @@ CSV_SCHEMA_INFERENCE_SQL = "UNION ALL".join(
 
 
 def invoice_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoice export loaded into a typed table, with every record kept exactly once."""
+    """The typed table that results from loading the invoice files.
+
+    Damaged fields become null but no record is dropped, which makes this the place to start when
+    tracing a figure back to its file.
+    """
     load = InvoiceLoad(spark, scratch_folder(spark, "invoice-load"))
     load.catch_up(stream_invoices(spark, _restore(spark, data_dir, "invoice_csv")))
     file_id = archive.restored_file_id(F.col("source_file"))
@@ -164,7 +171,10 @@ SELECT * EXCLUDE (line_no, raw_line, f) FROM invoice_lines
 
 
 def stream_csv_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoice export read as a stream of files, cleaned, priced and appended exactly once."""
+    """The sales table that results from streaming the invoice files through cleaning.
+
+    This is the path for exports that keep arriving; no file enters the table twice.
+    """
     load = SalesLoad(spark, scratch_folder(spark, "sales-load"))
     load.catch_up(stream_invoices(spark, _restore(spark, data_dir, "invoice_csv")))
     return load.read()
@@ -177,7 +187,10 @@ SELECT * EXCLUDE (file_id, invoice_date, line_no, raw_line, f) FROM sales
 
 
 def invoice_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The malformed lines of the invoice export, set aside with their place, text and reason."""
+    """Lines of the invoice export that cannot be read in full, and what is wrong with each.
+
+    File, line number and original text are kept so that the sender can correct them.
+    """
     lines = read_table(spark, data_dir, "invoice_csv")
     return run_quarantine(lines, scratch_folder(spark, "quarantine"))["quarantine"]
 
@@ -206,7 +219,7 @@ SELECT * FROM faults WHERE reason IS NOT NULL
 
 
 def invoice_csv_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines of each invoice file pass validation and how many are set aside."""
+    """Sound and malformed lines per invoice file, to spot a file that is broken throughout."""
     lines = read_table(spark, data_dir, "invoice_csv")
     return run_quarantine(lines, scratch_folder(spark, "quarantine"))["file_counts"]
 
@@ -221,7 +234,10 @@ GROUP BY file_id
 
 
 def retail_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole retail analysis from the CSV files, ending in headline figures per country."""
+    """Headline figures per country, after running every retail check and report on the CSV files.
+
+    See `jobs.retail_report` for the reports that are stored along the way.
+    """
     folder = _restore(spark, data_dir, "invoice_csv")
     output = scratch_folder(spark, "retail-report")
     return run_retail_report(spark, folder, REPORT_DATE, output)["headlines"]
@@ -265,7 +281,10 @@ HERO_CSV_SCAN_SQL = f"WITH {HERO_RECORDS_CTE} SELECT * FROM heroes"
 
 
 def hero_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A full profile of the hero export from its CSV files, ending in a one-row overview."""
+    """A one-row overview of the hero export, after running its full profile on the CSV files.
+
+    See `jobs.register_reports` for the reports that are stored along the way.
+    """
     folder = _restore(spark, data_dir, "hero_csv")
     output = scratch_folder(spark, "hero-profile")
     return run_hero_profile(spark, folder, output, layout=HERO_COLUMNS)["overview"]

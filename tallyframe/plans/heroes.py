@@ -19,7 +19,7 @@ HEROES_OF_RACE_SQL = "SELECT * FROM heroes WHERE race = 'Cyborg'"
 
 
 def missing_weight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heroes whose weight was left empty."""
+    """Entries with a true null for a weight, as opposed to the -99 marker."""
     return load_heroes(spark, data_dir).where(F.col("weight").isNull())
 
 
@@ -116,7 +116,10 @@ SELECT name, * EXCLUDE (name, hero_names) FROM heroes LEFT JOIN hero_powers ON n
 
 
 def name_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before joining heroes to powers: how many names match once, multiply rows or never match."""
+    """A forecast of the join by name, with the names classed by how they would match.
+
+    Names repeat on both sides, so run this to learn how many rows the join will produce.
+    """
     records = read_table(spark, data_dir, "hero_powers")
     return powers.name_join_audit(load_heroes(spark, data_dir), records)
 

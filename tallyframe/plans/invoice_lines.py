@@ -21,7 +21,11 @@ def preview_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sorted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All invoice lines as one numbered ledger, by customer and newest first."""
+    """A ledger in which every raw line has a running number.
+
+    Customers come in order of their id, each with their latest purchases on top. The numbers let a
+    reader page through the ledger or cite a line.
+    """
     tie_breakers = ["invoice", "stock_code", "quantity", "price"]
     ledger = load_lines(spark, data_dir).select("customer_id", "invoice_date", *tie_breakers)
     return number_rows(ledger, ["customer_id", F.desc("invoice_date"), *tie_breakers])
@@ -40,7 +44,10 @@ ORDER BY row_no
 
 
 def distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every combination of product code and description that occurs."""
+    """The descriptions in use under each product code.
+
+    Products get renamed and staff write notes into the field, so a code may have many.
+    """
     return load_lines(spark, data_dir).select("stock_code", "description").distinct()
 
 
@@ -48,7 +55,7 @@ DISTINCT_PRODUCTS_SQL = "SELECT DISTINCT stock_code, description FROM invoice_li
 
 
 def retail_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of nulls in each column of the raw invoice lines."""
+    """How many raw lines leave each column empty, which shows what cleaning will cost."""
     return profiling.null_profile(load_lines(spark, data_dir))
 
 
@@ -101,7 +108,10 @@ QUALIFY spelling <> usual_spelling
 
 
 def suspect_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines with a quantity or price of zero or less: cancellations, write-offs, adjustments."""
+    """Raw lines that are not ordinary sales, because their quantity or price is not above zero.
+
+    These are mostly returns, write-offs and corrections. A line appears once for each reason.
+    """
     return quality.suspect_lines(load_lines(spark, data_dir))
 
 
@@ -113,7 +123,7 @@ SELECT 'price', * FROM invoice_lines WHERE price <= 0
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines with a known customer, a positive quantity and a positive price."""
+    """The lines that reports may use: real sales, in quantity and price, to a known buyer."""
     return lines.clean_transactions(load_lines(spark, data_dir))
 
 
@@ -121,7 +131,7 @@ CLEAN_TRANSACTIONS_SQL = f"SELECT * FROM invoice_lines WHERE {IS_KEPT_SQL}"
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines there are before and after cleaning, and how many it removes."""
+    """The effect of cleaning in three counts, to notice when it starts to remove too much."""
     return quality.cleaning_audit(load_lines(spark, data_dir))
 
 
@@ -149,7 +159,10 @@ WHERE invoice_day BETWEEN '2011-06-10' AND '2011-12-10'
 
 
 def prepared_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned and priced lines, stored in monthly folders and read back."""
+    """The sales table as it reads back from its monthly folders.
+
+    Reports that start from it skip cleaning and open only the months that they need.
+    """
     return store_sales(load_lines(spark, data_dir), scratch_folder(spark, "sales"))
 
 
@@ -161,7 +174,10 @@ FROM sales
 
 
 def cancellation_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's cancellations, and how often invoice letter and quantity disagree on them."""
+    """Per country, the value of cancellations and how reliably they are marked.
+
+    Cleaning goes by the quantity alone, so lines where the invoice letter disagrees matter.
+    """
     return cancellations.cancellation_check(load_lines(spark, data_dir))
 
 
@@ -204,7 +220,10 @@ GROUP BY country, month_start
 
 
 def repeated_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each country's sales comes from repeated lines, which cleaning leaves in."""
+    """By how much duplicates inflate each country's line count and sales.
+
+    Cleaning cannot tell a line sent twice from an item rung up twice, and keeps both.
+    """
     return quality.repeated_lines_report(load_lines(spark, data_dir))
 
 
@@ -229,7 +248,10 @@ GROUP BY country
 
 
 def invoice_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoices whose lines disagree on customer, country or day."""
+    """Invoices that name more than one customer, country or day.
+
+    Grouped reports count such an invoice once in every group that it touches.
+    """
     return quality.inconsistent_invoices(load_lines(spark, data_dir))
 
 

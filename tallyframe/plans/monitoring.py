@@ -16,7 +16,10 @@ RUN_CUTOFFS = (date(2011, 10, 31), date(2011, 11, 30), None)
 
 
 def monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's customers, sales and invoices over 1, 2 and 4 weeks and the year to date."""
+    """The weekly check on trade per country, over three trailing windows and the running year.
+
+    Countries that have gone quiet stay in the report, with zeros.
+    """
     return monitoring.monitoring_report(load_sales(spark, data_dir), REPORT_DATE)
 
 
@@ -45,7 +48,10 @@ ORDER BY sales_ytd DESC
 
 
 def monitoring_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monitoring report as it would have read on every past Saturday."""
+    """The monitoring report for each past Saturday, to compare today's with earlier ones.
+
+    Lines count by the day of the sale, even if they were delivered after that Saturday.
+    """
     sales = load_sales(spark, data_dir)
     return monitoring.monitoring_history(sales, FIRST_REPORT_DATE, REPORT_DATE)
 
@@ -65,7 +71,10 @@ GROUP BY as_of, country
 
 
 def approx_monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monitoring report from small stored daily summaries, with estimated counts."""
+    """The monitoring report answered from sketches rather than from lines.
+
+    Once they are stored, another date costs almost nothing. Distinct counts are estimates.
+    """
     path = scratch_folder(spark, "daily-summaries")
     store_summaries(load_lines(spark, data_dir), path)
     return report_from_summaries(spark, path, REPORT_DATE)

@@ -28,7 +28,10 @@ QUANTITY_CUTS = (0, 1, 6, 12, 12, 48, 1000)
 
 
 def exact_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 100 exact percentiles of quantity, price and line amount."""
+    """The full distribution of units, unit prices and line amounts, percent by percent.
+
+    Each figure is a value that occurs in the sales, so it can serve as a threshold as it is.
+    """
     return quantiles.exact_percentiles(load_sales(spark, data_dir), LINE_MEASURES)
 
 
@@ -55,7 +58,7 @@ JOIN ordered ON ordered.column_name = wanted.column_name AND place = (pct * want
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quartiles and tails of quantity, price and line amount, from a single pass."""
+    """A quick estimate of the middle and the tails of units, unit prices and line amounts."""
     sales = load_sales(spark, data_dir)
     return quantiles.approx_percentiles(sales, LINE_MEASURES, QUARTILES_AND_TAILS)
 
@@ -77,7 +80,7 @@ FROM invoice_lines
 
 
 def invoice_decile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every invoice in its exact decile by value, with equal values kept together."""
+    """The tenth that each invoice falls into by value; equal invoices share one."""
     return binning.quantile_rank(_invoices(spark, data_dir), "invoice_value", 10)
 
 
@@ -126,7 +129,10 @@ WHERE quantity_out + price_out > 0
 
 
 def product_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's normal price range and its lines outside it, to catch keying errors."""
+    """Price fences per product, and how many of its sales fall below or above them.
+
+    A misplaced decimal point stands out against the product's own prices, not against all.
+    """
     counts = outliers.grouped_outlier_counts(load_sales(spark, data_dir), "price", ["stock_code"])
     return counts.withColumnRenamed("value_count", "line_count")
 
@@ -149,7 +155,10 @@ GROUP BY ALL
 
 
 def repeated_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The basket size after each pass of removing outlying invoices, until none is left."""
+    """How the basket size settles as outlying invoices are removed again and again.
+
+    Each removal narrows the fences. The last row is the first pass that finds no outlier.
+    """
     passes = outliers.trim_outliers(invoice_values(load_sales(spark, data_dir)), "invoice_value")
     return passes.withColumnsRenamed({"value_count": "invoice_count", "mean": "basket_size"})
 

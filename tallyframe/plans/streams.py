@@ -36,7 +36,7 @@ def stream_approx_monitoring_report(spark: SparkSession, data_dir: str) -> DataF
 
 
 def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales and visits per country and week, with past weeks revised when late lines arrive."""
+    """Weekly figures per country from the stream, where a late line still counts in its week."""
     return _caught_up(WeeklySales(spark, scratch_folder(spark, "weekly-sales")), data_dir)
 
 

@@ -22,7 +22,10 @@ from tallyframe.storage.scratch import scratch_folder
 
 
 def weight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight statistics with and without the -99 marker, to show how far it distorts them."""
+    """Two rows of weight statistics: one takes -99 at face value, the other as unknown.
+
+    The gap between them is the error made by forgetting the marker.
+    """
     return statistics.sentinel_summary(load_heroes(spark, data_dir), "weight")
 
 
@@ -41,7 +44,7 @@ WEIGHT_SUMMARY_SQL = "UNION ALL".join(
 
 
 def weight_stats_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight statistics for each race and for each gender."""
+    """How weights differ between races, and between genders; -99 counts as recorded."""
     return statistics.stats_by_each(load_heroes(spark, data_dir), ["race", "gender"], "weight")
 
 
@@ -144,7 +147,7 @@ GROUP BY ALL
 
 
 def weight_percentile_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hero's percentile rank by weight, and a score from 100, lightest, to 1, heaviest."""
+    """Where each known weight lies among all, as a rank from 0 and as 100 minus that rank."""
     weights = load_known_weights(spark, data_dir)
     return binning.quantile_score(weights, "weight", 100, "percentile_weight")
 
@@ -179,7 +182,7 @@ SELECT hero_id, weight, bands.* FROM heroes LEFT JOIN bands ON b <= weight AND w
 
 
 def weight_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heroes per labelled weight band, before and after filling empty weights with -99."""
+    """The size of each weight class, with empty weights unclassed and again with them as `NA`."""
     heroes = load_heroes(spark, data_dir)
     return bands.band_counts(heroes, "weight", features.WEIGHT_BANDS, "weight_grp")
 

@@ -22,7 +22,7 @@ def attach_powers(heroes: DataFrame, powers: DataFrame) -> DataFrame:
 
 
 def name_join_audit(heroes: DataFrame, powers: DataFrame) -> DataFrame:
-    """How many names would match once, multiply rows or match nothing in `attach_powers`."""
+    """Forecast `attach_powers` from name counts; see `operators.joins.join_audit`."""
     statuses = {"null_key": "null_name", "left_only": "no_powers", "right_only": "no_hero"}
     counts = {"key_count": "name_count", "left_rows": "hero_rows", "right_rows": "power_rows"}
     audit = join_audit(heroes, by_name(powers), "name")

@@ -32,7 +32,7 @@ class PriceAlerts(AppendingJob):
     def fit(self, history: DataFrame) -> DataFrame:
         """Store each product's fences, from a table of invoice lines, and return them.
 
-        Fences that are stored already stay, so a restart judges lines by the same ones.
+        Fences that are stored already stay, so a restart tests lines against the same ones.
         """
         if not self._fences.exists():
             sales = in_period(prepare_sales(history), self._fit_period)

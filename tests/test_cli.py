@@ -54,4 +54,4 @@ def test_list_describes_every_query_in_one_line(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == sorted(all_queries())
-    assert not any(line.endswith("None") for line in lines)
+    assert all(line.endswith((".", "?")) for line in lines)
