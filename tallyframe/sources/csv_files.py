@@ -19,7 +19,14 @@ from tallyframe.sources.tables import file_stream
 Layout = Mapping[str, str]
 
 # Commas, double quotes and doubled inner quotes. Backslashes and spaces are ordinary characters.
-DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+DIALECT = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "mode": "PERMISSIVE",
+}
 
 _FILE_OPTIONS = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
 _NUMBER_TYPES = ("int", "bigint", "double")

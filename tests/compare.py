@@ -1,9 +1,6 @@
 """Comparing results with expected rows and with DuckDB."""
 
-import contextlib
-import io
 import math
-import threading
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -12,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from tallyframe.sources.tables import TABLES
 
-_STDOUT_LOCK = threading.Lock()
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -63,9 +59,8 @@ def column_values(result: DataFrame, name: str) -> list:
 
 def plan_text(result: DataFrame) -> str:
     """The physical plan as `explain` prints it."""
-    with _STDOUT_LOCK, contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -21,8 +21,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """The smallest set of the sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    """A small set of the sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -138,6 +138,12 @@ def hero_powers() -> list[tuple]:
     return rows + rows[:5] + [(name, *[True] * 11, None) for name in ("Drifter", "Drifter", None)]
 
 
+def csv_line(fields: Sequence[str]) -> str:
+    """The fields as one line, quoted only where they hold a comma or a quote."""
+    quoted = ('"' + field.replace('"', '""') + '"' for field in fields)
+    return ",".join(q if {",", '"'} & set(field) else field for field, q in zip(fields, quoted))
+
+
 def archived(header: str, records: Sequence[str]) -> list[tuple]:
     """The records as three files, plus one that holds only its header."""
     files = {7: records[0::3], 3: records[1::3], 2**40: records[2::3], 9: []}

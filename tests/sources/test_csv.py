@@ -1,6 +1,5 @@
 """Reading, typing, archiving and validating CSV. All damaged lines are made up for the tests."""
 
-import csv
 import itertools
 from datetime import datetime
 
@@ -12,16 +11,16 @@ from tallyframe.sources import archive, csv_files, invoice_csv
 from tallyframe.sources.inference import infer_types
 from tallyframe.sources.tables import ARCHIVE_COLUMNS
 from tests.compare import assert_rows, column_values, plan_text
-from tests.odd_tables import INVOICE_HEADER
+from tests.odd_tables import INVOICE_HEADER, csv_line
 
 ARCHIVE = ddl(ARCHIVE_COLUMNS)
 
 
 def test_any_field_survives_a_round_trip(spark, tmp_path):
-    texts = ["".join(chars) for n in range(5) for chars in itertools.product('a," \\#', repeat=n)]
+    alphabet = 'a," \\#\0'
+    texts = ["".join(chars) for n in range(5) for chars in itertools.product(alphabet, repeat=n)]
     records = [(text, str(i), text) for i, text in enumerate(texts)]
-    with open(tmp_path / "a.csv", "w", newline="") as file:
-        csv.writer(file).writerows([("first", "i", "last"), *records])
+    (tmp_path / "a.csv").write_text("\r\n".join(["first,i,last", *map(csv_line, records)]))
     expected = [(first or None, i, last or None) for first, i, last in records]
 
     assert_rows(csv_files.read_fields(spark, str(tmp_path)), expected)
