@@ -12,14 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BinaryType,
-    MapType,
-    NumericType,
-    StringType,
-    StructType,
-)
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructType
 
 from tallyframe.functions.columns import column, literal_array, quoted, unused_name
 from tallyframe.operators.binning import bucketize
@@ -247,8 +240,11 @@ def _hot_keys(
 
 
 def _salt(df: DataFrame, ways: Column) -> Column:
-    """A repeatable number below `ways`. The partition spreads rows that are exact copies."""
-    plain = [f.name for f in df.schema if isinstance(f.dataType, (NumericType, StringType))]
+    """A repeatable number below `ways`. The partition spreads rows that are exact copies.
+
+    Floats are left out, because the last bits of a sum may change when it is computed again.
+    """
+    plain = [f.name for f in df.schema if isinstance(f.dataType, (IntegralType, StringType))]
     return F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, plain)), ways).cast("int")
 
 

@@ -56,6 +56,16 @@ def test_lookup_is_broadcast_only_within_the_limit(table, limit, match_nulls):
     assert_rows(joined, [*pairs, ("b", 2, None), (None, 3, 12 if match_nulls else None)])
 
 
+def test_lookup_too_large_to_broadcast_still_joins_a_stream(spark, table, tmp_path):
+    table("k string", ["a", "a", "b"]).write.parquet(f"{tmp_path}/facts")
+    facts = spark.readStream.schema("k string").parquet(f"{tmp_path}/facts")
+    lookup = table("k string, y int", [("a", 1)])
+    joined = joins.lookup_join(facts, lookup, ["k"], broadcast_limit=0)
+    writer = joined.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint")
+    writer.trigger(availableNow=True).start(f"{tmp_path}/joined").awaitTermination()
+    assert_rows(spark.read.parquet(f"{tmp_path}/joined"), [("a", 1), ("a", 1), ("b", None)])
+
+
 def test_measured_size_sees_long_texts_and_arrays(table):
     assert joins.measured_bytes(table("x string", ["x" * 10_000, None])) > 10_000
     assert joins.measured_bytes(table("x array<bigint>", [[1] * 1000])) > 8_000
