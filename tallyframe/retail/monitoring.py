@@ -18,6 +18,7 @@ MEASURES = ("customers", "sales", "invoices")
 # The measures that are distinct counts, and the column that each one counts.
 MEMBERS = {"customers": "customer_id", "invoices": "invoice"}
 _SUMS = {"sales": "total_amount"}
+_SUMMARY_SHARDS = 32
 
 
 def report_windows(as_of: date, weeks: Sequence[int] = DEFAULT_WEEKS) -> dict[str, Period]:
@@ -96,10 +97,15 @@ def daily_summaries(sales: DataFrame, by: str = "country") -> DataFrame:
 
     Undated sales get a row too, which keeps their group in the reports.
     """
+    keys = [by, "invoice_day"]
     sketches = {measure: distinct_sketch(F.col(member)) for measure, member in MEMBERS.items()}
-    return sales.groupBy(by, "invoice_day").agg(
-        F.sum("total_amount").alias("sales"), *named(sketches)
-    )
+    summary = named({"sales": F.sum("total_amount"), **sketches})
+    if sales.isStreaming:
+        return sales.groupBy(*keys).agg(*summary)
+    # A whole table may yield a sketch of one busy day from every task, so they merge in two levels.
+    shards = sales.groupBy(*keys, F.spark_partition_id() % _SUMMARY_SHARDS).agg(*summary)
+    merged = {measure: F.hll_union_agg(measure) for measure in MEMBERS}
+    return shards.groupBy(*keys).agg(*named({"sales": F.sum("sales"), **merged}))
 
 
 def estimated_report(
