@@ -45,3 +45,8 @@ def test_trimming_equals_refitting_a_list(table, seed):
         left = kept
     assert len(expected) > 2
     assert_rows(outliers.trim_outliers(table("x double", values), "x"), expected)
+
+
+def test_trimming_refuses_fences_inside_the_quartiles(spark):
+    with pytest.raises(ValueError, match="must not be negative"):
+        outliers.trim_outliers(spark.range(9), "id", k=-1)

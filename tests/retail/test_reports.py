@@ -94,3 +94,9 @@ def test_overdue_means_twice_the_usual_interval(sales):
     days_ago = {1: [30, 20, 20], 2: [31, 21], 3: [300]}
     rows = [("1", "X", customer, ago, 1) for customer, days in days_ago.items() for ago in days]
     assert_rows(customers.visit_intervals(sales(rows), TODAY), [("X", 3, 2, 10.0, 1)])
+
+
+@pytest.mark.parametrize("history", [customers.recency_history, monitoring.monitoring_history])
+def test_history_cannot_run_backwards(sales, history):
+    with pytest.raises(ValueError, match="lies after the last"):
+        history(sales([]), TODAY, TODAY - timedelta(days=1))

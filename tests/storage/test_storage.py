@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyframe.storage import scratch
+from tallyframe.storage.folders import Folder
 from tallyframe.storage.versioned import FULL_VERSION_EVERY, KeyedTable, VersionedTable
 from tests.compare import assert_rows
 
@@ -63,6 +64,12 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert scratch.scratch_root(cluster_session("hdfs:///shared")) == "hdfs:///shared"
 
 
+def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
+    (tmp_path / "precious").mkdir()
+    with pytest.raises(FileExistsError):
+        Folder(spark, str(tmp_path)).create_temporary("precious")
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_root(cluster_session(None))
