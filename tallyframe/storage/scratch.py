@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe.storage.folders import Folder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -42,9 +43,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute `df` now into scratch Parquet, for a wide table whose readers each need a part."""
+    """Compute `df` now into scratch Parquet, for a wide table whose readers each need a part.
+
+    Nothing reads the shuffles behind the table again, so Spark is told to free their disk at once.
+    """
     path = f"{scratch_folder(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
+    with _unless_set(df.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -56,3 +61,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Apply a setting for a while, if the session has no value of its own for it."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
