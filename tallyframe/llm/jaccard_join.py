@@ -1,0 +1,295 @@
+"""Joining a corpus with itself on the Jaccard similarity of word n-grams.
+
+1. Texts with the same set of n-grams collapse into one, so copies cost nothing further.
+2. MinHash signatures are cut into bands, and a shuffle on the band hashes finds the buckets.
+3. Buckets with the same first member form a neighbourhood, so that a text is sent once for all the
+   bands in which it meets the same company. Large neighbourhoods are cut into tiles.
+4. A task takes a tile and verifies its candidate pairs on their full n-gram sets. A pair belongs to
+   the first band in which it collides, so it is verified once. To find classes, a tile reports
+   link counts and a spanning forest rather than its pairs.
+
+No bucket is capped: a neighbourhood of any size is verified in full, by as many tasks as needed.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from tallyframe.functions.columns import column, unused_name
+from tallyframe.llm.support import tokens
+from tallyframe.llm.support.groups import connected_components, with_group_totals
+from tallyframe.llm.support.text import row_key
+from tallyframe.llm.support.workers import prepare_workers
+from tallyframe.storage.scratch import materialize
+
+# What a text adds to a block besides its n-grams, so that a block of short texts has few pairs too.
+_GRAMS_PER_TEXT = 250
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """When two texts are linked, and how links are searched for.
+
+    Words lie between ASCII white space and compare in lower case. A text with fewer than
+    `gram_words` words is one n-gram, so null and blank texts are copies of one another only.
+    """
+
+    threshold: float = 0.8
+    gram_words: int = 5
+    target_recall: float = 0.9999
+    """The least chance of finding a pair right at the threshold. Closer pairs are safer still."""
+    max_hashes: int = 256
+    block_grams: int = 500_000
+    """A task holds two blocks of about this many n-grams at a time."""
+    seed: int = 1
+
+    def __post_init__(self):
+        if not (0 < self.threshold <= 1 and 0 < self.target_recall < 1 and self.gram_words > 0):
+            raise ValueError(f"threshold, target_recall or gram_words is out of range: {self}")
+
+    def banding(self) -> tuple[int, int]:
+        """The bands and rows that reach the target recall with the fewest chance candidates."""
+        for rows in range(self.max_hashes, 0, -1):
+            for bands in range(1, self.max_hashes // rows + 1):
+                if 1 - (1 - self.threshold**rows) ** bands >= self.target_recall:
+                    return bands, rows
+        raise ValueError(f"max_hashes is too small to reach the target recall: {self}")
+
+
+def similarity_classes(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """One row per input row with its id, `class_id`, `class_size` and `n_links`.
+
+    A class holds the rows that chains of links connect, and is named by its smallest id. `n_links`
+    counts the other rows at or above the threshold, copies included. Every row is a document of
+    its own, also where ids are null or repeated.
+    """
+    rows = _classified(docs, similarity, id_column, text_column)
+    return rows.select(
+        F.col("key.id").alias(id_column),
+        F.col("first.key.id").alias("class_id"),
+        "class_size",
+        "n_links",
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Keep one row of each class, unchanged: that with the smallest id, a null id coming last.
+
+    Of rows that are equal in id and text, any one stays.
+    """
+    key = unused_name("key", docs.columns)
+    rows = _classified(docs, similarity, id_column, text_column)
+    keepers = rows.where("node = first.node").select(F.col("key").alias(key))
+    keyed = docs.withColumn(key, row_key(id_column, text_column))
+    return keyed.join(keepers, key, "semi").dropDuplicates([key]).drop(key)
+
+
+def similar_pairs(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> tuple[DataFrame, DataFrame]:
+    """The links between different texts, and which rows hold each text.
+
+    The first table has `left_id`, `right_id` and `jaccard`, once per pair. A text is named by the
+    smallest id among its copies; the second table gives that `text_id` for the id of every row.
+    """
+    members = _distinct_texts(docs, similarity, id_column, text_column)
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return _tile_pairs(tile, similarity)
+
+    id_type = members.schema["text_id"].dataType.simpleString()
+    schema = f"left_id {id_type}, right_id {id_type}, jaccard double"
+    pairs = _tiles(docs, members, similarity, id_column, text_column).applyInArrow(verify, schema)
+    ends = F.sort_array(F.array("left_id", "right_id"))
+    return (
+        pairs.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "jaccard"),
+        members.select(F.col("key.id").alias(id_column), "text_id"),
+    )
+
+
+def _distinct_texts(
+    docs: DataFrame, similarity: Similarity, id_column: str, text_column: str
+) -> DataFrame:
+    """Each row's `key` and number `node`, and the `text` node that stands for all its `copies`."""
+    prepare_workers(docs.sparkSession)
+    bands, rows = similarity.banding()
+
+    @F.arrow_udf("digest struct<high bigint, low bigint>, size bigint, bands array<bigint>")
+    def sketch(texts: pa.Array) -> pa.Array:
+        return _sketch(texts, similarity, bands, rows)
+
+    sketched = docs.select(
+        row_key(id_column, text_column).alias("key"), sketch(column(text_column)).alias("sketch")
+    )
+    # Stored at once, so that every later reader sees the same numbers.
+    numbered = sketched.select("key", "sketch.*", F.monotonically_increasing_id().alias("node"))
+    totals = {"text": F.min("node"), "text_id": F.min("key.id"), "copies": F.count("*")}
+    members = with_group_totals(materialize(numbered, "sketches"), "digest", totals, "node")
+    own_bands = F.when(F.col("node") == F.col("text"), F.col("bands"))
+    return materialize(members.withColumn("bands", own_bands).drop("digest"), "texts")
+
+
+def _tiles(
+    docs: DataFrame, members: DataFrame, similarity: Similarity, id_column: str, text_column: str
+) -> GroupedData:
+    """The candidate texts, grouped so that each candidate pair meets in a tile that owns it."""
+    texts = members.where("node = text")
+    banded = texts.select("node", F.posexplode("bands").alias("band", "bucket"))
+    bucket_totals = {"leader": F.min("node"), "members": F.count("*")}
+    shared = with_group_totals(banded, "bucket", bucket_totals, "node", F.col("members") > 1)
+    neighbours = shared.groupBy("leader", "node").agg(F.collect_list("band").alias("own_bands"))
+    sized = materialize(neighbours.join(texts.select("node", "size"), "node"), "neighbours")
+
+    wanted = F.ceil(F.sum(F.col("size") + _GRAMS_PER_TEXT) / similarity.block_grams)
+    planned = with_group_totals(sized, "leader", {"blocks": F.least(wanted, F.count("*"))}, "node")
+    visits = F.collect_list(F.struct("leader", "own_bands", "blocks")).alias("visits")
+    candidates = planned.groupBy("node").agg(visits).join(texts.drop("text"), "node")
+
+    contents = docs.select(row_key(id_column, text_column), column(text_column)).toDF("key", "text")
+    visiting = contents.join(candidates, "key").dropDuplicates(["key"])
+    dealt = (
+        visiting.select("node", "text_id", "text", "copies", "bands", F.inline("visits"))
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+    )
+    return dealt.groupBy("leader", "low", "high")
+
+
+def _classified(
+    docs: DataFrame, similarity: Similarity, id_column: str, text_column: str
+) -> DataFrame:
+    """Each row's `key`, `node` and `n_links`, with the `first` row and the size of its class."""
+    members = _distinct_texts(docs, similarity, id_column, text_column)
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return _tile_forest(tile, similarity)
+
+    tiles = _tiles(docs, members, similarity, id_column, text_column)
+    forest = tiles.applyInArrow(verify, "text bigint, root bigint, links bigint")
+    forest = materialize(forest, "links")
+    roots = connected_components(forest.select("text", "root")).toDF("text", "root")
+    linked = forest.groupBy("text").agg(F.sum("links").alias("links")).join(roots, "text", "left")
+
+    # Results join the one row that stands for a text, and spread from there to its many copies.
+    rows = members.select("key", "node", "text", "copies").join(
+        linked.withColumnRenamed("text", "node"), "node", "left"
+    )
+    of_text = {
+        "class": F.coalesce(F.max("root"), F.max("text")),
+        "n_links": F.coalesce(F.max("links"), F.lit(0)) + F.max("copies") - 1,
+    }
+    rows = with_group_totals(rows, "text", of_text, "node")
+    rows = materialize(rows.select("key", "node", *of_text), "classes")
+    precedence = F.struct(F.col("key.id").isNull().alias("nameless"), "key", "node")
+    of_class = {"first": F.min(precedence), "class_size": F.count("*")}
+    return with_group_totals(rows, "class", of_class, "node")
+
+
+def _gram_sets(texts: pa.Array, gram_words: int) -> tuple[np.ndarray, np.ndarray]:
+    words = tokens.split_words(texts, tokens.WHITE_SPACE, lower=True)
+    return tokens.distinct_per_segment(*tokens.shingles(words, gram_words))
+
+
+def _sketch(texts: pa.Array, similarity: Similarity, bands: int, rows: int) -> pa.StructArray:
+    """The digest and size of each text's n-gram set, and the band hashes of its MinHash."""
+    grams, offsets = _gram_sets(texts, similarity.gram_words)
+    narrow = grams.astype(np.uint32)
+    multipliers = tokens.random_words(similarity.seed, bands * rows).astype(np.uint32) | 1
+    signature = np.empty((len(texts), bands * rows), np.uint64)
+    for slot, multiplier in enumerate(multipliers):
+        signature[:, slot] = np.minimum.reduceat(narrow * multiplier, offsets[:-1])
+    # The slot goes into the hash, so that equal values in different bands make different buckets.
+    signature |= np.arange(bands * rows, dtype=np.uint64) << 32
+    band_hashes = tokens.mix(signature).reshape(-1, rows).sum(axis=1)
+    digest = tokens.struct_array(
+        high=tokens.sum_segments(grams, offsets).view(np.int64),
+        low=tokens.sum_segments(tokens.mix(grams), offsets).view(np.int64),
+    )
+    per_text = tokens.list_array(band_hashes, bands * np.arange(len(texts) + 1))
+    return tokens.struct_array(digest=digest, size=np.diff(offsets), bands=per_text)
+
+
+def _differences(grams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each set as its difference from the n-grams that most of the sets hold, numbered from 0.
+
+    Two sets differ in the same n-grams as their differences do, and among near copies the
+    differences are far smaller than the sets.
+    """
+    _, numbers, counts = np.unique(grams, return_inverse=True, return_counts=True)
+    usual = np.flatnonzero(2 * counts > len(offsets) - 1)
+    sets = np.split(numbers, offsets[1:-1])
+    differences = [np.setxor1d(own, usual, assume_unique=True) for own in sets]
+    return np.concatenate(differences), tokens.offsets_of(np.array(list(map(len, differences))))
+
+
+def _tile_links(
+    tile: pa.Table, similarity: Similarity
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Rows of a tile sorted by block, each with the later rows linked to it and how closely."""
+    count = tile.num_rows
+    is_diagonal = tile["low"][0] == tile["high"][0]
+    in_low_block = np.count_nonzero(tile["block"].to_numpy() == tile["low"][0].as_py())
+    bands = tokens.flat_values(tile["bands"])[0].reshape(count, -1)
+    own_bands, own_offsets = tokens.flat_values(tile["own_bands"])
+    is_own = np.zeros(bands.shape, bool)
+    is_own[tokens.owners(own_offsets), own_bands] = True
+
+    grams, gram_offsets = _gram_sets(tile["text"].combine_chunks(), similarity.gram_words)
+    odd, offsets = _differences(grams, gram_offsets)
+    sizes, odd_sizes = np.diff(gram_offsets), np.diff(offsets)
+    holder = np.full(len(grams), -1, np.int32)
+    for row in range(in_low_block):
+        first = row + 1 if is_diagonal else in_low_block
+        collides = bands[first:] == bands[row]
+        owned = collides.any(axis=1) & is_own[row, collides.argmax(axis=1)]
+        if not owned.any():
+            continue
+        holder[odd[offsets[row] : offsets[row + 1]]] = row
+        in_both = holder[odd[offsets[first] :]] == row
+        alike = tokens.sum_segments(in_both, offsets[first:] - offsets[first])
+        apart = odd_sizes[row] + odd_sizes[first:] - 2 * alike
+        together = sizes[row] + sizes[first:]
+        jaccard = (together - apart) / (together + apart)
+        linked = np.flatnonzero(owned & (jaccard >= similarity.threshold))
+        if len(linked):
+            yield row, first + linked, jaccard[linked]
+
+
+def _tile_forest(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """For each linked text, the least node that the tile connects it to and its links to rows."""
+    tile = tile.sort_by("block")
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    roots, links = nodes.copy(), np.zeros(len(nodes), np.int64)
+    for row, others, _ in _tile_links(tile, similarity):
+        links[row] += copies[others].sum()
+        links[others] += copies[row]
+        joined = np.unique(np.append(roots[others], roots[row]))
+        roots[np.isin(roots, joined[1:])] = joined[0]
+    return pa.table({"text": nodes, "root": roots, "links": links}).filter(links > 0)
+
+
+def _tile_pairs(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    tile = tile.sort_by("block")
+    none = (0, np.zeros(0, np.int64), np.zeros(0))
+    rows, others, jaccards = zip(none, *_tile_links(tile, similarity))
+    left, right = np.repeat(rows, list(map(len, others))), np.concatenate(others)
+    ids, jaccard = tile["text_id"], np.concatenate(jaccards)
+    return pa.table({"left_id": ids.take(left), "right_id": ids.take(right), "jaccard": jaccard})
