@@ -95,7 +95,8 @@ def likeness(left: Column, right: Column) -> Column:
     Over subsets that halve every k steps, sets with similarity J have the same, non-empty part in
     about -k * log2(1 - J) of them, whatever their size. Equal fingerprints give exactly 1.
     """
-    agreeing = F.size(F.filter(left, lambda value, i: (value != 0) & (value == right[i])))
+    agree = F.zip_with(left, right, lambda one, other: (one != 0) & (one == other))
+    agreeing = F.size(F.array_remove(agree, False))
     return F.when(left == right, 1.0).otherwise(1 - F.pow(0.5, agreeing / SUBSETS_PER_HALVING))
 
 
