@@ -16,22 +16,20 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, Stri
 
 from tallyframe.functions.columns import column, literal_array, quoted, unused_name
 from tallyframe.operators.binning import bucketize
-from tallyframe.operators.literals import inline_table
+from tallyframe.storage.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 ROWS_PER_TASK = 200_000
 
-# Over how many tasks each key of a lookup is spread when the lookup is too large to broadcast.
-_LOOKUP_COPIES = 32
+# Over how many tasks a stream's keys are spread when its lookup is too large to broadcast.
+_STREAM_LOOKUP_COPIES = 32
 # Into how many cells, at most, a range join cuts the number line.
 _RANGE_CELLS = 1024
-# Bounds on the plan of a skewed join: how many keys it lists, and into how many parts it cuts one.
-_MOST_SPLIT_KEYS = 1000
-_MOST_SPLITS = 10_000
-# How often a key that is just hot shows up in the sample that the plan is made from.
-_SAMPLED_PER_TASK = 200
+# A plan of hot keys is itself a lookup. If it is too large to broadcast, the keys that are hotter
+# by this factor get a plan of their own, and so on until one is small enough.
+_HOTTER = 32
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -55,12 +53,13 @@ def lookup_join(
     match_nulls: bool = False,
     condition: Column | None = None,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Attach the other columns of `lookup` to a much larger table or a stream.
 
     `lookup` is measured first, so checkpoint one that is costly to compute. Up to
-    `broadcast_limit` bytes it is broadcast. Beyond that, each of its rows goes to a fixed number
-    of tasks, and the facts of each key are shared among these.
+    `broadcast_limit` bytes it is broadcast. Beyond that the join is shuffled: a key with more than
+    `rows_per_task` facts is shared among several tasks, and only its lookup rows are copied.
     """
     _require_left_or_inner(how)
     taken = facts.columns + lookup.columns
@@ -69,15 +68,16 @@ def lookup_join(
     tests = [equal(column(key), F.col(twin)) for key, twin in twins.items()]
     tests += [] if condition is None else [condition]
     salt, copy = unused_name("salt", taken), unused_name("copy", taken)
-    right = lookup.withColumnsRenamed(twins)
     if measured_bytes(lookup) <= broadcast_limit:
-        right = F.broadcast(right)
+        lookup = F.broadcast(lookup)
     else:
         logger.info("the lookup on %s is too large to broadcast; salting the join", list(keys))
-        facts = facts.withColumn(salt, _salt(facts, F.lit(_LOOKUP_COPIES)))
-        right = right.withColumn(copy, F.explode(_all_salts(F.lit(_LOOKUP_COPIES))))
+        facts, lookup = _with_ways(facts, lookup, keys, salt, rows_per_task)
+        facts = facts.withColumn(salt, _salt(facts, F.col(salt)))
+        lookup = lookup.withColumn(copy, F.explode(_all_salts(F.col(salt)))).drop(salt)
         tests.append(F.col(salt) == F.col(copy))
-    return facts.join(right, reduce(operator.and_, tests), how).drop(salt, copy, *twins.values())
+    joined = facts.join(lookup.withColumnsRenamed(twins), reduce(operator.and_, tests), how)
+    return joined.drop(salt, copy, *twins.values())
 
 
 def range_join(
@@ -132,38 +132,48 @@ def skewed_join(
 ) -> DataFrame:
     """`left.join(right, key, how)` for two large tables, either of which may have hot keys.
 
-    For a key that would give one task more than `rows_per_task` rows, the side with more of them is
-    split over several tasks and the other side is copied to each. Adaptive execution cannot do
-    this for the right side of a left join, nor for keys that only become large by multiplying.
-    `right_is_unique` saves looking for hot keys on a side that is known to have none.
+    The keys of both sides are counted exactly. A key that would give more than `rows_per_task`
+    rows is cut into a grid of tiles of that size: each side is split along one axis and copied
+    along the other. Adaptive execution cannot do this for the right side of a left join, nor for
+    keys that only become large by multiplying. `right_is_unique` saves counting that side.
     """
     _require_left_or_inner(how)
-    hot = _hot_keys(left, None if right_is_unique else right, key, rows_per_task)
-    if not hot:
-        return left.join(right, key, how)
-
-    logger.info("splitting %d hot values of %s over several tasks each", len(hot), key)
     taken = left.columns + right.columns
-    ways, split_left, salt, matched = (
-        unused_name(stem, taken) for stem in ("ways", "split_left", "salt", "matched")
+    grid, across, down, matched = (
+        unused_name(stem, taken) for stem in ("grid", "across", "down", "matched")
+    )
+    right_keys = right.select(column(key)).dropna()
+    counts = _key_counts(
+        left.select(column(key)), right_keys.limit(0) if right_is_unique else right_keys
     )
-    key_type = left.select(column(key)).dtypes[0][1]
-    schema = f"{quoted(key)} {key_type}, {ways} int, {split_left} boolean"
-    plan = inline_table(left.sparkSession, hot, schema)
-
-    def salted(side: DataFrame, is_left: bool) -> DataFrame:
-        salts = (
-            F.when(F.col(ways).isNull(), F.array(F.lit(0)))
-            .when(F.col(split_left) == is_left, F.array(_salt(side, F.col(ways))))
-            .otherwise(_all_salts(F.col(ways)))
+    plan = checkpoint(_grids(counts, rows_per_task).toDF(key, grid))
+    tiles = plan.agg(F.sum(F.col(grid).left_parts * F.col(grid).right_parts)).first()[0]
+    if not tiles:
+        return left.join(right, key, how)
+
+    logger.info("cutting the hot values of %s into %d tiles", key, tiles)
+    # Tiles read little and write much, so left to choose, Spark would merge them again.
+    partitions = tiles + int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = {
+        axis: F.coalesce(F.col(grid)[field].cast("int"), F.lit(1))
+        for axis, field in ((down, "left_parts"), (across, "right_parts"))
+    }
+
+    def tiled(side: DataFrame, split_along: str, copy_along: str) -> DataFrame:
+        return (
+            _with_plan(side, plan, [key], rows_per_task)
+            .withColumn(split_along, _salt(side, parts[split_along]))
+            .withColumn(copy_along, F.explode(_all_salts(parts[copy_along])))
+            .repartition(partitions, column(key), down, across)
         )
-        return lookup_join(side, plan, [key], match_nulls=True).withColumn(salt, F.explode(salts))
 
-    right_side = salted(right, False).drop(ways, split_left).withColumn(matched, F.lit(True))
-    joined = salted(left, True).join(right_side, [key, salt], how)
-    # A copied left row has a match in some task, so its copies without one are not results.
-    is_result = F.coalesce(matched, split_left, F.lit(True))
-    return joined.where(is_result).drop(ways, split_left, salt, matched)
+    right_side = tiled(right.where(column(key).isNotNull()), across, down).drop(grid)
+    joined = tiled(left, down, across).join(
+        right_side.withColumn(matched, F.lit(True)), [key, down, across], how
+    )
+    # A copied left row has a match in some tile, so its copies without one are not results.
+    is_result = F.col(matched).isNotNull() | (parts[across] == 1)
+    return joined.where(is_result).drop(grid, across, down, matched)
 
 
 def join_audit(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -204,41 +214,42 @@ def _key_counts(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
     )
 
 
-def _hot_keys(
-    left: DataFrame, right: DataFrame | None, key: str, rows_per_task: int
-) -> list[tuple]:
-    """The heaviest keys, each with its number of tasks and whether to split its left side.
-
-    They are estimated from a sample of the keys. This only decides how rows are spread over
-    tasks: a key that is not listed is joined in the ordinary way, with the same result.
-    """
-    fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
-    left_keys = left.select(column(key)).sample(fraction, seed=1)
-    right_keys = left_keys.limit(0)
-    if right is not None:
-        right_keys = right.select(column(key)).where(column(key).isNotNull())
-        right_keys = right_keys.sample(fraction, seed=2)
-
-    def estimate(sampled: str) -> Column:
-        return F.greatest(F.col(sampled) - 1, F.lit(0)) / fraction + 1
-
-    heaviest = (
-        _key_counts(left_keys, right_keys)
-        .withColumn("load", estimate("on_left") * estimate("on_right"))
-        .where(F.col("load") > rows_per_task)
-        .orderBy(F.desc("load"))
-        .take(_MOST_SPLIT_KEYS)
+def _grids(counts: DataFrame, rows_per_task: int) -> DataFrame:
+    """Each hot `key` with its parts per side. Square tiles need the fewest copies."""
+    on_left, on_right = F.greatest("on_left", F.lit(1)), F.greatest("on_right", F.lit(1))
+    tiles = on_left.cast("double") * on_right / rows_per_task
+    few = F.ceil(F.least(on_left, on_right) / math.sqrt(rows_per_task))
+    many = F.ceil(tiles / few)
+    grid = F.struct(
+        F.when(on_left >= on_right, many).otherwise(few).alias("left_parts"),
+        F.when(on_left >= on_right, few).otherwise(many).alias("right_parts"),
     )
+    return counts.where(tiles > 1).select("key", grid)
+
+
+def _with_ways(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], out: str, rows_per_task: int
+) -> list[DataFrame]:
+    """Both tables with `out`: the number of tasks that the facts of the row's key need."""
+    if facts.isStreaming:
+        # Rows that are yet to come cannot be counted, so any key may turn out hot.
+        return [side.withColumn(out, F.lit(_STREAM_LOOKUP_COPIES)) for side in (facts, lookup)]
+    ways = F.ceil(F.count("*") / rows_per_task).cast("int").alias(out)
+    plan = checkpoint(facts.groupBy(*map(quoted, keys)).agg(ways).where(F.col(out) > 1))
+    if plan.isEmpty():
+        return [side.withColumn(out, F.lit(1)) for side in (facts, lookup)]
     return [
-        (
-            row.key,
-            min(math.ceil(row.load / rows_per_task), _MOST_SPLITS),
-            row.on_left >= row.on_right,
-        )
-        for row in heaviest
+        _with_plan(side, plan, keys, rows_per_task).withColumn(out, F.coalesce(out, F.lit(1)))
+        for side in (facts, lookup)
     ]
 
 
+def _with_plan(
+    df: DataFrame, plan: DataFrame, keys: Sequence[str], rows_per_task: int
+) -> DataFrame:
+    return lookup_join(df, plan, keys, match_nulls=True, rows_per_task=rows_per_task * _HOTTER)
+
+
 def _salt(df: DataFrame, ways: Column) -> Column:
     """A repeatable number below `ways`. The partition spreads rows that are exact copies.
 

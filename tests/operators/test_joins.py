@@ -14,8 +14,12 @@ pytestmark = pytest.mark.usefixtures("spread_out")
 keys = st.sampled_from(["hot"] * 6 + ["a", "b", "c", None])
 
 
+def partition_sizes(df):
+    return [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def largest_partition_share(df):
-    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = partition_sizes(df)
     return max(sizes) / sum(sizes)
 
 
@@ -43,6 +47,33 @@ def test_exact_copies_of_a_hot_row_are_spread(spark, configure, hot_side):
     assert largest_partition_share(balanced) < 0.6 * largest_partition_share(plain)
 
 
+@pytest.mark.parametrize("on_left, on_right", [(150_000, 300), (300, 150_000), (8_000, 8_000)])
+def test_a_key_that_grows_by_multiplying_is_cut_into_tiles(spark, configure, on_left, on_right):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    left = spark.range(-on_left + 1, 5_000).selectExpr("greatest(id, 0) AS k", "id AS x")
+    right = spark.range(-on_right + 1, 3_000).selectExpr("greatest(id, 0) AS k", "id AS y")
+    sizes = partition_sizes(joins.skewed_join(left, right, "k"))
+    assert sum(sizes) == on_left * on_right + 4_999
+    assert max(sizes) < 7 * joins.ROWS_PER_TASK
+
+
+def test_every_one_of_over_a_thousand_hot_keys_is_cut(spark):
+    left = spark.range(0, 1_100 * 40, numPartitions=2).selectExpr("id % 1100 AS k", "id AS x")
+    joined = joins.skewed_join(left, spark.range(1_100).toDF("k"), "k", rows_per_task=20)
+    tasks = joined.select("k", F.spark_partition_id().alias("task")).distinct().groupBy("k").count()
+    # Now and then, chance puts both tiles of a key into one task.
+    assert tasks.where("count = 2").count() > 1_090
+
+
+def test_a_large_lookup_copies_only_its_hot_keys(spark):
+    facts = spark.range(-999, 500).selectExpr("greatest(id, 0) AS k", "id AS x")
+    lookup = spark.range(400).selectExpr("id AS k", "id AS y")
+    _, planned = joins._with_ways(facts, lookup, ["k"], "ways", rows_per_task=100)
+    assert_rows(planned.where("ways != 1"), [(0, 0, 10)])
+    joined = joins.lookup_join(facts, lookup, ["k"], broadcast_limit=0, rows_per_task=100)
+    assert_rows(joined, facts.join(lookup, "k", "left"))
+
+
 @pytest.mark.parametrize("match_nulls", [False, True])
 @pytest.mark.parametrize("limit", [0, joins.BROADCAST_LIMIT_BYTES])
 def test_lookup_is_broadcast_only_within_the_limit(table, limit, match_nulls):
