@@ -67,22 +67,29 @@ def quantile_score(df: DataFrame, name: str, parts: int, out: str) -> DataFrame:
     return inverted_score(quantile_rank(df, name, parts), parts, out)
 
 
-def histogram(df: DataFrame, name: str, bins: int = 11) -> DataFrame:
-    """Count the finite values of a column in equal-width bins from its minimum to its maximum.
+def histogram(
+    df: DataFrame, name: str, bins: int = 11, occurrences: str | None = None
+) -> DataFrame:
+    """Count a column's values in equal-width bins from its least to its greatest finite value.
 
     Returns `bin`, `lower_edge`, `upper_edge` and `row_count` for every bin, empty ones included,
-    and no rows for a column without values. The first bin also holds the minimum.
+    and no rows for a column without values. The first bin also holds the minimum, and infinities
+    count in the bin at their end. A row stands for as many values as its `occurrences` column says.
     """
     if bins < 1:
         raise ValueError(f"a histogram needs at least one bin, got {bins}")
-    values = df.select(column(name).cast("double").alias("value")).where(F.abs("value") < math.inf)
-    low, high = values.agg(F.min("value"), F.max("value")).first()
-    edges = [] if low is None else _equal_width_edges(low, high, bins)
+    values = df.select(
+        column(name).cast("double").alias("value"),
+        (column(occurrences) if occurrences else F.lit(1)).alias("occurrences"),
+    ).dropna()
+    finite = F.when(F.abs("value") < math.inf, F.col("value"))
+    rows, low, high = values.agg(F.count("*"), F.min(finite), F.max(finite)).first()
+    edges = _equal_width_edges(low or 0.0, high or 0.0, bins) if rows else []
     edge, position = literal_array(edges), F.col("bin")
     return (
         pad_positions(bucketize(values, "value", edges[1:-1], "bin"), "bin", bins if edges else 0)
         .groupBy("bin")
-        .agg(F.count("value").alias("row_count"))
+        .agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("row_count"))
         .select(
             "bin",
             edge[position].alias("lower_edge"),

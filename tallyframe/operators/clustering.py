@@ -5,7 +5,6 @@ partitioning of the input and may be worse than a simple rule of thumb. Lloyd's
 given grouping has neither drawback. Each step is one aggregation that returns a row per cluster.
 """
 
-import logging
 import math
 from collections.abc import Sequence
 
@@ -14,8 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import quoted
 
-logger = logging.getLogger(__name__)
-
 Point = tuple[float, ...]
 
 # A squared distance this small is the rounding error of a mean, not a different point.
@@ -28,7 +25,6 @@ def refine_clusters(
     initial: Column,
     k: int,
     tolerance: float = 0.005,
-    max_steps: int = 200,
 ) -> Column:
     """An expression that assigns each row of `points` to one of `k` clusters.
 
@@ -37,6 +33,7 @@ def refine_clusters(
     mean of another cluster than to their own. Clusters are numbered from 0 by the ascending mean of
     the first feature; all `k` are used if there are that many distinct points.
 
+    Every step lowers the summed squared distance, so the search needs no limit on their number.
     `points` is read once per step, so it should be cached.
     """
     assignment = initial
@@ -45,7 +42,7 @@ def refine_clusters(
         return F.lit(None).cast("int")
     if not all(at is not None and math.isfinite(at) for mean in means.values() for at in mean):
         raise ValueError(f"the features {list(features)} must be finite numbers")
-    for _ in range(max_steps):
+    while True:
         centres = _top_up(points, features, list(means.values()), k)
         labels = [*means, *(label for label in range(k) if label not in means)]
         nearest = _nearest(features, dict(zip(labels, centres)))["label"]
@@ -53,8 +50,6 @@ def refine_clusters(
         if moved_share <= tolerance and len(centres) == len(means):
             break
         assignment, means = nearest, next_means
-    else:
-        logger.warning("clusters were still moving after %d steps", max_steps)
     in_order = F.lit(sorted(means, key=means.get))
     return (F.array_position(in_order, assignment) - 1).cast("int")
 

@@ -47,13 +47,17 @@ def top_k_per_group(
 
     Spark applies a limit on `row_number()` within each input partition before the shuffle, so a
     group that holds most of the table sends only `k` rows per partition to its task. It does so
-    only up to a configured `k`, and a larger one is refused rather than run without that guard.
+    only up to a configured `k`; for a larger one, that first cut is a stage of its own.
     """
-    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if k > int(df.sparkSession.conf.get(setting)):
-        raise ValueError(f"raise {setting} to at least {k}")
-    place = F.row_number().over(Window.partitionBy(*map(quoted, by)).orderBy(*order))
-    return df.withColumn(out, place).where(column(out) <= k)
+
+    def numbered(rows: DataFrame, *keys: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*map(quoted, keys)).orderBy(*order))
+        return rows.withColumn(number, place).where(F.col(number) <= k)
+
+    number, source = unused_name("number", df.columns), unused_name("source", df.columns)
+    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        df = numbered(df.withColumn(source, F.spark_partition_id()), *by, source)
+    return numbered(df, *by).withColumn(out, F.col(number)).drop(number, source)
 
 
 def _ranges_splitting_ties(df: DataFrame, order: Order) -> DataFrame:

@@ -39,11 +39,21 @@ def test_ties_share_a_rank_and_the_smallest_score_highest(table):
     "values", [[0.0, 2.0, 3.0, 10.0], [7.0, 7.0], [0.0], [-3.0], [x * 0.1 for x in range(51)]]
 )
 def test_histogram_counts_like_pandas(table, values):
-    df = table("x double", [*values, None, math.nan, math.inf]).repartition(3)
+    df = table("x double", [*values, None, math.nan]).repartition(3)
     counts = column_values(binning.histogram(df, "x", bins=5).orderBy("bin"), "row_count")
     assert counts == list(pd.cut(pd.Series(values), bins=5).value_counts(sort=False))
 
 
+@pytest.mark.parametrize(
+    "values, counts",
+    [([1.0, 2.0, math.inf], [1, 0, 2]), ([-math.inf, -math.inf, math.inf], [2, 0, 1])],
+)
+def test_histogram_counts_infinities_in_the_end_bins(table, values, counts):
+    rows = binning.histogram(table("x double", values), "x", bins=3).orderBy("bin").collect()
+    assert [row.row_count for row in rows] == counts
+    assert all(math.isfinite(row.lower_edge + row.upper_edge) for row in rows)
+
+
 def test_histogram_needs_a_bin(spark):
     with pytest.raises(ValueError, match="at least one bin"):
         binning.histogram(spark.range(3), "id", bins=0)

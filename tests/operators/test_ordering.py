@@ -1,6 +1,5 @@
 """Numbering and top rows."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators import ordering
@@ -34,6 +33,8 @@ def test_top_k_per_group_keeps_the_null_group(table):
     assert_rows(best, [("a", 3, 1), ("a", 2, 2), (None, 4, 1)])
 
 
-def test_top_k_per_group_refuses_a_k_that_spark_would_not_push_down(spark):
-    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
-        ordering.top_k_per_group(spark.range(1), ["id"], ["id"], k=10**6)
+def test_top_k_per_group_takes_a_k_that_spark_would_not_push_down(spark):
+    df = spark.range(0, 20_000, numPartitions=3).selectExpr("id < 10 AS g", "id")
+    best = ordering.top_k_per_group(df, ["g"], [F.desc("id")], k=2_500)
+    expected = [(False, 20_000 - place, place) for place in range(1, 2_501)]
+    assert_rows(best, expected + [(True, 10 - place, place) for place in range(1, 11)])

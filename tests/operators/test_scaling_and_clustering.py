@@ -49,6 +49,16 @@ def test_planted_clusters_are_found_and_numbered_along_the_first_feature(table):
     assert cluster_labels(table("x double, y double", rows), initial, 4) == planted
 
 
+def test_the_search_goes_on_until_the_clusters_settle(table, monkeypatch):
+    moved_shares = [0.0] + [0.5] * 300
+    means = {0: (0.0, 0.0), 1: (1.0, 0.0)}
+    monkeypatch.setattr(
+        "tallyframe.operators.clustering._cluster_means", lambda *_: (means, moved_shares.pop())
+    )
+    assert cluster_labels(table("x double, y double", means.values()), F.lit(0), 2) == [0, 1]
+    assert not moved_shares
+
+
 def test_empty_clusters_are_refilled(table):
     rows = [(0.1, 0.3)] * 97 + [(1.0, 0.0), (2.0, 0.0), (3.0, 0.0)]
     assert cluster_labels(table("x double, y double", rows), F.lit(0), 4) == [0] * 97 + [1, 2, 3]
