@@ -1,5 +1,6 @@
 """Classifying numbers by hand-kept ranges and cut lists."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,21 +10,32 @@ from tallyframe.functions.columns import column, quoted, unused_name
 from tallyframe.functions.missing import SENTINEL, impute_constant
 from tallyframe.functions.numeric import threshold_index
 from tallyframe.functions.parsing import parse_number_list
-from tallyframe.operators.joins import lookup_join, range_join
-from tallyframe.operators.literals import inline_table
+from tallyframe.operators.joins import lookup_join
 from tallyframe.operators.profiling import value_counts
 
 # A lower bound, which is included, an upper bound, which is not, and a label.
 Band = tuple[float, float, str]
 
+_CELLS = "array<array<struct<b double, t double, label string>>>"
+
 
 def label_bands(df: DataFrame, name: str, bands: Sequence[Band], out: str = "band") -> DataFrame:
     """Add the bounds `b` and `t` and the label `out` of each band that holds the value.
 
-    A row is repeated where bands overlap, and gets nulls where there is none.
+    A row is repeated where bands overlap, and gets nulls where there is none. The bands become one
+    expression; for a large table of them, use `joins.range_join`.
     """
-    table = inline_table(df.sparkSession, bands, f"b double, t double, {quoted(out)} string")
-    return range_join(df, name, table, "b", "t")
+    usable = [band for band in bands if None not in band[:2] and band[0] < band[1]]
+    bounds = sorted({float(bound) for band in usable for bound in band[:2]})
+    # The same bands hold all values between two neighbouring bounds.
+    cells = [
+        [{"b": low, "t": high, "label": label} for low, high, label in usable if low < end <= high]
+        for end in bounds
+    ]
+    table = F.from_json(F.lit(json.dumps(cells)), _CELLS)
+    tests = [f"WHEN {quoted(name)} < double('{end!r}') THEN {i}" for i, end in enumerate(bounds)]
+    cell = F.expr(f"CASE {' '.join(tests)} END" if tests else "int(NULL)")
+    return df.select("*", F.inline_outer(table[cell]).alias("b", "t", out))
 
 
 def band_counts(

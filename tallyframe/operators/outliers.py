@@ -5,13 +5,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from tallyframe.functions.columns import column, quoted, unused_name
 from tallyframe.functions.missing import nan_to_null
 from tallyframe.operators.joins import lookup_join
 from tallyframe.operators.literals import inline_table
-from tallyframe.operators.profiling import measure_columns
 from tallyframe.operators.quantiles import Distribution, exact_quantiles
 from tallyframe.storage.scratch import cached, checkpoint
 
@@ -62,18 +60,24 @@ def flag_outliers(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
 
 
 def iqr_fences(df: DataFrame, names: Sequence[str], k: float = DEFAULT_REACH) -> DataFrame:
-    """One row per column: its `value_count`, quartiles, fences and `outlier_count`."""
-    fences = fit_fences(df, names, k)
-
-    def measures(field: StructField) -> dict[str, Column]:
-        value, fitted = column(field.name), fences[field.name]
-        return {
-            "value_count": F.count(nan_to_null(value)),
-            **{label: F.lit(number).cast("double") for label, number in fitted._asdict().items()},
-            "outlier_count": F.count_if(fitted.excludes(value)),
-        }
-
-    return measure_columns(df.select(*map(quoted, names)), measures)
+    """One row per column: its `value_count`, quartiles, fences and `outlier_count`.
+
+    The outliers are counted from the same value counts as the quartiles, so `df` is read once.
+    """
+    distribution = Distribution.of_columns(df, names)
+    pairs = distribution.quantile_lists(list(_QUARTILES.values()))
+    fitted = [Fences.around(*pairs[name], k) if name in pairs else Fences() for name in names]
+    fences = {
+        label: F.lit(list(numbers)).cast("array<double>")[F.col("position")]
+        for label, numbers in zip(Fences._fields, zip(*fitted))
+    }
+    is_outside = ~F.col("value").between(fences["lower_fence"], fences["upper_fence"])
+    measures = {
+        "value_count": F.coalesce(F.sum("occurrences"), F.lit(0)),
+        **fences,
+        "outlier_count": F.sum(F.when(is_outside, F.col("occurrences")).otherwise(0)),
+    }
+    return distribution.measure(names, measures)
 
 
 def grouped_fences(

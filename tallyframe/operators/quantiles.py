@@ -15,9 +15,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import column, literal_array, quoted
+from tallyframe.functions.columns import column, literal_array, named, quoted
 from tallyframe.functions.missing import nan_to_null
 from tallyframe.functions.sketches import quantile_sketch
+from tallyframe.operators.literals import pad_positions
 from tallyframe.operators.profiling import sketch_columns
 from tallyframe.storage.scratch import checkpoint
 
@@ -107,6 +108,27 @@ class Distribution:
             )
         )
 
+    def quantile_lists(self, probabilities: Sequence[float]) -> dict[str, list[float]]:
+        """For a distribution `of_columns`, the quantiles of each column that has values."""
+        parts, steps = _common_grid(probabilities)
+        rows = self.cuts(parts, sorted(set(steps))).collect()
+        found = {(row.column_name, row.step): row.quantile for row in rows}
+        return {name: [found[name, step] for step in steps] for name in {key[0] for key in found}}
+
+    def measure(self, names: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+        """For a distribution `of_columns`, one row of `measures` for each `column_name`.
+
+        The aggregates see `value`, `occurrences` and the column's `position` in `names`.
+        """
+        position = F.array_position(F.lit(list(names)), F.col("group.column_name")) - 1
+        placed = self.counts.withColumn("position", position.cast("int"))
+        return (
+            pad_positions(placed, "position", len(names))
+            .groupBy("position")
+            .agg(F.lit(list(names))[F.col("position")].alias("column_name"), *named(measures))
+            .drop("position")
+        )
+
     def _slice_spans(self) -> DataFrame:
         """The ranks that each slice of each group covers. A group has one row per slice."""
         sizes = self.counts.groupBy("group", "slice").agg(F.sum("occurrences").alias("size"))
@@ -136,10 +158,8 @@ def exact_quantiles(
     This stands in for `df.approxQuantile(names, probabilities, 0.0)`, whose summaries grow with
     the data and are merged in one process.
     """
-    parts, steps = _common_grid(probabilities)
-    rows = Distribution.of_columns(df, names).cuts(parts, sorted(set(steps))).collect()
-    found = {(row.column_name, row.step): row.quantile for row in rows}
-    return {name: [found[name, step] for step in steps if (name, step) in found] for name in names}
+    found = Distribution.of_columns(df, names).quantile_lists(probabilities)
+    return {name: found.get(name, []) for name in names}
 
 
 def exact_median(df: DataFrame, name: str) -> float | None:

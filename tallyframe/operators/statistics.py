@@ -4,12 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from tallyframe.functions.columns import column, named, quoted
 from tallyframe.functions.missing import SENTINEL, known_or_null, nan_to_null
-from tallyframe.operators.profiling import measure_columns
-from tallyframe.operators.quantiles import exact_quantiles
+from tallyframe.operators.quantiles import Distribution
 
 
 def summary_aggregates(value: Column, label: str) -> dict[str, Column]:
@@ -45,16 +43,27 @@ def sentinel_summary(df: DataFrame, name: str, sentinel: float = SENTINEL) -> Da
     """Count, five statistics and exact median of a column, to show what the sentinel does to them.
 
     `scope` is `raw` for the row that counts the sentinel as a value and `valid` for the other.
+    The table is read once; all figures come from the counts of its distinct values.
     """
     raw, valid = nan_to_null(column(name)), known_or_null(column(name), sentinel)
     scopes = df.select(raw.alias("raw"), valid.alias("valid"))
-    medians = exact_quantiles(scopes, scopes.columns, [0.5])
-
-    def measures(scope: StructField) -> dict[str, Column]:
-        return {
-            f"{name}_count": F.count(scope.name),
-            **summary_aggregates(F.col(scope.name), name),
-            f"median_{name}": F.lit(next(iter(medians[scope.name]), None)).cast("double"),
-        }
-
-    return measure_columns(scopes, measures).withColumnRenamed("column_name", "scope")
+    distribution = Distribution.of_columns(scopes, scopes.columns)
+    medians = distribution.quantile_lists([0.5])
+    listed = F.lit([medians.get(scope, [None])[0] for scope in scopes.columns])
+    median = listed.cast("array<double>")[F.col("position")]
+
+    value, occurrences = F.col("value"), F.col("occurrences")
+    count, total = F.sum(occurrences), F.sum(value * occurrences)
+    # The median lies within one deviation of the mean, so sums around it lose no precision.
+    offset = value - median
+    squares = F.sum(offset * offset * occurrences) - F.sum(offset * occurrences) ** 2 / count
+    measures = {
+        f"{name}_count": F.coalesce(count, F.lit(0)),
+        f"min_{name}": F.min(value),
+        f"max_{name}": F.max(value),
+        f"mean_{name}": total / count,
+        f"sum_{name}": total,
+        f"stddev_{name}": F.sqrt(F.try_divide(squares, count - 1)),
+        f"median_{name}": median,
+    }
+    return distribution.measure(scopes.columns, measures).withColumnRenamed("column_name", "scope")

@@ -1,5 +1,7 @@
 """Labelled bands and listed cuts."""
 
+import math
+
 from tallyframe.operators import bands
 from tallyframe.register.features import WEIGHT_BANDS
 from tests.compare import assert_rows
@@ -11,6 +13,19 @@ def test_weight_bands_include_the_lower_bound_and_leave_gaps(table):
     assert_rows(labelled.select("x", "band"), labels.items())
 
 
+def test_open_repeated_and_unusable_bands_start_no_job(spark, table):
+    listed = [(-math.inf, 1, "a"), (0, math.inf, None), (0, math.inf, None), (5, 2, "x")]
+    df = table("x double", [-math.inf, 0.5, math.inf, math.nan, None])
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(), default=-1)
+    labelled = bands.label_bands(df, "x", [*listed, (None, 1, "x"), (0, math.nan, "x")])
+    assert max(jobs(), default=-1) == before
+    unlabelled = [(x, None, None, None) for x in (math.inf, math.nan, None)]
+    held = [(0.5, float(low), float(high), label) for low, high, label in listed[:3]]
+    assert_rows(labelled, [(-math.inf, -math.inf, 1.0, "a"), *held, *unlabelled])
+    assert bands.label_bands(df, "x", []).count() == 5
+
+
 def test_counts_with_the_callers_bands_and_fill(table):
     df = table("`a.b` int", [1, 5, 20, None])
     counts = bands.band_counts(df, "a.b", [(0, 6, "low"), (5, 10, "high")], "the.band", fill=7)
