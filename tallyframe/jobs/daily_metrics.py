@@ -14,6 +14,7 @@ from tallyframe.storage.versioned import KeyedTable, VersionedTable
 logger = logging.getLogger(__name__)
 
 _KEYS = ("invoice_day", "country")
+_MONTH = "invoice_month"
 
 
 class DailyMetrics:
@@ -21,7 +22,8 @@ class DailyMetrics:
 
     Distinct counts cannot be added up across runs. So each run also stores its lines reduced to
     one row per invoice, customer, day and country, and recounts the days that it touches from these
-    visits. Its work depends on the new lines and the touched days, not on the whole history.
+    visits. They lie in a folder per run and month, and each stored figure lists the runs behind it.
+    A run therefore opens only the folders that hold its days, however long the history is.
 
     A run writes `visits`, `metrics` and last `deliveries`, all under the same version number, and
     has happened only once the last is complete. After a stop, the next run takes the same number
@@ -51,10 +53,9 @@ class DailyMetrics:
             return []
 
         new_lines = lines.where(is_one_of("loaded_on", pending))
-        visits = self._visits.write(_visits(new_lines), run)
+        visits = self._visits.write(_visits(new_lines, run), run, partition_by=[_MONTH])
         if run > 0:
-            touched = is_one_of("invoice_day", _days(visits, "invoice_day"))
-            visits = self._visits.read_all(through=run).where(touched)
+            visits = self._with_earlier_visits(visits.drop(_MONTH), run)
         self._metrics.upsert(_metrics(visits), run)
         ledger = inline_table(self._spark, zip(applied + pending), "loaded_on date")
         self._deliveries.write(ledger.coalesce(1), run)
@@ -68,17 +69,27 @@ class DailyMetrics:
 
     def read(self) -> DataFrame:
         """The figures after the last finished run."""
-        return self._metrics.read(through=self._deliveries.next_version() - 1)
+        return self._metrics.read(through=self._deliveries.next_version() - 1).drop("runs")
 
+    def _with_earlier_visits(self, visits: DataFrame, run: int) -> DataFrame:
+        """The visits of a run together with those that earlier runs stored for the same days."""
+        touched = is_one_of("invoice_day", _days(visits, "invoice_day"))
+        known = self._metrics.read(through=run - 1).where(touched)
+        months = F.collect_set(F.trunc("invoice_day", "month"))
+        folders = known.withColumn("run", F.explode("runs")).groupBy("run").agg(months).collect()
+        if not folders:
+            return visits
+        return visits.unionByName(self._visits.read_parts(_MONTH, dict(folders)).where(touched))
 
-def _visits(lines: DataFrame) -> DataFrame:
-    """Sorted by day, so that Parquet statistics let later runs skip the days they leave alone."""
+
+def _visits(lines: DataFrame, run: int) -> DataFrame:
     return (
         prepare_sales(lines)
         .where(F.col("invoice_day").isNotNull())
         .groupBy(*_KEYS, "customer_id", "invoice")
         .agg(F.count("*").alias("line_count"), F.sum("total_amount").alias("total_sales"))
-        .sortWithinPartitions("invoice_day")
+        .withColumns({"run": F.lit(run), _MONTH: F.trunc("invoice_day", "month")})
+        .sortWithinPartitions(_MONTH, "invoice_day")
     )
 
 
@@ -88,6 +99,7 @@ def _metrics(visits: DataFrame) -> DataFrame:
         F.sum("total_sales").alias("total_sales"),
         F.count_distinct("invoice").alias("total_invoices"),
         F.count_distinct("customer_id").alias("customer_count"),
+        F.collect_set("run").alias("runs"),
     )
 
 

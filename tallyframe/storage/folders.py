@@ -1,5 +1,7 @@
 """Small file operations on any storage that Spark can reach: local disk, HDFS or object stores."""
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,12 @@ class Folder:
         """The path of an entry of this folder."""
         return f"{self.path}/{name}"
 
+    def subfolder(self, name: str) -> "Folder":
+        """An entry of this folder as a folder, whether or not it exists."""
+        inner = copy.copy(self)
+        inner.path = self.child(name)
+        return inner
+
     def holds(self, name: str) -> bool:
         """Whether the entry exists."""
         return self._files.exists(self._hadoop_path(self.child(name)))

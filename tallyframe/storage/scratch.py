@@ -8,10 +8,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.session import default_settings
 from tallyframe.storage.folders import Folder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -48,7 +49,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     Nothing reads the shuffles behind the table again, so Spark is told to free their disk at once.
     """
     path = f"{scratch_folder(df.sparkSession, label)}/rows"
-    with _unless_set(df.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+    with default_settings(df.sparkSession, _SHUFFLE_CLEANUP):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -61,16 +62,3 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Apply a setting for a while, if the session has no value of its own for it."""
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)

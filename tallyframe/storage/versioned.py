@@ -2,11 +2,12 @@
 
 Every write goes to a new subfolder and counts only once its marker file exists:
 
-    <table>/version-0000000007-attempt-000/part-....parquet
-    <table>/version-0000000007-attempt-000/_COMPLETE
+    <table>/from-10000/from-12300/version-0000012345-attempt-000/part-....parquet
+    <table>/from-10000/from-12300/version-0000012345-attempt-000/_COMPLETE
 
 Readers therefore never see half a write, and nothing is overwritten or deleted. A table has one
-writer at a time.
+writer at a time. Versions are shelved by hundreds and by ten thousands, so that finding the newest
+takes three short listings however old the table is.
 
 To reclaim space, remove the subfolders that no reader opens: those without a marker, earlier
 attempts at a complete version, and versions before the newest one that holds the whole table.
@@ -16,8 +17,9 @@ That is the newest version of a table read with `read`, and the newest one divis
 
 import json
 import logging
+import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +34,8 @@ logger = logging.getLogger(__name__)
 _MARKER = "_COMPLETE"
 _SCHEMA = "_SCHEMA"
 _FOLDER_NAME = re.compile(r"version-(\d+)-attempt-(\d+)")
+_SHELF_NAME = re.compile(r"from-(\d+)")
+_SHELF_SIZES = (10_000, 100)
 _VERSION_COLUMN = "_version"
 
 # Every version of a keyed table with a number divisible by this holds all of its rows.
@@ -47,7 +51,8 @@ class Write(NamedTuple):
 
     @property
     def folder_name(self) -> str:
-        return f"version-{self.version:010d}-attempt-{self.attempt:03d}"
+        shelves = "".join(f"from-{self.version // size * size}/" for size in _SHELF_SIZES)
+        return f"{shelves}version-{self.version:010d}-attempt-{self.attempt:03d}"
 
 
 class VersionedTable:
@@ -63,8 +68,9 @@ class VersionedTable:
         """Store `rows` as `version`, by default the next one, and return them as stored."""
         if version is None:
             version = self.next_version()
-        attempts = [write.attempt for write in self._all_writes() if write.version == version]
-        name = Write(version, max(attempts, default=-1) + 1).folder_name
+        last = next(self._writes(self._folder, version), None)
+        attempt = last.attempt + 1 if last and last.version == version else 0
+        name = Write(version, attempt).folder_name
         rows.write.partitionBy(*partition_by).parquet(self._folder.child(name))
         self._folder.create_text(f"{name}/{_SCHEMA}", rows.schema.json())
         self._folder.create_text(f"{name}/{_MARKER}", "")
@@ -82,11 +88,10 @@ class VersionedTable:
 
     def history(self, through: int | None = None) -> Iterator[Write]:
         """The write that counts for each complete version up to `through`, newest first."""
-        for write in sorted(self._all_writes(), reverse=True):
-            if through is not None and write.version > through:
-                continue
-            if self._folder.holds(f"{write.folder_name}/{_MARKER}"):
-                through = write.version - 1
+        limit = math.inf if through is None else through
+        for write in self._writes(self._folder, limit):
+            if write.version <= limit and self._folder.holds(f"{write.folder_name}/{_MARKER}"):
+                limit = write.version - 1
                 yield write
 
     def read(self, through: int | None = None) -> DataFrame:
@@ -102,13 +107,38 @@ class VersionedTable:
         """The rows of the given writes, under the schema of the first."""
         if not writes:
             raise FileNotFoundError(f"nothing has been stored in {self._folder.path} yet")
-        schema = json.loads(self._folder.read_text(f"{writes[0].folder_name}/{_SCHEMA}"))
-        paths = [self._folder.child(write.folder_name) for write in writes]
-        return self._spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
+        return self._read(writes[0], [write.folder_name for write in writes])
 
-    def _all_writes(self) -> list[Write]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
-        return [Write(int(match[1]), int(match[2])) for match in matches]
+    def read_parts(self, partition_column: str, parts: Mapping[int, Collection]) -> DataFrame:
+        """The rows of some partitions of some versions, without the partition column.
+
+        `parts` gives each version's wanted dates or numbers. No other folder is listed or opened.
+        """
+        writes = [next(self.history(version), None) for version in parts]
+        if not writes or [write and write.version for write in writes] != list(parts):
+            raise FileNotFoundError(f"{self._folder.path} lacks some of the versions {list(parts)}")
+        names = [
+            f"{write.folder_name}/{partition_column}={value}"
+            for write in writes
+            for value in parts[write.version]
+        ]
+        return self._read(max(writes), names, recursiveFileLookup="true").drop(partition_column)
+
+    def _read(self, schema_of: Write, names: Sequence[str], **options: str) -> DataFrame:
+        schema = json.loads(self._folder.read_text(f"{schema_of.folder_name}/{_SCHEMA}"))
+        reader = self._spark.read.schema(StructType.fromJson(schema)).options(**options)
+        return reader.parquet(*map(self._folder.child, names))
+
+    def _writes(self, shelf: Folder, through: float) -> Iterator[Write]:
+        """All attempts up to a version, newest first. A shelf is listed only once it is reached."""
+        names = shelf.names()
+        firsts = [int(match[1]) for match in map(_SHELF_NAME.fullmatch, names) if match]
+        for first in sorted(firsts, reverse=True):
+            if first <= through:
+                yield from self._writes(shelf.subfolder(f"from-{first}"), through)
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
+        writes = [Write(int(match[1]), int(match[2])) for match in matches]
+        yield from sorted((write for write in writes if write.version <= through), reverse=True)
 
 
 class KeyedTable:

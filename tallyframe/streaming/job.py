@@ -1,12 +1,11 @@
 """What all streaming jobs share: one folder per job, triggers, and exactly-once output."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyframe.session import default_settings
 from tallyframe.storage.versioned import KeyedTable
 
 # State that grows with customers and invoices belongs on the executors' disks, not on their heaps.
@@ -90,7 +89,8 @@ class UpsertingJob(StreamJob):
         self.table.upsert(changes, batch_id)
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-        with _defaults(self.spark, _LARGE_STATE_SETTINGS if self.has_large_state else {}):
+        # A query keeps the settings that it started with.
+        with default_settings(self.spark, _LARGE_STATE_SETTINGS if self.has_large_state else {}):
             return super().start(lines, interval)
 
     def read(self) -> DataFrame:
@@ -98,16 +98,3 @@ class UpsertingJob(StreamJob):
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         return self.aggregate(lines).writeStream.outputMode("update").foreachBatch(self.store)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A query keeps those that it started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

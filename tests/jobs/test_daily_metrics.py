@@ -1,15 +1,18 @@
 """Incremental daily figures equal one computation, wherever runs are cut or stopped."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.functions.columns import ddl
 from tallyframe.jobs.daily_metrics import DailyMetrics
 from tallyframe.plans.inputs import load_lines
 from tallyframe.plans.monitoring import DAILY_METRICS_UPSERT_SQL
+from tallyframe.sources.tables import INVOICE_LINE_COLUMNS
 from tallyframe.storage.folders import Folder
+from tallyframe.storage.versioned import KeyedTable
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -52,6 +55,28 @@ def test_a_stopped_run_leaves_no_trace(spark, lines, odd_dir, tmp_path, monkeypa
     assert_matches_sql(restarted.read(), DAILY_METRICS_UPSERT_SQL, odd_dir)
 
 
+def test_a_run_opens_only_the_folders_of_the_days_it_touches(spark, table, tmp_path, monkeypatch):
+    sold_and_loaded = [("01-05", 1), ("02-05", 1), ("03-05", 2), ("02-06", 3), ("02-05", 4)]
+    rows = [
+        ("1", "A", None, 1, datetime.fromisoformat(f"2010-{sold}"), 2.0, 7, "X", date(2010, 4, day))
+        for sold, day in sold_and_loaded
+    ]
+    lines, metrics = table(ddl(INVOICE_LINE_COLUMNS), rows), DailyMetrics(spark, str(tmp_path))
+    for day in (1, 2, 3):
+        metrics.apply(lines, through=date(2010, 4, day))
+    opened, upsert = [], KeyedTable.upsert
+
+    def watch(stored, changes, version):
+        opened.extend(Path(path).parts[-3:-1] for path in changes.inputFiles())
+        upsert(stored, changes, version)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watch)
+    metrics.apply(lines)
+    runs = [f"version-{run:010d}-attempt-000" for run in (0, 3)]
+    assert set(opened) == {(run, "invoice_month=2010-02-01") for run in runs}
+    assert_rows(metrics.read().where("line_count = 2"), [(date(2010, 2, 5), "X", 2, 4.0, 1, 1)])
+
+
 def test_lines_without_a_delivery_are_refused(spark, lines, tmp_path):
     undelivered = lines.withColumn("loaded_on", F.expr("date(null)"))
     with pytest.raises(ValueError, match="no loaded_on"):

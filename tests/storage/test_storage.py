@@ -51,6 +51,20 @@ def test_upserts_replace_rows_by_key_across_a_full_version(spark, table, tmp_pat
     assert len({Path(path).parent for path in stored.read().inputFiles()}) == 2
 
 
+def test_the_newest_version_is_found_without_listing_old_ones(spark, table, tmp_path, monkeypatch):
+    stored = KeyedTable(spark, str(tmp_path), ["k"])
+    versions = [3, 250, 9_999, 10_000, 20_112]
+    for version in versions:
+        stored.upsert(table("k int", [version]), version)
+    assert [write.version for write in stored.versions.history(10_050)] == versions[-2::-1]
+
+    listed, names = set(), Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.add(folder.path) or names(folder))
+    stored.upsert(table("k int", [0]), 20_113)
+    assert_rows(stored.read(), [(k,) for k in [0, *versions]])
+    assert {Path(path).name for path in listed} == {tmp_path.name, "from-20000", "from-20100"}
+
+
 def test_an_older_version_cannot_be_rewritten(spark, table, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["k"])
     stored.upsert(table("k int", [1]), 5)
