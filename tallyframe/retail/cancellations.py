@@ -1,9 +1,10 @@
 """Cancellations, which cleaning drops and the sales reports therefore never show."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numeric import is_positive
+from tallyframe.operators.joins import skewed_join
 from tallyframe.retail.lines import invoice_day
 
 CANCELLATION_LETTERS = ("C", "c")
@@ -47,3 +48,35 @@ def monthly_net_sales(lines: DataFrame, by: str = "country") -> DataFrame:
         )
         .withColumn("net_sales", F.expr("gross_sales - returned_sales"))
     )
+
+
+def match_returns(lines: DataFrame) -> DataFrame:
+    """Each returned line with the customer's last purchase of that product up to the same time.
+
+    A return is a line with a customer, a positive price and a quantity of 0 or less. It gets
+    `sale_invoice`, `sale_date` and `days_since_sale`, all null without a match. Of several sales at
+    one time the greatest invoice matches, and one sale may match many returns.
+
+    Lines are first reduced to one row per customer, product and time, so the as-of search grows
+    with the moments of trade and not with the lines.
+    """
+    quantity, time = F.col("quantity"), F.col("invoice_date")
+    keys = ["customer_id", "stock_code", "invoice_date"]
+    usable = lines.dropna(subset=["customer_id", "quantity"]).where(is_positive(F.col("price")))
+    sale = F.when(quantity > 0, F.struct(time, "invoice"))
+    history = Window.partitionBy("customer_id", "stock_code").orderBy(time)
+    matches = (
+        usable.dropna(subset=keys)
+        .groupBy(*keys)
+        .agg(F.max(sale).alias("sale"), F.bool_or(quantity <= 0).alias("has_return"))
+        .withColumn("sale", F.last("sale", ignorenulls=True).over(history))
+        .where("has_return")
+        .select(F.struct(*keys).alias("moment"), "sale")
+    )
+    returns = usable.where(quantity <= 0).withColumn("moment", F.struct(*keys))
+    return skewed_join(returns, matches, "moment", right_is_unique=True).select(
+        *("invoice", "stock_code", "customer_id", "invoice_date", "quantity", "price"),
+        F.col("sale.invoice").alias("sale_invoice"),
+        F.col("sale.invoice_date").alias("sale_date"),
+        F.datediff(time, "sale.invoice_date").alias("days_since_sale"),
+    )

@@ -41,6 +41,32 @@ def average_recency(sales: DataFrame, as_of: date, by: str = "country") -> DataF
     )
 
 
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """Follow the customers whose first purchase fell in one month through the months they buy in.
+
+    Returns `cohort_month`, `months_since`, `cohort_size`, `active_customers`, `retention` and
+    `total_sales`. Lines are first reduced to a row per customer and month, so the windows are small
+    even for a dominant customer. Undated lines are left out.
+    """
+    month = F.trunc("invoice_day", "month").alias("month")
+    months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return (
+        sales.dropna(subset="invoice_day")
+        .groupBy("customer_id", month)
+        .agg(F.sum("total_amount").alias("total_sales"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort_month", months_since)
+        .agg(F.count("*").alias("active_customers"), F.sum("total_sales").alias("total_sales"))
+        .withColumn("cohort_size", cohort_size)
+        .selectExpr(
+            *("cohort_month", "months_since", "cohort_size", "active_customers"),
+            "active_customers / cohort_size AS retention",
+            "total_sales",
+        )
+    )
+
+
 def recency_history(sales: DataFrame, first: date, last: date, by: str = "country") -> DataFrame:
     """Each group's customers and their mean recency at every month end from `first` to `last`.
 

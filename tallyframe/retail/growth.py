@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallyframe.functions.dates import Period, comparison_periods
 from tallyframe.functions.numeric import growth_rate
 from tallyframe.retail.baskets import basket_metrics
-from tallyframe.retail.lines import in_period
+from tallyframe.retail.lines import MONEY_DECIMALS, in_period
 
 # Rates that agree to this many decimals tie; beyond it they differ only by floating-point noise.
 RATE_DECIMALS = 9
+GROWTH_METRICS = ("sales", "basket_size")
 
 _METRICS = {"sales": "total_sales", "invoices": "total_invoices", "basket_size": "basket_size"}
 
@@ -33,7 +34,7 @@ def period_growth(sales: DataFrame, as_of: date, months: int = 6, by: str = "cou
     ]
     rates = {
         f"{metric}_growth": growth_rate(F.col(f"current_{metric}"), F.col(f"previous_{metric}"))
-        for metric in ("sales", "basket_size")
+        for metric in GROWTH_METRICS
     }
     return (
         basket_metrics(halves.where(F.col(by).isNotNull()), [by, "is_current"])
@@ -44,19 +45,22 @@ def period_growth(sales: DataFrame, as_of: date, months: int = 6, by: str = "cou
     )
 
 
-def growth_ranking(growth: DataFrame, by: str = "country") -> DataFrame:
+def growth_ranking(growth: DataFrame, by: str = "country", metric: str = "sales") -> DataFrame:
     """Rank the groups of `period_growth` by each rate, highest first; ties share a rank.
 
+    Rows come in the order of `metric`, which is `sales` or `basket_size`.
     The ranks are taken over the finished report, which has one row per country or similar group.
     """
+    if metric not in GROWTH_METRICS:
+        raise ValueError(f"metric must be one of {GROWTH_METRICS}, got {metric!r}")
     ranks = {
-        f"{metric}_rank": F.rank().over(
-            Window.orderBy(F.round(f"{metric}_growth", RATE_DECIMALS).desc())
+        f"{name}_rank": F.rank().over(
+            Window.orderBy(F.round(f"{name}_growth", RATE_DECIMALS).desc())
         )
-        for metric in ("sales", "basket_size")
+        for name in GROWTH_METRICS
     }
     rates = growth.select(by, "sales_growth", "basket_size_growth")
-    return rates.withColumns(ranks).orderBy("sales_rank", by)
+    return rates.withColumns(ranks).orderBy(f"{metric}_rank", by)
 
 
 def growth_leaders(growth: DataFrame, by: str = "country") -> DataFrame:
@@ -78,3 +82,39 @@ def growth_leaders(growth: DataFrame, by: str = "country") -> DataFrame:
     )
     leads_both = F.expr("sales_rank = 1 AND basket_size_rank = 1").alias("leads_both")
     return unbeaten.select(by, "sales_growth", "basket_size_growth", leads_both)
+
+
+def growth_drivers(
+    sales: DataFrame, as_of: date, months: int = 6, by: str = "country"
+) -> DataFrame:
+    """Split each group's sales growth among its `new`, `regained`, `retained` and `lost` customers.
+
+    A regained customer bought before the previous period, though not in it. Returns per `status`
+    the `customer_count`, the sales of both periods and the `growth_contribution`. A group's
+    contributions add up to its growth, and are null if it had no previous sales.
+    """
+    previous, current = comparison_periods(as_of, months)
+    day, amount = F.col("invoice_day"), F.col("total_amount")
+    periods = {"previous_sales": previous, "current_sales": current}
+    customers = (
+        sales.where(day <= current.end)
+        .groupBy(by, "customer_id")
+        .agg(
+            *(F.sum(F.when(periods[name].contains(day), amount)).alias(name) for name in periods),
+            (F.min(day) < previous.start).alias("bought_earlier"),
+        )
+        .dropna("all", subset=list(periods))
+    )
+    status = F.expr("""
+        CASE WHEN current_sales IS NULL THEN 'lost'
+             WHEN previous_sales IS NOT NULL THEN 'retained'
+             WHEN bought_earlier THEN 'regained'
+             ELSE 'new' END
+    """)
+    totals = customers.groupBy(by, status.alias("status")).agg(
+        F.count("*").alias("customer_count"),
+        *(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in periods),
+    )
+    change = F.round(F.col("current_sales") - F.col("previous_sales"), MONEY_DECIMALS)
+    base = F.sum("previous_sales").over(Window.partitionBy(by))
+    return totals.withColumn("growth_contribution", F.try_divide(change, base))

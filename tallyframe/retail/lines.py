@@ -1,8 +1,11 @@
 """From raw invoice lines to the sales that all reports are built on."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.columns import column
 from tallyframe.functions.dates import Period, to_day
 from tallyframe.functions.numeric import is_positive
 
@@ -24,6 +27,15 @@ SALES_COLUMNS = (
 )
 
 
+def with_line_names(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The lines under the names that the reports use, as in `{"customer_id": "Customer ID"}`.
+
+    Any other column that already has such a name is replaced.
+    """
+    renamed = lines.withColumns({name: column(own) for name, own in columns.items()})
+    return renamed.drop(*(own for own in columns.values() if own.lower() not in columns))
+
+
 def cleaning_rules() -> dict[str, Column]:
     """What a line must satisfy to be kept, under the name of the fault of one that does not."""
     return {
@@ -39,12 +51,12 @@ def is_kept() -> Column:
     return has_customer & has_quantity & has_price
 
 
-def clean_transactions(lines: DataFrame) -> DataFrame:
-    """Keep the lines fit for analysis.
+def clean_transactions(lines: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Keep the lines fit for analysis. See `with_line_names` for `columns`.
 
     Cancellations are dropped rather than netted, so sales are gross. Repeated lines stay.
     """
-    return lines.where(is_kept())
+    return (with_line_names(lines, columns) if columns else lines).where(is_kept())
 
 
 def invoice_day(lines: DataFrame, strict_dates: bool = True) -> Column:
@@ -55,10 +67,16 @@ def invoice_day(lines: DataFrame, strict_dates: bool = True) -> Column:
     return to_day(F.col("invoice_date"), lines.schema["invoice_date"].dataType, strict=strict_dates)
 
 
-def prepare_sales(lines: DataFrame, strict_dates: bool = True) -> DataFrame:
-    """Clean the lines and add `total_amount` and `invoice_day`."""
-    amount, day = F.col("quantity") * F.col("price"), invoice_day(lines, strict_dates)
-    return clean_transactions(lines).withColumns({"total_amount": amount, "invoice_day": day})
+def prepare_sales(
+    lines: DataFrame, strict_dates: bool = True, columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Clean the lines and add `total_amount` and `invoice_day`.
+
+    `columns` gives the table's own names where they differ; see `with_line_names`.
+    """
+    kept = clean_transactions(lines, columns)
+    amount, day = F.col("quantity") * F.col("price"), invoice_day(kept, strict_dates)
+    return kept.withColumns({"total_amount": amount, "invoice_day": day})
 
 
 def in_period(sales: DataFrame, period: Period) -> DataFrame:

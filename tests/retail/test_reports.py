@@ -100,3 +100,28 @@ def test_overdue_means_twice_the_usual_interval(sales):
 def test_history_cannot_run_backwards(sales, history):
     with pytest.raises(ValueError, match="lies after the last"):
         history(sales([]), TODAY, TODAY - timedelta(days=1))
+
+
+def test_growth_is_listed_by_the_chosen_rate(sales):
+    before = [("1", "more", 1, 300, 10), ("2", "bigger", 2, 300, 10)]
+    after = [("3", "more", 1, 0, 15), ("4", "more", 1, 0, 15), ("5", "bigger", 2, 0, 20)]
+    rates = growth.period_growth(sales(before + after), TODAY)
+    assert growth.growth_ranking(rates).first().country == "more"
+    assert growth.growth_ranking(rates, metric="basket_size").first().country == "bigger"
+    with pytest.raises(ValueError, match="metric must be"):
+        growth.growth_ranking(rates, metric="invoices")
+
+
+def test_lines_may_have_other_column_names(table):
+    schema = "No string, Quantity int, `Unit.Price` double, price string, `Customer ID` int"
+    rows = [("1", 2, 1.5, "list", 7, "3/7/2010 9:05", "X"), ("2", 2, 1.5, "list", None, None, "X")]
+    lines = table(f"{schema}, InvoiceDate string, Country string", rows)
+    columns = {
+        "invoice": "No",
+        "price": "Unit.Price",
+        "customer_id": "Customer ID",
+        "invoice_date": "InvoiceDate",
+        "country": "Country",
+    }
+    report = baskets.basket_size(prepare_sales(lines, columns=columns), 2010)
+    assert_rows(report, [("X", 3.0, 1, 3.0)])
