@@ -2,21 +2,26 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.jobs.daily_metrics import DailyMetrics
+from tallyframe.jobs.merged_exports import Export, merge_exports
 from tallyframe.jobs.quarantine import run_quarantine
 from tallyframe.jobs.register_reports import run_hero_power_join, run_hero_profile
 from tallyframe.jobs.retail_report import run_retail_report
-from tallyframe.jobs.sales_table import store_sales
+from tallyframe.jobs.sales_table import report_stored_sales, store_sales
+from tallyframe.jobs.typed_tables import convert_export
 from tallyframe.plans.catalog import all_queries
+from tallyframe.retail.growth import GROWTH_METRICS
 from tallyframe.session import build_session
 from tallyframe.sources.archive import number_lines
-from tallyframe.sources.invoice_csv import stream_invoices
+from tallyframe.sources.invoice_csv import TIME_FORMS, stream_invoices
 from tallyframe.sources.tables import INVOICE_LINE_COLUMNS, stream_parquet
 from tallyframe.storage.versioned import VersionedTable
 from tallyframe.streaming.alerts import PriceAlerts
@@ -39,13 +44,17 @@ _ARGUMENTS = {
     "csv": {"help": "folder of CSV files"},
     "power_csv": {"help": "folder of the CSV files of powers"},
     "lines": {"help": "folder of invoice lines in Parquet"},
+    "sales": {"help": "folder of the table that prepare-sales or merge-exports stored"},
+    "exports": {"help": "JSON file that maps each export's name to its folder and columns"},
     "output": {"help": "folder for the results; use the same one to resume or rerun"},
     "--save-to": {"help": "store the whole result as a new version of this table"},
     "--as-of": {"type": date.fromisoformat, "required": True, "help": "report date, YYYY-MM-DD"},
     "--through": {"type": date.fromisoformat, "help": "last delivery to apply, YYYY-MM-DD"},
     "--fit-year": {"type": int, "required": True, "help": "year whose prices count as normal"},
     "--race": {"default": "Cyborg", "help": "race whose heroes are listed"},
-    "--iso-times": {"action": "store_true", "help": "times are written 2010-03-07 09:05:00"},
+    "--times": {"choices": TIME_FORMS, "default": "any", "help": "forms of time to accept"},
+    "--year": {"type": int, "required": True, "help": "year of the basket report"},
+    "--rank-by": {"choices": GROWTH_METRICS, "help": "give only the growth list of this measure"},
     "--compact": {"action": "store_true", "help": "shuffle the lines to write fewer files"},
     "--every": {"help": "keep running at an interval such as '5 minutes'; else stop when done"},
 }
@@ -92,10 +101,10 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     return VersionedTable(spark, args.save_to).write(result) if args.save_to else result
 
 
-@_command("retail-report", "csv", "output", "--as-of", "--iso-times")
+@_command("retail-report", "csv", "output", "--as-of", "--times")
 def _retail_report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check and clean an invoice export, and store all retail reports."""
-    return run_retail_report(spark, args.csv, args.as_of, args.output, args.iso_times)["headlines"]
+    return run_retail_report(spark, args.csv, args.as_of, args.output, args.times)["headlines"]
 
 
 @_command("hero-profile", "csv", "output", "--race")
@@ -111,10 +120,10 @@ def _hero_powers(spark: SparkSession, args: Arguments) -> DataFrame:
     return VersionedTable(spark, args.output).write(joined)
 
 
-@_command("validate", "csv", "output", "--iso-times")
+@_command("validate", "csv", "output", "--times")
 def _validate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Set the malformed lines of an invoice export aside, and count them per file."""
-    return run_quarantine(number_lines(spark, args.csv), args.output, args.iso_times)["file_counts"]
+    return run_quarantine(number_lines(spark, args.csv), args.output, args.times)["file_counts"]
 
 
 @_command("prepare-sales", "lines", "output", "--compact")
@@ -123,6 +132,28 @@ def _prepare_sales(spark: SparkSession, args: Arguments) -> DataFrame:
     return store_sales(spark.read.parquet(args.lines), args.output, args.compact)
 
 
+@_command("sales-report", "sales", "output", "--year", "--as-of", "--rank-by")
+def _sales_report(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the basket and growth lists, reading only the stored months that they need."""
+    metrics = [args.rank_by] if args.rank_by else GROWTH_METRICS
+    report = report_stored_sales(spark, args.sales, args.year, args.as_of, metrics)
+    return VersionedTable(spark, args.output).write(report)
+
+
+@_command("merge-exports", "exports", "output")
+def _merge_exports(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge invoice exports with different column names into one sales table."""
+    described = json.loads(Path(args.exports).read_text(encoding="utf-8"))
+    exports = {name: Export(**description) for name, description in described.items()}
+    return merge_exports(spark, exports, args.output)
+
+
+@_command("convert", "csv", "output")
+def _convert(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store any CSV export as a typed table, and profile its columns."""
+    return convert_export(spark, args.csv, args.output).orderBy("field_no")
+
+
 @_command("daily-metrics", "lines", "output", "--through")
 def _daily_metrics(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge new deliveries into the stored daily figures."""
@@ -131,13 +162,13 @@ def _daily_metrics(spark: SparkSession, args: Arguments) -> DataFrame:
     return metrics.read()
 
 
-@_command("load-invoices", "csv", "output", "--iso-times", "--every")
+@_command("load-invoices", "csv", "output", "--times", "--every")
 def _load_invoices(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append the records of new invoice files to a typed table."""
     return _follow(InvoiceLoad(spark, args.output), args)
 
 
-@_command("load-sales", "csv", "output", "--iso-times", "--every")
+@_command("load-sales", "csv", "output", "--times", "--every")
 def _load_sales(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append the cleaned and priced lines of new invoice files to a table."""
     return _follow(SalesLoad(spark, args.output), args)
@@ -185,7 +216,7 @@ def _follow_prices(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _follow(job: StreamJob, args: Arguments) -> DataFrame:
     if "csv" in args:
-        lines = stream_invoices(job.spark, args.csv, args.iso_times)
+        lines = stream_invoices(job.spark, args.csv, args.times)
     else:
         lines = stream_parquet(job.spark, args.lines, INVOICE_LINE_COLUMNS)
     job.start(lines, args.every).awaitTermination()

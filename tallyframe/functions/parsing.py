@@ -41,9 +41,9 @@ def has_form(text: Column, form: str) -> Column:
     return text.rlike(rf"\A(?:{form})\z")
 
 
-def parse_form(text: Column, form: str, spark_type: str) -> Column:
+def parse_form(text: Column, form: str, target: str) -> Column:
     """Cast a text that has the given form and fits the type; null otherwise."""
-    return F.when(has_form(text, form), text.try_cast(spark_type))
+    return F.when(has_form(text, form), text.try_cast(target))
 
 
 def parse_as(text: Column, type_name: str) -> Column:
@@ -55,6 +55,11 @@ def parse_as(text: Column, type_name: str) -> Column:
     return parse_form(text, *_READERS[type_name])
 
 
+def spark_type(type_name: str) -> str:
+    """The Spark type that `parse_as` gives for a type name."""
+    return type_name if type_name == "string" else _READERS[type_name][1]
+
+
 def parse_identifier(text: Column) -> Column:
     """Read a number that a spreadsheet may have written as `12345.0`, without losing digits."""
     digits = F.substring_index(text, ".", 1)

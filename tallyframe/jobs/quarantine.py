@@ -8,13 +8,13 @@ from tallyframe.sources.archive import is_record
 from tallyframe.sources.invoice_csv import malformed_lines
 
 
-def run_quarantine(lines: DataFrame, output: str, iso_times: bool = False) -> dict[str, DataFrame]:
+def run_quarantine(lines: DataFrame, output: str, times: str = "any") -> dict[str, DataFrame]:
     """Validate the numbered lines of an invoice export and deliver two reports under `output`.
 
     `quarantine` holds each malformed line with its place, its exact text and the reason.
     `file_counts` has the `passed_count` and `quarantined_count` of every file, even an empty one.
     """
-    reports = deliver({"quarantine": malformed_lines(lines, iso_times)}, output)
+    reports = deliver({"quarantine": malformed_lines(lines, times)}, output)
     # Counting the stored faults against all records spares a second parse of the export.
     file_columns = lines.drop("line_no", "raw_line").columns
     tallies = lines.select(*file_columns, is_record().alias("is_record")).unionByName(

@@ -9,11 +9,10 @@ from tallyframe.jobs.delivery import deliver
 from tallyframe.operators.binning import histogram
 from tallyframe.operators.cleaning import exclude_sentinel
 from tallyframe.operators.profiling import cardinality_profile, value_counts
-from tallyframe.operators.quantiles import exact_median
+from tallyframe.operators.quantiles import Distribution
 from tallyframe.operators.statistics import stats_by_each, summary_aggregates, summary_stats
 from tallyframe.register.powers import attach_powers
 from tallyframe.sources.csv_files import Layout, read_export
-from tallyframe.storage.scratch import materialize
 
 # The columns that the profile computes on. An export may have any others besides.
 _PROFILED_COLUMNS = {"gender": "string", "race": "string", "weight": "double"}
@@ -36,17 +35,20 @@ def run_hero_profile(
 
     See `sources.csv_files.read_export` for `layout`.
     """
-    heroes = materialize(read_export(spark, folder, _PROFILED_COLUMNS, layout), "heroes")
+    heroes = read_export(spark, folder, _PROFILED_COLUMNS, layout)
+    weights = Distribution.of_columns(heroes, ["weight"])
+    (median,) = weights.quantile_lists([0.5]).get("weight", [None])
+    known_counts = exclude_sentinel(weights.counts, "value")
     return deliver(
         {
-            "overview": _overview(heroes, race),
+            "overview": _overview(heroes, race, median),
             "race_counts": value_counts(heroes, "race"),
             "heroes_of_race": heroes.where(F.col("race") == race),
             "missing_weights": heroes.where(F.col("weight").isNull()),
             "cardinality": cardinality_profile(heroes),
             "weight_by_group": stats_by_each(heroes, ["race", "gender"], "weight"),
             "known_weight_stats": summary_stats(heroes, "weight", exclude=SENTINEL),
-            "known_weight_histogram": histogram(exclude_sentinel(heroes, "weight"), "weight"),
+            "known_weight_histogram": histogram(known_counts, "value", occurrences="occurrences"),
         },
         output,
     )
@@ -65,7 +67,7 @@ def run_hero_power_join(
     return attach_powers(heroes, powers)
 
 
-def _overview(heroes: DataFrame, race: str) -> DataFrame:
+def _overview(heroes: DataFrame, race: str, median: float | None) -> DataFrame:
     weight = F.col("weight")
     return heroes.agg(
         F.count("*").alias("row_count"),
@@ -73,7 +75,7 @@ def _overview(heroes: DataFrame, race: str) -> DataFrame:
         F.count_if(F.col("race") == race).alias(f"{snake_case(race)}_count"),
         F.count_if(weight.isNull()).alias("null_weights"),
         *named(summary_aggregates(weight, "weight")),
-        F.lit(exact_median(heroes, "weight")).cast("double").alias("median_weight"),
+        F.lit(median).cast("double").alias("median_weight"),
         F.count(known_or_null(weight)).alias("valid_count"),
         F.avg(known_or_null(weight)).alias("valid_mean_weight"),
     )

@@ -20,7 +20,7 @@ from tallyframe.storage.scratch import materialize
 
 
 def run_retail_report(
-    spark: SparkSession, folder: str, as_of: date, output: str, iso_times: bool = False
+    spark: SparkSession, folder: str, as_of: date, output: str, times: str = "any"
 ) -> dict[str, DataFrame]:
     """Check and clean the export, and deliver these reports under `output`:
 
@@ -31,8 +31,9 @@ def run_retail_report(
     - `headlines`, with the main figures of the last four side by side.
 
     The CSV files are parsed once. Every report then reads the columns it needs from Parquet.
+    See `sources.invoice_csv.read_invoices` for `times`.
     """
-    lines = materialize(read_invoices(spark, folder, iso_times), "invoice-lines")
+    lines = materialize(read_invoices(spark, folder, times), "invoice-lines")
     sales = prepare_sales(lines)
     basket_year = as_of.year - 1
     reports = deliver(

@@ -1,24 +1,32 @@
 """The prepared sales table, the common base of the retail reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.dates import Period
+from tallyframe.functions.dates import Period, calendar_year, comparison_periods
+from tallyframe.retail.baskets import period_metrics
+from tallyframe.retail.growth import GROWTH_METRICS, RATE_DECIMALS, period_growth
 from tallyframe.retail.lines import SALES_COLUMNS, in_period, prepare_sales
 from tallyframe.storage.versioned import VersionedTable
 
 
-def store_sales(lines: DataFrame, path: str, compact: bool = False) -> DataFrame:
+def store_sales(
+    lines: DataFrame, path: str, compact: bool = False, also_keep: Sequence[str] = ()
+) -> DataFrame:
     """Clean and price the lines, store them with a folder per `invoice_month`, and return them.
 
     Undated lines get a folder too. Each run replaces the table as a whole, once it has finished.
+    `also_keep` names columns to store beside those of `SALES_COLUMNS`.
 
     Nothing is shuffled: each task writes a file for each month among its lines. For lines in no
     order of time that makes many small files. `compact` then gathers the months first, and still
     splits a large one over many tasks.
     """
     sales = prepare_sales(lines).select(
-        *SALES_COLUMNS, F.trunc("invoice_day", "month").alias("invoice_month")
+        *SALES_COLUMNS, *also_keep, F.trunc("invoice_day", "month").alias("invoice_month")
     )
     if compact:
         sales = sales.hint("rebalance", "invoice_month")
@@ -32,3 +40,25 @@ def read_sales(spark: SparkSession, path: str, period: Period | None = None) ->
         return sales
     months = Period(period.start.replace(day=1), period.end)
     return in_period(sales.where(months.contains(F.col("invoice_month"))), period)
+
+
+def report_stored_sales(
+    spark: SparkSession, path: str, year: int, as_of: date, metrics: Sequence[str] = GROWTH_METRICS
+) -> DataFrame:
+    """Ranked lists of countries, from only the stored months that they need.
+
+    The `report` called `basket_size` is for `year`. Each of `metrics` gives a list such as
+    `sales_growth`, for the half-year up to `as_of`. `place` counts from the highest `figure`, and
+    ties go by country.
+    """
+    if not metrics or not set(metrics) <= set(GROWTH_METRICS):
+        raise ValueError(f"metrics must be some of {GROWTH_METRICS}, got {list(metrics)}")
+    previous, current = comparison_periods(as_of, months=6)
+    baskets = period_metrics(read_sales(spark, path, calendar_year(year)), calendar_year(year))
+    growth = period_growth(read_sales(spark, path, Period(previous.start, current.end)), as_of)
+    lists = baskets.unpivot("country", "basket_size", "report", "figure").union(
+        growth.unpivot("country", [f"{metric}_growth" for metric in metrics], "report", "figure")
+    )
+    order = Window.partitionBy("report").orderBy(F.round("figure", RATE_DECIMALS).desc(), "country")
+    place = F.row_number().over(order).alias("place")
+    return lists.select("report", place, "country", "figure").orderBy("report", "place")

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.jobs.sales_table import report_stored_sales, store_sales
 from tallyframe.plans.inputs import (
     BASE_YEAR,
     BASKET_COLUMNS_SQL,
@@ -12,11 +13,13 @@ from tallyframe.plans.inputs import (
     REPORT_DATE,
     SALES_CTE,
     load_base_year_sales,
+    load_lines,
     load_sales,
     quantile_sql,
 )
-from tallyframe.retail import baskets, growth
+from tallyframe.retail import affinity, baskets, growth
 from tallyframe.sources.tables import read_table
+from tallyframe.storage.scratch import scratch_folder
 
 FIRST_TRADING_MONTH = date(2009, 12, 1)
 
@@ -260,3 +263,100 @@ WHERE NOT EXISTS (
     WHERE rival.s >= own.s AND rival.b >= own.b AND (rival.s > own.s OR rival.b > own.b)
 )
 """
+
+
+def growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each country's half-year growth is due to customers won, kept and lost."""
+    return growth.growth_drivers(load_sales(spark, data_dir), REPORT_DATE)
+
+
+GROWTH_DRIVERS_SQL = f"""
+WITH {SALES_CTE},
+pairs AS (
+    SELECT
+        country,
+        sum(total_amount) FILTER (invoice_day BETWEEN '2010-12-10' AND '2011-06-09') AS earlier,
+        sum(total_amount) FILTER (invoice_day BETWEEN '2011-06-10' AND '2011-12-10') AS later,
+        CASE
+            WHEN earlier > 0 AND later > 0 THEN 'retained'
+            WHEN earlier > 0 THEN 'lost'
+            WHEN later > 0 AND bool_or(invoice_day < '2010-12-10') THEN 'regained'
+            WHEN later > 0 THEN 'new'
+        END AS status
+    FROM sales
+    GROUP BY country, customer_id
+)
+SELECT
+    country,
+    status,
+    count(*) AS customer_count,
+    coalesce(sum(earlier), 0) AS previous_sales,
+    coalesce(sum(later), 0) AS current_sales,
+    round(current_sales - previous_sales, 3) / sum(sum(earlier)) OVER (PARTITION BY country)
+        AS growth_contribution
+FROM pairs
+WHERE status IS NOT NULL
+GROUP BY country, status
+"""
+
+
+def stored_sales_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries ranked by basket size and by both growth rates, from the stored sales table.
+
+    This is how regular reporting should run: clean once, then open only the months needed.
+    """
+    path = scratch_folder(spark, "sales")
+    store_sales(load_lines(spark, data_dir), path)
+    return report_stored_sales(spark, path, BASE_YEAR, REPORT_DATE)
+
+
+STORED_SALES_REPORT_RUN_SQL = f"""
+WITH {SALES_CTE}, {GROWTH_CTE},
+lists AS (
+    SELECT 'basket_size' AS report, country, sum(total_amount) / count(DISTINCT invoice) AS figure
+    FROM sales WHERE year(invoice_day) = 2010 GROUP BY country
+    UNION ALL SELECT 'sales_growth', country, sales_growth FROM growth
+    UNION ALL SELECT 'basket_size_growth', country, basket_size_growth FROM growth
+)
+SELECT
+    report,
+    (row_number() OVER (
+        PARTITION BY report ORDER BY round(figure, 9) DESC, country NULLS FIRST
+    ))::INT AS place,
+    country,
+    figure
+FROM lists
+ORDER BY report, place
+"""
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that share at least one basket in a thousand, for offers and shelving.
+
+    A lift above 1 means that they meet more often than their popularity alone explains.
+    """
+    return affinity.product_pairs(load_sales(spark, data_dir))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH {SALES_CTE},
+items AS (
+    SELECT invoice, stock_code, count(*) OVER (PARTITION BY stock_code) AS baskets
+    FROM (SELECT DISTINCT invoice, stock_code FROM sales)
+)
+SELECT
+    a.stock_code AS stock_code_a,
+    b.stock_code AS stock_code_b,
+    count(*) AS pair_count,
+    min(a.baskets) AS count_a,
+    min(b.baskets) AS count_b,
+    pair_count / n AS support,
+    pair_count / count_a AS confidence_a_to_b,
+    pair_count / count_b AS confidence_b_to_a,
+    pair_count * n / (count_a * count_b) AS lift
+FROM items AS a
+JOIN items AS b ON a.invoice = b.invoice AND a.stock_code < b.stock_code,
+    (SELECT count(DISTINCT invoice) AS n FROM items)
+GROUP BY a.stock_code, b.stock_code, n
+HAVING pair_count >= 2 AND 1000 * pair_count >= n
+"""

@@ -127,3 +127,31 @@ FROM customers
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four kinds of customer, found by clustering on how recently, often and much they buy."""
     return customers.customer_segments(load_sales(spark, data_dir), REPORT_DATE)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the customers won in each month come back in later months, and for how much."""
+    return customers.cohort_retention(load_sales(spark, data_dir))
+
+
+COHORT_RETENTION_SQL = f"""
+WITH {SALES_CTE},
+members AS (
+    SELECT customer_id, date_trunc('month', min(invoice_day))::DATE AS cohort_month
+    FROM sales
+    GROUP BY customer_id
+),
+cohorts AS (SELECT cohort_month, count(*) AS cohort_size FROM members GROUP BY cohort_month)
+SELECT
+    cohort_month,
+    date_diff('month', cohort_month, invoice_day)::INT AS months_since,
+    cohort_size,
+    count(DISTINCT customer_id) AS active_customers,
+    active_customers / cohort_size AS retention,
+    sum(total_amount) AS total_sales
+FROM sales
+JOIN members USING (customer_id)
+JOIN cohorts USING (cohort_month)
+WHERE invoice_day IS NOT NULL
+GROUP BY cohort_month, months_since, cohort_size
+"""

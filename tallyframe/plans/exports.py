@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyframe.jobs.quarantine import run_quarantine
 from tallyframe.jobs.register_reports import run_hero_power_join, run_hero_profile
 from tallyframe.jobs.retail_report import run_retail_report
+from tallyframe.jobs.typed_tables import convert_export
 from tallyframe.plans.baskets import GROWTH_CTE
 from tallyframe.plans.customers import RECENCY_CTE
 from tallyframe.plans.heroes import HEROES_WITH_POWERS_SQL
@@ -24,6 +25,8 @@ from tallyframe.storage.scratch import scratch_folder
 from tallyframe.streaming.ingest import InvoiceLoad, SalesLoad
 
 EXPORTS = ("invoice_csv", "hero_csv", "power_csv")
+# The archived invoice export writes the month first; any other form of time is a fault in it.
+TIMES = "month-first"
 
 
 def records_sql(export: str) -> str:
@@ -159,7 +162,7 @@ def invoice_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     tracing a figure back to its file.
     """
     load = InvoiceLoad(spark, scratch_folder(spark, "invoice-load"))
-    load.catch_up(stream_invoices(spark, _restore(spark, data_dir, "invoice_csv")))
+    load.catch_up(stream_invoices(spark, restore_export(spark, data_dir, "invoice_csv"), TIMES))
     file_id = archive.restored_file_id(F.col("source_file"))
     return load.read().select(file_id.alias("file_id"), *FIELDS)
 
@@ -176,7 +179,7 @@ def stream_csv_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the path for exports that keep arriving; no file enters the table twice.
     """
     load = SalesLoad(spark, scratch_folder(spark, "sales-load"))
-    load.catch_up(stream_invoices(spark, _restore(spark, data_dir, "invoice_csv")))
+    load.catch_up(stream_invoices(spark, restore_export(spark, data_dir, "invoice_csv"), TIMES))
     return load.read()
 
 
@@ -192,7 +195,7 @@ def invoice_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     File, line number and original text are kept so that the sender can correct them.
     """
     lines = read_table(spark, data_dir, "invoice_csv")
-    return run_quarantine(lines, scratch_folder(spark, "quarantine"))["quarantine"]
+    return run_quarantine(lines, scratch_folder(spark, "quarantine"), TIMES)["quarantine"]
 
 
 INVOICE_FAULTS_CTE = f"""{INVOICE_RECORDS_CTE},
@@ -221,7 +224,7 @@ SELECT * FROM faults WHERE reason IS NOT NULL
 def invoice_csv_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sound and malformed lines per invoice file, to spot a file that is broken throughout."""
     lines = read_table(spark, data_dir, "invoice_csv")
-    return run_quarantine(lines, scratch_folder(spark, "quarantine"))["file_counts"]
+    return run_quarantine(lines, scratch_folder(spark, "quarantine"), TIMES)["file_counts"]
 
 
 INVOICE_CSV_FILE_COUNTS_SQL = f"""
@@ -238,9 +241,9 @@ def retail_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     See `jobs.retail_report` for the reports that are stored along the way.
     """
-    folder = _restore(spark, data_dir, "invoice_csv")
+    folder = restore_export(spark, data_dir, "invoice_csv")
     output = scratch_folder(spark, "retail-report")
-    return run_retail_report(spark, folder, REPORT_DATE, output)["headlines"]
+    return run_retail_report(spark, folder, REPORT_DATE, output, TIMES)["headlines"]
 
 
 RETAIL_REPORT_RUN_SQL = f"""
@@ -273,11 +276,22 @@ LEFT JOIN growth USING (country)
 
 
 def hero_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hero export read from its CSV files as a typed table, with every record kept."""
-    return read_export(spark, _restore(spark, data_dir, "hero_csv"), layout=HERO_COLUMNS)
+    """The hero export as a table with every record, its names and types found from the files."""
+    return read_export(spark, restore_export(spark, data_dir, "hero_csv"))
 
 
-HERO_CSV_SCAN_SQL = f"WITH {HERO_RECORDS_CTE} SELECT * FROM heroes"
+def inferred_tables_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profile of each export, after converting it to a typed table without knowing its layout.
+
+    A column that should hold numbers but is stored as text has a stray value to look for.
+    """
+    profiles = [
+        convert_export(
+            spark, restore_export(spark, data_dir, export), scratch_folder(spark, "typed")
+        ).select(F.lit(export).alias("feed"), "*")
+        for export in EXPORTS
+    ]
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def hero_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +299,7 @@ def hero_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     See `jobs.register_reports` for the reports that are stored along the way.
     """
-    folder = _restore(spark, data_dir, "hero_csv")
+    folder = restore_export(spark, data_dir, "hero_csv")
     output = scratch_folder(spark, "hero-profile")
     return run_hero_profile(spark, folder, output, layout=HERO_COLUMNS)["overview"]
 
@@ -307,14 +321,15 @@ FROM heroes
 
 def hero_power_join_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hero export joined by name to the power export, both read from their CSV files."""
-    heroes, powers = _restore(spark, data_dir, "hero_csv"), _restore(spark, data_dir, "power_csv")
+    heroes, powers = (restore_export(spark, data_dir, name) for name in ("hero_csv", "power_csv"))
     return run_hero_power_join(spark, heroes, powers, HERO_COLUMNS, POWER_COLUMNS)
 
 
 HERO_POWER_JOIN_RUN_SQL = f"WITH {HERO_RECORDS_CTE}, {POWER_RECORDS_CTE} {HEROES_WITH_POWERS_SQL}"
 
 
-def _restore(spark: SparkSession, data_dir: str, export: str) -> str:
+def restore_export(spark: SparkSession, data_dir: str, export: str) -> str:
+    """Write an archived export back to CSV files in scratch space, and return their folder."""
     folder = f"{scratch_folder(spark, export)}/files"
     archive.restore_files(read_table(spark, data_dir, export), folder)
     return folder

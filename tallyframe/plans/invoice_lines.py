@@ -266,3 +266,30 @@ FROM invoice_lines
 GROUP BY invoice
 HAVING greatest(customer_values, country_values, day_values) > 1
 """
+
+
+def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each returned line with the sale that it most likely undoes.
+
+    It shows how soon goods come back, and which returns have no sale behind them.
+    """
+    return cancellations.match_returns(load_lines(spark, data_dir))
+
+
+RETURN_MATCHING_SQL = f"""
+WITH {SALES_CTE},
+moments AS (
+    SELECT customer_id, stock_code, invoice_date AS sale_date, max(invoice) AS sale_invoice
+    FROM sales
+    GROUP BY ALL
+)
+SELECT
+    invoice, line.stock_code, line.customer_id, invoice_date, quantity, price,
+    sale_invoice, sale_date, (invoice_date::DATE - sale_date::DATE)::INT AS days_since_sale
+FROM invoice_lines AS line
+ASOF LEFT JOIN moments
+    ON line.customer_id = moments.customer_id
+    AND line.stock_code = moments.stock_code
+    AND invoice_date >= sale_date
+WHERE line.customer_id IS NOT NULL AND quantity <= 0 AND price > 0 AND NOT isnan(price)
+"""

@@ -4,9 +4,7 @@ Line 1 of each file is its header. In this form a line keeps its exact text and
 what validation needs in order to point at a fault.
 """
 
-import csv
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.parsing import has_form
 from tallyframe.operators.joins import lookup_join
 from tallyframe.operators.literals import inline_table
-from tallyframe.sources.csv_files import DIALECT, text_schema
+from tallyframe.sources.csv_files import BLANK, split_fields, split_headings, without_line_end
 from tallyframe.sources.inference import infer_types
 from tallyframe.storage.scratch import materialize
 
@@ -23,8 +21,6 @@ LINES_PER_PART = 250_000
 
 # A field in quotes with its inner quotes doubled, or a bare field without quotes and commas.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-# Spark's CSV reader skips lines of nothing but spaces and control characters.
-_BLANK = r"[\x00-\x20]*+"
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -34,7 +30,7 @@ def records(lines: DataFrame) -> DataFrame:
 
 def is_record() -> Column:
     """Whether a line of an archive holds a record."""
-    return (F.col("line_no") != HEADER_LINE_NO) & ~has_form(F.col("raw_line"), _BLANK)
+    return (F.col("line_no") != HEADER_LINE_NO) & ~has_form(F.col("raw_line"), BLANK)
 
 
 def header_line(lines: DataFrame) -> str | None:
@@ -43,11 +39,6 @@ def header_line(lines: DataFrame) -> str | None:
     return first.raw_line if first else None
 
 
-def split_fields(line: Column, names: Sequence[str]) -> Column:
-    """A struct of the line's text fields, split exactly as when reading it from a file."""
-    return F.from_csv(line, text_schema(names), DIALECT)
-
-
 def has_field_count(line: Column, count: int) -> Column:
     """Whether the line consists of exactly `count` correctly quoted fields."""
     return has_form(line, rf"{_FIELD}(?:,{_FIELD}){{{count - 1}}}")
@@ -58,7 +49,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
 
     Returns the columns of `inference.infer_types`, and no rows for an export without a header.
     """
-    headings = next(csv.reader([header_line(lines) or ""]))
+    headings = split_headings(header_line(lines) or "")
     if not headings:
         schema = "field_no int, column_name string, inferred_type string, value_count bigint"
         return inline_table(lines.sparkSession, [], schema)
@@ -73,10 +64,10 @@ def number_lines(spark: SparkSession, folder: str) -> DataFrame:
     A large file is read in blocks by many tasks. Each numbers its own lines, and the numbers are
     then shifted by the sizes of the file's earlier blocks, so the lines are never sorted.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(folder)
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, lineSep="\n")
     placed = materialize(
         files.select(
-            F.col("value").alias("raw_line"),
+            without_line_end(F.col("value")).alias("raw_line"),
             F.col("_metadata.file_path").alias("source_file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
@@ -101,23 +92,25 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
     """Write an archive back to CSV files, as `<folder>/file_id=<n>/part=<m>/...`.
 
     A long file is cut into parts, each led by the export's header, so that no task has to write
-    more than `lines_per_part` lines of one file. `folder` must not exist yet.
+    more than `lines_per_part` lines of one file. `folder` must not exist yet. Lines end in CRLF,
+    so that a record which itself ends in a carriage return keeps it.
     """
     # Readers drop the first line that is not blank, so a part must never start with a record.
     header = header_line(lines) or ""
-    if re.fullmatch(_BLANK, header):
+    if re.fullmatch(BLANK, header):
         header = "untitled"
     line_no = F.col("line_no")
     is_first = F.row_number().over(Window.partitionBy("file_id", "part").orderBy(line_no)) == 1
-    text = F.concat_ws("\n", F.when(is_first, header), "raw_line")
+    record = F.when(line_no != HEADER_LINE_NO, F.col("raw_line"))
+    text = F.concat_ws("\r\n", F.when(is_first, header), record)
+    records_before = F.greatest(line_no - (HEADER_LINE_NO + 1), F.lit(0))
     (
-        lines.where(line_no != HEADER_LINE_NO)
-        .withColumn("part", F.floor((line_no - (HEADER_LINE_NO + 1)) / lines_per_part))
+        lines.withColumn("part", F.floor(records_before / lines_per_part))
         .withColumn("text", text)
         .sortWithinPartitions("file_id", "part", line_no)
         .select("file_id", "part", "text")
         .write.partitionBy("file_id", "part")
-        .text(folder)
+        .text(folder, lineSep="\r\n")
     )
 
 

@@ -2,18 +2,25 @@
 
 Spark splits the lines into text fields, and types are applied afterwards, field by field. So one
 unreadable field becomes null and leaves the rest of its record intact. Blank lines are skipped,
-missing and empty fields are null, and extra fields are ignored.
+missing and empty fields are null, and extra fields are ignored, however many there are. A line
+ends in LF or CRLF; a carriage return elsewhere is an ordinary character.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+import csv
+import logging
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyframe.functions.columns import column, ddl, snake_case
-from tallyframe.functions.parsing import parse_as
-from tallyframe.sources.inference import infer_types
+from tallyframe.functions.parsing import parse_as, spark_type
+from tallyframe.sources.inference import column_types, widens_to
 from tallyframe.sources.tables import file_stream
+from tallyframe.storage.scratch import materialize
+
+logger = logging.getLogger(__name__)
 
 # Column names with the type names of `parsing.parse_as`.
 Layout = Mapping[str, str]
@@ -27,9 +34,19 @@ DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     "mode": "PERMISSIVE",
 }
-
-_FILE_OPTIONS = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
-_NUMBER_TYPES = ("int", "bigint", "double")
+# Spark's CSV reader skips lines of nothing but spaces and control characters.
+BLANK = r"[\x00-\x20]*+"
+
+_FILE_OPTIONS = {"header": "true", "recursiveFileLookup": "true"}
+# With a delimiter and a quote that no line can hold, the CSV reader returns whole lines. Unlike the
+# text reader, it still knows which line of a file is the header.
+_WHOLE_LINES = {"sep": "\n\n", "quote": "\n", "escape": "\n", "lineSep": "\n"}
+# The reader options that have no bearing on how a line is split.
+_SOURCE_OPTIONS = {
+    *_FILE_OPTIONS,
+    *("encoding", "pathGlobFilter", "modifiedAfter", "modifiedBefore"),
+    *("maxFilesPerTrigger", "maxBytesPerTrigger", "maxFileAge", "latestFirst"),
+}
 
 
 def read_fields(
@@ -37,18 +54,69 @@ def read_fields(
 ) -> DataFrame:
     """Read CSV files with every field as text.
 
-    Columns are named after the header, or by position from `names`. `options` go to Spark's
-    CSV reader.
+    Columns are named after the header, or by position from `names`. `options` go to Spark's CSV
+    reader. One that changes the dialect, other than `sep`, leaves the splitting to that reader,
+    which fails on a line with more than its `maxColumns` fields.
     """
-    reader = spark.read.options(**{**_FILE_OPTIONS, **options})
-    return reader.csv(path, schema=text_schema(names) if names else None)
+    names = names or field_names(read_headings(spark, path, **options))
+    if not names:
+        return spark.range(0).select()
+    return _fields(spark.read, path, names, options)
 
 
 def stream_fields(
     spark: SparkSession, path: str, names: Sequence[str], **options: str
 ) -> DataFrame:
     """Like `read_fields`, for the files that are in, or arrive in, a folder."""
-    return file_stream(spark, {**_FILE_OPTIONS, **options}).csv(path, schema=text_schema(names))
+    return _fields(file_stream(spark, options), path, names, options)
+
+
+def read_headings(spark: SparkSession, path: str, **options: str) -> list[str]:
+    """The exact texts in the header of one of the files; none if there is no line at all."""
+    source = {key: options[key] for key in options if key in {*_SOURCE_OPTIONS, "lineSep"}}
+    reader = spark.read.options(**{**_FILE_OPTIONS, **_WHOLE_LINES, **source, "header": "false"})
+    first = reader.csv(path, schema="line string").select(without_line_end(F.col("line"))).first()
+    dialect = {**DIALECT, **options}
+    return split_headings(first[0] if first else "", dialect["sep"], dialect["quote"])
+
+
+def split_headings(header: str, sep: str = ",", quote: str = '"') -> list[str]:
+    """The texts of a header line."""
+    # Python's reader would end the line at a carriage return.
+    fields = next(csv.reader([header.replace("\r", "\ud800")], delimiter=sep, quotechar=quote))
+    return [heading.replace("\ud800", "\r") for heading in fields]
+
+
+def field_names(headings: Sequence[str]) -> list[str]:
+    """The headings as column names. An empty or repeated one is told apart by its position."""
+    names, taken = [], set()
+    for position, heading in enumerate(headings):
+        name = heading or f"_c{position}"
+        while name.lower() in taken:
+            name = f"{name}_{position}"
+        names.append(name)
+        taken.add(name.lower())
+    return names
+
+
+def split_fields(line: Column, names: Sequence[str], sep: str = ",") -> Column:
+    """A struct of the first fields of a line, as text.
+
+    A long line is first cut after the last field that is wanted, since Spark's parser fails on one
+    with thousands of fields.
+    """
+    delimiter = rf"\x{{{ord(sep):x}}}"
+    field = rf'(?:"(?:[^"]++|"")*+"?)?+[^{delimiter}]*+'
+    wanted = F.regexp_extract(line, rf"\A{field}(?:{delimiter}{field}){{0,{len(names) - 1}}}+", 0)
+    most_fields = len(names) + 1000
+    short = F.when(F.octet_length(line) < most_fields, line).otherwise(wanted)
+    options = {**DIALECT, "sep": sep, "maxColumns": str(most_fields)}
+    return F.from_csv(short, text_schema(names), options)
+
+
+def without_line_end(line: Column) -> Column:
+    """A line that was ended at LF, without the carriage return of a CRLF."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def read_csv(
@@ -61,7 +129,8 @@ def read_csv(
     """
     if schema is None:
         return with_inferred_types(read_fields(spark, path, **options))
-    return conform(read_fields(spark, path, list(schema), **options), schema)
+    fields = read_fields(spark, path, list(schema), **options)
+    return fields.withColumns({name: parse_as(column(name), schema[name]) for name in schema})
 
 
 def read_export(
@@ -72,38 +141,35 @@ def read_export(
     `essentials` are the columns that the caller needs in a certain type. One bad weight would make
     the whole column text; naming it here turns just that weight into null. A `layout` does the
     same for every column, and names the columns by position whatever the header says.
+
+    The files are parsed once, into scratch space.
     """
-    if layout:
-        fields = read_fields(spark, folder, list(layout))
-    else:
-        fields = read_fields(spark, folder)
-        fields = fields.toDF(*_column_names(fields.columns))
+    names = list(layout or _column_names(field_names(read_headings(spark, folder))))
     needed = {**(layout or {}), **(essentials or {})}
-    if absent := sorted(needed.keys() - set(fields.columns)):
+    if absent := sorted(needed.keys() - set(names)):
         raise ValueError(f"the export in {folder} lacks the columns {absent}")
-    labels = [name for name, type_name in needed.items() if type_name == "string"]
-    return conform(with_inferred_types(fields, keep_text=labels), needed)
+    fields = read_fields(spark, folder, names)
+    return with_inferred_types(materialize(fields, "fields"), needed) if names else fields
 
 
-def with_inferred_types(fields: DataFrame, keep_text: Collection[str] = ()) -> DataFrame:
-    """Convert text columns to the types that their values have.
+def with_inferred_types(fields: DataFrame, needed: Layout | None = None) -> DataFrame:
+    """Convert text columns to the types that hold all of their values without loss.
 
-    Columns in `keep_text` stay as they are, so that a code such as `007` keeps its zeros.
+    A column that is `needed` in some type is widened to it. Where that cannot be done, its original
+    texts are read as that type, so a value never depends on those of other records. A column needed
+    as text is left alone, and a code such as `007` keeps its zeros.
     """
-    open_columns = [name for name in fields.columns if name not in keep_text]
-    if not open_columns:
-        return fields
-    found = infer_types(fields.select(*map(column, open_columns))).collect()
-    return conform(fields, {row.column_name: row.inferred_type for row in found})
-
-
-def conform(df: DataFrame, types: Layout) -> DataFrame:
-    """Convert the named columns to the given types; a value that does not fit becomes null."""
-    current = dict(df.dtypes)
-    changed = {name: wanted for name, wanted in types.items() if current[name] != wanted}
-    return df.withColumns(
-        {name: _convert(column(name), current[name], wanted) for name, wanted in changed.items()}
-    )
+    needed = needed or {}
+    open_columns = [name for name in fields.columns if needed.get(name) != "string"]
+    typed = {}
+    for name, found in column_types(fields.select(*map(column, open_columns))).items():
+        wanted = needed.get(name, found)
+        if widens_to(found, wanted):
+            typed[name] = column(name).cast(spark_type(wanted))
+        else:
+            logger.warning("values of %s that are not %s become null", name, wanted)
+            typed[name] = parse_as(column(name), wanted)
+    return fields.withColumns(typed)
 
 
 def text_schema(names: Sequence[str]) -> str:
@@ -111,6 +177,22 @@ def text_schema(names: Sequence[str]) -> str:
     return ddl(dict.fromkeys(names, "string"))
 
 
+def _fields(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    names: Sequence[str],
+    options: Mapping[str, str],
+) -> DataFrame:
+    sep = options.get("sep", DIALECT["sep"])
+    if len(sep) != 1 or options.keys() - {*_SOURCE_OPTIONS, "sep"}:
+        reader = reader.options(**{**_FILE_OPTIONS, **DIALECT, **options})
+        return reader.csv(path, schema=text_schema(names))
+    lines = reader.options(**{**_FILE_OPTIONS, **options, **_WHOLE_LINES})
+    record = split_fields(without_line_end(F.col("line")), names, sep)
+    # Without the generator, a later filter would split the line again for each field that it tests.
+    return lines.csv(path, schema="line string").select(F.inline(F.array(record)))
+
+
 def _column_names(headings: Sequence[str]) -> list[str]:
     """The headings in snake case, except those that would become empty or the same as another."""
     names = [snake_case(heading) for heading in headings]
@@ -118,10 +200,3 @@ def _column_names(headings: Sequence[str]) -> list[str]:
         name if name and names.count(name) == 1 else heading
         for name, heading in zip(names, headings)
     ]
-
-
-def _convert(value: Column, current: str, wanted: str) -> Column:
-    if current in _NUMBER_TYPES and wanted in _NUMBER_TYPES:
-        converted = value.try_cast(wanted)
-        return F.when(converted == value, converted)
-    return parse_as(value.cast("string"), wanted)

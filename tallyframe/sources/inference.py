@@ -15,17 +15,39 @@ _INT, _BIGINT, _DOUBLE, _BOOLEAN, _TIMESTAMP, _STRING = range(len(_TYPES))
 _TIMESTAMP_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
-def infer_types(fields: DataFrame, headings: Sequence[str] | None = None) -> DataFrame:
+def column_types(fields: DataFrame) -> dict[str, str]:
+    """For each text column, the narrowest type that holds all of its values without loss."""
+    rows = infer_types(fields, lossless=True).collect() if fields.columns else []
+    return {row.column_name: row.inferred_type for row in rows}
+
+
+def widens_to(found: str, wanted: str) -> bool:
+    """Whether every text of the type `found` is also one of the type `wanted`."""
+    numbers = _TYPES[: _DOUBLE + 1]
+    return found == wanted or (found in numbers and wanted in numbers[numbers.index(found) :])
+
+
+def infer_types(
+    fields: DataFrame, headings: Sequence[str] | None = None, lossless: bool = False
+) -> DataFrame:
     """Give each text column the narrowest type that fits every one of its non-null values.
 
     Returns one row per column: `field_no` (from 1), `column_name`, `inferred_type` and
     `value_count`. A single unreadable value makes a column `string`, as does having no values.
     `headings` are reported in place of the column names, and may be empty or repeat.
+
+    If `lossless`, a number that is written out and exceeds 2**53 does not fit `double`. It is
+    likely an identifier, and would lose digits.
     """
     cells = fields.select(F.posexplode(F.array(*map(quoted, fields.columns))).alias("i", "text"))
-    typed = cells.select("i", _narrowest_type(F.col("text")).alias("type"))
-    position, widest = F.col("i"), F.max("type")
-    common = F.when((widest <= _DOUBLE) | (F.min("type") == widest), widest).otherwise(_STRING)
+    text, position, widest = F.col("text"), F.col("i"), F.max("type")
+    is_long = _exceeds_double(text) if lossless else F.lit(False)
+    typed = cells.select("i", _narrowest_type(text).alias("type"), is_long.alias("is_long"))
+    common = (
+        F.when((widest == _DOUBLE) & F.bool_or("is_long"), _STRING)
+        .when((widest <= _DOUBLE) | (F.min("type") == widest), widest)
+        .otherwise(_STRING)
+    )
     return (
         pad_positions(typed, "i", len(fields.columns))
         .groupBy(position)
@@ -39,6 +61,13 @@ def infer_types(fields: DataFrame, headings: Sequence[str] | None = None) -> Dat
     )
 
 
+def _exceeds_double(text: Column) -> Column:
+    is_long = F.octet_length(text) >= len(str(2**53))
+    is_written_out = parsing.has_form(text, r"[+-]?[\d.]++")
+    fits = F.abs(text.try_cast("decimal(38, 21)")) <= 2**53
+    return is_long & is_written_out & ~fits.eqNullSafe(True)
+
+
 def _narrowest_type(text: Column) -> Column:
     """The position in `_TYPES` of the first type that can hold this text; null for null.
 

@@ -1,11 +1,13 @@
 """The invoice export: its eight fields, how each is read, and what makes a line malformed."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import parsing
 from tallyframe.sources import archive
-from tallyframe.sources.csv_files import read_fields, stream_fields
+from tallyframe.sources.csv_files import read_fields, read_headings, split_fields, stream_fields
 
 FIELDS = (
     "invoice",
@@ -17,37 +19,51 @@ FIELDS = (
     "customer_id",
     "country",
 )
+TIME_FORMS = ("any", "month-first", "iso")
 
 
 def read_invoices(
-    spark: SparkSession, folder: str, iso_times: bool = False, **options: str
+    spark: SparkSession,
+    folder: str,
+    times: str = "any",
+    columns: Mapping[str, str] | None = None,
+    **options: str,
 ) -> DataFrame:
     """Read a folder of invoice CSV files as typed lines, each with its `source_file`.
 
-    Every record gives a row; unreadable fields are null. Times are written month first, as in
-    `3/7/2010 9:05`, or with `iso_times` as in `2010-03-07 09:05:00`.
+    Every record gives a row; unreadable fields are null. `times` may be written `month-first`, as
+    in `3/7/2010 9:05`, or `iso`, as in `2010-03-07 09:05:00`; `any` takes both.
+
+    Fields go by position, unless `columns` gives the export's heading for each field that it has.
     """
-    return _typed(read_fields(spark, folder, FIELDS, **options), iso_times)
+    names = FIELDS
+    if columns is not None and (headings := read_headings(spark, folder, **options)):
+        if absent := sorted(set(columns.values()) - set(headings)):
+            raise ValueError(f"the export in {folder} lacks the columns {absent}")
+        places = {headings.index(heading): name for name, heading in columns.items()}
+        names = [places.get(place, f"unused_{place}") for place in range(len(headings))]
+    lacking = {name: F.lit(None).cast("string") for name in FIELDS if name not in names}
+    return _typed(read_fields(spark, folder, names, **options).withColumns(lacking), times)
 
 
 def stream_invoices(
-    spark: SparkSession, folder: str, iso_times: bool = False, **options: str
+    spark: SparkSession, folder: str, times: str = "any", **options: str
 ) -> DataFrame:
     """Like `read_invoices`, for the files that are in, or arrive in, a folder."""
-    return _typed(stream_fields(spark, folder, FIELDS, **options), iso_times)
+    return _typed(stream_fields(spark, folder, FIELDS, **options), times)
 
 
-def malformed_lines(lines: DataFrame, iso_times: bool = False) -> DataFrame:
+def malformed_lines(lines: DataFrame, times: str = "any") -> DataFrame:
     """The records of an archived export that fail a check, with the first failure as `reason`.
 
     The reason is `field_count` for a line that is not exactly eight correctly quoted fields, or
     else the name of the first field that is filled in but unreadable.
     """
     line = F.col("raw_line")
-    split = archive.records(lines).withColumn("record", archive.split_fields(line, FIELDS))
+    split = archive.records(lines).withColumn("record", split_fields(line, FIELDS))
     faults = [
         F.when(F.col(name).isNotNull() & value.isNull(), name)
-        for name, value in _parsed_fields(iso_times).items()
+        for name, value in _parsed_fields(times).items()
     ]
     misshapen = F.when(~archive.has_field_count(line, len(FIELDS)), "field_count")
     # Exploding zero or one reasons filters after the parse. Spark would push a plain filter
@@ -58,21 +74,21 @@ def malformed_lines(lines: DataFrame, iso_times: bool = False) -> DataFrame:
     )
 
 
-def _typed(fields: DataFrame, iso_times: bool) -> DataFrame:
-    source_file = F.col("_metadata.file_path")
-    return fields.withColumns({**_parsed_fields(iso_times), "source_file": source_file})
+def _typed(fields: DataFrame, times: str) -> DataFrame:
+    source_file = F.col("_metadata.file_path").alias("source_file")
+    return fields.withColumns(_parsed_fields(times)).select(*FIELDS, source_file)
 
 
-def _parsed_fields(iso_times: bool) -> dict[str, Column]:
+def _parsed_fields(times: str) -> dict[str, Column]:
     """The typed value of each field that is not text, in field order."""
-    time = F.col("invoice_date")
+    if times not in TIME_FORMS:
+        raise ValueError(f"times must be one of {TIME_FORMS}, got {times!r}")
+    month_first = parsing.parse_month_first_time(F.col("invoice_date"))
+    iso = parsing.parse_as(F.col("invoice_date"), "timestamp")
+    time = {"any": F.coalesce(month_first, iso), "month-first": month_first, "iso": iso}[times]
     return {
         "quantity": parsing.parse_form(F.col("quantity"), parsing.PLAIN_INTEGER, "int"),
-        "invoice_date": (
-            parsing.parse_as(time, "timestamp")
-            if iso_times
-            else parsing.parse_month_first_time(time)
-        ),
+        "invoice_date": time,
         "price": parsing.parse_form(F.col("price"), parsing.PLAIN_DECIMAL, "double"),
         "customer_id": parsing.parse_identifier(F.col("customer_id")),
     }

@@ -9,7 +9,7 @@ from tallyframe.jobs import models
 from tallyframe.jobs.delivery import read_report
 from tallyframe.jobs.register_reports import run_hero_profile
 from tallyframe.jobs.retail_report import run_retail_report
-from tallyframe.jobs.sales_table import read_sales, store_sales
+from tallyframe.jobs.sales_table import read_sales, report_stored_sales, store_sales
 from tallyframe.plans.inputs import load_lines, load_sales
 from tallyframe.plans.invoice_lines import PREPARED_SALES_TABLE_SQL
 from tallyframe.retail.baskets import period_metrics
@@ -68,7 +68,7 @@ def test_sales_table_has_monthly_folders_and_survives_a_rerun(spark, odd_dir, tm
     store_sales(load_lines(spark, odd_dir), path)
     store_sales(load_lines(spark, odd_dir), path, compact=True)
     assert_matches_sql(read_sales(spark, path), PREPARED_SALES_TABLE_SQL, odd_dir)
-    assert any(tmp_path.glob("*/invoice_month=2011-12-01"))
+    assert any(tmp_path.glob("*/*/version-*/invoice_month=2011-12-01"))
 
     period = Period(date(2011, 6, 10), date(2011, 11, 13))
     pruned = read_sales(spark, path, period)
@@ -91,3 +91,18 @@ def test_models_apply_from_storage_without_the_fitted_data(spark, table, tmp_pat
     assert_rows(cuts.apply(later, "x"), [(100.0, 2), (None, None)])
     drift = cuts.drift(later, "x", {"n": F.lit(True)})
     assert_rows(drift, [(0, 4.0, 0), (1, 6.0, 0), (2, None, 1)])
+
+
+def test_stored_reports_read_only_their_months(spark, odd_dir, tmp_path):
+    store_sales(load_lines(spark, odd_dir), str(tmp_path))
+    arguments = spark, str(tmp_path), 2011, date(2011, 12, 10), ["basket_size"]
+    before = report_stored_sales(*arguments).collect()
+    assert {row.report for row in before} == {"basket_size", "basket_size_growth"}
+
+    needed = ("invoice_month=2010-12", "invoice_month=2011")
+    others = [p for p in tmp_path.rglob("*.parquet") if not p.parent.name.startswith(needed)]
+    for path in others:
+        # Damaged on purpose, so that reading it would fail.
+        path.write_bytes(b"not Parquet")
+    assert others
+    assert_rows(report_stored_sales(*arguments), before)

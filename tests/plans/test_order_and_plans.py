@@ -22,6 +22,7 @@ def count_nodes(plan, node):
         ("monitoring_report", "sales_ytd"),
         ("average_recency", "avg_days_since_last_visit"),
         ("top_invoices", "place"),
+        ("stored_sales_report_run", "place"),
         ("sorted_lines", "row_no"),
         ("weight_band_counts", "weight_grp"),
     ],
@@ -57,6 +58,11 @@ def test_one_scan_and_few_shuffles(spark, sample_dir, name, shuffles):
     assert count_nodes(plan, "Exchange") == shuffles
 
 
+@pytest.mark.parametrize("name", ["weight_summary", "iqr_fences", "retail_outlier_fences"])
+def test_figures_come_from_the_value_counts_without_a_second_scan(spark, odd_dir, name):
+    assert count_nodes(plan_text(QUERIES[name](spark, odd_dir)), "Scan parquet") == 0
+
+
 def test_year_and_cleaning_rules_reach_the_scan(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_text(QUERIES["basket_size_by_country"](spark, sample_dir))

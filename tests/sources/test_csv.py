@@ -10,6 +10,7 @@ from tallyframe.functions.columns import ddl
 from tallyframe.sources import archive, csv_files, invoice_csv
 from tallyframe.sources.inference import infer_types
 from tallyframe.sources.tables import ARCHIVE_COLUMNS
+from tallyframe.streaming.ingest import InvoiceLoad
 from tests.compare import assert_rows, column_values, plan_text
 from tests.odd_tables import INVOICE_HEADER, csv_line
 
@@ -25,8 +26,8 @@ def test_any_field_survives_a_round_trip(spark, tmp_path):
 
     assert_rows(csv_files.read_fields(spark, str(tmp_path)), expected)
     lines = archive.records(archive.number_lines(spark, str(tmp_path)))
-    split = lines.select(archive.split_fields(F.col("raw_line"), ["first", "i", "last"]).alias("r"))
-    assert_rows(split.select("r.*"), expected)
+    record = csv_files.split_fields(F.col("raw_line"), ["first", "i", "last"])
+    assert_rows(lines.select(record.alias("r")).select("r.*"), expected)
     assert lines.where(~archive.has_field_count(F.col("raw_line"), 3)).isEmpty()
 
 
@@ -75,11 +76,58 @@ def test_headings_that_would_collide_stay_as_they_are(spark, tmp_path):
     assert export.first().asDict() == {"X-Ray": 1, "X Ray": 2, "%": 3, "eye_color": "red"}
 
 
-def test_invoices_with_iso_times(spark, tmp_path):
-    record = "1,2,MUG,3,2009-12-01 07:45:00,4,5.0,X"
-    (tmp_path / "a.csv").write_text(f"{INVOICE_HEADER}\r\n{record}\r\n")
-    invoices = invoice_csv.read_invoices(spark, str(tmp_path), iso_times=True).drop("source_file")
-    assert_rows(invoices, [("1", "2", "MUG", 3, datetime(2009, 12, 1, 7, 45), 4.0, 5, "X")])
+@pytest.mark.parametrize("others", [[], ["12.0"], ["12.0", "x"]])
+def test_a_needed_value_does_not_depend_on_other_records(spark, tmp_path, others):
+    (tmp_path / "a.csv").write_text("\n".join(["id", "9007199254740993", *others]))
+    export = csv_files.read_export(spark, str(tmp_path), layout={"id": "bigint"})
+    assert_rows(export, [(9007199254740993,)] + [(None,)] * len(others))
+    assert "Scan csv" not in plan_text(export)
+    assert str(csv_files.read_csv(spark, str(tmp_path)).first().id) == "9007199254740993"
+
+
+@pytest.mark.parametrize("times, read", [("any", [1, 1]), ("iso", [1, 0]), ("month-first", [0, 1])])
+def test_invoice_times_in_either_form(spark, tmp_path, times, read):
+    records = [f"1,2,MUG,3,{time},4,5.0,X" for time in ("2009-12-01 07:45:00", "12/1/2009 7:45")]
+    (tmp_path / "a.csv").write_text("\r\n".join([INVOICE_HEADER, *records, ""]))
+    invoices = invoice_csv.read_invoices(spark, str(tmp_path), times).drop("source_file")
+    moments = [datetime(2009, 12, 1, 7, 45) if is_read else None for is_read in read]
+    assert_rows(invoices, [("1", "2", "MUG", 3, moment, 4.0, 5, "X") for moment in moments])
+
+
+def test_no_wide_line_or_carriage_return_breaks_a_load(spark, table, tmp_path):
+    rest = "1,3/7/2010 9:05,1.5,12,UK"
+    texts = [
+        INVOICE_HEADER + ",x" * 30_000,
+        f'1,A,"a,""b",{rest}' + ',"x"' * 21_000,
+        f"2,A,{'é' * 5000},{rest}" + "," * 100_000,
+        f'3,A,"a\rb",{rest}',
+        f"4,A,a\rb,{rest}\r",
+    ]
+    lines, folder = table(ARCHIVE, [(1, *line) for line in enumerate(texts, 1)]), f"{tmp_path}/in"
+    archive.restore_files(lines, folder)
+    load = InvoiceLoad(spark, f"{tmp_path}/load")
+    load.catch_up(invoice_csv.stream_invoices(spark, folder))
+
+    expected = [("1", 'a,"b', "UK"), ("2", "é" * 5000, "UK"), ("3", "a\rb", "UK")]
+    for loaded in (invoice_csv.read_invoices(spark, folder), load.read()):
+        shown = loaded.where("customer_id = 12").select("invoice", "description", "country")
+        assert_rows(shown, [*expected, ("4", "a\rb", "UK\r")])
+    for numbered in (lines, archive.number_lines(spark, folder)):
+        faults = invoice_csv.malformed_lines(numbered).select("line_no", "raw_line", "reason")
+        assert_rows(faults, [(2, texts[1], "field_count"), (3, texts[2], "field_count")])
+
+
+def test_wide_lines_with_broken_quoting_still_give_one_row_each(spark, tmp_path):
+    starts = ["".join(chars) for chars in itertools.product('a," ', repeat=6)]
+    (tmp_path / "a.csv").write_text("\n".join(["a,b", *(start + ",x" * 1500 for start in starts)]))
+    assert len(csv_files.read_fields(spark, str(tmp_path)).collect()) == len(starts)
+
+
+def test_other_dialects_go_to_the_reader(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes("é,b\n'1,2',NA\n".encode("latin-1"))
+    options = {"quote": "'", "nullValue": "NA", "encoding": "ISO-8859-1"}
+    row = csv_files.read_fields(spark, str(tmp_path), **options).first()
+    assert row.asDict() == {"é": "1,2", "b": None}
 
 
 def test_long_file_is_restored_in_parts_that_each_have_the_header(table, tmp_path):

@@ -1,14 +1,17 @@
 """Every command runs from its arguments to a shown result."""
 
+import json
+
 import pytest
 
 from tallyframe.cli import main
+from tallyframe.jobs.sales_table import store_sales
 from tallyframe.plans.catalog import all_queries
 from tests import odd_tables
 
 
 @pytest.fixture(scope="module")
-def inputs(tmp_path_factory, odd_dir):
+def inputs(spark, tmp_path_factory, odd_dir):
     root = tmp_path_factory.mktemp("inputs")
     exports = {
         "invoices": [odd_tables.INVOICE_HEADER, *odd_tables.invoice_records()],
@@ -19,7 +22,10 @@ def inputs(tmp_path_factory, odd_dir):
         (root / name).mkdir()
         (root / name / "export.csv").write_text("\n".join(lines), encoding="utf-8")
     odd_tables.write_table(root / "lines/0.parquet", "invoice_lines", odd_tables.invoice_lines())
-    return {"data": odd_dir, **{name: root / name for name in [*exports, "lines"]}}
+    store_sales(spark.read.parquet(f"{root}/lines"), f"{root}/sales")
+    (root / "exports").write_text(json.dumps({"shop": {"folder": f"{root}/invoices"}}))
+    names = [*exports, "lines", "sales", "exports"]
+    return {"data": odd_dir, **{name: root / name for name in names}}
 
 
 @pytest.mark.usefixtures("spark")
@@ -32,6 +38,9 @@ def inputs(tmp_path_factory, odd_dir):
         ("hero-powers {heroes} {powers} {out}", "night_sight"),
         ("validate {invoices} {out}", "export.csv"),
         ("prepare-sales {lines} {out} --compact", "invoice_month"),
+        ("sales-report {sales} {out} --year 2010 --as-of 2011-12-10 --rank-by sales", "_growth"),
+        ("merge-exports {exports} {out}", "shop"),
+        ("convert {powers} {out}", "Night Sight"),
         ("daily-metrics {lines} {out} --through 2011-11-30", "customer_count"),
         ("load-invoices {invoices} {out}", "export.csv"),
         ("load-sales {invoices} {out}", "total_amount"),
