@@ -11,6 +11,12 @@ from tests import odd_tables
 from tests.settings import SESSION, SPREAD_OUT
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", SESSION)
@@ -22,13 +28,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """A small set of the sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """A set of the sample tables that is large enough for sketches to become inexact."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Every ready-made query returns what its SQL states, on ordinary, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -13,16 +14,15 @@ STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
 @pytest.fixture(scope="module")
-def setups(spark, sample_dir, odd_dir, empty_dir):
+def setups(request, spark, odd_dir, empty_dir):
     """A session of its own for each set of tables. The odd ones are run as if they were large."""
     spread_out = spark.newSession()
     for key, value in SPREAD_OUT.items():
         spread_out.conf.set(key, value)
-    return {
-        "sample": (spark.newSession(), sample_dir),
-        "odd": (spread_out, odd_dir),
-        "empty": (spark.newSession(), empty_dir),
-    }
+    found = {"odd": (spread_out, odd_dir), "empty": (spark.newSession(), empty_dir)}
+    with suppress(pytest.skip.Exception):
+        found["sample"] = spark.newSession(), request.getfixturevalue("sample_dir")
+    return found
 
 
 @pytest.fixture(scope="module", params=STATED)
@@ -43,5 +43,6 @@ def check(query, spark, data_dir):
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
-def test_query_matches_its_sql(checks, tables):
+def test_query_matches_its_sql(request, checks, tables):
+    request.getfixturevalue(f"{tables}_dir")
     checks[tables].result()
