@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.decontamination import benchmark_windows, find_contamination
-from tallyframe.llm.jaccard_join import similarity_classes
+from tallyframe.llm.jaccard.join import similarity_classes
 from tallyframe.llm.licenses.scan import scan_licenses
 from tallyframe.llm.mixing import Recipe, cycled_weights, plan_mix
 from tallyframe.llm.pii import find_pii

@@ -1,6 +1,6 @@
 """Group-wise calculations that stay balanced when one group holds most of the rows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import named, unused_name
 from tallyframe.storage.scratch import materialize
 
+# An aggregate that can be applied to its own results, such as `min` or `sum`, and its input.
+Total = tuple[Callable[[Column], Column], Column]
+
 
 def shuffle_partitions(df: DataFrame) -> int:
     """Over how many tasks the session spreads a shuffle."""
@@ -17,18 +20,21 @@ def shuffle_partitions(df: DataFrame) -> int:
 def with_group_totals(
     rows: DataFrame,
     key: str,
-    totals: Mapping[str, Column],
+    totals: Mapping[str, Total],
     spread_by: str,
     having: Column | None = None,
 ) -> DataFrame:
-    """Attach to each row the aggregates of its group, keeping the groups that pass `having`.
+    """Attach to each row the totals of its group, keeping the groups that pass `having`.
 
-    A window would move a group into one task. Here rows are salted by `spread_by`, and a group's
-    totals are copied only to the salts that it uses. `key` must not be null.
+    A window would move a group into one task. Here rows are salted by `spread_by` and totalled per
+    salt first, and a group's totals are copied only to the salts it uses. `key` must not be null.
     """
     salt = unused_name("salt", rows.columns)
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
-    groups = salted.groupBy(key).agg(*named(totals), F.collect_set(salt).alias(salt))
+    partial = {name: merge(value) for name, (merge, value) in totals.items()}
+    whole = {name: merge(F.col(name)) for name, (merge, _) in totals.items()}
+    parts = salted.groupBy(key, salt).agg(*named(partial))
+    groups = parts.groupBy(key).agg(*named(whole), F.collect_list(salt).alias(salt))
     if having is not None:
         groups = groups.where(having)
     return salted.join(groups.withColumn(salt, F.explode(salt)), [key, salt]).drop(salt)
@@ -88,12 +94,13 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
-    around = with_group_totals(_both_ways(links), "node", {"least": F.min("other")}, "other")
+    least = {"least": (F.min, F.col("other"))}
+    around = with_group_totals(_both_ways(links), "node", least, "other")
     larger = around.where("other > node")
     return larger.select("other", F.least("least", "node")).toDF("node", "root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    below = with_group_totals(links, "node", {"least": F.min("root")}, "root")
+    below = with_group_totals(links, "node", {"least": (F.min, F.col("root"))}, "root")
     return below.selectExpr("if(root = least, node, root)", "least").toDF("node", "root")

@@ -2,12 +2,9 @@ import random
 
 import pytest
 
-from tallyframe.llm.jaccard_join import (
-    Similarity,
-    drop_near_duplicates,
-    similar_pairs,
-    similarity_classes,
-)
+from tallyframe.llm.jaccard import join
+from tallyframe.llm.jaccard.join import drop_near_duplicates, similar_pairs, similarity_classes
+from tallyframe.llm.jaccard.sketches import Similarity
 from tests.compare import assert_rows
 from tests.llm import plain
 from tests.llm.samples import DOCS, edited, prose, text
@@ -34,8 +31,25 @@ def test_classes_and_links_match_all_pairs(table, spread_out, block_grams):
         (row, min(group), len(group), sum(row in pair for pair in links))
         for row, group in groups.items()
     ]
-    docs = table(DOCS, list(enumerate(texts)))
-    assert_rows(similarity_classes(docs, Similarity(block_grams=block_grams)), expected)
+    docs, similarity = table(DOCS, list(enumerate(texts))), Similarity(block_grams=block_grams)
+    assert_rows(similarity_classes(docs, similarity), expected)
+    firsts = {(min(group),) for group in groups.values()}
+    assert_rows(drop_near_duplicates(docs, similarity).select("doc_id"), firsts)
+
+
+def test_a_large_group_of_close_copies_needs_no_tiles(table, monkeypatch):
+    base, sizes, store = prose(1, 300), {}, join.materialize
+
+    def measure(rows, label):
+        stored = store(rows, label)
+        sizes[label] = stored.count()
+        return stored
+
+    monkeypatch.setattr(join, "materialize", measure)
+    docs = table(DOCS, [(i, text(edited(base, 1, i))) for i in range(3000)])
+    classes = similarity_classes(docs, Similarity(block_grams=20_000))
+    assert_rows(classes, [(i, 0, 3000, 2999) for i in range(3000)])
+    assert sizes["links"] == sizes["cliques"] == 3000
 
 
 def test_pairs_between_texts_are_complete_and_come_once(table):

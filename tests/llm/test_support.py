@@ -70,7 +70,7 @@ def test_matches_are_located_and_replaced_in_code_points(table):
 def test_a_hot_group_gets_its_totals_in_many_tasks(spark, spread_out, configure):
     configure({"spark.sql.shuffle.partitions": "16"})
     rows = spark.range(9000).withColumn("k", F.expr("if(id < 8000, 0, id)"))
-    joined = with_group_totals(rows, "k", {"n": F.count("*")}, "id", F.col("n") > 1)
+    joined = with_group_totals(rows, "k", {"n": (F.sum, F.lit(1))}, "id", F.col("n") > 1)
     loads = joined.groupBy("n", F.spark_partition_id()).count().collect()
     assert {row.n for row in loads} == {8000} and sum(row["count"] for row in loads) == 8000
     assert max(row["count"] for row in loads) < 2500
