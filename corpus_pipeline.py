@@ -11,13 +11,14 @@ an empty one.
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import unused_name
 from tallyframe.llm.decontamination import benchmark_windows, decontaminate
-from tallyframe.llm.jaccard_join import drop_near_duplicates
+from tallyframe.llm.jaccard.join import drop_near_duplicates
 from tallyframe.llm.mixing import cycled_weights, mix_sources
 from tallyframe.llm.pii import redact_pii
 from tallyframe.llm.queries import SOURCE_WEIGHT_CYCLE, TRAINING_RECIPE, toxicity_model
@@ -43,14 +44,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and renew `n_chars` where the text changed. All rows stay."""
-    original = unused_name("original", docs.columns)
-    redacted = redact_pii(docs.withColumn(original, F.col("text")))
-    if "n_chars" in docs.columns:
-        changed = F.col("text") != F.col(original)
-        length = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
-        redacted = redacted.withColumn("n_chars", length)
-    return redacted.drop(original)
+    """Replace personal data by tags such as `[EMAIL]`. All rows stay, and null texts stay null."""
+    return _with_new_lengths(docs, redact_pii)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +53,19 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source, blank texts are not used, and repeated rows count once.
     """
-    return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHT_CYCLE), TRAINING_RECIPE)
+    weights = cycled_weights(docs, SOURCE_WEIGHT_CYCLE)
+    return _with_new_lengths(docs, lambda rows: mix_sources(rows, weights, TRAINING_RECIPE))
+
+
+def _with_new_lengths(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply `change`, and renew `n_chars` where it altered a text."""
+    digest = unused_name("digest", docs.columns)
+    changed = change(docs.withColumn(digest, F.xxhash64("text")))
+    if "n_chars" in docs.columns:
+        is_altered = F.xxhash64("text") != F.col(digest)
+        length = F.when(is_altered, F.length("text")).otherwise(F.col("n_chars"))
+        changed = changed.withColumn("n_chars", length)
+    return changed.drop(digest)
 
 
 STAGES = [
