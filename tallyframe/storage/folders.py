@@ -49,9 +49,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Write a small UTF-8 file; fails if there is one of that name."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file; fails if there is one of that name."""
         stream = self._files.create(self._hadoop_path(self.child(name)), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
