@@ -1,14 +1,16 @@
 """Making Python workers ready for the operators that run array code in their tasks."""
 
-import tempfile
+import io
+import uuid
 import weakref
 import zipfile
 from pathlib import Path
 
-from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 import tallyframe
+from tallyframe.storage.folders import Folder
+from tallyframe.storage.scratch import scratch_folder
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Hashing a batch of text takes some thirty times its size in working memory.
@@ -18,18 +20,20 @@ _supplied = weakref.WeakSet()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Send the library to the workers once, and keep their batches small unless a size is set."""
+    """Send the library to the workers once, and keep their batches small unless a size is set.
+
+    A library that was imported from an archive came by `--py-files`, and the workers have it.
+    """
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    context = spark.sparkContext
-    if context in _supplied:
+    context, package = spark.sparkContext, Path(tallyframe.__file__).parent
+    if context in _supplied or not package.is_dir():
         return
-    package = Path(tallyframe.__file__).parent
-    # Spark serves the archive to the executors, and removes its own folder when it stops.
-    folder = Path(tempfile.mkdtemp(prefix=f"{package.name}-", dir=SparkFiles.getRootDirectory()))
-    path = folder / f"{folder.name}.zip"
-    with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    context.addPyFile(str(path))
+    folder, name = Folder(spark, scratch_folder(spark, "code")), f"{uuid.uuid4().hex}.zip"
+    folder.create_bytes(name, content.getvalue())
+    context.addPyFile(folder.child(name))
     _supplied.add(context)
