@@ -1,10 +1,8 @@
-"""Reading and writing WARC files."""
+"""Reading and writing WARC files with Spark's text source and sink, which leave bytes alone."""
 
-import gzip
-import io
 import re
-import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,23 +10,27 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyframe.functions.columns import column
 from tallyframe.llm.support.workers import BATCH_BYTES, prepare_workers
-from tallyframe.llm.warc.records import LINE_END
 
-_LENGTH_FIELD = re.compile(rb"content-length[ \t]*:[ \t]*(\d{1,10})\s*", re.IGNORECASE)
-_RECORDS = pa.schema(
-    {"path": pa.string(), "record_no": pa.int64(), "record": pa.binary(), "error": pa.string()}
-)
+_RECORD_START, _RECORD_END = b"WARC/", b"\r\n\r\n"
+_LENGTH_FIELD = re.compile(rb"\ncontent-length[ \t]*:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
+_RECORDS = pa.schema({"path": pa.string(), "record": pa.binary(), "error": pa.string()})
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The `path`, `record_no` and bytes of each `record` of plain or gzipped files of up to 2 GB.
+def read_warc(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The `path` and the bytes of each `record` in plain files or ones that end in `.gz`.
 
-    Bytes between records are skipped. A record without a length, and a file that breaks off, each
-    give a row with an `error` instead of a record.
+    Files are streamed, so a task holds a few records at a time. Bytes that are no whole record give
+    a row with an `error` instead. Damaged compression fails the job, unless `options` for Spark's
+    text source include `ignoreCorruptFiles`.
+
+    A large plain file is read by several tasks. If one ends within a record that itself holds a
+    WARC file, that record is reported as cut short.
     """
     prepare_workers(spark)
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_read_files, from_arrow_schema(_RECORDS))
+    boundary = (_RECORD_END + _RECORD_START).decode()
+    pieces = spark.read.options(**options).text(path, lineSep=boundary)
+    placed = pieces.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)")
+    return placed.toDF("path", "start", "piece").mapInArrow(_read, from_arrow_schema(_RECORDS))
 
 
 def write_warc(
@@ -39,42 +41,43 @@ def write_warc(
     A file is compressed as a whole, so its records can be read in order but not by offset.
     """
     present = records.where(column(record_column).isNotNull())
-    # The text sink passes bytes on as they are, and commits a task's file only once.
     lines = present.select(column(record_column).cast("string"))
-    lines.write.text(path, compression=compression, lineSep=2 * LINE_END)
+    lines.write.text(path, compression=compression, lineSep=_RECORD_END.decode())
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for number, (record, error) in enumerate(_split_file(content.as_py())):
-                rows.append({"path": path, "record_no": number, "record": record, "error": error})
-                size += len(record or error)
-                if size >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                    rows, size = [], 0
+    for (path, start), run in groupby(pieces, lambda piece: (piece["path"], piece["start"])):
+        for record, error in _assemble((piece["piece"] for piece in run), start == 0):
+            rows.append({"path": path, "record": record, "error": error})
+            size += len(record or error)
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def _split_file(content: bytes) -> Iterator[tuple[bytes | None, str | None]]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        for first_line in stream:
-            if not first_line.startswith(b"WARC/"):
-                continue
-            header = [first_line]
-            while header[-1].rstrip(b"\r\n"):
-                header.append(stream.readline())
-            stated = next(filter(None, map(_LENGTH_FIELD.fullmatch, header)), None)
-            if stated is None:
-                yield None, "the record states no length"
-                continue
-            block = stream.read(int(stated[1]))
-            if len(block) < int(stated[1]):
-                raise EOFError("the last record is cut short")
-            yield b"".join([*header, block]), None
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-        yield None, str(error)
+def _assemble(
+    pieces: Iterator[bytes], opens_file: bool
+) -> Iterator[tuple[bytes | None, str | None]]:
+    """Records or errors from pieces that were cut wherever a record seemed to end.
+
+    A block may hold the same bytes as a boundary, so pieces are joined up to the stated length.
+    """
+    for number, piece in enumerate(pieces):
+        record = bytearray(piece if opens_file and number == 0 else _RECORD_START + piece)
+        header_size = record.find(_RECORD_END) + len(_RECORD_END)
+        stated = _LENGTH_FIELD.search(record[:header_size])
+        if not (record.startswith(_RECORD_START) and stated):
+            yield None, "no header with a length"
+            continue
+        size = header_size + int(stated[1])
+        while len(record) < size and (following := next(pieces, None)) is not None:
+            record += _RECORD_END + _RECORD_START + following
+        if len(record) < size:
+            yield None, "cut short"
+        elif record[size:].strip():
+            yield None, "longer than its stated length"
+        else:
+            yield bytes(record[:size]), None
