@@ -64,10 +64,9 @@ def remove_repeated_passages(
         return _cut(batch, repeated_keys, window_words)
 
     twin, keys, result = (unused_name(stem, docs.columns) for stem in ("id", "keys", "result"))
-    per_document = repeats.groupBy("id").agg(F.flatten(F.collect_list("keys"))).toDF(twin, keys)
     fields = {name: F.col(result)[name] for name in ("n_words", "n_removed", "removed")}
     return (
-        docs.join(per_document, column(id_column) == F.col(twin), "left")
+        docs.join(repeats.toDF(twin, keys), column(id_column) == F.col(twin), "left")
         .withColumn(result, cut(column(text_column), F.col(keys)))
         .withColumns({text_column: F.col(result).text, **fields})
         .drop(twin, keys, result)
@@ -75,15 +74,16 @@ def remove_repeated_passages(
 
 
 def _repeated_windows(texts: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
-    """Ids with the keys of their windows that a smaller id holds too, in several rows each."""
+    """Each `id` that has any, with the `keys` of its windows that a smaller id holds too."""
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(text_bytes // bucket_bytes + 1, shuffle_partitions(texts))
 
     def settle(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _settle_bucket(parcels, patience=bucket_bytes // 4)
+        return _settle_bucket(parcels, buckets, patience=bucket_bytes // 4)
 
-    parcels = texts.mapInArrow(partial(_pack_windows, width=width, buckets=buckets), _PARCELS)
-    return materialize(parcels.groupBy("bucket").applyInArrow(settle, _REPEATS), "repeats")
+    outward = texts.mapInArrow(partial(_pack_windows, width=width, buckets=buckets), _PARCELS)
+    homeward = outward.groupBy("bucket").applyInArrow(settle, _PARCELS)
+    return materialize(homeward.groupBy("bucket").applyInArrow(_by_id, _REPEATS), "repeats")
 
 
 def _pack_windows(
@@ -92,7 +92,7 @@ def _pack_windows(
     """Deal the windows of each batch into buckets.
 
     Only one occurrence of a window goes to its bucket, so a passage that many documents share
-    makes no bucket hot. Those already known to be repeats are spread by their id.
+    makes no bucket hot. Those already known to be repeats are addressed by their id.
     """
     for batch in batches:
         words = tokens.split_words(batch["text"], tokens.WHITE_SPACE)
@@ -101,21 +101,14 @@ def _pack_windows(
         routes, _ = tokens.rolling_hashes(tokens.mix(hashes), words.offsets, width, _BUCKET_BASE)
         ids = batch["id"].to_numpy()[tokens.owners(offsets)]
         earliest, repeated = _judge_occurrences(keys, ids)
-        for chosen, route in ((earliest, routes), (repeated, ids.view(np.uint64))):
-            bucket = (tokens.mix(route[chosen]) % buckets).astype(np.min_scalar_type(buckets))
-            order, bucket, bounds = _group(bucket)
-            yield pa.record_batch(
-                {
-                    "bucket": bucket.astype(np.int64),
-                    "repeated": np.full(len(bucket), chosen is repeated),
-                    "ids": tokens.list_array(ids[chosen][order], bounds),
-                    "keys": tokens.list_array(keys[chosen][order], bounds),
-                }
-            )
-
-
-def _settle_bucket(parcels: Iterator[pa.RecordBatch], patience: int) -> Iterator[pa.RecordBatch]:
-    """The repeats of one bucket.
+        yield _parcels(keys[earliest], ids[earliest], buckets, routes[earliest])
+        yield _parcels(keys[repeated], ids[repeated], buckets)
+
+
+def _settle_bucket(
+    parcels: Iterator[pa.RecordBatch], buckets: int, patience: int
+) -> Iterator[pa.RecordBatch]:
+    """The repeats of one bucket, addressed by their id.
 
     After every `patience` windows only the earliest of each key is kept, so memory follows the
     number of distinct windows and not that of their occurrences.
@@ -127,10 +120,10 @@ def _settle_bucket(parcels: Iterator[pa.RecordBatch], patience: int) -> Iterator
         held.clear()
         earliest, repeated = _judge_occurrences(*windows)
         held.append(windows[:, earliest])
-        return _by_id(*windows[:, repeated])
+        return _parcels(*windows[:, repeated], buckets)
 
     for batch in parcels:
-        yield _by_id(*_unpack(batch.filter(batch["repeated"])))
+        yield _parcels(*_unpack(batch.filter(batch["repeated"])), buckets)
         held.append(_unpack(batch.filter(pc.invert(batch["repeated"]))))
         waiting += held[-1].shape[1]
         if waiting > patience:
@@ -159,13 +152,30 @@ def _group(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, labels[order[starts]], np.append(starts, len(labels))
 
 
-def _unpack(parcels: pa.RecordBatch) -> np.ndarray:
+def _parcels(
+    keys: np.ndarray, ids: np.ndarray, buckets: int, routes: np.ndarray | None = None
+) -> pa.RecordBatch:
+    """One parcel per bucket of `routes`. Without routes, the windows are repeats and go by id."""
+    addresses = tokens.mix(ids.view(np.uint64) if routes is None else routes) % buckets
+    order, bucket, offsets = _group(addresses.astype(np.min_scalar_type(buckets)))
+    return pa.record_batch(
+        {
+            "bucket": bucket.astype(np.int64),
+            "repeated": np.full(len(bucket), routes is None),
+            "ids": tokens.list_array(ids[order], offsets),
+            "keys": tokens.list_array(keys[order], offsets),
+        }
+    )
+
+
+def _unpack(parcels: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.stack([tokens.flat_values(parcels[name])[0] for name in ("keys", "ids")])
 
 
-def _by_id(keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+def _by_id(parcels: pa.Table) -> pa.Table:
+    keys, ids = _unpack(parcels)
     order, distinct_ids, offsets = _group(ids)
-    return pa.record_batch({"id": distinct_ids, "keys": tokens.list_array(keys[order], offsets)})
+    return pa.table({"id": distinct_ids, "keys": tokens.list_array(keys[order], offsets)})
 
 
 def _cut(texts: pa.Array, repeated_keys: pa.Array, width: int) -> pa.StructArray:
