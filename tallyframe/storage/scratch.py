@@ -1,6 +1,8 @@
 """Intermediate results, kept on shared storage so that they survive the loss of an executor."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -26,7 +28,9 @@ def scratch_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-"))
+    own_folder = tempfile.mkdtemp(prefix="tallyframe-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
