@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import column, unused_name
 from tallyframe.llm.support.arrays import let, merge_intervals, positions
 from tallyframe.llm.support.text import (
-    PLAIN_WORD_ANY_CASE,
+    PLAIN_WORD,
     count_plain_words,
     find_matches,
     plain_words,
@@ -104,7 +104,7 @@ def decontaminate(
         )
 
     text = column(text_column)
-    cuts = let(find_matches(text, F.lit(PLAIN_WORD_ANY_CASE)), in_code_points)
+    cuts = let(find_matches(text, F.lit(PLAIN_WORD)), in_code_points)
     cut = let(cuts, lambda spans: replace_spans(text, spans, lambda _: F.lit("")))
     kept = F.when(F.col(found).isNull(), text).otherwise(cut)
     return joined.withColumn(text_column, kept).drop(found)

@@ -11,10 +11,9 @@ from tallyframe.llm.support.arrays import let, merge_intervals, scan
 
 # Anything between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-# A run of digits, small ASCII letters and characters outside ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The same words in a text that has not been lowered.
-PLAIN_WORD_ANY_CASE = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+# A run of ASCII letters, digits and characters outside ASCII. Written as the complement of the
+# separators, the class would take three times as long to match.
+PLAIN_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
@@ -41,7 +40,7 @@ def plain_words(text: Column) -> Column:
 
 def count_plain_words(text: Column) -> Column:
     """The number of `plain_words`, without the cost of lowering the text."""
-    return F.regexp_count(text, F.lit(PLAIN_WORD_ANY_CASE)).cast("bigint")
+    return F.regexp_count(text, F.lit(PLAIN_WORD)).cast("bigint")
 
 
 def count_spaced_words(text: Column) -> Column:
