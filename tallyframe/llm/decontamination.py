@@ -18,11 +18,11 @@ from tallyframe.llm.support.text import (
     row_key,
     text_of,
 )
-from tallyframe.operators.joins import lookup_join
+from tallyframe.operators.joins import lookup_join, measured_bytes
 from tallyframe.storage.scratch import materialize
 
 WINDOW_WORDS = 10
-BROADCAST_LIMIT_BYTES = 256 * 2**20
+BROADCAST_LIMIT_BYTES = 128 * 2**20
 
 
 def benchmark_windows(
@@ -58,7 +58,8 @@ def find_contamination(
     overlapping hits, in words, and `items` the sorted ids of the items hit. A null or empty text
     has no words. Rows with a null or repeated id each get the result of their own text.
 
-    The windows are broadcast if they measure at most `broadcast_limit` bytes, else shuffled.
+    The windows, and then the hits, are broadcast if they measure at most `broadcast_limit` bytes.
+    Only otherwise is any text shuffled.
     """
     found = unused_name("found", docs.columns)
     joined = _with_hits(docs, windows, id_column, text_column, found, broadcast_limit)
@@ -146,5 +147,7 @@ def _with_hits(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
     twin = unused_name("key", [*docs.columns, out])
-    per_text = hits.groupBy(F.col("key").alias(twin)).agg(summary.alias(out))
+    per_text = materialize(hits.groupBy(F.col("key").alias(twin)).agg(summary.alias(out)), "hits")
+    if measured_bytes(per_text) <= broadcast_limit:
+        per_text = F.broadcast(per_text)
     return docs.join(per_text, key == F.col(twin), "left").drop(twin)
