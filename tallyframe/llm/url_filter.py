@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, unused_name
 from tallyframe.llm.support.arrays import let, positions
+from tallyframe.llm.support.groups import shuffle_partitions
 from tallyframe.operators.joins import ROWS_PER_TASK, lookup_join, skewed_join
 from tallyframe.storage.scratch import materialize
 
@@ -33,7 +34,10 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 
     Adding a listed entry or removing an unlisted one changes nothing, and of two changes at one
     instant the removal wins. Changes with a null, a pattern without a host, or an unknown verdict
-    or action are ignored. An entry's history reaches its task as one row per instant.
+    or action are ignored.
+
+    A long history is worked off week by week. Only the first and last state of each week meet in
+    one task, to be joined up with those of the weeks around them.
     """
     target = _target(_host_labels(F.col("pattern")), _path_segments(F.col("pattern")))
     usable = (
@@ -41,16 +45,18 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
         .dropna()
         .where("verdict IN ('block', 'allow') AND action IN ('add', 'remove')")
     )
-    history = Window.partitionBy(*_RULE).orderBy("changed_at")
-    return (
-        usable.groupBy(*_RULE, "changed_at")
+    week = F.floor(F.unix_date(F.col("changed_at").cast("date")) / 7).alias("week")
+    in_week = Window.partitionBy(*_RULE, "week").orderBy("valid_from")
+    states = (
+        usable.groupBy(*_RULE, week, F.col("changed_at").alias("valid_from"))
         .agg(F.bool_and(F.col("action") == "add").alias("listed"))
-        .withColumn("was_listed", F.lag("listed", default=False).over(history))
-        .where("listed != was_listed")
-        .withColumn("valid_to", F.lead("changed_at").over(history))
-        .where("listed")
-        .select(*_RULE, F.col("changed_at").alias("valid_from"), "valid_to")
+        .withColumn("was_listed", F.lag("listed").over(in_week))
+        .where("listed IS DISTINCT FROM was_listed")
+        .withColumn("valid_to", F.lead("valid_from").over(in_week))
     )
+    is_enclosed = F.expr("was_listed IS NOT NULL AND valid_to IS NOT NULL")
+    enclosed = states.where(is_enclosed & F.col("listed")).select(*_RULE, "valid_from", "valid_to")
+    return enclosed.union(_join_weeks(states.where(~is_enclosed)))
 
 
 def judge_captures(
@@ -70,7 +76,7 @@ def judge_captures(
     capture, ruling = (unused_name(stem, captures.columns) for stem in ("capture", "ruling"))
     identity = F.struct(column(url_column).alias("url"), column(time_column).alias("time"))
     keyed = captures.withColumn(capture, identity)
-    visits = keyed.select(f"{capture}.*").dropna().distinct()
+    visits = materialize(keyed.select(f"{capture}.*").dropna().distinct(), "visits")
     active = _active_entries(visits, materialize(intervals, "url-lists"), rows_per_task)
 
     precedence = F.struct(
@@ -106,6 +112,20 @@ def drop_blocked(
     return judged.where(~F.col("blocked")).select("row.*")
 
 
+def _join_weeks(states: DataFrame) -> DataFrame:
+    """Let each week's last state run up to the next state, and merge listings that touch."""
+    history = Window.partitionBy(*_RULE).orderBy("valid_from")
+    is_new = ~F.lag("valid_to").over(history).eqNullSafe(F.col("valid_from"))
+    return (
+        states.withColumn("valid_to", F.coalesce("valid_to", F.lead("valid_from").over(history)))
+        .where("listed")
+        .withColumn("opened", F.when(is_new, F.col("valid_from")))
+        .withColumn("opened", F.max("opened").over(history))
+        .groupBy(*_RULE, "opened")
+        .agg(F.max_by("valid_to", "valid_from"))
+    )
+
+
 def _host_labels(url: Column) -> Column:
     host = F.lower(F.regexp_extract(url, _ADDRESS, 1))
     return F.regexp_extract_all(host, F.lit(r"[^.*]+"), 0)
@@ -153,7 +173,8 @@ def _active_entries(visits: DataFrame, intervals: DataFrame, rows_per_task: int)
     targets = _covering_targets(F.col("url"), most_labels or 0, most_segments or 0)
     probes = visits.withColumn("target", F.explode(targets))
 
-    loads = probes.groupBy("target").agg(F.ceil(F.count("*") / rows_per_task).alias("parts"))
+    fair_share = min(rows_per_task, visits.count() // shuffle_partitions(visits) + 1)
+    loads = probes.groupBy("target").agg(F.ceil(F.count("*") / fair_share).alias("parts"))
     rules = materialize(intervals.select(*_RULE).distinct().join(loads, "target"), "url-rules")
     asked = lookup_join(probes, rules, ["target"], "inner").select(
         *_RULE, F.pmod(F.xxhash64("url", "time"), "parts").alias("part"), "time", "url"

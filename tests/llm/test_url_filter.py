@@ -39,11 +39,11 @@ def test_verdicts_match_a_replay_of_the_lists(table, spread_out, rows_per_task):
     pick = random.Random(1).choice
     changes = [
         (pick("mn"), pick(["block", "allow"]), pick(HOSTS) + pick(PATHS), pick(["add", "remove"]))
-        + (day(pick(range(1, 9))),)
-        for _ in range(200)
+        + (day(pick(range(1, 30))),)
+        for _ in range(900)
     ]
     captures, expected = [], []
-    for host, path, time in ((h, p, day(d)) for h in HOSTS for p in PATHS for d in range(10)):
+    for host, path, time in ((h, p, day(d)) for h in HOSTS for p in PATHS for d in range(32)):
         active = sorted(active_entries(changes, host, path, time))
         _, _, allowed, name, pattern = active[0] if active else (0, 0, True, None, None)
         captures.append((f"https://{host}{path}", time))
@@ -57,6 +57,7 @@ def test_verdicts_match_a_replay_of_the_lists(table, spread_out, rows_per_task):
 
 def test_changes_become_intervals(table):
     history = [("remove", 0), ("add", 1), ("add", 2), ("remove", 3), ("add", 3), ("add", 5)]
+    history += [("add", 20), ("add", 40), ("remove", 41), ("add", 42), ("remove", 43), ("add", 44)]
     changes = [("l", "block", "*.A.test/p/", action, day(d)) for action, d in history]
     unusable = [
         (None, "block", "b.test", "add", day(1)),
@@ -65,10 +66,9 @@ def test_changes_become_intervals(table):
         ("l", "block", None, "add", day(1)),
         ("l", "block", "b.test", "add", None),
     ]
-    assert_rows(
-        validity_intervals(table(CHANGES, changes + unusable)),
-        [("a.test/p", "l", "block", day(1), day(3)), ("a.test/p", "l", "block", day(5), None)],
-    )
+    periods = [(day(1), day(3)), (day(5), day(41)), (day(42), day(43)), (day(44), None)]
+    expected = [("a.test/p", "l", "block", *period) for period in periods]
+    assert_rows(validity_intervals(table(CHANGES, changes + unusable)), expected)
 
 
 def test_spellings_odd_rows_and_clashing_columns(table):
