@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, named, unused_name
-from tallyframe.llm.support.arrays import let, positions
+from tallyframe.llm.support.arrays import let, positions, scan
 from tallyframe.llm.support.groups import shuffle_partitions, with_shuffled_offsets
 from tallyframe.llm.support.text import count_spaced_words, row_key, text_of
 from tallyframe.operators.joins import lookup_join
@@ -154,49 +154,60 @@ def split_quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Split the `blocks` of each `source_no` among the shards: `shard`, `source_no`, `blocks`.
 
     All shards but the last get `blocks_per_shard` blocks. A node of the tree is a range of shards
-    with its count of blocks per source; its left half draws from these, and the right has the rest.
+    with the quotas of the sources in it; its left half draws from these and the right has the rest.
     """
     total = sources.agg(F.sum("blocks")).first()[0] or 0
     shards = max(-(-total // recipe.blocks_per_shard), 1)
-    all_counts = F.sort_array(F.collect_list(F.struct("source_no", "blocks"))).blocks
-    nodes = sources.agg(F.lit(0), F.lit(shards), all_counts).toDF("first", "end", "counts")
+    all_quotas = F.sort_array(F.collect_list(F.struct("source_no", "blocks")))
+    root = sources.where("blocks > 0").agg(F.lit(0), F.lit(shards), all_quotas)
+    nodes = root.toDF("first", "end", "quotas")
 
-    first, end, counts = F.col("first"), F.col("end"), F.col("counts")
+    first, end, quotas = F.col("first"), F.col("end"), F.col("quotas")
     middle = first + F.shiftright(end - first, 1)
     draws = (middle - first).cast("bigint") * recipe.blocks_per_shard
 
+    def node(start: Column, stop: Column, counts: Column) -> Column:
+        shares = F.zip_with(quotas, counts, lambda quota, count: quota.withField("blocks", count))
+        present = F.filter(shares, lambda share: share.blocks > 0)
+        return F.struct(*named({"first": start, "end": stop, "quotas": present}))
+
     def halves(left: Column) -> Column:
-        right = F.zip_with(counts, left, lambda whole, drawn: whole - drawn)
-        return F.array(
-            F.struct(*named({"first": first, "end": middle, "counts": left})),
-            F.struct(*named({"first": middle, "end": end, "counts": right})),
-        )
+        right = F.zip_with(quotas.blocks, left, lambda whole, drawn: whole - drawn)
+        return F.array(node(first, middle, left), node(middle, end, right))
 
-    drawn = multivariate_hypergeometric(counts, draws, F.xxhash64(F.lit(recipe.seed), first, end))
-    children = F.inline(let(drawn, halves))
+    seed = F.xxhash64(F.lit(recipe.seed), first, end)
+    children = F.inline(let(multivariate_hypergeometric(quotas.blocks, draws, seed), halves))
     for level in range(1, (shards - 1).bit_length() + 1):
         nodes = nodes.select(children).where(first < end)
         if level % _LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(shuffle_partitions(nodes), "first")
-    leaves = nodes.select(first.alias("shard"), F.posexplode_outer(counts))
-    return materialize(leaves.toDF("shard", "source_no", "blocks"), "shards").where("blocks > 0")
+    return materialize(nodes, "shards").select(first.alias("shard"), F.inline(quotas))
 
 
 def multivariate_hypergeometric(counts: Column, draws: Column, seed: Column) -> Column:
-    """How many of each kind are among `draws` items taken without replacement from `counts`."""
+    """How many of each kind are among `draws` items taken without replacement from `counts`.
 
-    def state(population: Column, wanted: Column, drawn: Column) -> Column:
-        return F.struct(*named({"population": population, "wanted": wanted, "drawn": drawn}))
+    The draws are split between two halves of the kinds, then between their halves, and so on.
+    """
 
-    def draw_kind(now: Column, count: Column) -> Column:
-        return let(
-            hypergeometric(now.population, count, now.wanted, F.xxhash64(seed, F.size(now.drawn))),
-            lambda k: state(now.population - count, now.wanted - k, F.array_append(now.drawn, k)),
-        )
+    def by_halving(sums: Column) -> Column:
+        def items_before(kind: Column) -> Column:
+            return F.coalesce(F.get(sums, F.least(kind, F.size(sums)) - 1), F.lit(0))
+
+        def halve(shares: Column, step: Column) -> Column:
+            half = F.call_function("shiftleft", F.lit(1), step)
 
-    total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
-    start = state(total, draws, F.array().cast("array<bigint>"))
-    return F.aggregate(counts, start, draw_kind, lambda last: last.drawn)
+            def split(share: Column, i: Column) -> Column:
+                low, middle, high = (items_before((2 * i + part) * half) for part in range(3))
+                left = hypergeometric(high - low, middle - low, share, F.xxhash64(seed, step, i))
+                return let(left, lambda drawn: F.array(drawn, share - drawn))
+
+            return F.flatten(F.transform(shares, split))
+
+        steps = F.sequence(F.length(F.bin(F.size(sums))) - 1, F.lit(0))
+        return F.slice(F.aggregate(steps, F.array(draws), halve), 1, F.size(sums))
+
+    return let(scan(counts), by_halving)
 
 
 def hypergeometric(population: Column, marked: Column, draws: Column, seed: Column) -> Column:
@@ -205,24 +216,28 @@ def hypergeometric(population: Column, marked: Column, draws: Column, seed: Colu
     The outcome with the largest log-probability plus Gumbel noise has just that distribution.
     Outcomes further from the mean than are tried have together a chance below 1e-21 (Hoeffding).
     """
-    most = F.least(marked, draws)
-    mean = draws * (marked / F.greatest(population, F.lit(1)))
-    reach = 5 * F.sqrt(most)
-    low = F.greatest(F.lit(0), draws + marked - population, F.floor(mean - reach))
-    high = F.least(most, F.ceil(mean + reach))
 
     def state(log_weight: Column, best: Column, outcome: Column) -> Column:
         return F.struct(*named({"log_weight": log_weight, "best": best, "outcome": outcome}))
 
-    def try_outcome(now: Column, k: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(seed, k), 12) + 0.5) / 2.0**52
-        bid = now.log_weight - F.log(-F.log(uniform))
-        ratio = (marked - k) / (k + 1) * (draws - k) / (population - marked - draws + k + 1)
-        leader = F.when(bid > now.best, k).otherwise(now.outcome)
-        return state(now.log_weight + F.log(ratio), F.greatest(bid, now.best), leader)
+    def draw(urn: Column) -> Column:
+        good, bad, taken, lot = (urn[i] for i in range(4))
+        most = F.least(good, taken)
+        mean, reach = taken * (good / F.greatest(good + bad, F.lit(1))), 5 * F.sqrt(most)
+        low = F.greatest(F.lit(0), taken - bad, F.floor(mean - reach))
+        high = F.least(most, F.ceil(mean + reach))
+
+        def try_outcome(now: Column, k: Column) -> Column:
+            uniform = (F.shiftrightunsigned(F.xxhash64(lot, k), 12) + 0.5) / 2.0**52
+            bid = now.log_weight - F.log(-F.log(uniform))
+            ratio = (good - k) / (k + 1) * (taken - k) / (bad - taken + k + 1)
+            leader = F.when(bid > now.best, k).otherwise(now.outcome)
+            return state(now.log_weight + F.log(ratio), F.greatest(bid, now.best), leader)
+
+        start = state(F.lit(0.0), F.lit(float("-inf")), low)
+        return F.aggregate(F.sequence(low, high), start, try_outcome, lambda last: last.outcome)
 
-    start = state(F.lit(0.0), F.lit(float("-inf")), low)
-    return F.aggregate(F.sequence(low, high), start, try_outcome, lambda last: last.outcome)
+    return let(F.array(marked, population - marked, draws, seed), draw)
 
 
 def _document_key(id_column: str, text_column: str, source_column: str) -> Column:

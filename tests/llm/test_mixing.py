@@ -59,6 +59,13 @@ def test_the_tree_keeps_every_quota_and_fills_every_shard(table):
     assert_rows(leaves.groupBy("shard").sum("blocks"), [*full_shards, (620, 4)])
 
 
+def test_the_tree_takes_a_great_many_sources(spark):
+    sources = spark.range(40_000).selectExpr("int(id) AS source_no", "id % 3 AS blocks")
+    leaves = split_quotas(sources, Recipe(blocks_per_shard=1000))
+    assert_rows(leaves.groupBy("source_no").sum("blocks"), sources.where("blocks > 0").collect())
+    assert leaves.groupBy("shard").sum("blocks").where("`sum(blocks)` = 1000").count() == 39
+
+
 @pytest.mark.parametrize("budget", [0.3, 1.2, 5])
 def test_every_source_gives_its_target(table, spread_out, budget):
     rows, sizes, taken = corpus(), Counter(), Counter()
