@@ -41,7 +41,7 @@ def build_derivatives(records: DataFrame, record_column: str = "record") -> Data
     prepare_workers(records.sparkSession)
     others = [name for name in records.columns if name != record_column]
     wrapped = records.select(
-        F.struct(F.lit(0), *map(column, others)).alias("others"),
+        F.struct(*map(column, others)).alias("others"),
         split_message(column(record_column)).alias("warc"),
     )
     derived = _derive(_read_pages(_responses(wrapped)))
