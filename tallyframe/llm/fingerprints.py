@@ -59,17 +59,25 @@ def fit_lexicon(
 class Fingerprinter:
     """Makes fingerprints under one lexicon and seed; only such fingerprints can be compared.
 
-    A text with fewer than `min_terms` terms of the lexicon is described by all of its terms, since
-    unrelated short texts would otherwise share their fingerprint.
+    A text with fewer than `min_terms` terms of the lexicon, or less than `min_share` of its terms
+    in it, is described by all of its terms. A few stray ones would otherwise stand for a short
+    text, or for one so often copied that its own terms are too common for the band.
     """
 
-    def __init__(self, spark: SparkSession, lexicon: np.ndarray, min_terms: int = 5, seed: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        lexicon: np.ndarray,
+        min_terms: int = 5,
+        min_share: float = 0.25,
+        seed: int = 1,
+    ):
         prepare_workers(spark)
         shared = spark.sparkContext.broadcast(pd.Index(lexicon.view(np.uint64)))
 
         @F.arrow_udf("array<bigint>")
         def fingerprint(texts: pa.Array) -> pa.Array:
-            return _subset_hashes(*_kept_terms(texts, shared.value, min_terms), seed)
+            return _subset_hashes(*_kept_terms(texts, shared.value, min_terms, min_share), seed)
 
         self._fingerprint = fingerprint
 
@@ -117,11 +125,12 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _kept_terms(
-    texts: pa.Array, lexicon: pd.Index, min_terms: int
+    texts: pa.Array, lexicon: pd.Index, min_terms: int, min_share: float
 ) -> tuple[np.ndarray, np.ndarray]:
     terms, offsets = _distinct_terms(texts)
     keep = lexicon.get_indexer(terms) >= 0
-    keep |= np.repeat(tokens.sum_segments(keep, offsets) < min_terms, np.diff(offsets))
+    kept, counts = tokens.sum_segments(keep, offsets), np.diff(offsets)
+    keep |= np.repeat((kept < min_terms) | (kept < min_share * counts), counts)
     return terms[keep], tokens.kept_offsets(keep, offsets)
 
 

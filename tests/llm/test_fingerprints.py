@@ -51,6 +51,14 @@ def test_likeness_follows_the_share_of_common_terms_at_any_length(spark, table,
         assert mean(found) == pytest.approx(jaccard, abs=0.1)
 
 
+def test_a_text_too_common_for_the_band_stays_like_its_edit(table):
+    copied = [f"common{i}" for i in range(200)]
+    rows = [(i, text(prose(i, 50) if i >= 30 else copied)) for i in range(90)]
+    rows.append((-1, text(copied[:170], prose(-1, 30))))
+    near = likeness(F.min("fingerprint"), F.max("fingerprint"))
+    assert 0.4 < add_fingerprints(table(DOCS, rows)).where("doc_id <= 0").agg(near).first()[0] < 1
+
+
 def test_odd_rows_and_clashing_columns(table):
     long = prose(1, 200_000, 50)
     rows = [(None, None), (1, ""), (1, "?!"), (2, text(long)), (2, text(long, ["last"]))]
