@@ -18,9 +18,9 @@ class Similarity:
 
     threshold: float = 0.8
     gram_words: int = 5
-    target_recall: float = 0.9999
+    target_recall: float = 0.999999
     """The least chance of finding a pair right at the threshold. Closer pairs are safer still."""
-    max_hashes: int = 256
+    max_hashes: int = 320
     block_grams: int = 500_000
     """A task holds two blocks of about this many n-grams at a time."""
     seed: int = 1

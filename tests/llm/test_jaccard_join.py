@@ -78,7 +78,7 @@ def test_tables_without_candidates(table, rows):
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95, 1.0])
 def test_banding_reaches_the_target_recall_within_the_hashes(threshold):
     bands, rows = Similarity(threshold).banding()
-    assert bands * rows <= 256 and 1 - (1 - threshold**rows) ** bands >= 0.9999
+    assert bands * rows <= 320 and 1 - (1 - threshold**rows) ** bands >= 0.999999
 
 
 def test_pairs_right_at_the_threshold_are_found_as_often_as_promised(table):
