@@ -116,7 +116,9 @@ def split_fields(line: Column, names: Sequence[str], sep: str = ",") -> Column:
 
 def without_line_end(line: Column) -> Column:
     """A line that was ended at LF, without the carriage return of a CRLF."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    # Cutting bytes spares counting the characters.
+    cut = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), cut).otherwise(line)
 
 
 def read_csv(
