@@ -2,7 +2,8 @@
 
 Nothing else in the library depends on this package. Its operators share these rules:
 
-- A null text is an empty text, and texts are always processed whole.
+- A null text is an empty text, and texts are always processed whole. Bytes that are not UTF-8 read
+  as the replacement character.
 - Columns that an operator does not use pass through. One that has the name of a result column is
   replaced by it.
 - An empty table gives an empty result with the usual columns.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column
 from tallyframe.llm.support import tokens
+from tallyframe.llm.support.text import for_workers
 from tallyframe.llm.support.workers import prepare_workers
 from tallyframe.storage.scratch import materialize
 
@@ -44,7 +45,7 @@ def fit_lexicon(
     the distinct terms of an average document. Above `max_terms` it is refused, never cut.
     """
     prepare_workers(docs.sparkSession)
-    texts = docs.select(column(text_column).alias("text"))
+    texts = docs.select(for_workers(column(text_column)).alias("text"))
     partial = texts.mapInArrow(_count_terms, "term bigint, documents bigint")
     counts = partial.groupBy("term").agg(F.sum("documents").alias("documents"))
     # The margin keeps a term right on an edge inside, whichever way its logarithm is rounded.
@@ -86,7 +87,7 @@ class Fingerprinter:
 
         The fingerprint depends on the text alone. That of a null or empty text is all zeros.
         """
-        return self._fingerprint(text)
+        return self._fingerprint(for_workers(text))
 
 
 def add_fingerprints(

@@ -23,7 +23,7 @@ from tallyframe.llm.jaccard import tiles
 from tallyframe.llm.jaccard.sketches import Similarity, sketch_texts
 from tallyframe.llm.support.arrays import positions
 from tallyframe.llm.support.groups import connected_components, with_group_totals
-from tallyframe.llm.support.text import row_key
+from tallyframe.llm.support.text import for_workers, row_key
 from tallyframe.llm.support.workers import prepare_workers
 from tallyframe.storage.scratch import materialize
 
@@ -92,7 +92,7 @@ class _Search:
     def __init__(self, docs: DataFrame, similarity: Similarity, id_column: str, text_column: str):
         prepare_workers(docs.sparkSession)
         key = row_key(id_column, text_column)
-        keyed = docs.select(key.alias("key"), column(text_column).alias("text"))
+        keyed = docs.select(key.alias("key"), for_workers(column(text_column)).alias("text"))
         self.similarity = similarity
         self.rows = _sketched_rows(keyed, similarity)
         originals = self.rows.where("node = original")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import column, unused_name
 from tallyframe.llm.support import tokens
 from tallyframe.llm.support.groups import shuffle_partitions
+from tallyframe.llm.support.text import for_workers
 from tallyframe.llm.support.workers import prepare_workers
 from tallyframe.storage.scratch import materialize
 
@@ -56,7 +57,8 @@ def remove_repeated_passages(
     if window_words < 1:
         raise ValueError(f"window_words must be positive, got {window_words}")
     prepare_workers(docs.sparkSession)
-    texts = docs.select(column(id_column).cast("bigint"), column(text_column)).toDF("id", "text")
+    text = for_workers(column(text_column))
+    texts = docs.select(column(id_column).cast("bigint"), text).toDF("id", "text")
     repeats = _repeated_windows(texts.dropna(), window_words, bucket_bytes)
 
     @F.arrow_udf(_RESULT)
@@ -67,7 +69,7 @@ def remove_repeated_passages(
     fields = {name: F.col(result)[name] for name in ("n_words", "n_removed", "removed")}
     return (
         docs.join(repeats.toDF(twin, keys), column(id_column) == F.col(twin), "left")
-        .withColumn(result, cut(column(text_column), F.col(keys)))
+        .withColumn(result, cut(text, F.col(keys)))
         .withColumns({text_column: F.col(result).text, **fields})
         .drop(twin, keys, result)
     )

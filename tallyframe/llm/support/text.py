@@ -23,6 +23,11 @@ def text_of(name: str) -> Column:
     return F.coalesce(column(name), F.lit(""))
 
 
+def for_workers(text: Column) -> Column:
+    """A text that Arrow and Python accept. Unlike Spark, they fail on bytes that are not UTF-8."""
+    return F.make_valid_utf8(text)
+
+
 def row_key(id_column: str, text_column: str) -> Column:
     """A join key that tells rows apart even where their ids are null or repeated."""
     return F.struct(column(id_column).alias("id"), F.xxhash64(column(text_column)).alias("digest"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, unused_name
 from tallyframe.llm.support import tokens
+from tallyframe.llm.support.text import for_workers
 from tallyframe.llm.support.workers import prepare_workers
 from tallyframe.storage.scratch import materialize
 
@@ -150,7 +151,7 @@ def fit_toxicity(
     none at all, that is below one half.
     """
     prepare_workers(docs.sparkSession)
-    texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
+    texts = docs.select(column(id_column), for_workers(column(text_column))).toDF("id", "text")
     label = (column(label_column).cast("int") > 0).cast("int")
     marks = labels.select(column(id_column).alias("id"), label.alias("label")).dropna()
     examples = _distinct_examples(texts, marks, max_examples)
@@ -172,7 +173,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
 
     verdict = unused_name("verdict", docs.columns)
     fields = {name: F.col(verdict)[name] for name in ("score", "evidence", "passages")}
-    return docs.withColumn(verdict, judge(column(text_column))).withColumns(fields).drop(verdict)
+    judged = docs.withColumn(verdict, judge(for_workers(column(text_column))))
+    return judged.withColumns(fields).drop(verdict)
 
 
 def drop_toxic(

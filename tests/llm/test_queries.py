@@ -14,6 +14,15 @@ from tallyframe.llm.tables import read_corpus_table
 from tests.compare import assert_rows
 from tests.llm import plain
 
+REPORTS = (
+    queries.toxicity_scores,
+    queries.personal_data_spans,
+    queries.benchmark_contamination,
+    queries.near_duplicate_classes,
+    queries.license_findings,
+    queries.repeated_passage_removal,
+    queries.source_mix,
+)
 BASE_LICENSES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
@@ -111,6 +120,26 @@ def test_held_out_labels_do_not_reach_the_scores(spark, sample_dir, tmp_path):
     assert_rows(*results)
 
 
+@pytest.mark.parametrize("report", REPORTS)
+@pytest.mark.parametrize("count", [0, 6])
+def test_every_odd_document_gets_its_row(spark, table, tmp_path, report, count):
+    # Made up for the test, with bytes that are not UTF-8.
+    damaged = b"a@b.cc \xff\xc3 MIT License \xe2\x82 " * 9
+    rows = [(1, damaged, "a"), (2, damaged, None), (3, damaged + b"x", "a"), (4, None, None)]
+    rows += [(5, b"", "b"), (6, b"\x00", "b")]
+    docs = table("doc_id bigint, text binary, source string", rows[:count])
+    tables = {
+        "documents": docs.withColumn("text", F.col("text").cast("string")),
+        "labels": table("doc_id bigint, toxic int", [(1, 1), (4, 0), (5, None)][:count]),
+        "benchmark": table("item_id bigint, text string", [(1, "mit license"), (2, None)][:count]),
+    }
+    clashing = dict.fromkeys(("score", "size", "id", "key", "label", "words"), F.lit("own"))
+    for name, content in tables.items():
+        content.withColumns(clashing).write.parquet(f"{tmp_path}/{name}.parquet")
+    result = report(spark, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in result) == list(range(1, count + 1))
+
+
 def test_a_table_without_its_columns_is_refused(spark, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/labels.parquet")
     with pytest.raises(ValueError, match="lacks the columns"):
