@@ -145,10 +145,10 @@ def fit_toxicity(
     the weight of the Dirichlet prior in examples per word, and `min_z` the evidence that a word
     needs to score on its own. A passage is significant up to an E-value of `max_e_value`.
 
-    Rows without id or label are not examples. An id with both labels is toxic, and its label holds
-    for each of its rows. Of copies and near copies, the smallest id counts. Without examples of
-    both classes no word scores, and every text gets the smoothed share of toxic examples; with
-    none at all, that is below one half.
+    Rows without id or label are not examples. An id with both labels is toxic. Of repeated rows,
+    copies and near copies, one with the smallest id counts. Without examples of both classes no
+    word scores, and every text gets the smoothed share of toxic examples; with none at all, that
+    is below one half.
     """
     prepare_workers(docs.sparkSession)
     texts = docs.select(column(id_column), for_workers(column(text_column))).toDF("id", "text")
@@ -196,9 +196,8 @@ def _distinct_examples(texts: DataFrame, marks: DataFrame, max_examples: int) ->
     present = marks.groupBy("id").agg(F.max("label").alias("label")).join(texts, "id", "semi")
     sample = present.orderBy(F.xxhash64("id"), "id").limit(max_examples)
     keyed = texts.join(F.broadcast(sample), "id").withColumn("gram", smallest_gram("text"))
-    firsts = keyed.groupBy("gram").agg(F.min(F.struct("id", "label")).alias("first"))
-    chosen = materialize(firsts.select("first.*").distinct(), "toxicity-examples")
-    return texts.join(F.broadcast(chosen), "id").select("text", "label")
+    firsts = keyed.groupBy("gram").agg(F.min(F.struct("id", "label", "text")).alias("first"))
+    return materialize(firsts.select("first.text", "first.label"), "toxicity-examples")
 
 
 def _count_words(examples: DataFrame, max_words: int, prior: float, min_z: float) -> WordOdds:
