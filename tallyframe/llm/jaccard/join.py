@@ -6,7 +6,8 @@
    all the bands in which it meets the same company.
 4. In a crowded neighbourhood, each text is first compared with that member, its pivot. Jaccard
    distance is a metric, so the texts within half the allowed distance are all linked to each
-   other. Such a clique needs no further comparisons, however large it is.
+   other. Such a clique needs no further comparisons, however large it is. Neither does a text
+   with too many n-grams that no other has, as where a crowd merely shares a template.
 5. What is left of a neighbourhood is cut into tiles, and a task verifies the candidate pairs of a
    tile on their full n-gram sets. A pair belongs to the first band in which it collides, so it is
    verified once. To find classes, a tile reports link counts and a spanning forest, not its pairs.
@@ -22,14 +23,21 @@ from tallyframe.functions.columns import column, unused_name
 from tallyframe.llm.jaccard import tiles
 from tallyframe.llm.jaccard.sketches import Similarity, sketch_texts
 from tallyframe.llm.support.arrays import positions
-from tallyframe.llm.support.groups import connected_components, with_group_totals
+from tallyframe.llm.support.groups import (
+    connected_components,
+    shuffle_partitions,
+    with_group_totals,
+)
 from tallyframe.llm.support.text import for_workers, row_key
 from tallyframe.llm.support.workers import prepare_workers
 from tallyframe.storage.scratch import materialize
 
 # What a text adds to a block besides its n-grams, so that a block of short texts has few pairs too.
 _GRAMS_PER_TEXT = 250
-_CLIQUES = "node bigint, clique bigint, copies bigint"
+_COMPARISONS = (
+    "node bigint, clique bigint, copies bigint, is_lent boolean, size bigint, jaccard double, "
+    "extra array<bigint>"
+)
 
 
 def similarity_classes(
@@ -108,7 +116,8 @@ class _Search:
             return tiles.linked_pairs(tile, similarity)
 
         schema = f"left_id {id_type}, right_id {id_type}, jaccard double"
-        pairs = self._tiles(None).applyInArrow(verify, schema)
+        neighbours, _ = self._thin_crowds(closeness=1)
+        pairs = self._tiles(neighbours, None).applyInArrow(verify, schema)
         ends = F.sort_array(F.array("left_id", "right_id"))
         return pairs.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "jaccard")
 
@@ -117,7 +126,7 @@ class _Search:
 
         Texts as similar as `closeness` to the same pivot count as linked to each other.
         """
-        forest = self._forest(self._cliques(closeness))
+        forest = self._forest(*self._thin_crowds(closeness))
         roots = connected_components(forest.select("node", "root"))
         findings = forest.drop("root").unionByName(roots, allowMissingColumns=True)
         # Findings join the rows of their text, and spread to its copies as totals of the group.
@@ -135,42 +144,55 @@ class _Search:
         of_class = {"first": (F.min, precedence), "class_size": (F.sum, F.lit(1))}
         return with_group_totals(rows, "class", of_class, "node")
 
-    def _forest(self, cliques: DataFrame | None) -> DataFrame:
+    def _forest(self, neighbours: DataFrame, cliques: DataFrame | None) -> DataFrame:
         """Edges from `node` to `root` that span the classes, with shares of the node's `links`."""
         similarity = self.similarity
 
         def verify(tile: pa.Table) -> pa.Table:
             return tiles.spanning_forest(tile, similarity)
 
-        forest = self._tiles(cliques).applyInArrow(verify, "node bigint, root bigint, links bigint")
+        schema = "node bigint, root bigint, links bigint"
+        forest = self._tiles(neighbours, cliques).applyInArrow(verify, schema)
         if cliques is not None:
             sized = with_group_totals(cliques, "clique", {"rows": (F.sum, F.col("copies"))}, "node")
             forest = forest.union(sized.selectExpr("node", "clique", "rows - copies"))
         return materialize(forest, "links")
 
-    def _cliques(self, closeness: float) -> DataFrame | None:
-        """Each `node` that is close to its pivot, which names its `clique`; None without crowds."""
+    def _thin_crowds(self, closeness: float) -> tuple[DataFrame, DataFrame | None]:
+        """The neighbours that may have a link, and the `clique` of each `node` near its pivot."""
+        is_crowded = F.col("load") > self.similarity.block_grams
+        loads = self.neighbours.groupBy("leader").agg(F.sum("bulk").alias("load"))
+        if loads.where(is_crowded).count() == 0:
+            return self.neighbours, None
+
+        load = {"load": (F.sum, F.col("bulk"))}
+        weighed = materialize(with_group_totals(self.neighbours, "leader", load, "node"), "loads")
+        compared = self._compare_with_pivots(weighed.where(is_crowded))
+        is_near = ~F.col("is_lent") & (F.col("jaccard") >= closeness)
+        is_ruled_out = is_crowded & (F.col("node") == F.col("loner"))
+        loners = _loners(compared, self.similarity.threshold).toDF("loner")
+        return (
+            weighed.join(loners, is_ruled_out, "anti").drop("load"),
+            compared.where(is_near).select("node", "clique", "copies"),
+        )
+
+    def _compare_with_pivots(self, crowds: DataFrame) -> DataFrame:
+        """Compare each text of the crowds, once, with the leader of its largest crowd."""
         gram_words, block_grams = self.similarity.gram_words, self.similarity.block_grams
-        load = self.neighbours.groupBy("leader").agg(F.sum("bulk").alias("load"))
-        if load.where(F.col("load") > block_grams).count() == 0:
-            return None
 
         def compare(block: pa.Table) -> pa.Table:
-            return tiles.near_pivot(block, gram_words, closeness)
+            return tiles.compare_with_pivot(block, gram_words)
 
-        totals, is_crowded = {"load": (F.sum, F.col("bulk"))}, F.col("load") > block_grams
-        crowds = with_group_totals(self.neighbours, "leader", totals, "node", is_crowded)
         largest = crowds.groupBy("node").agg(F.max(F.struct("load", "leader")).alias("crowd"))
         block = F.pmod(F.xxhash64("node"), F.ceil(F.col("crowd.load") / block_grams))
         dealt = largest.select("node", F.col("crowd.leader").alias("clique"), block.alias("block"))
-        dealt = materialize(dealt, "crowds")
         pivots = dealt.selectExpr("clique AS node", "clique", "block", "true AS is_lent").distinct()
         blocks = pivots.union(dealt.withColumn("is_lent", F.lit(False)))
         texts = blocks.join(self.candidates.select("node", "copies", "text"), "node")
-        near = texts.groupBy("clique", "block").applyInArrow(compare, _CLIQUES)
-        return materialize(near, "cliques")
+        compared = texts.groupBy("clique", "block").applyInArrow(compare, _COMPARISONS)
+        return materialize(compared, "comparisons")
 
-    def _tiles(self, cliques: DataFrame | None) -> GroupedData:
+    def _tiles(self, neighbours: DataFrame, cliques: DataFrame | None) -> GroupedData:
         """The candidate texts, grouped so that each open pair meets in the one tile that owns it.
 
         The texts of the leader's clique fill the inner blocks of a neighbourhood and all others
@@ -178,10 +200,10 @@ class _Search:
         """
         if cliques is None:
             none = F.lit(None).cast("bigint")
-            marked = self.neighbours.withColumns({"clique": none, "centre": none})
+            marked = neighbours.withColumns({"clique": none, "centre": none})
         else:
             centre = (F.max, F.when(F.col("node") == F.col("leader"), F.col("clique")))
-            joined = self.neighbours.join(cliques.drop("copies"), "node", "left")
+            joined = materialize(neighbours.join(cliques.drop("copies"), "node", "left"), "thinned")
             marked = with_group_totals(joined, "leader", {"centre": centre}, "node")
             marked = materialize(marked, "neighbours")
         is_inner = (F.col("clique") == F.col("centre")).eqNullSafe(True)
@@ -200,6 +222,8 @@ class _Search:
             .withColumns({"block": block, "faced": faced})
             .withColumn("facing", F.explode(positions(F.col("faced"))))
             .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+            # Near copies compress so well that, left to choose, Spark would merge their tiles.
+            .repartition(shuffle_partitions(marked), "leader", "low", "high")
             .groupBy("leader", "low", "high")
         )
 
@@ -237,3 +261,19 @@ def _neighbourhoods(originals: DataFrame) -> DataFrame:
     led = with_group_totals(shared, "bucket", most_central, "node")
     neighbours = led.groupBy(F.col("best.node").alias("leader"), "node", "bulk")
     return materialize(neighbours.agg(F.collect_list("band").alias("own_bands")), "neighbours")
+
+
+def _loners(compared: DataFrame, threshold: float) -> DataFrame:
+    """The nodes that share too few of their n-grams with any text of a crowd to be linked to it."""
+    # A lent pivot stands for all the texts that left its n-grams out.
+    holders = F.when(F.col("is_lent"), 2).otherwise(1).alias("holders")
+    return (
+        compared.select("node", "size", holders, F.explode("extra").alias("gram"))
+        .groupBy("gram")
+        .agg(F.sum("holders").alias("holders"), *(F.max(n).alias(n) for n in ("node", "size")))
+        .where("holders = 1")
+        .groupBy("node", "size")
+        .count()
+        .where((F.col("size") - F.col("count")) / F.col("size") < threshold)
+        .select("node")
+    )

@@ -35,15 +35,24 @@ def linked_pairs(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"left_id": ids.take(left), "right_id": ids.take(right), "jaccard": jaccard})
 
 
-def near_pivot(rows: pa.Table, gram_words: int, closeness: float) -> pa.Table:
-    """The rows of a block whose similarity to the pivot that is lent to it reaches `closeness`."""
-    is_lent = rows["is_lent"].to_numpy()
-    pivot, block = rows.filter(is_lent), rows.filter(~is_lent)
-    centre, _ = gram_sets(pivot["text"].combine_chunks(), gram_words)
+def compare_with_pivot(block: pa.Table, gram_words: int) -> pa.Table:
+    """Each text's `size`, its `jaccard` with the pivot, and the `extra` n-grams that it adds.
+
+    The pivot is the one row that `is_lent` to the block, and all of its n-grams count as extra.
+    """
     grams, offsets = gram_sets(block["text"].combine_chunks(), gram_words)
-    shared = tokens.sum_segments(np.isin(grams, centre), offsets)
-    jaccard = shared / (np.diff(offsets) + len(centre) - shared)
-    return block.select(["node", "clique", "copies"]).filter(jaccard >= closeness)
+    sizes = np.diff(offsets)
+    of_pivot = np.repeat(block["is_lent"].to_numpy(), sizes)
+    in_pivot = np.isin(grams, grams[of_pivot])
+    shared, is_extra = tokens.sum_segments(in_pivot, offsets), of_pivot | ~in_pivot
+    return pa.table(
+        {
+            **{name: block[name] for name in ("node", "clique", "copies", "is_lent")},
+            "size": sizes,
+            "jaccard": shared / (sizes + np.count_nonzero(of_pivot) - shared),
+            "extra": tokens.list_array(grams[is_extra], tokens.kept_offsets(is_extra, offsets)),
+        }
+    )
 
 
 def _links(

@@ -37,8 +37,10 @@ def test_classes_and_links_match_all_pairs(table, spread_out, block_grams):
     assert_rows(drop_near_duplicates(docs, similarity).select("doc_id"), firsts)
 
 
-def test_a_large_group_of_close_copies_needs_no_tiles(table, monkeypatch):
-    base, sizes, store = prose(1, 300), {}, join.materialize
+@pytest.fixture
+def stored_rows(monkeypatch) -> dict[str, int]:
+    """The size of each table that the join stores on its way."""
+    sizes, store = {}, join.materialize
 
     def measure(rows, label):
         stored = store(rows, label)
@@ -46,10 +48,24 @@ def test_a_large_group_of_close_copies_needs_no_tiles(table, monkeypatch):
         return stored
 
     monkeypatch.setattr(join, "materialize", measure)
+    return sizes
+
+
+def test_a_large_group_of_close_copies_needs_no_tiles(table, stored_rows):
+    base = prose(1, 300)
     docs = table(DOCS, [(i, text(edited(base, 1, i))) for i in range(3000)])
     classes = similarity_classes(docs, Similarity(block_grams=20_000))
     assert_rows(classes, [(i, 0, 3000, 2999) for i in range(3000)])
-    assert sizes["links"] == sizes["cliques"] == 3000
+    assert stored_rows["links"] == 3000
+
+
+def test_a_crowd_that_merely_shares_a_template_is_ruled_out(table, stored_rows):
+    template = prose(0, 200)
+    rows = [(i, text(template, prose(i, 60))) for i in range(1, 2000)]
+    rows.append((0, text(template, edited(prose(7, 60), 2, 1))))
+    classes = similarity_classes(table(DOCS, rows), Similarity(block_grams=20_000))
+    assert_rows(classes.where("n_links > 0"), [(0, 0, 2, 1), (7, 0, 2, 1)])
+    assert stored_rows["thinned"] < stored_rows["loads"] / 20
 
 
 def test_pairs_between_texts_are_complete_and_come_once(table):
