@@ -11,7 +11,7 @@ an empty one.
 """
 
 import argparse
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,8 @@ from tallyframe.llm.queries import SOURCE_WEIGHT_CYCLE, TRAINING_RECIPE, toxicit
 from tallyframe.llm.tables import read_corpus_table
 from tallyframe.llm.toxicity import drop_toxic
 from tallyframe.session import build_session
-from tallyframe.storage.scratch import materialize
+from tallyframe.storage.scratch import scratch_folder
+from tallyframe.storage.versioned import VersionedTable
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,21 +78,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents and return the mix."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents and return the mix.
+
+    Stages are stored in scratch space, or else under `work_dir`. Another run with the same
+    `work_dir` goes on after the last finished stage, so take a new one when the data changes.
+    """
+    work_dir = work_dir or scratch_folder(spark, "pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        stored = VersionedTable(spark, f"{work_dir}/{name}")
+        docs = stored.read() if stored.exists() else stored.write(stage(spark, docs, sf_dir))
     return docs
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline and write one folder per shard, with its rows in training order."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with the documents, labels and benchmark tables")
     parser.add_argument("output", help="new folder for the shards")
-    arguments = parser.parse_args()
-    mixed = run(build_session(), arguments.data)
+    parser.add_argument("--work-dir", help="keep the stages here, to resume after a stop")
+    arguments = parser.parse_args(argv)
+    mixed = run(build_session(), arguments.data, arguments.work_dir)
     in_order = mixed.repartition("shard").sortWithinPartitions("shard", "position")
     in_order.write.partitionBy("shard").parquet(arguments.output)
 
