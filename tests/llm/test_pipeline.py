@@ -62,6 +62,21 @@ def test_each_stage_removes_just_its_own_faults(spark, folder):
     assert mixed_words == pytest.approx(1.5 * words, abs=2)
 
 
+def test_the_command_resumes_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    redaction, mixing = corpus_pipeline.STAGES[-2:]
+    arguments = [folder, f"{tmp_path}/shards", "--work-dir", f"{tmp_path}/work"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [redaction, (mixing[0], stop)])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(redaction[0], stop), mixing])
+    corpus_pipeline.main(arguments)
+    rows = spark.read.parquet(f"{tmp_path}/shards/shard=0").collect()
+    assert rows and [row.position for row in rows] == list(range(len(rows)))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, table, folder, name, stage):
     assert stage(spark, table(SCHEMA, []), folder).collect() == []
