@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Salts are derived from a row's content and its input partition, never from its position or from
-chance. A task that is run again after the loss of an executor sends every row to the same place.
+Salts are derived from the rows' content and their input partition, never from order of arrival
+or from chance. A task that is run again after the loss of an executor deals its rows as before.
 """
 
 import logging
@@ -160,9 +160,9 @@ def skewed_join(
     }
 
     def tiled(side: DataFrame, split_along: str, copy_along: str) -> DataFrame:
+        planned = _with_plan(side, plan, [key], rows_per_task)
         return (
-            _with_plan(side, plan, [key], rows_per_task)
-            .withColumn(split_along, _salt(side, parts[split_along]))
+            _dealt_in_turn(planned, key, parts[split_along], split_along)
             .withColumn(copy_along, F.explode(_all_salts(parts[copy_along])))
             .repartition(partitions, column(key), down, across)
         )
@@ -250,13 +250,27 @@ def _with_plan(
     return lookup_join(df, plan, keys, match_nulls=True, rows_per_task=rows_per_task * _HOTTER)
 
 
-def _salt(df: DataFrame, ways: Column) -> Column:
-    """A repeatable number below `ways`. The partition spreads rows that are exact copies.
+def _dealt_in_turn(df: DataFrame, key: str, ways: Column, out: str) -> DataFrame:
+    """Add `out`: a repeatable number below `ways`, spread evenly even over exact copies of a row.
 
-    Floats are left out, because the last bits of a sum may change when it is computed again.
+    Each partition sorts the rows of its hot keys by their content and then counts them off.
     """
+    everything = F.xxhash64(F.struct("*").cast("string"))
+    content = F.struct(F.xxhash64(column(key)), _stable_hash(df), everything)
+    turn = F.hash(F.spark_partition_id()) + F.monotonically_increasing_id()
+    ordered = df.withColumn(out, F.when(ways > 1, content)).sortWithinPartitions(out)
+    return ordered.withColumn(out, F.pmod(turn, ways).cast("int"))
+
+
+def _salt(df: DataFrame, ways: Column) -> Column:
+    """A repeatable number below `ways`. The partition spreads rows that are exact copies."""
+    return F.pmod(_stable_hash(df), ways).cast("int")
+
+
+def _stable_hash(df: DataFrame) -> Column:
+    """Floats are left out, because the last bits of a sum may change when it is computed again."""
     plain = [f.name for f in df.schema if isinstance(f.dataType, (IntegralType, StringType))]
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, plain)), ways).cast("int")
+    return F.xxhash64(F.spark_partition_id(), *map(quoted, plain))
 
 
 def _all_salts(ways: Column) -> Column:

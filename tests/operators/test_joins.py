@@ -57,6 +57,12 @@ def test_a_key_that_grows_by_multiplying_is_cut_into_tiles(spark, configure, on_
     assert max(sizes) < 7 * joins.ROWS_PER_TASK
 
 
+def test_exact_copies_within_one_partition_are_cut_into_tiles_too(spark):
+    copies = spark.range(0, 4_000, numPartitions=1).selectExpr("id div 4000 AS k", "id < 9 AS flag")
+    sizes = partition_sizes(joins.skewed_join(copies, copies.select("k"), "k"))
+    assert sum(sizes) == 4_000**2 and max(sizes) < 7 * joins.ROWS_PER_TASK
+
+
 def test_every_one_of_over_a_thousand_hot_keys_is_cut(spark):
     left = spark.range(0, 1_100 * 40, numPartitions=2).selectExpr("id % 1100 AS k", "id AS x")
     joined = joins.skewed_join(left, spark.range(1_100).toDF("k"), "k", rows_per_task=20)
