@@ -60,6 +60,9 @@ def find_contamination(
 
     The windows, and then the hits, are broadcast if they measure at most `broadcast_limit` bytes.
     Only otherwise is any text shuffled.
+
+    Texts of any length are scanned whole, and an empty table gives an empty one. Other columns pass
+    through, except those named like a result.
     """
     found = unused_name("found", docs.columns)
     joined = _with_hits(docs, windows, id_column, text_column, found, broadcast_limit)

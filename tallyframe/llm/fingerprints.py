@@ -93,7 +93,13 @@ class Fingerprinter:
 def add_fingerprints(
     docs: DataFrame, text_column: str = "text", out: str = "fingerprint"
 ) -> DataFrame:
-    """Add `out`: each row's fingerprint, under the default lexicon of the same table."""
+    """Add `out`: each row's fingerprint, under the default lexicon of the same table.
+
+    Ids do not matter. Repeated texts get equal fingerprints, and null and empty ones all zeros.
+
+    Texts of any length are read whole, and an empty table gives an empty one. Other columns pass
+    through, except those named like `out`.
+    """
     fingerprint = Fingerprinter(docs.sparkSession, fit_lexicon(docs, text_column))
     return docs.withColumn(out, fingerprint(column(text_column)))
 

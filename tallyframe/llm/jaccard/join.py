@@ -50,7 +50,10 @@ def similarity_classes(
 
     A class holds the rows that chains of links connect, and is named by its smallest id. `n_links`
     counts the other rows at or above the threshold, copies included. Every row is a document of
-    its own, also where ids are null or repeated.
+    its own, also where ids are null or repeated. Null and blank texts form one class.
+
+    Texts of any length are compared whole, other columns are ignored, and an empty table gives an
+    empty one.
     """
     search = _Search(docs, similarity, id_column, text_column)
     return search.classes(closeness=(1 + similarity.threshold) / 2).select(
@@ -69,7 +72,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class, unchanged: that with the smallest id, a null id coming last.
 
-    Of rows that are equal in id and text, any one stays.
+    Of rows that are equal in id and text, any one stays. All columns pass through, whatever their
+    names, and an empty table gives an empty one.
     """
     key = unused_name("key", docs.columns)
     # Links need no counting here, so one link to the pivot is enough to settle a text's class.

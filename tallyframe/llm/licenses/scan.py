@@ -34,6 +34,9 @@ def scan_licenses(
 
     A null or empty text has no words, no detections and score 0. Every row stands alone, so ids
     and repeats do not matter.
+
+    Texts of any length are scanned whole, and an empty table gives an empty one. Other columns pass
+    through, except those named like a result.
     """
 
     def report(words: Column) -> Column:

@@ -133,6 +133,9 @@ def mix_sources(
 
     Adds `shard`, `position`, `epoch` and the words `taken`. Texts are shuffled once to meet the
     plan and once into their shards.
+
+    Texts of any length are counted whole, and an empty table gives an empty one. Other columns pass
+    through, except those named like a result.
     """
     plan = plan_mix(docs, weights, recipe, id_column, text_column, source_column)
     key, place = unused_name("key", docs.columns), unused_name("place", docs.columns)

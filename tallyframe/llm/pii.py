@@ -236,6 +236,9 @@ def find_pii(
     Spans of different kinds may overlap. At the default `min_score`, valid email addresses, IP
     addresses, cards and international phone numbers stay whatever their context; the kinds that
     start below it need a supporting word. Every row stands alone, so ids and repeats do not matter.
+
+    Texts of any length are scanned whole, and an empty table gives an empty one. Other columns pass
+    through, except those named like `out`.
     """
     return docs.withColumn(out, pii_spans(text_of(text_column), recognizers, min_score))
 

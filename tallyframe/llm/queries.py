@@ -167,6 +167,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPORTS = (
+    toxicity_scores,
+    personal_data_spans,
+    benchmark_contamination,
+    near_duplicate_classes,
+    license_findings,
+    repeated_passage_removal,
+    source_mix,
+)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -53,6 +53,9 @@ def remove_repeated_passages(
     A window that repeats only under one id stays, so rows that share an id take nothing from each
     other. Rows without an id neither lose words nor cause a loss. Null texts stay null, and texts
     shorter than a window stay whole.
+
+    Texts of any length are hashed whole, and an empty table gives an empty one. Other columns pass
+    through, except those named like a result.
     """
     if window_words < 1:
         raise ValueError(f"window_words must be positive, got {window_words}")

@@ -162,7 +162,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     """Add each text's `score` from 0 to 1, its `evidence` and its significant `passages`.
 
     A passage has its `start` and `end` in code points, its `log_odds` and its `e_value`. Null and
-    empty texts have no evidence and the lowest score. Rows are scored on their own, unshuffled.
+    empty texts have no evidence and the lowest score. Every row stands alone, so ids and repeats
+    do not matter.
+
+    Texts of any length are scanned whole, and an empty table gives an empty one. Other columns pass
+    through, except those named like a result.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((model, model.odds.scores()))

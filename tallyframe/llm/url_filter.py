@@ -72,6 +72,9 @@ def judge_captures(
     `intervals` come from `validity_intervals`. The entry with the longest host decides, then that
     with the longest path, then a block before an allowance, then the first list by name. A capture
     without a time, a URL or a host meets no entry and is not blocked. Repeated rows all stay.
+
+    URLs may be of any length, and an empty table gives an empty one. Other columns pass through,
+    except those named like a result.
     """
     capture, ruling = (unused_name(stem, captures.columns) for stem in ("capture", "ruling"))
     identity = F.struct(column(url_column).alias("url"), column(time_column).alias("time"))

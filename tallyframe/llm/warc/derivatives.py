@@ -37,6 +37,7 @@ def build_derivatives(records: DataFrame, record_column: str = "record") -> Data
 
     Other types of record, null records and those without a whole header give no row. Missing fields
     stay missing. Ids depend on the response alone, so reruns and repeated rows give equal records.
+    An empty table gives an empty one. Other columns pass through, except those named like a result.
     """
     prepare_workers(records.sparkSession)
     others = [name for name in records.columns if name != record_column]

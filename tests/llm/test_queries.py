@@ -10,19 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.llm import queries
+from tallyframe.llm.__main__ import main
 from tallyframe.llm.tables import read_corpus_table
 from tests.compare import assert_rows
 from tests.llm import plain
 
-REPORTS = (
-    queries.toxicity_scores,
-    queries.personal_data_spans,
-    queries.benchmark_contamination,
-    queries.near_duplicate_classes,
-    queries.license_findings,
-    queries.repeated_passage_removal,
-    queries.source_mix,
-)
 BASE_LICENSES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
@@ -120,7 +112,7 @@ def test_held_out_labels_do_not_reach_the_scores(spark, sample_dir, tmp_path):
     assert_rows(*results)
 
 
-@pytest.mark.parametrize("report", REPORTS)
+@pytest.mark.parametrize("report", queries.REPORTS)
 @pytest.mark.parametrize("count", [0, 6])
 def test_every_odd_document_gets_its_row(spark, table, tmp_path, report, count):
     # Made up for the test, with bytes that are not UTF-8.
@@ -140,6 +132,12 @@ def test_every_odd_document_gets_its_row(spark, table, tmp_path, report, count):
     assert sorted(row.doc_id for row in result) == list(range(1, count + 1))
 
 
+def test_the_command_stores_a_report(spark, sample_dir, documents, tmp_path, capsys):
+    main(["license_findings", sample_dir, f"{tmp_path}/out"])
+    assert "base_labels" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(documents)
+
+
 def test_a_table_without_its_columns_is_refused(spark, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/labels.parquet")
     with pytest.raises(ValueError, match="lacks the columns"):
