@@ -1,3 +1,3 @@
 """Profiling, cleaning, numeric features and retail reporting on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
