@@ -29,8 +29,14 @@ def for_workers(text: Column) -> Column:
 
 
 def row_key(id_column: str, text_column: str) -> Column:
-    """A join key that tells rows apart even where their ids are null or repeated."""
-    return F.struct(column(id_column).alias("id"), F.xxhash64(column(text_column)).alias("digest"))
+    """A join key that tells rows apart even where their ids are null or repeated.
+
+    The digest is nullable, as it is once stored. Otherwise a join with stored keys would cast this
+    one, and whatever groups by it next would shuffle the rows again.
+    """
+    text = column(text_column)
+    digest = F.when(text.isNotNull(), F.xxhash64(text))
+    return F.struct(column(id_column).alias("id"), digest.alias("digest"))
 
 
 def ascii_lower(text: Column) -> Column:

@@ -1,12 +1,14 @@
 """The whole pipeline on a corpus with planted faults. Its insults and addresses are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyframe.operators.literals import inline_table
 from tallyframe.storage.scratch import materialize
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_text
 from tests.llm.samples import edited, prose, text
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -62,6 +64,14 @@ def test_each_stage_removes_just_its_own_faults(spark, folder):
     assert mixed_words == pytest.approx(1.5 * words, abs=2)
 
 
+@pytest.mark.parametrize("stage, shuffles", [(1, 1), (2, 0), (4, 2)])
+def test_texts_are_shuffled_no_more_than_needed(spark, folder, spread_out, stage, shuffles):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    plan = plan_text(corpus_pipeline.STAGES[stage][1](spark, docs, folder))
+    carried = re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)
+    assert sum(int(count) >= len(docs.columns) for count in carried) == shuffles
+
+
 def test_the_command_resumes_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped")
