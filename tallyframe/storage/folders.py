@@ -1,6 +1,7 @@
 """Small file operations on any storage that Spark can reach: local disk, HDFS or object stores."""
 
 import copy
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
@@ -59,11 +60,13 @@ class Folder:
         finally:
             stream.close()
 
-    def create_temporary(self, name: str) -> str:
-        """Make a new subfolder that lasts until the application ends, and return its path."""
+    def create_temporary(self, name: str, scope: ExitStack | None = None) -> str:
+        """Make a new subfolder that lasts until `scope` or the application ends."""
         if self.holds(name):
             raise FileExistsError(self.child(name))
         created = self._hadoop_path(self.child(name))
         self._files.mkdirs(created)
         self._files.deleteOnExit(created)
+        if scope is not None:
+            scope.callback(self._files.delete, created, True)
         return self.child(name)

@@ -5,8 +5,9 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ from tallyframe.storage.folders import Folder
 SCRATCH_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder that the session names in `spark.checkpoint.dir`.
@@ -35,8 +38,17 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
-    return Folder(spark, scratch_root(spark)).create_temporary(f"{label}-{uuid.uuid4().hex}")
+    """A new folder on shared storage that lasts until its scope or the application ends."""
+    root, name = Folder(spark, scratch_root(spark)), f"{label}-{uuid.uuid4().hex}"
+    return root.create_temporary(name, _scope.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the scratch folders that this thread made inside."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -52,10 +64,14 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
     Nothing reads the shuffles behind the table again, so Spark is told to free their disk at once.
     """
-    path = f"{scratch_folder(df.sparkSession, label)}/rows"
-    with default_settings(df.sparkSession, _SHUFFLE_CLEANUP):
-        df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(df, scratch_folder(df.sparkSession, label))
+
+
+def distil(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` what `build` returns, and free the scratch space that it took on the way."""
+    folder = scratch_folder(spark, label)
+    with scratch_scope():
+        return _store(build(), folder)
 
 
 @contextmanager
@@ -66,3 +82,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _store(df: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
+    with default_settings(df.sparkSession, _SHUFFLE_CLEANUP):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

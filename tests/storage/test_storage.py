@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -78,6 +79,18 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert scratch.scratch_root(cluster_session("hdfs:///shared")) == "hdfs:///shared"
 
 
+def test_distilling_frees_only_the_scratch_made_on_the_way(spark):
+    earlier, steps = scratch.materialize(spark.range(3), "earlier"), []
+
+    def build():
+        steps.append(scratch.materialize(earlier.where("id > 0"), "step"))
+        return steps[0].where("id < 2")
+
+    assert_rows(scratch.distil(spark, build, "result"), [(1,)])
+    assert earlier.count() == 3
+    assert not any(Path(urlparse(path).path).exists() for path in steps[0].inputFiles())
+
+
 def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
     (tmp_path / "precious").mkdir()
     with pytest.raises(FileExistsError):
