@@ -30,7 +30,7 @@ from tallyframe.llm.support.groups import (
 )
 from tallyframe.llm.support.text import for_workers, row_key
 from tallyframe.llm.support.workers import prepare_workers
-from tallyframe.storage.scratch import materialize
+from tallyframe.storage.scratch import distil, materialize
 
 # What a text adds to a block besides its n-grams, so that a block of short texts has few pairs too.
 _GRAMS_PER_TEXT = 250
@@ -55,8 +55,8 @@ def similarity_classes(
     Texts of any length are compared whole, other columns are ignored, and an empty table gives an
     empty one.
     """
-    search = _Search(docs, similarity, id_column, text_column)
-    return search.classes(closeness=(1 + similarity.threshold) / 2).select(
+    closeness = (1 + similarity.threshold) / 2
+    return _classes(docs, similarity, id_column, text_column, closeness).select(
         F.col("key.id").alias(id_column),
         F.col("first.key.id").alias("class_id"),
         "class_size",
@@ -77,7 +77,7 @@ def drop_near_duplicates(
     """
     key = unused_name("key", docs.columns)
     # Links need no counting here, so one link to the pivot is enough to settle a text's class.
-    rows = _Search(docs, similarity, id_column, text_column).classes(similarity.threshold)
+    rows = _classes(docs, similarity, id_column, text_column, similarity.threshold)
     keepers = rows.where("node = first.node").select(F.col("key").alias(key))
     keyed = docs.withColumn(key, row_key(id_column, text_column))
     return keyed.join(keepers, key, "semi").dropDuplicates([key]).drop(key)
@@ -98,6 +98,15 @@ def similar_pairs(
     return search.pairs(), search.rows.select(F.col("key.id").alias(id_column), "text_id")
 
 
+def _classes(
+    docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, closeness: float
+) -> DataFrame:
+    def search() -> DataFrame:
+        return _Search(docs, similarity, id_column, text_column).classes(closeness)
+
+    return distil(docs.sparkSession, search, "classes")
+
+
 class _Search:
     """The stored candidates of one join."""
 

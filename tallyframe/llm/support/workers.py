@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 import tallyframe
 from tallyframe.storage.folders import Folder
-from tallyframe.storage.scratch import scratch_folder
+from tallyframe.storage.scratch import scratch_root
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Hashing a batch of text takes some thirty times its size in working memory.
@@ -33,7 +33,9 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    folder, name = Folder(spark, scratch_folder(spark, "code")), f"{uuid.uuid4().hex}.zip"
-    folder.create_bytes(name, content.getvalue())
-    context.addPyFile(folder.child(name))
+    # Executors that join later fetch the archive too, so it belongs to no scratch scope.
+    name = f"code-{uuid.uuid4().hex}"
+    folder = Folder(spark, Folder(spark, scratch_root(spark)).create_temporary(name))
+    folder.create_bytes(f"{name}.zip", content.getvalue())
+    context.addPyFile(folder.child(f"{name}.zip"))
     _supplied.add(context)

@@ -22,7 +22,7 @@ from tallyframe.functions.columns import column, unused_name
 from tallyframe.llm.support import tokens
 from tallyframe.llm.support.text import for_workers
 from tallyframe.llm.support.workers import prepare_workers
-from tallyframe.storage.scratch import materialize
+from tallyframe.storage.scratch import materialize, scratch_scope
 
 _VERDICT = (
     "score double, evidence double, "
@@ -154,8 +154,9 @@ def fit_toxicity(
     texts = docs.select(column(id_column), for_workers(column(text_column))).toDF("id", "text")
     label = (column(label_column).cast("int") > 0).cast("int")
     marks = labels.select(column(id_column).alias("id"), label.alias("label")).dropna()
-    examples = _distinct_examples(texts, marks, max_examples)
-    return _calibrate(examples, _count_words(examples, max_words, prior, min_z), max_e_value)
+    with scratch_scope():
+        examples = _distinct_examples(texts, marks, max_examples)
+        return _calibrate(examples, _count_words(examples, max_words, prior, min_z), max_e_value)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
