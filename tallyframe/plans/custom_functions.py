@@ -27,7 +27,8 @@ def custom_scalar_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CUSTOM_SCALAR_FUNCTION_SQL = """
-SELECT hero_id, weight, (nullif(weight, 'NaN') * 0.4536::DOUBLE)::FLOAT AS weight_in_kg FROM heroes
+SELECT hero_id, weight, (if(isnan(weight), NULL, weight) * 0.4536::DOUBLE)::FLOAT AS weight_in_kg
+FROM heroes
 """
 
 
@@ -44,7 +45,8 @@ SELECT
     invoice,
     stock_code,
     price,
-    list_sum([(cut < nullif(price, 'NaN'))::INT FOR cut IN [0.5, 1, 2.5, 5, 10]])::INT AS ranking,
+    list_sum([(cut < if(isnan(price), NULL, price))::INT FOR cut IN [0.5, 1, 2.5, 5, 10]])::INT
+        AS ranking,
     5 - ranking AS score
 FROM invoice_lines
 """

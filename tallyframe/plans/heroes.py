@@ -97,9 +97,9 @@ NORMALIZE_MISSING_VALUES_SQL = """
 SELECT
     hero_id,
     nullif(nullif(COLUMNS(['name', 'gender', 'eye_color', 'race']), '-'), 'null'),
-    nullif(nullif(height, -99), 'NaN') AS height,
+    if(isnan(height), NULL, nullif(height, -99)) AS height,
     nullif(nullif(COLUMNS(['publisher', 'alignment']), '-'), 'null'),
-    nullif(nullif(weight, -99), 'NaN') AS weight
+    if(isnan(weight), NULL, nullif(weight, -99)) AS weight
 FROM heroes
 """
 
@@ -161,7 +161,7 @@ WEIGHT_STATS_BY_POWER_SQL = "UNION ALL".join(
         count(*) AS hero_count,
         count(known) AS weight_count,
         {weight_statistics_sql("known")}
-    FROM (SELECT name, nullif(nullif(weight, -99), 'NaN') AS known FROM heroes)
+    FROM (SELECT name, if(isnan(weight), NULL, nullif(weight, -99)) AS known FROM heroes)
     WHERE name IN (SELECT hero_names FROM hero_powers WHERE {power})
     """
     for power in POWERS

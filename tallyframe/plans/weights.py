@@ -55,7 +55,7 @@ WEIGHT_STATS_BY_GROUP_SQL = "UNION ALL".join(
         {dimension} AS group_value,
         count(*) AS row_count,
         {weight_statistics_sql("number")}
-    FROM (SELECT *, nullif(weight, 'NaN') AS number FROM heroes)
+    FROM (SELECT *, if(isnan(weight), NULL, weight) AS number FROM heroes)
     GROUP BY {dimension}
     """
     for dimension in ("race", "gender")
@@ -275,7 +275,7 @@ def hero_feature_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HERO_FEATURE_RUN_SQL = """
-WITH numbers AS (SELECT *, nullif(weight, 'NaN') AS number FROM heroes)
+WITH numbers AS (SELECT *, if(isnan(weight), NULL, weight) AS number FROM heroes)
 SELECT
     * EXCLUDE (number),
     CASE WHEN race = '-' THEN 'null' ELSE race END AS clean_race,

@@ -22,12 +22,12 @@ _SPARK_TYPES = {
 
 
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB that holds the tables of a data folder."""
+    """An in-memory DuckDB with a view of each table of a data folder."""
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
     return connection
 
 
