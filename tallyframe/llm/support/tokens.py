@@ -3,7 +3,7 @@
 Ragged data is held flat: `offsets[i]` to `offsets[i + 1]` are the elements of segment `i`.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +47,12 @@ class Words:
         pieces = eight_from[at] & _FIRST_BYTES[(self.ends[word] - at).clip(max=8)]
         return mix(hash_segments(pieces, offsets) + lengths.astype(np.uint64))
 
+    def truncated(self, length: int) -> "Words":
+        """The same words, each cut to at most `length` code points."""
+        lead_bytes = np.flatnonzero(self.data & 0xC0 != 0x80)
+        cuts = lead_bytes.take(np.searchsorted(lead_bytes, self.starts) + length, mode="clip")
+        return replace(self, ends=np.minimum(self.ends, cuts))
+
     def code_points_before(self, text: int, places: np.ndarray) -> np.ndarray:
         """Turn places in `data` into positions within the given text."""
         first, end = self.text_starts[text : text + 2]

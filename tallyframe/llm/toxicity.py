@@ -1,8 +1,9 @@
 """Finding toxic passages as maximum-scoring segments of word log-odds.
 
 1. Each word scores its log-odds of standing in a toxic rather than a clean document, smoothed by
-   Dirichlet priors (Monroe et al. 2008). Words without clear evidence share one slightly negative
-   score, so a passage ends where the insults thin out.
+   Dirichlet priors (Monroe et al. 2008). A word's prior leans towards the other words of its stem,
+   so rare and unseen forms of an insult count too. Words without clear evidence share one slightly
+   negative score, so a passage ends where the insults thin out.
 2. One linear scan finds all maximal-scoring segments of a text (Ruzzo and Tompa 1999).
 3. A clean text of n words holds about K * n * exp(-S) segments that score S or more (Karlin and
    Altschul 1990). That tells significant passages from chance ones at any length of text.
@@ -10,12 +11,13 @@
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, unused_name
@@ -34,20 +36,28 @@ _TAIL_START = 2.0
 _LEAST_LOG_ODDS = math.log(2)
 # Examples that share their smallest n-gram hash of this width count as copies of one another.
 _COPY_GRAM_WORDS = 5
+# Cutting words to five characters stems them in most alphabets (McNamee et al. 2009).
+_STEM_CHARACTERS = 5
 
 
 @dataclass(frozen=True)
 class WordOdds:
-    """In how many toxic and clean examples the telling words stand."""
+    """In how many examples the telling words stand. Counts have a toxic and a clean row."""
 
     words: pd.Index
-    toxic: np.ndarray
-    clean: np.ndarray
+    """Hashes of words, and of stems, each of which stands for its unseen words."""
+    counts: np.ndarray
+    stem_counts: np.ndarray
     toxic_total: int
     clean_total: int
     prior: float
     min_z: float
 
+    def locate(self, words: tokens.Words) -> np.ndarray:
+        """Each word's place in `scores`: its own, or else its stem's, or else the last."""
+        places = self.words.get_indexer(words.hashes())
+        return np.where(places >= 0, places, self.words.get_indexer(_stem_hashes(words)))
+
     def scores(self, less_toxic: int = 0, less_clean: int = 0) -> np.ndarray:
         """The log-odds of each word, and last that of any other word.
 
@@ -55,23 +65,23 @@ class WordOdds:
         """
         if not (self.toxic_total and self.clean_total):
             return np.zeros(len(self.words) + 1)
-        toxic, clean = (self.toxic - less_toxic).clip(min=0), (self.clean - less_clean).clip(min=0)
-        share = self.toxic_total / (self.toxic_total + self.clean_total)
-        toxic_rate = (toxic + self.prior * share) / self.toxic_total
-        clean_rate = (clean + self.prior * (1 - share)) / self.clean_total
-        log_odds = np.log(toxic_rate / clean_rate)
-
-        seen = (toxic + clean).clip(min=1)
-        deviance = 2 * sum(
-            count * np.log(count.clip(min=1) / (seen * expected))
-            for count, expected in ((toxic, share), (clean, 1 - share))
-        )
-        telling = (deviance >= self.min_z**2) & (log_odds >= _LEAST_LOG_ODDS)
-        other_toxic = 1 - toxic[telling].sum() / (self.toxic_total + 1)
-        other_clean = 1 - clean[telling].sum() / (self.clean_total + 1)
-        other = math.log(other_toxic / other_clean)
+        totals = np.array([[self.toxic_total], [self.clean_total]])
+        shares, left_out = totals / totals.sum(), np.array([[less_toxic], [less_clean]])
+        own, of_stem = ((n - left_out).clip(min=0) for n in (self.counts, self.stem_counts))
+
+        has_clear_stem = self._is_clear(of_stem, shares)
+        relatives = (of_stem - own) * has_clear_stem + self.prior * shares
+        log_odds = _log_ratio((own + self.prior * relatives / relatives.sum(axis=0)) / totals)
+        telling = (has_clear_stem | self._is_clear(own, shares)) & (log_odds >= _LEAST_LOG_ODDS)
+        other_rates = 1 - own[:, telling].sum(axis=1, keepdims=True) / (totals + 1)
+        other = _log_ratio(other_rates).clip(max=0)
         return np.append(np.where(telling, log_odds, other), other)
 
+    def _is_clear(self, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Whether the counts depart from the shares of the classes, by a likelihood-ratio test."""
+        expected = counts.sum(axis=0).clip(min=1) * shares
+        return 2 * (counts * np.log(counts.clip(min=1) / expected)).sum(axis=0) >= self.min_z**2
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -141,9 +151,9 @@ def fit_toxicity(
     """Learn from the texts of `docs` that `labels` marks as toxic (1) or clean (0).
 
     The sample is the `max_examples` labelled ids with the smallest hashes, and the model keeps its
-    `max_words` most telling words. These two bound all that is broadcast or collected. `prior` is
-    the weight of the Dirichlet prior in examples per word, and `min_z` the evidence that a word
-    needs to score on its own. A passage is significant up to an E-value of `max_e_value`.
+    `max_words` most telling words and stems. These two bound all that is broadcast or collected.
+    `prior` is the weight of the Dirichlet prior in examples per word, and `min_z` the evidence that
+    a word or its stem needs to score. A passage is significant up to an E-value of `max_e_value`.
 
     Rows without id or label are not examples. An id with both labels is toxic. Of repeated rows,
     copies and near copies, one with the smallest id counts. Without examples of both classes no
@@ -206,40 +216,57 @@ def _distinct_examples(texts: DataFrame, marks: DataFrame, max_examples: int) ->
 
 
 def _count_words(examples: DataFrame, max_words: int, prior: float, min_z: float) -> WordOdds:
-    def count_batches(batches):
-        for batch in batches:
-            words = _words(batch["text"])
-            distinct, offsets = tokens.distinct_per_segment(words.hashes(), words.offsets)
-            index, vocabulary = pd.factorize(distinct.view(np.int64))
-            is_toxic = batch["label"].to_numpy()[tokens.owners(offsets)] == 1
-            toxic = np.bincount(index[is_toxic], minlength=len(vocabulary))
-            clean = np.bincount(index[~is_toxic], minlength=len(vocabulary))
-            yield pa.record_batch({"word": vocabulary, "toxic": toxic, "clean": clean})
-
     sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
-    partial = examples.mapInArrow(count_batches, "word bigint, toxic bigint, clean bigint")
-    counts = materialize(partial.groupBy("word").agg(*sums), "toxicity-words")
-    toxic_total, clean_total = (total or 0 for total in counts.agg(*sums).first())
-
-    seen = F.col("toxic") + F.col("clean")
-    excess = F.col("toxic") - seen * toxic_total / max(toxic_total + clean_total, 1)
-    best = counts.where(excess > 0).orderBy((excess / F.sqrt(seen)).desc(), "word").limit(max_words)
-    word, toxic, clean = (values.to_numpy() for values in best.toArrow().columns)
-    words = pd.Index(word.view(np.uint64))
-    return WordOdds(words, toxic, clean, toxic_total, clean_total, prior, min_z)
+    partial = examples.mapInArrow(_count_batches, "word long, stem long, toxic long, clean long")
+    counts = materialize(partial.groupBy("word", "stem").agg(*sums), "toxicity-words")
+    is_stem = F.col("word") == F.col("stem")
+    toxic_total, clean_total = (total or 0 for total in counts.where(~is_stem).agg(*sums).first())
+
+    def excess(toxic: str, clean: str) -> Column:
+        seen = F.col(toxic) + F.col(clean)
+        share = toxic_total / max(toxic_total + clean_total, 1)
+        return (F.col(toxic) - seen * share) / F.sqrt(seen)
+
+    stems = counts.where(is_stem).drop("word").toDF("stem", "stem_toxic", "stem_clean")
+    # A stem comes after all its words, so it never stands in for one that is known to be harmless.
+    merit = F.greatest(excess("toxic", "clean"), excess("stem_toxic", "stem_clean"))
+    best = counts.join(stems, "stem").where(merit > 0).orderBy(merit.desc(), is_stem, "word")
+    own = (F.when(is_stem, 0).otherwise(F.col(name)) for name in ("toxic", "clean"))
+    kept = best.limit(max_words).select("word", *own, "stem_toxic", "stem_clean").toArrow()
+    word, *rows = (values.to_numpy() for values in kept.columns)
+    words, own_counts, stem_counts = pd.Index(word.view(np.uint64)), *np.split(np.stack(rows), 2)
+    return WordOdds(words, own_counts, stem_counts, toxic_total, clean_total, prior, min_z)
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The toxic and clean examples with each word, and with each stem as a `word` of its own."""
+    for batch in batches:
+        words = _words(batch["text"])
+        stems = _stem_hashes(words).view(np.int64)
+        for terms in (words.hashes().view(np.int64), stems):
+            numbers, vocabulary = pd.factorize(terms)
+            stem = np.empty_like(vocabulary)
+            stem[numbers] = stems
+            distinct, offsets = tokens.distinct_per_segment(numbers, words.offsets)
+            is_toxic = batch["label"].to_numpy()[tokens.owners(offsets)] == 1
+            counts = {
+                name: np.bincount(distinct[of_class], minlength=len(vocabulary))
+                for name, of_class in (("toxic", is_toxic), ("clean", ~is_toxic))
+            }
+            yield pa.record_batch({"word": vocabulary, "stem": stem, **counts})
 
 
 def _calibrate(examples: DataFrame, odds: WordOdds, max_e_value: float) -> ToxicityModel:
     """Fit K and the logistic curve, scoring each example as if it had been left out."""
     by_label = np.stack([odds.scores(less_clean=1), odds.scores(less_toxic=1)])
-    shared = examples.sparkSession.sparkContext.broadcast((odds.words, by_label))
+    shared = examples.sparkSession.sparkContext.broadcast((odds, by_label))
 
     def scan_batches(batches):
         known, table = shared.value
         for batch in batches:
             words, label = _words(batch["text"]), batch["label"]
             row = np.repeat(label.to_numpy(), words.counts)
-            _, totals, offsets = _segments(table[row, known.get_indexer(words.hashes())], words)
+            _, totals, offsets = _segments(table[row, known.locate(words)], words)
             segments = tokens.list_array(totals, offsets)
             yield pa.record_batch({"label": label, "length": words.counts, "segments": segments})
 
@@ -281,10 +308,19 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _log_ratio(rates: np.ndarray) -> np.ndarray:
+    return np.log(rates[0] / rates[1])
+
+
 def _words(texts: pa.Array) -> tokens.Words:
     return tokens.split_words(texts, tokens.NON_ALPHANUMERIC, lower=True)
 
 
+def _stem_hashes(words: tokens.Words) -> np.ndarray:
+    """Mixed once more, so that a stem is not taken for the word with the same letters."""
+    return tokens.mix(words.truncated(_STEM_CHARACTERS).hashes())
+
+
 def _segments(scores: np.ndarray, words: tokens.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The maximal segments of a batch: their bounds in code points, their totals and offsets."""
     counts = np.zeros(len(words.counts), np.int64)
@@ -301,7 +337,7 @@ def _segments(scores: np.ndarray, words: tokens.Words) -> tuple[np.ndarray, np.n
 
 def _judge(texts: pa.Array, model: ToxicityModel, word_scores: np.ndarray) -> pa.StructArray:
     words = _words(texts)
-    scores = word_scores[model.odds.words.get_indexer(words.hashes())]
+    scores = word_scores[model.odds.locate(words)]
     bounds, totals, offsets = _segments(scores, words)
     evidence = model.evidence(totals, offsets, words.counts)
     e_values = model.e_values(totals, offsets, words.counts)

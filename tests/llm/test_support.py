@@ -24,6 +24,13 @@ from tests.llm.samples import AWKWARD_WORDS, jumbles
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from([*AWKWARD_WORDS, " ", "\n"])).map("".join))
 
 
+@given(TEXTS, st.integers(1, 9))
+def test_words_are_truncated_by_code_points(texts, length):
+    words = tokens.split_words(pa.array(texts, pa.string()), tokens.WHITE_SPACE).truncated(length)
+    found = [words.data[a:b].tobytes().decode() for a, b in zip(words.starts, words.ends)]
+    assert found == [word[:length] for text in texts for word in re.findall("[^ \n]+", text or "")]
+
+
 @given(TEXTS)
 def test_words_are_found_and_hashed_alike_just_when_equal(texts):
     batch = pa.array(["skipped", *texts], pa.string())[1:]

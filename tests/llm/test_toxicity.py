@@ -86,3 +86,16 @@ def test_sample_and_vocabulary_are_bounded(table):
     docs, labels = labelled_rows()
     odds = fit_toxicity(table(DOCS, docs), table(LABELS, labels), max_examples=50, max_words=7).odds
     assert len(odds.words) == 7 and odds.toxic_total + odds.clean_total <= 50 * 84
+
+
+def test_rare_and_unseen_forms_borrow_from_their_stem_unless_known_to_be_harmless(table):
+    docs, labels = labelled_rows()
+    for i in range(1000, 1100):
+        is_toxic = i % 5 > 0
+        docs.append((i, text(prose(i, 9, 300), [f"snävel{i}" if is_toxic else "snävet"])))
+        labels.append((i, int(is_toxic)))
+    fitted = fit_toxicity(table(DOCS, docs), table(LABELS, labels))
+    forms = ["snävel1000", "SNÄVELLING", "snävet", "snäv"]
+    rants = table(DOCS, [(i, text([form] * 30)) for i, form in enumerate(forms)])
+    passages = column_values(score_toxicity(rants, fitted), "passages")
+    assert list(map(len, passages)) == [1, 1, 0, 0]
