@@ -26,8 +26,9 @@ from tallyframe.storage.scratch import materialize
 # The band holds the terms that stand in at most one document in 20 and at least one in 10,000.
 MIN_IDF, MAX_IDF = math.log(20), math.log(10_000)
 # Subset 0 is the whole lexicon, and subsets halve in size every `SUBSETS_PER_HALVING` steps.
-SUBSETS = 64
-SUBSETS_PER_HALVING = 4
+# Two texts with half their terms in common then agree in no subset about once in 2**8 times.
+SUBSETS = 128
+SUBSETS_PER_HALVING = 8
 
 
 def fit_lexicon(
@@ -83,7 +84,7 @@ class Fingerprinter:
         self._fingerprint = fingerprint
 
     def __call__(self, text: Column) -> Column:
-        """One hash per subset, 0 where the text has no term in it.
+        """One hash per subset: 64 bits for the whole lexicon, 32 for the others, 0 without a term.
 
         The fingerprint depends on the text alone. That of a null or empty text is all zeros.
         """
@@ -148,4 +149,5 @@ def _subset_hashes(terms: np.ndarray, offsets: np.ndarray, seed: int) -> pa.List
         largest_lot = int(2 ** (64 - subset / SUBSETS_PER_HALVING)) - 1
         members = np.flatnonzero(terms * multiplier <= largest_lot)
         hashes[:, subset] = tokens.hash_segments(terms[members], np.searchsorted(members, offsets))
+    hashes[:, 1:] >>= 32
     return tokens.list_array(hashes.ravel(), SUBSETS * np.arange(count + 1))

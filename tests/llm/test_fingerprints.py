@@ -1,6 +1,6 @@
 import math
 from collections import Counter
-from statistics import mean
+from statistics import mean, pstdev
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +49,7 @@ def test_likeness_follows_the_share_of_common_terms_at_any_length(spark, table,
     near = likeness(fingerprint(F.col("text")), fingerprint(F.col("other")))
     for jaccard, found in pairs.groupBy("jaccard").agg(F.collect_list(near)).collect():
         assert mean(found) == pytest.approx(jaccard, abs=0.1)
+        assert pstdev(found) < 0.15
 
 
 def test_a_text_too_common_for_the_band_stays_like_its_edit(table):
