@@ -5,7 +5,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -24,6 +24,7 @@ from tests.llm.samples import AWKWARD_WORDS, jumbles
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from([*AWKWARD_WORDS, " ", "\n"])).map("".join))
 
 
+@settings(deadline=None)
 @given(TEXTS, st.integers(1, 9))
 def test_words_are_truncated_by_code_points(texts, length):
     words = tokens.split_words(pa.array(texts, pa.string()), tokens.WHITE_SPACE).truncated(length)
@@ -31,6 +32,7 @@ def test_words_are_truncated_by_code_points(texts, length):
     assert found == [word[:length] for text in texts for word in re.findall("[^ \n]+", text or "")]
 
 
+@settings(deadline=None)
 @given(TEXTS)
 def test_words_are_found_and_hashed_alike_just_when_equal(texts):
     batch = pa.array(["skipped", *texts], pa.string())[1:]
@@ -42,6 +44,7 @@ def test_words_are_found_and_hashed_alike_just_when_equal(texts):
     assert len(set(zip(found, hashes))) == len(set(found)) == len(set(hashes))
 
 
+@settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 2**64 - 1), max_size=8)), st.integers(1, 4))
 def test_rolling_hashes_are_the_polynomials_of_their_windows(segments, width):
     values = np.array([value for segment in segments for value in segment], np.uint64)

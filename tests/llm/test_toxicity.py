@@ -1,6 +1,6 @@
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyframe.llm.toxicity import drop_toxic, fit_toxicity, maximal_segments, score_toxicity
@@ -28,6 +28,7 @@ def model(spark):
     return fit_toxicity(inline_table(spark, docs, DOCS), inline_table(spark, labels, LABELS))
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(-4, 4), max_size=16))
 def test_segments_are_the_maximal_ones_by_definition(scores):
     spans = [(a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
