Search a text only for the kinds of personal data it has a clue of

Symptom: The personal data query (op2, find_pii and redact_pii) took 647 CPU seconds per input GB, although it has no shuffle and no Python.
Evidence: One map stage held all 327 s of JVM CPU on 0.51 GB. Eleven patterns, most opening with a lookbehind, were each tried at every position of every text.
Fix: One quick pass gathers the stretches that start at a digit, a sign or a key prefix. A kind's unchanged pattern runs only on texts whose stretches hold a part that all its valid matches have; recognizers without such a clue still search every text.
Effect: at 0.6 GB of input CPU 600 -> 218 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 47 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4188 -> 612 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 100 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 296 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,7 +1,8 @@
 """Finding and redacting personal data, with SQL functions only and without a shuffle.
 
 A regular expression proposes spans, a validator such as a checksum confirms them, and words
-nearby raise or lower their score.
+nearby raise or lower their score. Searching a whole text is what costs, so one quick pass first
+gathers the stretches that could hold a clue, and a kind is searched for only if its clue is there.
 """
 
 import re
@@ -20,6 +21,11 @@ CONTEXT_BOOST = 0.35
 CONTEXT_PENALTY = 0.2
 MIN_SCORE = 0.5
 
+# Starts at a digit, at one of @:+_- or at AKIA or ASIA, and runs on through visible ASCII and
+# through single spaces before a digit or a capital. It opens with one list of characters, since
+# ranges and alternatives are slower to test at every position of a text.
+CLUE_STRETCH = r"[0123456789@:+_A-](?<!A(?![KS]IA))(?:[!-~]++| [0-9A-Z])*+"
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -27,6 +33,9 @@ class Recognizer:
 
     The leftmost non-overlapping matches of `pattern` that pass `is_valid` start at `score`.
     A match that fails is dropped; no shorter match is tried in its place.
+
+    `clue` is a pattern for some part that every valid match has, and that has the form of a
+    `CLUE_STRETCH`. Texts that lack it are not searched. Without a `clue`, all texts are.
     """
 
     kind: str
@@ -35,6 +44,7 @@ class Recognizer:
     is_valid: Callable[[Column], Column] | None = None
     supported_by: Sequence[str] = ()
     doubted_by: Sequence[str] = ()
+    clue: str | None = None
 
 
 def passes_luhn(value: Column) -> Column:
@@ -109,6 +119,7 @@ RECOGNIZERS = (
         0.9,
         supported_by=("email", "e-mail", "mailto", "contact"),
         doubted_by=("placeholder", "dummy"),
+        clue=r"@[A-Za-z0-9-]++\.[A-Za-z0-9-]",
     ),
     Recognizer(
         "ip",
@@ -117,6 +128,7 @@ RECOGNIZERS = (
         _is_ipv4,
         supported_by=("ip", "host", "client", "server"),
         doubted_by=("version", "release", "section"),
+        clue=r"[0-9](?:\.[0-9]++){3}",
     ),
     Recognizer(
         "card",
@@ -125,6 +137,7 @@ RECOGNIZERS = (
         _is_card,
         supported_by=("card", "visa", "mastercard", "kreditkarte", "carte", "tarjeta"),
         doubted_by=("isbn", "order", "tracking", "serial"),
+        clue=r"[0-9](?:[ -]?[0-9]){11}",
     ),
     Recognizer(
         "phone",
@@ -133,6 +146,7 @@ RECOGNIZERS = (
         _is_phone,
         supported_by=("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
         doubted_by=("latitude", "longitude", "sum"),
+        clue=r"\+[0-9]",
     ),
     Recognizer(
         "iban",
@@ -140,6 +154,7 @@ RECOGNIZERS = (
         0.85,
         passes_mod_97,
         supported_by=("iban", "account", "bank", "konto", "compte", "cuenta"),
+        clue=r"[0-9]{2}(?: ?[A-Z0-9]{4}){2}",
     ),
     Recognizer(
         "ipv6",
@@ -147,6 +162,7 @@ RECOGNIZERS = (
         0.7,
         _is_ipv6,
         supported_by=("ip", "ipv6", "host", "client", "server"),
+        clue=r"::[0-9A-Fa-f]|(?::[0-9A-Fa-f]{1,4}+){7}",
     ),
     Recognizer(
         "ssn",
@@ -154,6 +170,7 @@ RECOGNIZERS = (
         0.4,
         _is_ssn,
         supported_by=("ssn", "social security", "taxpayer"),
+        clue=r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     ),
     Recognizer(
         "routing_number",
@@ -161,17 +178,20 @@ RECOGNIZERS = (
         0.2,
         passes_routing_check,
         supported_by=("routing", "aba"),
+        clue=r"(?<![0-9])[0-9]{9}(?![0-9])",
     ),
     Recognizer(
         "local_phone",
         r"(?<![\w+.-])(?<![0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])",
         0.4,
         supported_by=("phone", "tel", "call", "mobile", "fax"),
+        clue=r"(?<![0-9])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     ),
     Recognizer(
         "access_key",
         r"\b(?:A[KS]IA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36}|xox[abp]-[0-9A-Za-z-]{20,}+)\b",
         0.9,
+        clue=r"A[KS]IA|_[0-9A-Za-z]{36}|-[0-9A-Za-z-]{20}",
     ),
     Recognizer(
         "secret",
@@ -180,6 +200,7 @@ RECOGNIZERS = (
         _looks_random,
         supported_by=("token", "secret", "key", "password", "bearer"),
         doubted_by=("commit", "checksum", "sha1", "sha256", "md5"),
+        clue=r"[0-9][A-Za-z][\w+/-]*?[0-9][A-Za-z]",
     ),
 )
 
@@ -189,8 +210,10 @@ def pii_spans(
 ) -> Column:
     """The `(start, end, kind, score)` spans of a text, by start and then in recognizer order."""
 
-    def confirmed(rank: int, recognizer: Recognizer) -> Column:
+    def confirmed(rank: int, recognizer: Recognizer, stretches: Column) -> Column:
         matches = find_matches(text, F.lit(recognizer.pattern))
+        if recognizer.clue:
+            matches = F.when(stretches.rlike(recognizer.clue), matches).otherwise(F.array())
         if recognizer.is_valid:
             matches = F.filter(matches, lambda match: recognizer.is_valid(match.value))
         return F.transform(
@@ -200,6 +223,9 @@ def pii_spans(
             ),
         )
 
+    def all_confirmed(stretches: Column) -> Column:
+        return F.concat(*(confirmed(*entry, stretches) for entry in enumerate(recognizers)))
+
     def scored(span: Column, whole: Column) -> Column:
         before = excerpt(whole, F.greatest(span.start - CONTEXT_CHARACTERS, F.lit(0)), span.start)
         context = F.concat_ws(" ", before, excerpt(whole, span.end, span.end + CONTEXT_CHARACTERS))
@@ -219,7 +245,8 @@ def pii_spans(
         whole_text = indexed(F.when(F.size(spans) > 0, text))
         return let(whole_text, lambda whole: F.transform(spans, lambda span: scored(span, whole)))
 
-    candidates = F.sort_array(F.concat(*(confirmed(*entry) for entry in enumerate(recognizers))))
+    clue_stretches = F.array_join(F.regexp_extract_all(text, F.lit(CLUE_STRETCH), 0), "\n")
+    candidates = F.sort_array(let(clue_stretches, all_confirmed))
     return F.filter(let(candidates, all_scored), lambda span: span.score >= min_score)
 
 

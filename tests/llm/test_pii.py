@@ -1,8 +1,10 @@
 """All addresses, numbers and keys here are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
 
-from tallyframe.llm.pii import find_pii, redact_pii
+from tallyframe.llm.pii import RECOGNIZERS, Recognizer, find_pii, redact_pii
 from tallyframe.llm.queries import BASE_PII_KINDS
 from tests.compare import assert_rows, plan_text
 from tests.llm import plain
@@ -13,10 +15,18 @@ PIECES = [
     *"aZ019..@@+- ()_%é😀\n",
     *("a@b.c", "1.2.3.4", "255", "256", "0001", CARD, "4111111111111112", "+49 30 123456", "00"),
 ]
+# Every form of every kind, also at its shortest and with as few digits as it can have.
+FORMS = [
+    *("a@b.c", "-@-.-", "1.2.3.4", "0001.02.3.255", CARD, "0" * 12, "0-0 " * 6, "+123456789"),
+    *("+1 (202)  555.0143", "GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432"),
+    *("NO9386011117947", "a::b:1", "a:b::1", "a:b:c:d:e:f:AAAA:b", "078-05-1120", "123456780"),
+    *("(202)555 0143", "202.555.0143", "202 555-0143", "AKIA" + "Z" * 16, "ASIA" + "Z" * 16),
+    *("ghp_" + "z" * 36, "xoxb-" + "z" * 20, "z" * 28 + "1z1z", "1z" + "/_+-" * 7 + "1Z"),
+]
 
 
-def spans_of(table, texts):
-    return [row.pii for row in find_pii(table("text string", texts)).collect()]
+def spans_of(table, texts, **options):
+    return [row.pii for row in find_pii(table("text string", texts), **options).collect()]
 
 
 def test_base_spans_are_those_of_the_plain_patterns(table):
@@ -47,6 +57,24 @@ def test_further_kinds_need_their_checksum_or_their_context(table):
     assert [[span.kind for span in spans] for spans in spans_of(table, cases)] == [*cases.values()]
 
 
+def test_clues_hide_no_span(table):
+    pieces = [*FORMS, *"aAZ01.@:+_-/(),é😀\n\x00", *" " * 20]
+    texts = [*FORMS, *FORMS, *jumbles(pieces, 4000, 8), "", None]
+    without_clues = [replace(recognizer, clue=None) for recognizer in RECOGNIZERS]
+    found = spans_of(table, texts, min_score=0)
+    assert found == spans_of(table, texts, recognizers=without_clues, min_score=0)
+    assert all(found[: len(FORMS)]) and found[-2:] == [[], []]
+    assert {span.kind for spans in found for span in spans} == {r.kind for r in RECOGNIZERS}
+
+
+def test_a_kind_is_searched_for_only_in_texts_with_its_clue(table):
+    assert all(recognizer.clue for recognizer in RECOGNIZERS)
+    # This clue is no part of the pattern, so the spans show which texts were searched.
+    recognizers = [Recognizer("word", "word", 1.0, clue="7")]
+    found = spans_of(table, ["word 7", "word 8", "word"], recognizers=recognizers)
+    assert [len(spans) for spans in found] == [1, 0, 0]
+
+
 def test_context_moves_the_score_but_keeps_base_spans(table):
     texts = ["version 1.2.3.4", "1.2.3.4", "1.2.3.4 is the SERVER", f"server{' ' * 50}1.2.3.4"]
     scores = [spans[0].score for spans in spans_of(table, texts)]
@@ -60,6 +88,11 @@ def test_very_long_runs_and_very_many_spans(table):
     assert found[-1][-1].start == 9 * 19_999 + 2
 
 
+def test_very_long_runs_that_nearly_hold_a_clue(table):
+    runs = ["@" + "a" * 300_000, "1" + "a" * 300_000, "1." + "1" * 300_000, "1 A" * 100_000]
+    assert spans_of(table, runs) == [[]] * len(runs)
+
+
 def test_redaction_merges_overlaps_and_leaves_the_rest(table):
     rows = [
         (1, f"😀 a@b.cc, {CARD}.", "😀 [EMAIL], [CARD]."),
