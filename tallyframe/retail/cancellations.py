Shuffle the sales once when matching returns

Symptom: return_matching wrote and read 272 MB of shuffle for 36 MB of input (5 million lines).
Evidence: Nearly all lines were shuffled twice: 119 MB to group them by customer, product and time, which removed few rows, and 144 MB more for the as-of window by customer and product.
Fix: Both steps share one shuffle of narrow rows by customer, in which an invoice's lines compress together. A count over hash buckets finds hot customers, which are split by product, and hot pairs, which are thinned out first. The returns are stored once for the join, which makes up for the counting scan.
Effect: at 1 GB of input CPU 628 -> 567 s, shuffle 3.02 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.87 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 2193 -> 2034 s, shuffle 18.24 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 6.91 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 759 -> 570 s, shuffle 2.98 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.93 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -4,11 +4,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numeric import is_positive
-from tallyframe.operators.joins import skewed_join
+from tallyframe.operators.joins import ROWS_PER_TASK, skewed_join
 from tallyframe.retail.lines import invoice_day
+from tallyframe.storage.scratch import materialize
 
 CANCELLATION_LETTERS = ("C", "c")
 
+_MOMENT = ("customer_id", "stock_code", "invoice_date")
+# In how many hash buckets per shuffle partition lines are counted, to find the hot keys.
+_BUCKETS_PER_TASK = 16
+
 
 def is_marked() -> Column:
     """Whether the line's invoice number starts with the letter of a cancellation; never null."""
@@ -50,7 +55,7 @@ def monthly_net_sales(lines: DataFrame, by: str = "country") -> DataFrame:
     )
 
 
-def match_returns(lines: DataFrame) -> DataFrame:
+def match_returns(lines: DataFrame, *, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each returned line with the customer's last purchase of that product up to the same time.
 
     A return is a line with a customer, a positive price and a quantity of 0 or less. It gets
@@ -58,25 +63,67 @@ def match_returns(lines: DataFrame) -> DataFrame:
     one time the greatest invoice matches, and one sale may match many returns.
 
     Lines are first reduced to one row per customer, product and time, so the as-of search grows
-    with the moments of trade and not with the lines.
+    with the moments of trade and not with the lines. Both steps share one shuffle.
     """
     quantity, time = F.col("quantity"), F.col("invoice_date")
-    keys = ["customer_id", "stock_code", "invoice_date"]
     usable = lines.dropna(subset=["customer_id", "quantity"]).where(is_positive(F.col("price")))
-    sale = F.when(quantity > 0, F.struct(time, "invoice"))
-    history = Window.partitionBy("customer_id", "stock_code").orderBy(time)
+    trades = usable.select(*_MOMENT, "invoice", (quantity <= 0).alias("is_return"))
+    sale = F.when(~F.col("is_return"), F.struct(time, "invoice"))
+    history = Window.partitionBy("part", "customer_id", "stock_code").orderBy(time)
     matches = (
-        usable.dropna(subset=keys)
-        .groupBy(*keys)
-        .agg(F.max(sale).alias("sale"), F.bool_or(quantity <= 0).alias("has_return"))
+        _in_parts(trades.dropna(subset=_MOMENT), rows_per_task)
+        .groupBy("part", *_MOMENT)
+        .agg(F.max(sale).alias("sale"), F.bool_or("is_return").alias("has_return"))
         .withColumn("sale", F.last("sale", ignorenulls=True).over(history))
         .where("has_return")
-        .select(F.struct(*keys).alias("moment"), "sale")
+        .select(F.struct(*_MOMENT).alias("moment"), "sale")
     )
-    returns = usable.where(quantity <= 0).withColumn("moment", F.struct(*keys))
-    return skewed_join(returns, matches, "moment", right_is_unique=True).select(
+    # The join reads the returns twice, which would be two scans of all lines.
+    returned = usable.where(quantity <= 0).select(*_MOMENT, "invoice", "quantity", "price")
+    returns = materialize(returned, "returns").withColumn("moment", F.struct(*_MOMENT))
+    return skewed_join(
+        returns, matches, "moment", right_is_unique=True, rows_per_task=rows_per_task
+    ).select(
         *("invoice", "stock_code", "customer_id", "invoice_date", "quantity", "price"),
         F.col("sale.invoice").alias("sale_invoice"),
         F.col("sale.invoice_date").alias("sale_date"),
         F.datediff(time, "sale.invoice_date").alias("days_since_sale"),
     )
+
+
+def _in_parts(trades: DataFrame, rows_per_task: int) -> DataFrame:
+    """The trades partitioned by a `part` that keeps each pair of customer and product together.
+
+    A part is normally a whole customer. The lines of an invoice then stay side by side, and the
+    shuffle compresses what they share. A hot customer is split by product, and the lines of a hot
+    pair are first thinned out, in many tasks, to one sale and one return per moment.
+    """
+    hot_customer, hot_pair = _hot_keys(trades, rows_per_task)
+    greatest_invoice = F.max("invoice").alias("invoice")
+    thinned = trades.where(hot_pair).groupBy(*_MOMENT, "is_return").agg(greatest_invoice)
+    part = F.hash("customer_id", F.when(hot_customer, F.col("stock_code")))
+    return trades.where(~hot_pair).unionByName(thinned).repartition(part).withColumn("part", part)
+
+
+def _hot_keys(trades: DataFrame, rows_per_task: int) -> tuple[Column, Column]:
+    """Whether a trade's customer is hot, and whether its pair of customer and product is.
+
+    Counting each key would shuffle about a row per line, so hash buckets are counted instead. A key
+    is hot if its bucket has over twice the mean; a pair's must also exceed `rows_per_task`.
+    """
+    buckets = _BUCKETS_PER_TASK * int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    customer = F.pmod(F.hash("customer_id"), buckets)
+    pair = F.pmod(F.hash("customer_id", "stock_code"), buckets)
+    full = (
+        trades.select(customer.alias("customer"), pair.alias("pair"))
+        .unpivot([], ["customer", "pair"], "key", "bucket")
+        .groupBy("key", "bucket")
+        .agg(F.count("*").alias("size"))
+        .withColumn("mean", F.sum("size").over(Window.partitionBy("key")) / buckets)
+        .where("size > 2 * mean")
+        .collect()
+    )
+    return (
+        customer.isin([row.bucket for row in full if row.key == "customer"]),
+        pair.isin([row.bucket for row in full if row.key == "pair" and row.size > rows_per_task]),
+    )
